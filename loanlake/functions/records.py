@@ -13,10 +13,10 @@ from loanlake.schema import CLEANED
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
-def is_csv_record(text: str, width: int | None = None) -> Column:
+def is_csv_record(text: Column | str, width: int | None = None) -> Column:
     """True if the text is well-formed CSV, with exactly ``width`` fields if that is given."""
     more = "*+" if width is None else f"{{{width - 1}}}+"
-    return F.col(text).rlike(rf"\A{_FIELD}(?:,{_FIELD}){more}\z")
+    return F.rlike(text, F.lit(rf"\A{_FIELD}(?:,{_FIELD}){more}\z"))
 
 
 def csv_fields(text: str) -> Column:

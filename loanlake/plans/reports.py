@@ -3,6 +3,7 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlake.analytics import reports
 from loanlake.jobs.reporting import run_portfolio_reports, run_raw_reports
@@ -63,7 +64,9 @@ def loan_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_project_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """India's project names by their number of statements."""
-    return reports.project_counts(_cleaned(spark, data_dir), "India")
+    # Filtering before cleaning relabels blank countries lets the scan skip other countries' data.
+    history = read_history(spark, data_dir).where(F.col("country") == "India")
+    return reports.project_counts(clean(history), "India")
 
 
 def region_principal_share(spark: SparkSession, data_dir: str) -> DataFrame:

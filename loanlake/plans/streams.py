@@ -58,7 +58,7 @@ def stream_loan_status_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_exports_to_key_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the item table up to date from export files, and summarize each item."""
     lines = stream_table(spark, data_dir, "export_lines")
-    items = arrivals.exports_to_items(lines, scratch_folder(spark, "item-stream")).read()
+    items = arrivals.export_lines_to_items(lines, scratch_folder(spark, "item-stream")).read()
     status = F.col("item")["loan_status"]["S"].alias("loan_status")
     return items.select(LOAN, *VERSION, status, F.size("item").alias("attributes"))
 

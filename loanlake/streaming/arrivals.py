@@ -1,5 +1,8 @@
 """Streams over arriving files: exports into the item table, and statements into the history."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -13,25 +16,41 @@ from loanlake.schema import CLEANED, PERIOD
 from loanlake.sources.folders import Folder
 from loanlake.sources.key_value import ItemTable
 from loanlake.sources.stored_tables import StoredTable
+from loanlake.sources.text_files import as_csv_lines, stream_text
 from loanlake.streaming.batches import BATCH_PREFIX, for_each_batch
 
 
-def exports_to_items(lines: DataFrame, folder: Folder, every: str | None = None) -> ItemTable:
-    """Keep the item table up to date from a stream of export lines, quarantining rejected ones.
-
-    A late file with an older period never replaces a newer item.
-    """
+def _keep_items(
+    stream: DataFrame,
+    to_lines: Callable[[DataFrame], DataFrame],
+    folder: Folder,
+    every: str | None,
+) -> ItemTable:
     items = ItemTable.at(folder / "items")
     quarantine = StoredTable.create(folder / QUARANTINE, REJECTED_LINES)
 
     def load(batch: DataFrame, label: str) -> None:
-        items.put_newer(newest_items(batch), label)
-        quarantine.append(rejected_exports(batch), label)
+        lines = to_lines(batch)
+        items.put_newer(newest_items(lines), label)
+        quarantine.append(rejected_exports(lines), label)
 
-    for_each_batch(lines, load, folder / "checkpoint", every)
+    for_each_batch(stream, load, folder / "checkpoint", every)
     return items
 
 
+def export_lines_to_items(lines: DataFrame, folder: Folder, every: str | None = None) -> ItemTable:
+    """Keep the item table up to date from a stream of export lines, quarantining rejected ones.
+
+    A late file with an older period never replaces a newer item.
+    """
+    return _keep_items(lines, lambda batch: batch, folder, every)
+
+
+def export_files_to_items(inbox: Folder, folder: Folder, every: str | None = None) -> ItemTable:
+    """As :func:`export_lines_to_items`, for the CSV files that are dropped in a folder."""
+    return _keep_items(stream_text(inbox), partial(as_csv_lines, width=len(CLEANED)), folder, every)
+
+
 def clean_and_merge(
     statements: DataFrame,
     lookups: Lookups,
