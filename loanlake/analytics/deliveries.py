@@ -1,17 +1,68 @@
-"""Audits of what was delivered: is the topic complete, and does it agree with the exports?"""
+"""Audits of what was delivered: files, topic messages, exports and loaded tables."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from loanlake.functions.labels import is_filled
-from loanlake.functions.messages import is_statement, statement_fields
+from loanlake.functions.messages import statement_fields
 from loanlake.functions.money import total
-from loanlake.functions.parsing import finite_number, iso_date
-from loanlake.functions.records import export_field
+from loanlake.functions.parsing import DELIVERY, finite_number
+from loanlake.functions.records import csv_fields, export_field, export_key, is_csv_record
 from loanlake.operators.cleaning import is_endless
 from loanlake.operators.lines import export_records
 from loanlake.operators.running import with_preceding_max
-from loanlake.schema import LOAN, MESSAGE_KEY, PERIOD, STATEMENT_KEY
+from loanlake.schema import LOAN, MESSAGE_KEY, PERIOD, STATEMENT, STATEMENT_KEY, UNKNOWN_DATE
+
+
+def file_audit(lines: DataFrame) -> DataFrame:
+    """Per file of the lender, the records that loading accepts and rejects, and their periods.
+
+    ``unreadable_values`` counts the numbers and dates in accepted records that aren't empty but
+    load as null. No quarantine has those, so a change of date format would show up only here.
+    """
+    lost = [
+        f"int(fields[{at}] != '' AND {DELIVERY.convert(f'fields[{at}]', column.dataType)} IS NULL)"
+        for at, column in enumerate(STATEMENT)
+        if not isinstance(column.dataType, StringType)
+    ]
+    fields = F.when(is_csv_record("line_text", len(STATEMENT)), csv_fields("line_text"))
+    is_record = F.col("line_no") > 1
+    return (
+        lines.withColumn("fields", F.when(is_record, fields))
+        .withColumn(PERIOD, F.expr(DELIVERY.date(f"fields[{STATEMENT.names.index(PERIOD)}]")))
+        .withColumn("unreadable", F.expr(f"coalesce({' + '.join(lost)}, 0)"))
+        .groupBy("file_name")
+        .agg(
+            F.count("fields").alias("accepted"),
+            (F.count_if(is_record) - F.count("fields")).alias("rejected"),
+            F.sum("unreadable").alias("unreadable_values"),
+            F.min(PERIOD).alias("first_period"),
+            F.max(PERIOD).alias("last_period"),
+        )
+    )
+
+
+def delivery_lag(messages: DataFrame, on_time_days: int = 7) -> DataFrame:
+    """Per period, how long after its end the loans first appeared on the topic.
+
+    A merge by period takes a period once, so this tells how long to wait before merging it.
+    """
+    utc_day = F.floor(F.unix_seconds("sent_at") / 86_400)
+    return (
+        messages.select("sent_at", statement_fields().alias("fields"))
+        .selectExpr("sent_at", *export_key())
+        .where(is_filled(LOAN) & (F.col(PERIOD) != UNKNOWN_DATE))
+        .groupBy(STATEMENT_KEY)
+        .agg((F.min(utc_day) - F.unix_date(PERIOD)).alias("lag"))
+        .groupBy(PERIOD)
+        .agg(
+            F.count("*").alias("loans"),
+            F.count_if(F.col("lag") > on_time_days).alias("late_loans"),
+            F.avg("lag").alias("mean_days"),
+            F.max("lag").alias("max_days"),
+        )
+    )
 
 
 def offset_audit(messages: DataFrame) -> DataFrame:
@@ -46,12 +97,11 @@ def reconcile(messages: DataFrame, export_lines: DataFrame) -> DataFrame:
 
     def balances(records: DataFrame, side: str) -> DataFrame:
         return records.selectExpr(
-            f"{export_field(LOAN)} AS {LOAN}",
-            f"{iso_date(export_field(PERIOD))} AS {PERIOD}",
+            *export_key(),
             f"struct({finite_number(export_field('due_to_ibrd'))} AS balance) AS {side}",
         )
 
-    sent = messages.where(is_statement()).select(statement_fields().alias("fields"))
+    sent = messages.select(statement_fields().alias("fields"))
     topic, export = F.col("topic"), F.col("export")
     return (
         balances(sent, "topic")

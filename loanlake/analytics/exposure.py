@@ -1,7 +1,7 @@
 """Exposure: the debt outstanding to the lender, by country and over time.
 
 All functions take raw rows and reduce them to statements first, so a repeated row counts once.
-Windows run only over totals per country code and period, never over statements.
+A country's loans never meet in one window: they are summed per period first.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from loanlake.functions.labels import filled, is_filled, label_or_others
 from loanlake.functions.money import or_zero, to_cents, total
 from loanlake.functions.months import month_end, month_number
+from loanlake.functions.schedule import SCHEDULE, instalment_date, instalments_by
 from loanlake.operators.graphs import page_rank
 from loanlake.operators.lookups import codes_by_name
 from loanlake.operators.skew import join_lookup
-from loanlake.operators.statements import closing_statements, statements
+from loanlake.operators.statements import closing_statements, has_key, loan_timeline, statements
 from loanlake.schema import BLANK_LABEL, LOAN, PERIOD
 
 DUE = "due_to_ibrd"
@@ -151,35 +152,91 @@ def overdue_ageing(rows: DataFrame) -> DataFrame:
     )
 
 
-def projected_repayments(rows: DataFrame, months_apart: int = 6) -> DataFrame:
+def _with_instalments(loans: DataFrame) -> DataFrame:
+    """Add the number of instalments ``scheduled`` in all, and of those the ``past`` ones."""
+    scheduled = instalments_by("last_repayment_date")
+    return loans.withColumn("scheduled", scheduled).withColumn(
+        "past", F.least("scheduled", instalments_by(PERIOD))
+    )
+
+
+def projected_repayments(rows: DataFrame) -> DataFrame:
     """The principal that each country will repay in each coming year.
 
     A loan's present debt is spread equally over its remaining instalments; without any, it goes to
-    a null year. Instalments are counted by arithmetic, so a loan expands to one row per year.
+    a null year.
     """
-    first, last = F.col("first_repayment_date"), F.col("last_repayment_date")
-
-    def instalment(number: Column) -> Column:
-        return F.add_months(first, number * months_apart)
-
-    def instalments_by(day: Column) -> Column:
-        latest = F.floor((month_number(day) - month_number(first)) / months_apart).cast("int")
-        return F.greatest(latest + (instalment(latest) <= day).cast("int"), F.lit(0))
-
     past, scheduled, year = F.col("past"), F.col("scheduled"), F.col("due_year")
-    years = F.sequence(F.year(instalment(past)), F.year(instalment(scheduled - 1)))
+    years = F.sequence(F.year(instalment_date(past)), F.year(instalment_date(scheduled - 1)))
     by_year_end, by_year_start = (
         instalments_by(F.make_date(end_of, F.lit(12), F.lit(31))) for end_of in (year, year - 1)
     )
     in_year = F.least(scheduled, by_year_end) - F.greatest(past, by_year_start)
+    part = F.when(year.isNull(), 1.0).otherwise(F.try_divide(in_year, scheduled - past))
     return (
-        _outstanding(rows, CODE, "first_repayment_date", "last_repayment_date")
-        .withColumns({"past": instalments_by(F.col(PERIOD)), "scheduled": instalments_by(last)})
+        _with_instalments(_outstanding(rows, CODE, *SCHEDULE))
         .withColumn("due_year", F.explode_outer(F.when(scheduled > past, years)))
-        .withColumn("part", F.when(year.isNull(), 1.0).otherwise(in_year / (scheduled - past)))
-        .where(F.col("part") > 0)
+        .withColumn("amount", F.col(DUE) * part)
         .groupBy(CODE, "due_year")
-        .agg(F.count("*").alias("loans"), total(F.col(DUE) * F.col("part")).alias("amount"))
+        .agg(F.count("*").alias("loans"), total("amount").alias("amount"))
+    )
+
+
+def repayment_arrears(rows: DataFrame) -> DataFrame:
+    """Per country, the loans whose repayments are now behind their schedule, and by how much.
+
+    After a third of its instalments, a loan should have repaid a third of what was disbursed. It is
+    behind if it lacks more than half an instalment of that. This shows trouble years before the
+    schedule ends and :func:`overdue_ageing` does.
+    """
+    instalment = F.col("disbursed_amount") / F.col("scheduled")
+    shortfall = instalment * F.col("past") - F.col("repaid_to_ibrd")
+    return (
+        _with_instalments(_outstanding(rows, CODE, "disbursed_amount", "repaid_to_ibrd", *SCHEDULE))
+        .where("past > 0 AND disbursed_amount > 0 AND repaid_to_ibrd IS NOT NULL")
+        .withColumn("arrears", F.when(shortfall > instalment / 2, shortfall))
+        .groupBy(CODE)
+        .agg(
+            F.count("*").alias("repaying_loans"),
+            F.count("arrears").alias("loans_behind"),
+            total("arrears").alias("arrears"),
+            total(F.when(F.col("arrears").isNotNull(), F.col(DUE))).alias("exposure_behind"),
+        )
+    )
+
+
+def roll_forward(rows: DataFrame) -> DataFrame:
+    """Explain, exact to the cent, how the reported debt got from each month's end to the next.
+
+    ``closing`` is ``opening + entered + increased - decreased - departed``. A loan enters in a
+    month if the month before didn't report it, and departs in the first month that doesn't.
+    """
+    timeline = loan_timeline("month")
+    month, debt, before = F.col("month"), F.col("debt"), F.col("before")
+    last_month = rows.where(has_key()).agg(month_number(F.max(PERIOD))).scalar()
+    reported = F.struct(month, before, debt)
+    missed = F.struct((month + 1).alias("month"), debt.alias("before"), F.lit(None).alias("debt"))
+    movements = {
+        "opening": before,
+        "entered": F.when(before.isNull(), debt),
+        "increased": F.when(debt > before, debt - before),
+        "decreased": F.when(debt < before, before - debt),
+        "departed": F.when(debt.isNull(), before),
+        "closing": debt,
+    }
+    return (
+        statements(rows, DUE)
+        .repartition(LOAN)
+        .groupBy(LOAN, month_number(PERIOD).alias("month"))
+        .agg(to_cents(or_zero(F.max_by(DUE, PERIOD))).alias("debt"))
+        .withColumn("continued", F.lag(month).over(timeline) == month - 1)
+        .withColumn("continues", F.lead(month).over(timeline) == month + 1)
+        .withColumn("before", F.when(F.col("continued"), F.lag(debt).over(timeline)))
+        .select(F.inline(F.array(reported, F.when(~F.col("continues").eqNullSafe(True), missed))))
+        .where(month <= last_month)
+        .groupBy(month_end(month).alias("month_end"))
+        .agg(*(F.sum(amount).cast("double").alias(name) for name, amount in movements.items()))
+        .fillna(0)
     )
 
 

@@ -90,7 +90,11 @@ def project_financing(rows: DataFrame) -> DataFrame:
     Loans are counted per name and per country in one pass, and those counts combined per project.
     A project's names and countries are thus never held in one place, however many it has.
     """
-    sums = {"principal": PRINCIPAL, "disbursed": "disbursed_amount", "cancelled": "cancelled_amount"}
+    sums = {
+        "principal": PRINCIPAL,
+        "disbursed": "disbursed_amount",
+        "cancelled": "cancelled_amount",
+    }
     project, name, code = "project_id", "project_name", "country_code"
     parts = (
         latest_statements(rows, project, name, code, APPROVED, *sums.values())

@@ -162,23 +162,13 @@ def status_outlook(rows: DataFrame, months: int = 24) -> DataFrame:
     from which no move was ever observed keeps its loans.
     """
     counts = checkpointed(monthly_statuses(rows).groupBy("month", STATUS, "next_status").count())
-    statuses = counts.select(F.col(STATUS).alias("node")).distinct()
-    moves = _transitions(counts, F.sum("count")).drop("weight")
-    stays = (
-        counts.groupBy(STATUS)
-        .agg(F.count("next_status").alias("moves"))
-        .where("moves = 0")
-        .select(STATUS, STATUS, F.lit(1.0))
-    )
-    start = (
-        counts.where(F.col("month") == counts.agg(F.max("month")).scalar())
-        .groupBy(F.col(STATUS).alias("node"))
-        .agg(F.sum("count").alias("mass"))
-    )
-    zeros = statuses.select(F.explode(F.sequence(F.lit(0), F.lit(months))), "node", F.lit(0.0))
-    return (
-        walk(start, moves.union(stays), months)
-        .union(zeros)
-        .groupBy(F.col("step").alias("months_ahead"), F.col("node").alias(STATUS))
-        .agg(F.sum("mass").alias("expected_loans"))
+    latest = F.col("month") == counts.agg(F.max("month")).first()[0]
+    statuses = counts.groupBy(F.col(STATUS).alias("node")).agg(
+        F.sum(F.when(latest, F.col("count")).otherwise(0)).alias("mass"),
+        F.count("next_status").alias("moves"),
     )
+    stays = statuses.where("moves = 0").select("node", "node", F.lit(1.0))
+    moves = _transitions(counts, F.sum("count")).drop("weight").union(stays)
+    ahead = F.posexplode("trail").alias("months_ahead", "expected_loans")
+    outlook = walk(statuses, moves, months).select(F.col("node").alias(STATUS), ahead)
+    return outlook.select("months_ahead", STATUS, "expected_loans")

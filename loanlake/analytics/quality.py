@@ -10,9 +10,10 @@ from loanlake.functions.months import month_end, month_number
 from loanlake.functions.parsing import iso_date, number_or_infinity
 from loanlake.operators.cleaning import drop_reason, repaired, with_listed_guarantors
 from loanlake.operators.lines import csv_records
-from loanlake.operators.skew import join_lookup, with_group_summary
-from loanlake.operators.statements import has_key
+from loanlake.operators.skew import with_group_summary
+from loanlake.operators.statements import greatest_rows, has_key, in_periods, periods_of
 from loanlake.schema import CLEANED, LOAN, PERIOD, SHIFTED_COUNTRIES, STATEMENT_KEY
+from loanlake.sources.scratch import materialized
 
 # Each balance rule, as a column and the amount that it must equal.
 BALANCE_RULES = {
@@ -83,14 +84,14 @@ def conflicting_statements(rows: DataFrame) -> DataFrame:
     """
     values = [name for name in rows.columns if name not in STATEMENT_KEY]
     keyed = rows.where(has_key())
-    repeated = keyed.groupBy(STATEMENT_KEY).count().where("count > 1").drop("count")
+    repeated = materialized(keyed.groupBy(STATEMENT_KEY).count().where("count > 1").drop("count"))
     differing = ", ".join(
         f"CASE WHEN min({name}) != max({name}) OR count({name}) BETWEEN 1 AND count(*) - 1 "
         f"THEN '{name}' END"
         for name in values
     )
     return (
-        join_lookup(keyed, repeated, STATEMENT_KEY, spread_by=values, how="left_semi")
+        keyed.join(repeated, STATEMENT_KEY, "left_semi")
         .groupBy(rows.columns)
         .count()
         .groupBy(STATEMENT_KEY)
@@ -103,6 +104,40 @@ def conflicting_statements(rows: DataFrame) -> DataFrame:
     )
 
 
+def restatements(history: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Per period and column, how many stored statements the snapshot restates.
+
+    These are the corrections that an insert-only merge would skip and an upsert would apply. Each
+    side is represented by its greatest row per loan and period. For a number, ``net_change`` sums
+    the differences, taking missing values as 0. Large ones often cancel, so they add as decimals.
+    """
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        whole = F.struct(*history.columns).alias(name)
+        return greatest_rows(rows, STATEMENT_KEY).select(*STATEMENT_KEY, whole)
+
+    def exact(number: str) -> str:
+        return f"cast(coalesce(nanvl({number}, NULL), 0D) AS decimal(28, 6))"
+
+    def change(field: StructField) -> str:
+        old, new = f"old.{field.name}", f"new.{field.name}"
+        difference = f"{exact(new)} - {exact(old)}"
+        amount = difference if isinstance(field.dataType, FractionalType) else "NULL"
+        return f"struct('{field.name}' AS column_name, {old} <=> {new} AS same, {amount} AS amount)"
+
+    offered = snapshot.where(has_key())
+    stored = history.where(in_periods(periods_of(offered)))
+    return (
+        side(stored, "old")
+        .join(side(offered, "new"), STATEMENT_KEY)
+        .where("old != new")
+        .selectExpr(PERIOD, f"inline(array({', '.join(map(change, history.schema))}))")
+        .where("NOT same")
+        .groupBy(PERIOD, "column_name")
+        .agg(F.count("*").alias("statements"), F.sum("amount").cast("double").alias("net_change"))
+    )
+
+
 def missing_months(rows: DataFrame) -> DataFrame:
     """The runs of unreported months between two reported months of a loan.
 
@@ -157,7 +192,7 @@ def country_names(rows: DataFrame) -> DataFrame:
 
 
 def guarantor_repairs(rows: DataFrame, countries: DataFrame) -> DataFrame:
-    """Each guarantor as written, with what filling and what overwriting from the list would give."""
+    """Each guarantor as written, with what filling and overwriting from the list would give."""
     code, name = "guarantor_countrycode", "guarantor_country"
     pairs = rows.groupBy(code, name).agg(F.count("*").alias("row_count"))
     return with_listed_guarantors(pairs, countries, spread_by=[code, name]).select(

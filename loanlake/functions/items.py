@@ -8,29 +8,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, NumericType, StringType
 
-from loanlake.functions.parsing import EXPORT, finite_number
+from loanlake.functions.parsing import finite_number
 from loanlake.schema import CLEANED
 
 ITEM_TYPE = MapType(StringType(), MapType(StringType(), StringType()))
 
 TAGS = {field.name: "N" if isinstance(field.dataType, NumericType) else "S" for field in CLEANED}
 
+_SLOTS = ", ".join(f"struct('{name}' AS name, '{tag}' AS tag)" for name, tag in TAGS.items())
+_LAYOUT = f"array({_SLOTS})"
+
 
 def item_from_fields(fields: str = "fields") -> Column:
     """The item for an array of text in export order. Values keep their spelling."""
-    layout = ", ".join(f"struct('{name}' AS name, '{tag}' AS tag)" for name, tag in TAGS.items())
     return F.expr(
         f"""map_from_entries(filter(
-            zip_with(array({layout}), {fields}, (slot, text) ->
+            zip_with({_LAYOUT}, {fields}, (slot, text) ->
                 CASE WHEN text != '' AND (slot.tag = 'S' OR {finite_number("text")} IS NOT NULL)
                      THEN struct(slot.name, map(slot.tag, text)) END),
             attribute -> attribute IS NOT NULL))"""
     )
 
 
-def columns_from_item(item: str = "item") -> list[str]:
-    """SQL for the cleaned columns of an item, with null for an attribute that it lacks."""
-    texts = {name: f"{item}['{name}']['{tag}']" for name, tag in TAGS.items()}
-    return [
-        f"{EXPORT.convert(texts[field.name], field.dataType)} AS {field.name}" for field in CLEANED
-    ]
+def fields_from_item(item: str = "item") -> Column:
+    """An item's values as an array of text in export order, with null for those it lacks."""
+    return F.expr(f"transform({_LAYOUT}, slot -> {item}[slot.name][slot.tag])")

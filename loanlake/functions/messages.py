@@ -14,7 +14,9 @@ from loanlake.functions.records import export_fields
 from loanlake.schema import CLEANED
 
 _SPACE = r"[ \t\r\n]*+"
-_STRING = rf'{_SPACE}"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{{4}})*+"{_SPACE}'
+_PLAIN = r'[^"\\\x00-\x1f]*+'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
+_STRING = f'{_SPACE}"{_PLAIN}(?:{_ESCAPE}{_PLAIN})*+"{_SPACE}'
 _STATEMENT = rf"{_SPACE}\[{_STRING}(?:,{_STRING}){{{len(CLEANED) - 1}}}+\]{_SPACE}"
 
 
@@ -34,14 +36,22 @@ def payload(value: str = "msg_value") -> Column:
     return F.when(text.rlike(rf"\A{_STRING}\z"), content).otherwise(text)
 
 
+def _holds_statement(text: Column) -> Column:
+    return text.rlike(rf"\A{_STATEMENT}\z")
+
+
 def is_statement(value: str = "msg_value") -> Column:
     """True if the value holds a statement, encoded once or twice. Never null."""
-    return payload(value).rlike(rf"\A{_STATEMENT}\z").eqNullSafe(True)
+    return _holds_statement(payload(value)).eqNullSafe(True)
 
 
 def statement_fields(value: str = "msg_value") -> Column:
-    """The text fields of a value for which :func:`is_statement` holds."""
-    return F.from_json(payload(value), "array<string>")
+    """Generator: one row with the text fields of a value that holds a statement, or else no row.
+
+    A filter followed by a projection would do the same, but unwrap every value twice.
+    """
+    valid = F.filter(F.array(payload(value)), _holds_statement)
+    return F.explode(F.transform(valid, lambda text: F.from_json(text, "array<string>")))
 
 
 def log_line() -> Column:

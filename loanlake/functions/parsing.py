@@ -15,7 +15,6 @@ from pyspark.sql.types import DataType, DateType, StringType, StructType
 
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _YEAR = r"(?!0000)[0-9]{4}"
-_MONTH_DAY_YEAR = rf"(?s)\A([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR}).*"
 
 
 def _cast_matching(text: str, pattern: str, kind: str) -> str:
@@ -39,13 +38,12 @@ def number_or_infinity(text: str, kind: str = "double") -> str:
 
 def iso_date(text: str) -> str:
     """A real day written yyyy-MM-dd."""
-    return _cast_matching(text, rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}", "date")
+    return rf"try_cast(regexp_substr({text}, r'\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}}\z') AS date)"
 
 
 def month_day_year(text: str) -> str:
     """A real day written month/day/year at the start of the text. A time may follow."""
-    reordered = f"regexp_replace({text}, r'{_MONTH_DAY_YEAR}', '$3-$1-$2')"
-    return f"CASE WHEN {text} RLIKE r'{_MONTH_DAY_YEAR}' THEN try_cast({reordered} AS date) END"
+    return rf"try_to_date(regexp_substr({text}, r'\A(?:[0-9]{{1,2}}/){{2}}{_YEAR}'), 'M/d/yyyy')"
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,8 @@ repetition is possessive, which keeps matching linear and off the stack on very
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanlake.schema import CLEANED
+from loanlake.functions.parsing import iso_date
+from loanlake.schema import CLEANED, LOAN, PERIOD
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
@@ -37,6 +38,11 @@ def export_field(name: str) -> str:
     return f"fields[{CLEANED.names.index(name)}]"
 
 
+def export_key() -> list[str]:
+    """SQL for the loan number and the period in ``fields``, an array in export order."""
+    return [f"{export_field(LOAN)} AS {LOAN}", f"{iso_date(export_field(PERIOD))} AS {PERIOD}"]
+
+
 def export_fields() -> Column:
     """A cleaned statement as an array of text in export order, with null as empty text."""
     texts = ", ".join(f"coalesce(cast({name} AS string), '')" for name in CLEANED.names)

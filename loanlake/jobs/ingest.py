@@ -9,6 +9,7 @@ from loanlake.jobs.history import store
 from loanlake.operators.cleaning import drop_reason
 from loanlake.operators.lines import (
     broken_records,
+    damaged_lines,
     delivered_statements,
     rejected_deliveries,
     unrecovered_lines,
@@ -16,7 +17,7 @@ from loanlake.operators.lines import (
 from loanlake.operators.skew import join_lookup
 from loanlake.session import run_together
 from loanlake.sources.folders import Folder
-from loanlake.sources.scratch import materialized
+from loanlake.sources.scratch import checkpointed, materialized
 from loanlake.sources.stored_tables import StoredTable
 
 # The folders of a delivery that have a table of their own. Statements from any other share one.
@@ -46,7 +47,9 @@ def load_statement_files(lines: DataFrame, folder: Folder) -> dict[str, StoredTa
     Every row keeps its file name and line number. A file enters a table in one step and only
     once, so the job can be run over a growing folder, or again after a stop.
     """
-    contents = {name: delivered_statements(lines.where(target() == name)) for name in TARGETS}
+    # The prefix test adds nothing but a form of the filter that the scan can use.
+    in_target = {name: F.col("file_name").startswith(name) & (target() == name) for name in TARGETS}
+    contents = {name: delivered_statements(lines.where(test)) for name, test in in_target.items()}
     contents[OTHER_TARGETS] = delivered_statements(lines.where(~target().isin(TARGETS)))
     contents[QUARANTINE] = rejected_deliveries(lines)
     loads = (partial(append_new_files, rows, folder / name) for name, rows in contents.items())
@@ -55,8 +58,9 @@ def load_statement_files(lines: DataFrame, folder: Folder) -> dict[str, StoredTa
 
 def recover_broken_records(lines: DataFrame, folder: Folder) -> StoredTable:
     """Store the split records of a dump, rejoined, and quarantine the damaged lines that remain."""
-    recovered = store(broken_records(lines), folder / "recovered")
-    store(unrecovered_lines(lines, recovered.read()), folder / QUARANTINE)
+    damaged = checkpointed(damaged_lines(lines))
+    recovered = store(broken_records(damaged), folder / "recovered")
+    store(unrecovered_lines(damaged, recovered.read()), folder / QUARANTINE)
     return recovered
 
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.functions.items import item_from_fields
-from loanlake.functions.parsing import iso_date
-from loanlake.functions.records import export_field, export_fields
+from loanlake.functions.records import export_fields, export_key
 from loanlake.jobs.ingest import QUARANTINE, append_new_files
 from loanlake.operators.lines import export_records, rejected_exports
 from loanlake.operators.statements import greatest_rows
@@ -17,9 +16,7 @@ from loanlake.sources.key_value import VERSION, ItemTable
 
 def newest_items(lines: DataFrame) -> DataFrame:
     """One item per loan in the lines of export files: of its latest period, and delivered last."""
-    records = export_records(lines).selectExpr(
-        f"{export_field(LOAN)} AS {LOAN}", f"{iso_date(export_field(PERIOD))} AS {PERIOD}", "*"
-    )
+    records = export_records(lines).selectExpr(*export_key(), "*")
     newest = greatest_rows(records, [LOAN], rank_by=VERSION)
     return newest.select(LOAN, *VERSION, item_from_fields().alias("item"))
 
@@ -39,11 +36,11 @@ def load_published_export(destination: Folder, table: ItemTable) -> None:
     greatest is taken.
     """
     rows = read_export(destination).replace("", None).where(F.col(LOAN).isNotNull())
-    export = current_export(destination).name
+    export = current_export(destination)
     items = (
         greatest_rows(rows, [LOAN], rank_by=[PERIOD])
-        .withColumns({"file_name": F.lit(export), "line_no": F.lit(0).cast("long")})
+        .withColumns({"file_name": F.lit(export.name), "line_no": F.lit(0).cast("long")})
         .withColumn("fields", export_fields())
         .select(LOAN, *VERSION, item_from_fields().alias("item"))
     )
-    table.put_newer(items, label=export.replace("=", "-"))
+    table.put_newer(items, label=f"export-{export.number}-{export.label}")

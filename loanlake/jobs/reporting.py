@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from loanlake.analytics import reports
 from loanlake.operators.cleaning import clean
 from loanlake.operators.lookups import Lookups
-from loanlake.operators.skew import fill_cores
+from loanlake.operators.sizing import fill_cores
 from loanlake.schema import FULLY_CANCELLED
 from loanlake.session import run_together
 from loanlake.sources.catalog import scan_statements

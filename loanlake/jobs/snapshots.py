@@ -19,7 +19,7 @@ from loanlake.session import run_together
 from loanlake.sources.catalog import scan_statements
 from loanlake.sources.csv_files import stage_csv
 from loanlake.sources.exports import publish_export
-from loanlake.sources.folders import Folder
+from loanlake.sources.folders import Folder, checked_label
 from loanlake.sources.key_value import ItemTable
 from loanlake.sources.stored_tables import StoredTable
 
@@ -31,6 +31,9 @@ class Delivery:
     name: str
     lines: DataFrame
 
+    def __post_init__(self) -> None:
+        checked_label(self.name)
+
 
 @dataclass(frozen=True)
 class MergeFolders:
@@ -72,7 +75,8 @@ def merge_snapshot(
 
     updates, history, _ = run_together(spark, [stage, start_history, quarantine])
     insert_missing(history, updates.read(), label=f"delivery-{delivery.name}")
-    publish_export(history.read(), folders.exports, label=f"history-{len(history.loads())}")
+    last_change = history.loads()[-1].folder.number
+    publish_export(history.read(), folders.exports, label=f"history-{last_change}")
     return history
 
 

@@ -1,15 +1,12 @@
 """Iterative graph algorithms, as joins and aggregations with checkpoints in between."""
 
-from functools import reduce
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.operators.skew import with_group_summary
 from loanlake.sources.scratch import checkpointed, materialized
 
-STEPS_PER_CHECKPOINT = 6
+STEPS_PER_CHECKPOINT = 8
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -37,16 +34,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def priority(column: str, seed: int) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), column).alias("hash"), F.col(column).alias("id"))
 
-    edges = checkpointed(_both_ways(edges.toDF("node", "neighbour")))
-    passes = []
-    for seed in count():
-        if edges.isEmpty():
-            break
+    # A checkpoint would keep the optimizer's size estimate, which each pass's joins multiply with
+    # itself until computing it takes longer than the pass. Written edges have their true size.
+    edges = materialized(_both_ways(edges.toDF("node", "neighbour")))
+    passes: list[DataFrame] = []
+    while not edges.isEmpty():
+        seed = len(passes)
         lowest = F.least(F.min(priority("neighbour", seed)), priority("node", seed))
         leaders = checkpointed(edges.groupBy("node").agg(lowest["id"].alias("leader")))
         passes.append(leaders)
         merged = _follow(_follow(edges, "node", leaders), "neighbour", leaders)
-        edges = checkpointed(_both_ways(merged))
+        edges = materialized(_both_ways(merged))
     labels = passes.pop() if passes else edges
     for leaders in reversed(passes):
         labels = _follow(leaders, "leader", labels)
@@ -60,22 +58,26 @@ def link_shares(links: DataFrame) -> DataFrame:
 
 
 def walk(start: DataFrame, links: DataFrame, steps: int) -> DataFrame:
-    """Move mass along weighted links, and return (``step``, ``node``, ``mass``) for every step.
+    """Move mass along links. Return each ``node`` with its ``trail``: its mass at every step.
+
+    ``start`` gives every ``node`` its ``mass`` at step 0. ``links`` has ``source``, ``target`` and
+    the ``share`` of the source's mass that takes the link.
 
-    ``start`` has ``node`` and ``mass``, and is step 0. ``links`` has ``source``, ``target`` and the
-    ``share`` of the source's mass that takes the link. Nodes that nothing reaches have no row.
+    Each node gets a link of no weight to itself, which carries its trail along. A step is then one
+    join and one aggregation over the step before, and the plan grows only linearly.
     """
-    links = materialized(links.selectExpr("source AS node", "target", "share"))
-    current = checkpointed(start.selectExpr("0 AS step", "node", "cast(mass AS double) AS mass"))
-    saved, pending = [current], []
+    loops = start.selectExpr("node", "node AS target", "0D AS share")
+    moves = materialized(loops.union(links.select("source", "target", "share")))
+    extended = F.expr(
+        "array_append(any_value(if(node = target, trail, NULL)) IGNORE NULLS, "
+        "sum(element_at(trail, -1) * share)) AS trail"
+    )
+    nodes = start.selectExpr("node", "array(double(mass)) AS trail")
     for step in range(1, steps + 1):
-        arriving = current.join(links, "node").groupBy("target").agg(F.expr("sum(mass * share) mass"))
-        current = arriving.selectExpr(f"{step} AS step", "target AS node", "mass")
-        pending.append(current)
-        if len(pending) == STEPS_PER_CHECKPOINT or step == steps:
-            saved.append(checkpointed(reduce(DataFrame.union, pending)))
-            current, pending = saved[-1].where(f"step = {step}"), []
-    return reduce(DataFrame.union, saved)
+        nodes = nodes.join(moves, "node").groupBy(F.expr("target AS node")).agg(extended)
+        if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
+            nodes = checkpointed(nodes)
+    return nodes
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -89,9 +91,11 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     :func:`walk` suffices, and the scores are its steps, weighted by how much was shared out that
     many iterations before the end. The weights follow from the total mass of each step.
     """
-    links = checkpointed(link_shares(links).withColumn("share", F.col("share") * damping))
+    links = checkpointed(links)
+    damped = link_shares(links).withColumn("share", F.col("share") * damping)
     nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    visits = walk(nodes.withColumn("mass", F.lit(1.0)), links, iterations)
+    trails = walk(nodes.withColumn("mass", F.lit(1.0)), damped, iterations)
+    visits = trails.select("node", F.posexplode("trail").alias("step", "mass"))
     mass = dict(visits.groupBy("step").agg(F.sum("mass")).collect())
     weights: list[float] = []
     for _ in range(iterations + 1):

@@ -23,8 +23,10 @@ class Lookups:
 
 
 def _is_usable_pair() -> Column:
-    code, name = (is_filled(part) & ~F.col(part).isin(SHIFTED_COUNTRIES) for part in COUNTRIES.names)
-    return code & name
+    def is_usable(column: str) -> Column:
+        return is_filled(column) & ~F.col(column).isin(SHIFTED_COUNTRIES)
+
+    return is_usable("country_code") & is_usable("country")
 
 
 def names_by_code(countries: DataFrame) -> DataFrame:

@@ -5,22 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlake.operators.sizing import fits_broadcast
+from loanlake.sources.scratch import checkpointed
+
 _SALT = "_salt"
 LOOKUP_COPIES = 32
 GROUP_SLICES = 1024
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size for the rows, which it derives from the sizes of their files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """True if the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -57,9 +49,10 @@ def with_group_summary(
     Each summary is a pair of an aggregate that can be applied to its own results (``sum``, ``min``
     or ``max``) and its input. Groups are cut into slices by ``spread_by``; only the summaries of
     the at most ``GROUP_SLICES`` slices of a group meet in one task. Null keys form a group.
+    The rows are needed twice, so they are computed now and kept.
     """
     salt = F.pmod(F.hash(*spread_by), GROUP_SLICES)
-    sliced = rows.withColumns({"_group": F.struct(*keys), _SALT: salt})
+    sliced = checkpointed(rows).withColumns({"_group": F.struct(*keys), _SALT: salt})
     per_slice = sliced.groupBy("_group", _SALT).agg(
         *(combine(value).alias(name) for name, (combine, value) in summaries.items())
     )
@@ -68,17 +61,3 @@ def with_group_summary(
         {name: combine(F.col(name)).over(group) for name, (combine, _) in summaries.items()}
     )
     return sliced.join(per_group, ["_group", _SALT]).drop("_group", _SALT)
-
-
-def fill_cores(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Spread a small input over the idle cores ahead of costly work per row, such as writing text.
-
-    A Parquet row group is read by one task however many cores there are. Input large enough to
-    keep them all busy is returned as it is, without a shuffle. ``like`` names the scan to measure
-    when ``rows`` is the result of joins, whose size the optimizer overestimates.
-    """
-    least_per_task, enough_per_task = 512 << 10, 32 << 20
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows if like is None else like)
-    tasks = min(cores, size // least_per_task)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * enough_per_task else rows

@@ -47,3 +47,10 @@ WHERE a.borrower < b.borrower AND abs(length(a.form) - length(b.form)) <= 1
       AND substr(a.form, i + 1 + (length(a.form) >= length(b.form))::int)
         = substr(b.form, i + 1 + (length(b.form) >= length(a.form))::int)
       FOR i IN range(length(a.form) + 1)])"""
+
+SUGGESTED_TRANSLATIONS = f"""
+SELECT country_code, borrower, min(english) OVER aliases AS suggested_name,
+       count(DISTINCT english) OVER aliases = 1 AS unanimous
+FROM ({BORROWER_ALIAS_GROUPS}) LEFT JOIN {DICTIONARY} ON original = borrower
+WINDOW aliases AS (PARTITION BY country_code, group_borrower)
+QUALIFY english IS NULL AND suggested_name IS NOT NULL"""

@@ -49,3 +49,13 @@ def reconcile_topic_with_exports(spark: SparkSession, data_dir: str) -> DataFram
     """Whether the topic and the export files carry the same loans and balances, per period."""
     messages = read_table(spark, data_dir, "topic_messages")
     return deliveries.reconcile(messages, read_table(spark, data_dir, "export_lines"))
+
+
+def statement_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted records, rejected records and unreadable values of each delivered file."""
+    return deliveries.file_audit(read_table(spark, data_dir, "statement_lines"))
+
+
+def topic_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after each period's end its statements reached the topic."""
+    return deliveries.delivery_lag(read_table(spark, data_dir, "topic_messages"))

@@ -4,13 +4,16 @@ from loanlake.plans.shared_sql import (
     DELIVERED,
     EXPORT_RECORDS,
     NEWEST_EXPORT_ATTRIBUTES,
+    NUMBERS,
     VALID_MESSAGES,
+    csv_records,
     field,
     iso_date,
+    month_day_year,
     number,
     number_or_infinity,
 )
-from loanlake.schema import CLEANED
+from loanlake.schema import CLEANED, STATEMENT
 
 LOAD_STATEMENT_FILES = f"""
 SELECT split_part(file_name, '/', 1) AS target, * EXCLUDE (file_name) FROM {DELIVERED}"""
@@ -77,3 +80,27 @@ SELECT end_of_period,
 FROM {_balances(VALID_MESSAGES)} t
 FULL JOIN {_balances(EXPORT_RECORDS)} e USING (loan_number, end_of_period)
 GROUP BY 1"""
+
+STATEMENT_FILE_AUDIT = f"""
+WITH cells AS (
+    SELECT file_name, unnest({STATEMENT.names}) AS name, unnest(f) AS cell
+    FROM {csv_records("statement_lines", len(STATEMENT))}),
+unreadable AS (
+    FROM cells WHERE cell <> '' AND CASE
+        WHEN name IN {tuple(NUMBERS)} THEN {number("cell")} IS NULL
+        WHEN name = 'end_of_period' OR name LIKE '%date' THEN {month_day_year("cell")} IS NULL END),
+files AS (SELECT file_name, count(*) FILTER (line_no > 1) AS n FROM statement_lines GROUP BY 1)
+SELECT f.file_name, count(d.file_name) AS accepted, n - count(d.file_name) AS rejected,
+       (SELECT count(*) FROM unreadable u WHERE u.file_name = f.file_name) AS unreadable_values,
+       min(end_of_period) AS first_period, max(end_of_period) AS last_period
+FROM files f LEFT JOIN {DELIVERED} d ON d.file_name = f.file_name GROUP BY f.file_name, n"""
+
+TOPIC_DELIVERY_LAG = f"""
+WITH arrivals AS (
+    SELECT f[1] AS loan_number, {iso_date(field("end_of_period"))} AS end_of_period,
+           make_timestamp(epoch_us(min(sent_at)))::date AS first_sent
+    FROM {VALID_MESSAGES} WHERE loan_number <> '' AND end_of_period <> '1850-01-01' GROUP BY 1, 2)
+SELECT end_of_period, count(*) AS loans,
+       count(*) FILTER (first_sent > end_of_period + 7) AS late_loans,
+       avg(first_sent - end_of_period) AS mean_days, max(first_sent - end_of_period) AS max_days
+FROM arrivals GROUP BY 1"""

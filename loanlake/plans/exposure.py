@@ -55,3 +55,13 @@ def guarantee_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def exposure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend of each country's debt, extended by twelve months."""
     return exposure.exposure_forecast(read_history(spark, data_dir))
+
+
+def repayment_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's loans that are behind their repayment schedule."""
+    return exposure.repayment_arrears(read_history(spark, data_dir))
+
+
+def debt_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movements that lead from each month's opening debt to its closing debt."""
+    return exposure.roll_forward(read_history(spark, data_dir))

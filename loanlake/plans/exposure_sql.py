@@ -131,3 +131,37 @@ SELECT country_code, last_day(latest + to_months(ahead::int)) AS forecast_period
        greatest(intercept + slope * ({month("latest")} + ahead), 0) AS forecast_exposure,
        periods_used
 FROM (SELECT *, unnest(range(1, 13)) AS ahead FROM trends)"""
+
+REPAYMENT_ARREARS = f"""
+WITH instalments AS (
+    SELECT *, (first_repayment_date + to_months(6 * n::int))::date AS due_on
+    FROM {CLOSING_STATEMENTS},
+         range(2 * (year(last_repayment_date) - year(first_repayment_date) + 1)) AS r(n)
+    WHERE due_to_ibrd > 0 AND disbursed_amount > 0 AND repaid_to_ibrd IS NOT NULL
+      AND due_on <= last_repayment_date),
+loans AS (
+    SELECT country_code, due_to_ibrd, disbursed_amount / count(*) AS instalment,
+           instalment * count(*) FILTER (due_on <= end_of_period) - repaid_to_ibrd AS shortfall,
+           shortfall > instalment / 2 AS behind
+    FROM instalments
+    GROUP BY loan_number, country_code, due_to_ibrd, disbursed_amount, repaid_to_ibrd
+    HAVING bool_or(due_on <= end_of_period))
+SELECT country_code, count(*) AS repaying_loans, count(*) FILTER (behind) AS loans_behind,
+       fsum(if(behind, shortfall, 0)) AS arrears,
+       fsum(if(behind, due_to_ibrd, 0)) AS exposure_behind
+FROM loans GROUP BY 1"""
+
+DEBT_ROLL_FORWARD = f"""
+WITH debts AS (
+    SELECT loan_number, last_day(end_of_period) AS month_end,
+           arg_max({cents("due_to_ibrd")}, end_of_period) AS debt
+    FROM {STATEMENTS} GROUP BY 1, 2),
+brought AS (SELECT loan_number, last_day(month_end + 1) AS month_end, debt AS earlier FROM debts)
+SELECT month_end, sum(coalesce(earlier, 0))::double AS opening,
+       sum(if(earlier IS NULL, debt, 0))::double AS entered,
+       sum(if(debt > earlier, debt - earlier, 0))::double AS increased,
+       sum(if(debt < earlier, earlier - debt, 0))::double AS decreased,
+       sum(if(debt IS NULL, earlier, 0))::double AS departed,
+       sum(coalesce(debt, 0))::double AS closing
+FROM debts FULL JOIN brought USING (loan_number, month_end)
+WHERE month_end <= (SELECT max(month_end) FROM debts) GROUP BY 1"""

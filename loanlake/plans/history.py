@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.functions.items import columns_from_item
 from loanlake.jobs import history
 from loanlake.jobs.snapshots import Delivery, MergeFolders, merge_snapshot, snapshot_to_items
 from loanlake.operators.lookups import Lookups
@@ -31,8 +30,7 @@ def merge_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_to_key_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the latest files through to the item table, and return its items as typed columns."""
-    items = snapshot_to_items(*_chain_inputs(spark, data_dir))
-    return items.read().selectExpr(*columns_from_item())
+    return snapshot_to_items(*_chain_inputs(spark, data_dir)).statements()
 
 
 def merge_by_loan_and_period(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from loanlake.jobs.ingest import quarantine_dropped
 from loanlake.jobs.lookups import derive_country_list
 from loanlake.operators.lookups import mark_chosen_pairs
 from loanlake.sources.scratch import scratch_folder
-from loanlake.sources.tables import read_history
+from loanlake.sources.tables import read_history, read_table
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +32,12 @@ def conflicting_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.conflicting_statements(read_history(spark, data_dir))
 
 
+def snapshot_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns in which the new snapshot corrects stored statements, per period."""
+    snapshot = read_table(spark, data_dir, "loan_snapshot")
+    return quality.restatements(read_history(spark, data_dir), snapshot)
+
+
 def missing_statement_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months missing from each loan's run of statements."""
     return quality.missing_months(read_history(spark, data_dir))

@@ -1,6 +1,6 @@
 """Expected results of :mod:`loanlake.plans.quality`."""
 
-from loanlake.plans.shared_sql import HAS_KEY, NUMBERS, each, zeroed_sum
+from loanlake.plans.shared_sql import GREATEST_ROW_FIRST, HAS_KEY, NUMBERS, each, zeroed_sum
 from loanlake.schema import STATEMENT
 
 MISSING_VALUE_PROFILE = " UNION ALL ".join(
@@ -80,3 +80,27 @@ SELECT country_code, country,
        usable AND country_code = min(country_code) OVER (PARTITION BY country, usable)
            AS code_for_name
 FROM pairs"""
+
+
+def _cells(table: str) -> str:
+    return f"""(
+        FROM (SELECT loan_number, end_of_period,
+                     COLUMNS(* EXCLUDE (loan_number, end_of_period))::varchar
+              FROM (SELECT * REPLACE (interest_rate::double AS interest_rate) FROM {table}
+                    QUALIFY row_number() OVER (
+                        PARTITION BY loan_number, end_of_period ORDER BY {GREATEST_ROW_FIRST}) = 1))
+        UNPIVOT INCLUDE NULLS (
+            cell FOR column_name IN (COLUMNS(* EXCLUDE (loan_number, end_of_period)))))"""
+
+
+def _exact_sum(cell: str) -> str:
+    return f"coalesce(sum(try_cast(try_cast({cell} AS double) AS decimal(28, 6))), 0)"
+
+
+SNAPSHOT_RESTATEMENTS = f"""
+SELECT end_of_period, column_name, count(*) AS statements,
+       CASE WHEN column_name IN {tuple(NUMBERS)}
+            THEN ({_exact_sum("n.cell")} - {_exact_sum("o.cell")})::double END AS net_change
+FROM {_cells("loan_history")} o
+JOIN {_cells("loan_snapshot")} n USING (loan_number, end_of_period, column_name)
+WHERE o.cell IS DISTINCT FROM n.cell GROUP BY 1, 2"""

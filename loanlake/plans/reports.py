@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loanlake.analytics import reports
 from loanlake.jobs.reporting import run_portfolio_reports, run_raw_reports
 from loanlake.operators.cleaning import clean
+from loanlake.schema import PERIOD
 from loanlake.sources.catalog import scan_statements
 from loanlake.sources.scratch import scratch_folder
 from loanlake.sources.tables import catalog_history, read_history, read_lookups
@@ -74,6 +75,12 @@ def region_principal_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.region_share(_cleaned(spark, data_dir))
 
 
+def latest_year_region_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's principal and percentage of the total in the latest statement year."""
+    cleaned = _cleaned(spark, data_dir)
+    return reports.region_share(cleaned, cleaned.agg(F.year(F.max(PERIOD))).first()[0])
+
+
 def region_year_principal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Principal per region and statement year."""
     return reports.region_year_principal(_cleaned(spark, data_dir))
@@ -98,7 +105,8 @@ def portfolio_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report job for uncleaned statements, and stack its three reports by country."""
-    written = run_raw_reports(catalog_history(spark, data_dir), scratch_folder(spark, "raw-reports"))
+    folder = scratch_folder(spark, "raw-reports")
+    written = run_raw_reports(catalog_history(spark, data_dir), folder)
     parts = (
         rows.selectExpr(f"'{name}' AS report", "country", f"double({rows.columns[1]}) AS figure")
         for name, rows in written.items()

@@ -33,10 +33,16 @@ COUNTRY_PROJECT_COUNTS = f"""
 SELECT project_name, country, count(*) AS occurrences FROM {CLEANED_HISTORY}
 WHERE country = 'India' GROUP BY 1, 2 ORDER BY 3 DESC, 1"""
 
-REGION_PRINCIPAL_SHARE = f"""
+_REGION_SHARE = """
 SELECT region, fsum(orig_prin_amount) AS principal,
        round(100 * principal / nullif(sum(principal) OVER (), 0)) AS percentage_of_loan
-FROM {CLEANED_HISTORY} GROUP BY 1 ORDER BY 3 DESC, 1"""
+FROM {} GROUP BY 1 ORDER BY 3 DESC, 1"""
+
+REGION_PRINCIPAL_SHARE = _REGION_SHARE.format(CLEANED_HISTORY)
+
+LATEST_YEAR_REGION_SHARE = _REGION_SHARE.format(
+    f"(FROM {CLEANED_HISTORY} QUALIFY year(end_of_period) = max(year(end_of_period)) OVER ())"
+)
 
 REGION_YEAR_PRINCIPAL = f"""
 SELECT region, year(end_of_period)::int AS period_year, fsum(orig_prin_amount) AS principal

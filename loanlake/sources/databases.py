@@ -30,7 +30,7 @@ class TableExistsError(RuntimeError):
 
 @dataclass(frozen=True)
 class Database:
-    """Connection settings: a JDBC URL, options such as user and password, and a connection limit."""
+    """A JDBC URL, options such as user and password, and how many connections may be open."""
 
     spark: SparkSession = field(repr=False)
     url: str = field(repr=False)

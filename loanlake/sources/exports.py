@@ -11,11 +11,12 @@ from loanlake.schema import CLEANED
 from loanlake.sources.csv_files import read_csv, write_csv
 from loanlake.sources.folders import Folder
 
+_KIND = "export"
+
 
 def current_export(destination: Folder) -> Folder | None:
     """The folder with the export in force, if one has been published."""
-    finished = destination.finished_children()
-    return finished[-1] if finished else None
+    return next(filter(Folder.is_finished, destination.numbered_children(_KIND)), None)
 
 
 def publish_export(cleaned: DataFrame, destination: Folder, label: str | None = None) -> Folder:
@@ -24,9 +25,9 @@ def publish_export(cleaned: DataFrame, destination: Folder, label: str | None =
     Nothing is written if the export in force already carries the label.
     """
     current = current_export(destination)
-    if current is not None and current.name.partition("-")[2] == label:
+    if current is not None and current.label == label:
         return current
-    target = destination.next_child("export", label or "full")
+    target = destination.next_child(_KIND, label or "full")
     write_csv(cleaned.selectExpr(*CLEANED.names), target)
     return target
 

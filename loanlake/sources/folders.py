@@ -8,7 +8,7 @@ finished. Clearing out superseded output is left to the retention rules of the s
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from uuid import uuid4
@@ -17,6 +17,14 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 
 _FINISHED = "_SUCCESS"
 _ALWAYS_MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_VISIBLE = "[^_.]*"
+
+
+def checked_label(label: str) -> str:
+    """Return a label after making sure that it is safe as part of a folder's name."""
+    if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
+        raise ValueError(f"{label!r} may hold only letters, digits, '_', '.' and '-'")
+    return label
 
 
 @dataclass(frozen=True)
@@ -63,31 +71,41 @@ class Folder:
         """True if there is a file or folder at the path."""
         return self._file_system.exists(self._path)
 
-    def _glob(self, pattern: str) -> list:
-        return list(self._file_system.globStatus((self / pattern)._path) or [])
+    def _glob(self, pattern: str) -> Sequence:
+        return self._file_system.globStatus((self / pattern)._path) or []
 
-    def children(self) -> list[Folder]:
-        """The files and folders directly inside, by name, without those that Spark hides."""
-        names = [status.getPath().getName() for status in self._glob("[^_.]*")]
-        return [self / name for name in sorted(names)]
+    def children(self, pattern: str = _VISIBLE) -> list[Folder]:
+        """The files and folders directly inside, by name. By default all that Spark would read."""
+        return [self / status.getPath().getName() for status in self._glob(pattern)]
 
-    def finished_children(self) -> list[Folder]:
-        """The children that a Spark write has completed."""
-        markers = self._glob(f"[^_.]*/{_FINISHED}")
-        names = [marker.getPath().getParent().getName() for marker in markers]
-        return [self / name for name in sorted(names)]
+    def is_finished(self) -> bool:
+        """True if a Spark write to this folder has completed."""
+        return self._file_system.exists((self / _FINISHED)._path)
+
+    def numbered_children(self, kind: str) -> Iterator[Folder]:
+        """The children named by :meth:`next_child`, finished or not, newest first."""
+        for status in reversed(self._glob(f"{kind}=[0-9]*")):
+            yield self / status.getPath().getName()
 
     def next_child(self, kind: str, label: str) -> Folder:
-        """A new child named ``kind=number-label``, numbered above all others, finished or not."""
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
-            raise ValueError(f"{label!r} may hold only letters, digits, '_', '.' and '-'")
-        numbered = (re.match(rf"{kind}=(\d+)-", child.name) for child in self.children())
-        last = max((int(match[1]) for match in numbered if match), default=0)
-        return self / f"{kind}={last + 1:08d}-{label}"
+        """A new child named ``kind=number-label``, numbered above all others."""
+        last = next(self.numbered_children(kind), None)
+        number = 1 if last is None else last.number + 1
+        return self / f"{kind}={number:08d}-{checked_label(label)}"
+
+    @property
+    def number(self) -> int:
+        """The number in the name of a numbered folder."""
+        return int(self.name.partition("=")[2].partition("-")[0])
+
+    @property
+    def label(self) -> str:
+        """The label in the name of a numbered folder."""
+        return self.name.partition("-")[2]
 
     def data_bytes(self) -> int:
         """The size of the data files directly inside."""
-        return sum(status.getLen() for status in self._glob("[^_.]*") if status.isFile())
+        return sum(status.getLen() for status in self._glob(_VISIBLE) if status.isFile())
 
     def fill(self, write: Callable[[Folder], None], supersede: bool = False) -> bool:
         """Have ``write`` produce this path under a hidden name, then rename it into place.

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from loanlake.functions.items import ITEM_TYPE
+from loanlake.functions.items import ITEM_TYPE, fields_from_item
+from loanlake.functions.parsing import EXPORT
 from loanlake.schema import CLEANED, LINE_KEY, LINES, LOAN, PERIOD
 from loanlake.sources.folders import Folder
 from loanlake.sources.stored_tables import KeyedTable, StoredTable
@@ -45,6 +46,11 @@ class ItemTable:
         """One row per loan."""
         return self.items.read()
 
+    def statements(self) -> DataFrame:
+        """The items as typed, cleaned columns, with null for an attribute that an item lacks."""
+        records = self.read().select(fields_from_item().alias("fields"))
+        return records.selectExpr(*EXPORT.columns(CLEANED))
+
     def put_newer(self, offered: DataFrame, label: str | None = None) -> None:
         """Store those of the items, one per loan, that are newer than the loan's stored item.
 

@@ -22,9 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from loanlake.sources.folders import Folder
+from loanlake.sources.folders import Folder, checked_label
 
 LOAD = "load"
+# A table that is read back in every micro-batch is rewritten once it has this many loads.
+MAX_LOADS = 16
+
 _LAYOUT = "_layout.json"
 _APPEND, _REPLACE, _REPLACE_PARTITIONS = "append", "replace", "partitions"
 
@@ -40,7 +43,7 @@ class Load:
     @classmethod
     def at(cls, folder: Folder) -> Load:
         """The load that a folder's name describes."""
-        mode, _, label = folder.name.partition("-")[2].partition("-")
+        mode, _, label = folder.label.partition("-")
         return cls(folder, mode, label)
 
 
@@ -79,12 +82,22 @@ class StoredTable:
         return (folder / _LAYOUT).exists()
 
     def loads(self) -> list[Load]:
-        """The finished loads, oldest first."""
-        return [Load.at(child) for child in self.folder.finished_children()]
+        """The finished loads since the table was last replaced whole, oldest first."""
+        found: list[Load] = []
+        for child in filter(Folder.is_finished, self.folder.numbered_children(LOAD)):
+            found.append(Load.at(child))
+            if found[-1].mode == _REPLACE:
+                break
+        return found[::-1]
 
     def has(self, label: str) -> bool:
         """True if the change with this label has been made."""
-        return any(load.label == label for load in self.loads())
+        named = self.folder.children(f"{LOAD}=*-{checked_label(label)}")
+        return any(Load.at(child).label == label and child.is_finished() for child in named)
+
+    def is_fragmented(self) -> bool:
+        """True if the table is spread over so many loads that it is worth rewriting."""
+        return len(self.loads()) >= MAX_LOADS
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add the rows."""
@@ -129,11 +142,10 @@ class StoredTable:
         target.writer(rows).parquet(target.path, partitionBy=self.partition_by)
 
     def _live_paths(self, loads: Sequence[Load]) -> list[str]:
-        start = max((at for at, load in enumerate(loads) if load.mode == _REPLACE), default=0)
         if self.partition_by is None:
-            return [load.folder.path for load in loads[start:]]
+            return [load.folder.path for load in loads]
         live: dict[str, list[str]] = {}
-        for load in loads[start:]:
+        for load in loads:
             for partition in load.folder.children():
                 earlier = live.get(partition.name, []) if load.mode == _APPEND else []
                 live[partition.name] = [*earlier, partition.path]
@@ -144,7 +156,8 @@ class StoredTable:
 class KeyedTable:
     """A stored table with one row per key, in which the row put last counts.
 
-    Putting writes only the changed rows, so its cost doesn't grow with the table.
+    Putting writes only the changed rows. Now and then the table is rewritten without the rows that
+    these have replaced, so that reading doesn't get slower and slower.
     """
 
     table: StoredTable
@@ -153,6 +166,8 @@ class KeyedTable:
     def put(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or replace rows, of which there must be one per key."""
         self.table.append(rows, label)
+        if self.table.is_fragmented():
+            self.table.replace(self.read())
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``keys``."""
@@ -160,11 +175,7 @@ class KeyedTable:
         rows = self.table.read(loads, with_load=True)
         if keys is not None:
             rows = rows.join(keys.select(self.key), self.key, "left_semi")
-        if len(loads) <= 1 or loads[-1].mode == _REPLACE:
+        if len(loads) <= 1:
             return rows.select(self.table.schema.names)
         newest = F.max_by(F.struct(*self.table.schema.names), LOAD)
         return rows.groupBy(self.key).agg(newest.alias("row")).select("row.*")
-
-    def compact(self) -> None:
-        """Rewrite the table without its replaced rows, which makes later reads cheaper."""
-        self.table.replace(self.read())

@@ -18,7 +18,7 @@ from loanlake.streaming.redeliveries import for_each_message_batch
 
 
 def _records(messages: DataFrame) -> DataFrame:
-    return messages.where(is_statement()).withColumn("fields", statement_fields())
+    return messages.withColumn("fields", statement_fields())
 
 
 def decode(messages: DataFrame, keep: Sequence[str] = MESSAGE_KEY) -> DataFrame:

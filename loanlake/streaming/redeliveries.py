@@ -27,15 +27,14 @@ def _bit() -> Column:
     return F.pmod("msg_offset", F.lit(1 << _BLOCK_BITS))
 
 
+def _merged(bitmaps: DataFrame) -> DataFrame:
+    return bitmaps.groupBy(_BLOCK).agg(F.bitmap_or_agg("offsets").alias("offsets"))
+
+
 def _mark_new(messages: DataFrame, seen: StoredTable) -> DataFrame:
     if not seen.loads():
         return messages.withColumn("is_new", F.lit(True))
-    bitmaps = (
-        seen.read()
-        .join(messages.select(_BLOCK).distinct(), _BLOCK, "left_semi")
-        .groupBy(_BLOCK)
-        .agg(F.bitmap_or_agg("offsets").alias("offsets"))
-    )
+    bitmaps = _merged(seen.read().join(messages.select(_BLOCK).distinct(), _BLOCK, "left_semi"))
     bit = _bit().cast("int")
     byte = F.conv(F.hex(F.substring("offsets", F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
     was_seen = F.getbit(byte, bit % 8).eqNullSafe(1)
@@ -63,5 +62,7 @@ def for_each_message_batch(
             seen.append(bitmaps, label)
         finally:
             distinct.unpersist()
+        if seen.is_fragmented():
+            seen.replace(_merged(seen.read()))
 
     for_each_batch(messages, mark_and_handle, folder / "checkpoint", every)

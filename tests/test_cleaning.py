@@ -70,7 +70,8 @@ def test_guarantors_can_be_overwritten_from_their_original_values(spark, countri
 
 
 def test_borrowers_are_translated_once_and_standardized(spark):
-    entries = [("Banco", "Old"), ("Banco", "Bank"), ("Bank", "Again"), ("Caja", "Fund"), ("Caja", "")]
+    entries = [("Banco", "Old"), ("Banco", "Bank"), ("Bank", "Again")]
+    entries += [("Caja", "Fund"), ("Caja", "")]
     cases = {
         "Banco": "BANK",
         "Caja": "CAJA",
@@ -127,6 +128,7 @@ def test_region_share_can_cover_one_year(spark):
 def test_rankings_break_ties_by_name_and_put_unknowns_last(spark):
     cases = [("B", 5), (None, 5), ("A", 5), ("C", nan), ("D", -1)]
     rows = numbered(spark, ["country", "orig_prin_amount"], cases)
-    assert [row[0] for row in reports.top_countries(rows, 5).collect()] == ["A", "B", None, "D", "C"]
+    ranked = reports.top_countries(rows, 5).collect()
+    assert [row.country for row in ranked] == ["A", "B", None, "D", "C"]
     types = numbered(spark, ["loan_type"], zip("cbba"))
     assert reports.loan_type_counts(types, 2).collect() == [("b", 2), ("a", 1)]

@@ -156,6 +156,6 @@ def test_databases(spark, folder, tmp_path):
 
 
 def test_topics(folder, site):
-    run("replay-topic", table=site / "raw/history", topic=folder / "topic", output=folder / "replay")
+    run("replay-topic", table=site / "raw/history", topic=folder / "topic", output=folder / "out")
     run("consume", topic=folder / "topic", into="region-totals", output=folder / "consumer")
     assert StoredTable.open(folder / "consumer/totals").read().collect() == [("OTHERS", 2020, 1, 0)]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanlake.functions import parsing
-from loanlake.functions.items import TAGS, columns_from_item, item_from_fields
+from loanlake.functions.items import TAGS, fields_from_item, item_from_fields
 from loanlake.functions.messages import encoded_statement, is_statement, log_line
 from loanlake.functions.money import to_cents, total
 from loanlake.functions.records import export_fields
@@ -67,7 +67,8 @@ def test_splitting_inverts_writing(spark, records):
 
 def test_very_long_fields_are_read_whole(spark):
     name = 'long "quoted", name\\ ' * 20_000
-    assert csv_records(lines(spark, {"f": ["", csv_line([name, "x"])]}), 2).first().fields[0] == name
+    records = csv_records(lines(spark, {"f": ["header", csv_line([name, "x"])]}), 2)
+    assert records.first().fields == [name, "x"]
     once = message(0, project_name=name)
     twice = once | {"msg_value": json.dumps(once["msg_value"].decode()).encode()}
     assert values(decode(frame(spark, MESSAGES, [once, twice])), "project_name") == [name, name]
@@ -135,8 +136,8 @@ def test_items_tag_their_attributes_and_omit_unusable_ones(spark):
         interest_rate="n/a",
         days_to_sign_the_loan="inf",
     )
-    item = spark.range(1).select(F.lit(fields).alias("fields")).select(item_from_fields()).first()[0]
-    assert item == {
+    record = spark.range(1).select(F.lit(fields).alias("fields"))
+    assert record.select(item_from_fields()).first()[0] == {
         "country_code": {"S": "NA"},
         "country": {"S": "inf"},
         "loans_held": {"N": "1.0E7"},
@@ -146,7 +147,9 @@ def test_items_tag_their_attributes_and_omit_unusable_ones(spark):
 
 def test_an_item_gives_back_its_finite_values(spark):
     fields = frame(spark, CLEANED, [STATEMENT]).select(export_fields().alias("fields"))
-    back = fields.select(item_from_fields().alias("item")).selectExpr(*columns_from_item())
+    item = fields.select(item_from_fields().alias("item"))
+    record = item.select(fields_from_item().alias("fields"))
+    back = record.selectExpr(parsing.EXPORT.columns(CLEANED))
     wanted = frame(spark, CLEANED, [STATEMENT | {"days_to_sign_the_loan": None}])
     assert back.collect() == wanted.collect()
 

@@ -44,7 +44,7 @@ def check(spark, name: str, data_dir: str) -> None:
 
 @pytest.fixture(scope="module", params=["sample_data", "awkward_data", "empty_data"])
 def checks(request, spark):
-    """The selected checks on one data folder. They run side by side, as each uses about one core."""
+    """The selected checks on one data folder. Each uses about one core, so they run together."""
     data_dir = request.getfixturevalue(request.param)
     selected = {
         item.callspec.params["name"]

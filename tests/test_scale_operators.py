@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from loanlake.analytics.borrowers import similar_names
 from loanlake.operators import running
 from loanlake.operators.graphs import connected_components, page_rank, walk
-from loanlake.operators.skew import fill_cores, join_lookup, with_group_summary
+from loanlake.operators.sizing import fill_cores, tasks_for
+from loanlake.operators.skew import join_lookup, with_group_summary
 from loanlake.plans import exposure, reports
 from loanlake.plans.reports_sql import CLEAN_STATEMENTS
 from loanlake.sources.tables import read_history
@@ -51,14 +52,15 @@ def test_a_large_lookup_spreads_a_hot_key(spark, skewed, without_broadcast):
 
 
 def test_a_group_summary_equals_a_window_but_spreads_a_hot_key(skewed, without_broadcast):
-    found = with_group_summary(skewed, ["key"], ["id"], n=(F.sum, F.lit(1)), low=(F.min, F.col("id")))
+    summaries = {"size": (F.sum, F.lit(1)), "low": (F.min, F.col("id"))}
+    found = with_group_summary(skewed, ["key"], ["id"], **summaries)
     group = Window.partitionBy("key")
     wanted = skewed.select("*", F.count("*").over(group), F.min("id").over(group))
     assert largest_task_share(found) < 0.25
     assert_same_rows(found.collect(), wanted.collect())
 
 
-def test_cleaning_is_the_same_when_no_lookup_fits_a_broadcast(spark, awkward_data, without_broadcast):
+def test_cleaning_is_the_same_with_salted_lookups(spark, awkward_data, without_broadcast):
     cleaned = reports.clean_statements(spark, awkward_data)
     assert "Broadcast" not in plan_of(cleaned)
     assert_matches_sql(cleaned, CLEAN_STATEMENTS, awkward_data)
@@ -89,6 +91,12 @@ def test_only_middling_input_is_spread_over_the_cores(spark, large_data):
         assert largest_task_share(fill_cores(read_history(spark, large_data))) < 0.6
 
 
+def test_the_number_of_tasks_follows_the_input_and_not_its_joins(spark):
+    small, large = spark.range(10**6), spark.range(10**12)
+    assert tasks_for(small.join(small, "id"), 10**9) == spark.sparkContext.defaultParallelism
+    assert tasks_for(large.join(small, "id"), 10**9) == 8000
+
+
 def test_the_preceding_maximum_carries_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(running, "BLOCK_BITS", 2)
     rng = random.Random(1)
@@ -100,7 +108,8 @@ def test_the_preceding_maximum_carries_across_blocks(spark, monkeypatch):
     rows = spark.createDataFrame(data, "key string, position long, value long")
 
     def before(key, position):
-        return max((v for k, p, v in data if k == key and p < position and v is not None), default=None)
+        earlier = [row[2] for row in data if row[0] == key and row[1] < position]
+        return max((value for value in earlier if value is not None), default=None)
 
     found = running.with_preceding_max(rows, "before", F.col("value"), ["key"], "position")
     assert_same_rows(found.collect(), [(*row, before(*row[:2])) for row in data])
@@ -133,17 +142,11 @@ def test_components_follow_long_chains_stars_and_random_edges(spark):
 
 
 def test_a_walk_moves_mass_step_by_step(spark):
-    links = [("a", "b", 0.5), ("a", "a", 0.5), ("b", "c", 1.0)]
-    start = spark.createDataFrame([("a", 8.0)], "node string, mass double")
-    found = walk(start, spark.createDataFrame(links, "source string, target string, share double"), 2)
-    assert values(found.where("mass > 0"), "step", "node", "mass") == [
-        (0, "a", 8),
-        (1, "a", 4),
-        (1, "b", 4),
-        (2, "a", 2),
-        (2, "b", 2),
-        (2, "c", 4),
-    ]
+    start = spark.createDataFrame([("a", 8), ("b", 0), ("c", 0), ("d", 1)], ["node", "mass"])
+    shares = [("a", "b", 0.5), ("a", "a", 0.5), ("b", "c", 1.0)]
+    trails = walk(start, spark.createDataFrame(shares, ["source", "target", "share"]), 2)
+    wanted = {"a": [8, 4, 2], "b": [0, 4, 2], "c": [0, 0, 4], "d": [1, 0, 0]}
+    assert dict(trails.collect()) == wanted
 
 
 @pytest.mark.parametrize("iterations", [0, 1, 8])
@@ -166,7 +169,8 @@ def edit_distance(one: str, other: str) -> int:
     for at, mark in enumerate(one, 1):
         above, row = row, [at]
         for column, other_mark in enumerate(other, 1):
-            row.append(min(above[column] + 1, row[-1] + 1, above[column - 1] + (mark != other_mark)))
+            replaced = above[column - 1] + (mark != other_mark)
+            row.append(min(above[column] + 1, row[-1] + 1, replaced))
     return row[-1]
 
 

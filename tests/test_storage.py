@@ -71,7 +71,8 @@ def test_a_failed_fill_changes_nothing_visible(spark, folder):
 
 
 def test_settings_reach_the_file_system(spark, tmp_path):
-    mounted = Folder(spark, "viewfs://store/out", {"fs.viewfs.mounttable.store.link./out": tmp_path.as_uri()})
+    settings = {"fs.viewfs.mounttable.store.link./out": tmp_path.as_uri()}
+    mounted = Folder(spark, "viewfs://store/out", settings)
     publish_export(hard_rows(spark), mounted)
     assert read_export(mounted).count() == read_export(Folder(spark, str(tmp_path))).count() > 0
 
@@ -99,8 +100,8 @@ def test_a_new_table_is_empty_and_opens_by_its_path(table, folder):
 
 
 def test_appending_and_replacing(spark, table):
-    table.append(loans(spark, JAN, "a").union(loans(spark, FEB, "b")).union(loans(spark, None, "c")))
-    table.append(loans(spark, FEB, "d"))
+    table.append(loans(spark, JAN, "a").union(loans(spark, FEB, "b")))
+    table.append(loans(spark, None, "c").union(loans(spark, FEB, "d")))
     before = table.read()
     table.replace_partitions(loans(spark, FEB, "e").union(loans(spark, None, "f")))
     table.append(loans(spark, FEB, "g"))
@@ -134,15 +135,17 @@ def test_a_filter_on_the_period_prunes_folders(spark, table):
     assert f"PartitionFilters: [isnotnull({PERIOD}" in plan
 
 
-def test_the_row_put_last_counts_also_after_compaction(spark, folder):
+def test_the_row_put_last_counts_also_after_a_rewrite(spark, folder, monkeypatch):
+    monkeypatch.setattr("loanlake.sources.stored_tables.MAX_LOADS", 3)
     schema = StructType().add("key", "string").add("value", "long")
     keyed = KeyedTable(StoredTable.create(folder, schema), "key")
     keyed.put(frame(spark, schema, [{"key": "a", "value": 9}, {"key": "b", "value": 2}]))
     keyed.put(frame(spark, schema, [{"key": "a", "value": 1}]))
     assert values(keyed.read(), "key", "value") == [("a", 1), ("b", 2)]
     assert values(keyed.read(frame(spark, schema, [{"key": "b"}])), "value") == [2]
-    keyed.compact()
-    assert values(keyed.table.read(), "key", "value") == [("a", 1), ("b", 2)]
+    keyed.put(frame(spark, schema, [{"key": "c", "value": 3}]))
+    assert values(keyed.table.read(), "key", "value") == [("a", 1), ("b", 2), ("c", 3)]
+    assert len(keyed.table.loads()) == 1
 
 
 def test_an_export_reads_back_exactly_and_replaces_the_last(spark, folder):
@@ -218,7 +221,8 @@ def test_row_ids_are_unique_and_buckets_sorted(spark, awkward_data):
 
 def test_totals_from_a_bucketed_table_are_not_limited_to_a_task_per_bucket(spark, folder):
     rows = formats.bucket_by_country(loans(spark, JAN, "a", "a", None), "by_country", folder / "t")
-    assert ("Num Buckets", "4") in [row[:2] for row in spark.sql("DESC EXTENDED by_country").collect()]
+    described = spark.sql("DESCRIBE EXTENDED by_country")
+    assert ("Num Buckets", "4") in values(described, "col_name", "data_type")
     totals = holdings(rows, "country")
     assert "Bucketed: false" in totals._jdf.queryExecution().executedPlan().toString()
     assert totals.collect() == [("Arca", 3, 1, 0)]

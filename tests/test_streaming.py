@@ -61,7 +61,9 @@ def feed_with_a_stop(folder, name: str, run, stop: str):
     ],
     ids=["table", "totals", "traffic", "statuses"],
 )
-def test_consumers_do_not_depend_on_batches_or_stops(folder, configure, awkward_data, job, stop, sql):
+def test_consumers_do_not_depend_on_batches_or_stops(
+    folder, configure, awkward_data, job, stop, sql
+):
     configure("spark.sql.session.timeZone", "Asia/Kathmandu")
     table = feed_with_a_stop(folder, "topic_messages", lambda s: job(s, folder / "job"), stop)
     assert_matches_sql(table.read().drop("timeline"), sql, awkward_data)
@@ -72,7 +74,8 @@ def test_items_do_not_depend_on_batches_or_stops(folder, awkward_data):
         return arrivals.export_lines_to_items(stream, folder / "job")
 
     items = feed_with_a_stop(folder, "export_lines", run, "/quarantine/").read()
-    sql = f"SELECT * EXCLUDE (loan_status, attributes) FROM ({streams_sql.STREAM_EXPORTS_TO_KEY_VALUE})"
+    summary = streams_sql.STREAM_EXPORTS_TO_KEY_VALUE
+    sql = f"SELECT * EXCLUDE (loan_status, attributes) FROM ({summary})"
     assert_matches_sql(items.drop("item"), sql, awkward_data)
     rejected = StoredTable.open(folder / "job/quarantine").read()
     assert 0 < rejected.count() == rejected.distinct().count()
@@ -91,7 +94,9 @@ def test_a_new_period_is_inserted_whole_over_batches_and_stops(spark, folder, aw
     assert history.read().count() == before.count() + inserted.count()
 
 
-def test_redeliveries_are_recognized_at_the_edges_of_bitmaps(folder):
+@pytest.mark.parametrize("max_loads", [2, 16])
+def test_redeliveries_are_recognized_at_the_edges_of_bitmaps(folder, monkeypatch, max_loads):
+    monkeypatch.setattr("loanlake.sources.stored_tables.MAX_LOADS", max_loads)
     inbox = Inbox(folder, "topic_messages")
     first = [-1, 0, 7, 8, 32_767, 32_768, 2**40]
     second = [-2, 1, 6, 9, 32_766, 32_769, 65_536, 2**40 + 1]
@@ -159,7 +164,8 @@ def test_export_files_are_picked_up_as_they_arrive(folder, tmp_path):
 
 
 def test_kafka_records_get_the_message_columns(spark):
-    layout = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    place = "topic string, partition int, offset long"
+    layout = f"key binary, value binary, {place}, timestamp timestamp"
     records = spark.createDataFrame([(None, b"v", "t", 3, 9, datetime(2020, 1, 1))], layout)
     messages = from_kafka_records(records)
     assert messages.schema == MESSAGES

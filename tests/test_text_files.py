@@ -65,7 +65,7 @@ def test_hand_kept_lookup_files_are_read(folder):
 
 def test_written_csv_reads_back_exactly(spark, folder):
     rng = random.Random(6)
-    marks = ["a", " ", '"', ",", "\t", "\n", "\r", "\\", "#", "﻿", "𝔅"]
+    marks = ["a", " ", '"', ",", "\t", "\n", "\r", "\\", "#", "\ufeff", "𝔅"]
     data = [
         tuple(rng.choice([None, "".join(rng.choices(marks, k=rng.randint(0, 4)))]) for _ in "abc")
         for _ in range(3000)
@@ -82,7 +82,7 @@ def test_headerless_files_take_the_schema_of_a_table(spark, folder):
     put(folder, "a.csv", csv_line(fields, quote_all=True) + "\n")
     rows = read_like_table(folder, "model_table")
     assert rows.schema == STATEMENT
-    assert values(rows, PERIOD, "loan_number", "country_code", "region") == [(JAN, "007", "NA", None)]
+    assert values(rows, *STATEMENT.names[:4]) == [(JAN, "007", None, "NA")]
 
 
 def test_a_dump_gives_a_typed_row_for_every_line(spark, folder):
@@ -132,4 +132,5 @@ def test_broken_records_are_rejoined_and_orphans_quarantined(spark, folder, monk
 
 def test_dropped_statements_are_quarantined_with_their_first_reason(spark, folder):
     rows = raw(spark, {}, {"loan_status": None, "country": None}, {"country": "Disbursed"})
-    assert values(ingest.quarantine_dropped(rows, folder).read(), "reason") == ["no_status", "shifted"]
+    quarantine = ingest.quarantine_dropped(rows, folder)
+    assert values(quarantine.read(), "reason") == ["no_status", "shifted"]
