@@ -247,15 +247,18 @@ def bucket(
     by: str,
     name: str,
     output: str,
+    buckets: int | None = None,
     countries: str | None = None,
     dictionary: str | None = None,
 ) -> None:
-    """Save a bucketed catalog table: cleaned statements by row id, or raw ones by country."""
-    if by == "country":
-        format_jobs.bucket_by_country(inputs.rows(table), name, inputs.folder(output))
-    else:
-        cleaned = inputs.cleaned(table, countries, dictionary)
-        format_jobs.bucket_by_row_id(cleaned, name, inputs.folder(output))
+    """Save a catalog table bucketed by row id (cleaned), country (raw) or loan (one per period)."""
+    save = {
+        "row-id": format_jobs.bucket_by_row_id,
+        "country": format_jobs.bucket_by_country,
+        "loan": format_jobs.bucket_by_loan,
+    }[by]
+    rows = inputs.cleaned(table, countries, dictionary) if by == "row-id" else inputs.rows(table)
+    save(rows, name, inputs.folder(output), **({"buckets": buckets} if buckets else {}))
 
 
 @command
@@ -329,8 +332,7 @@ def watch_statements(
     every: str | None = None,
 ) -> None:
     """Clean Parquet statements as they arrive, and add new periods to a cleaned history."""
-    inbox = inputs.folder(files)
-    arriving = inputs.spark.readStream.options(**inbox.settings).schema(STATEMENT).parquet(files)
+    arriving = inputs.folder(files).stream_reader().schema(STATEMENT).parquet(files)
     table = StoredTable.open(inputs.folder(history))
     arrivals.clean_and_merge(
         arriving, inputs.lookups(countries, dictionary), table, inputs.folder(output), every

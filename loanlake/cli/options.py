@@ -16,7 +16,8 @@ OPTIONS = {
     "delivery": {"metavar": "NAME", "help": "a name for this delivery alone, such as 2020-08"},
     "with_items": {"action": "store_true", "help": "also update the key-value table"},
     "by_loan": {"action": "store_true", "help": "also add late loans to known periods"},
-    "by": {"choices": ["row-id", "country"], "help": "what to bucket on"},
+    "by": {"choices": ["row-id", "country", "loan"], "help": "what to bucket on"},
+    "buckets": {"type": int, "help": "how many (default: 50 by row id, 4 by country, 256 by loan)"},
     "formats": {"nargs": "+", "metavar": "FORMAT:CODEC", "help": "such as parquet:zstd csv:gzip"},
     "name": {"help": "the name of the table to create or to write to"},
     "source": {"metavar": "TABLE", "help": "the table in the database"},

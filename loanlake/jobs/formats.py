@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanlake.schema import PERIOD
+from loanlake.operators.sizing import tasks_for
+from loanlake.operators.statements import statements
+from loanlake.schema import LOAN, PERIOD, STATEMENT_KEY
 from loanlake.session import run_together
 from loanlake.sources.catalog import save_bucketed
 from loanlake.sources.datasets import dataset_name, read_dataset, write_dataset
@@ -23,6 +25,7 @@ DEFAULT_FORMATS = [
     ("json", "gzip"),
 ]
 _CONVERTED = "converted"
+_BUCKET_FILE_BYTES = 64 << 20
 
 
 def write_formats(
@@ -63,15 +66,37 @@ def convert_datasets(
     return dict(zip((one.name for one in found), run_together(tables.spark, conversions)))
 
 
+def _in_shares(rows: DataFrame, buckets: int) -> DataFrame:
+    """Prepare rows for a table of few buckets.
+
+    A shuffle would give each bucket, however large, to a single task. Each task writes to all
+    buckets instead, and takes enough input for these files not to be small.
+    """
+    return rows.coalesce(tasks_for(rows, buckets * _BUCKET_FILE_BYTES))
+
+
 def bucket_by_row_id(rows: DataFrame, table: str, folder: Folder, buckets: int = 50) -> DataFrame:
     """Save the rows with a unique ``row_id`` in evenly filled buckets, each sorted by country.
 
     No shuffle lies between numbering and writing, so a task that is run again can't repeat an id.
     """
-    numbered = rows.select(F.monotonically_increasing_id().alias("row_id"), "*")
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    numbered = _in_shares(rows, buckets).select(row_id, "*")
     return save_bucketed(numbered, table, folder, buckets, by="row_id", sort_by="country")
 
 
 def bucket_by_country(rows: DataFrame, table: str, folder: Folder, buckets: int = 4) -> DataFrame:
     """Save the rows bucketed by country, so that a filter on one country reads one bucket."""
-    return save_bucketed(rows, table, folder, buckets, by="country")
+    return save_bucketed(_in_shares(rows, buckets), table, folder, buckets, by="country")
+
+
+def bucket_by_loan(rows: DataFrame, table: str, folder: Folder, buckets: int = 256) -> DataFrame:
+    """Reduce raw rows to statements once, and save those bucketed by loan.
+
+    Most analyses start with this reduction, and it is their one large shuffle. On the saved table
+    they give the same results without it. The buckets fill evenly, as no loan has more than one
+    statement per period. They also limit a reader's tasks, so allow about one per gigabyte.
+    """
+    values = [name for name in rows.columns if name not in STATEMENT_KEY]
+    reduced = statements(rows, *values).select(rows.columns).repartition(buckets, LOAN)
+    return save_bucketed(reduced, table, folder, buckets, by=LOAN, sort_by=LOAN)

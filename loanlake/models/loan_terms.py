@@ -75,7 +75,7 @@ def cancellation_risk(rows: DataFrame, prior_strength: float = 2.0) -> DataFrame
         risk = F.lit((low * size + 1) / (size + 2))
     else:
         learner = LogisticRegression(
-            regParam=prior_strength / size, standardization=False, tol=1e-4
+            regParam=prior_strength / size, standardization=False, tol=1e-3
         )
         risk = 1 / (1 + F.exp(-_linear_score(learner.fit(training))))
     return loans.select(LOAN, "held_out", "cancelled", risk.alias("risk"))
@@ -97,7 +97,7 @@ def signing_delay(rows: DataFrame, prior_strength: float = 2.0) -> DataFrame:
         log_days = F.lit(low)
     else:
         learner = LinearRegression(
-            regParam=prior_strength / size, standardization=False, solver="l-bfgs", tol=1e-4
+            regParam=prior_strength / size, standardization=False, solver="l-bfgs", tol=1e-3
         )
         log_days = _linear_score(learner.fit(training))
     days = F.least(F.greatest(F.expm1(log_days), F.lit(0.0)), F.lit(LONGEST_DELAY_DAYS))

@@ -99,7 +99,8 @@ def score_snapshot(history: DataFrame, snapshot: DataFrame, review_bits: float =
     """Score each snapshot row, and give its most surprising pattern as the ``reason``.
 
     A pattern that the history lacks counts as twice as rare as the rarest possible. A row
-    ``needs_review`` if one of its patterns is new, or at least ``review_bits`` surprising.
+    ``needs_review`` if one of its patterns is new or at least ``review_bits`` surprising, or if
+    all of them together are twice that.
     """
     model = materialized(learn_patterns(history))
     unseen = model.agg(F.log2(2 * (F.coalesce(F.max("cases"), F.lit(0)) + 1))).first()[0]
@@ -111,14 +112,15 @@ def score_snapshot(history: DataFrame, snapshot: DataFrame, review_bits: float =
         finding = F.struct(F.coalesce("bits", F.lit(unseen)).alias("bits"), "pattern.*")
         rows = rows.withColumn(f"finding_{at}", finding).drop("pattern", "bits")
     findings = [F.col(f"finding_{at}") for at in range(len(patterns))]
-    worst = F.greatest(*findings)
+    worst, score = F.greatest(*findings), sum(finding.bits for finding in findings)
+    stands_out = (worst.bits >= min(review_bits, unseen)) | (score >= 2 * review_bits)
     reason = F.format_string("%s: %s, after %s", worst.signal, worst.outcome, worst.context)
     return rows.select(
         *STATEMENT_KEY,
         "loan_status",
         "due_to_ibrd",
         F.col("previous")[PERIOD].alias("previous_period"),
-        sum(finding.bits for finding in findings).alias("score"),
+        score.alias("score"),
         reason.alias("reason"),
-        (worst.bits >= min(review_bits, unseen)).alias("needs_review"),
+        stands_out.alias("needs_review"),
     )

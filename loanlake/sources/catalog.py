@@ -7,12 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanlake.functions.parsing import DUMP
-from loanlake.operators.sizing import tasks_for
 from loanlake.schema import LEGACY_NAMES, STATEMENT
 from loanlake.sources.folders import Folder
 
-_BUCKET_FILE_BYTES = 64 << 20
-
 
 def checked_name(name: str) -> str:
     """Return a table name, optionally qualified, after making sure it is safe inside SQL text."""
@@ -62,11 +59,9 @@ def save_bucketed(
 ) -> DataFrame:
     """Save the rows as a new bucketed Parquet table, and return that table.
 
-    There is no shuffle, which would give each bucket, however large, to a single task. Each task
-    writes to all buckets instead, and takes enough input for these files not to be small.
+    Each task writes one file for every bucket that it has rows of.
     """
-    shares = rows.coalesce(tasks_for(rows, buckets * _BUCKET_FILE_BYTES))
-    writer = location.writer(shares).bucketBy(buckets, by)
+    writer = location.writer(rows).bucketBy(buckets, by)
     if sort_by is not None:
         writer = writer.sortBy(sort_by)
     writer.saveAsTable(name, format="parquet", path=location.absolute_path)

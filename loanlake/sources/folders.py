@@ -14,6 +14,9 @@ from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+BATCH_BYTES = 256 << 30
 
 _FINISHED = "_SUCCESS"
 _ALWAYS_MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -63,6 +66,10 @@ class Folder:
         """A Spark reader that carries this folder's settings."""
         return self.spark.read.options(**self.settings)
 
+    def stream_reader(self, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+        """As :meth:`reader`, for a stream that takes about this much of a backlog at a time."""
+        return self.spark.readStream.options(**self.settings, maxBytesPerTrigger=batch_bytes)
+
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A Spark writer that carries this folder's settings and marks its output as finished."""
         return rows.write.options(**self.settings, **_ALWAYS_MARK_FINISHED)

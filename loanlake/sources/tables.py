@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlake import schema
 from loanlake.operators.lookups import Lookups
 from loanlake.sources.catalog import declare_table
-from loanlake.sources.folders import Folder
+from loanlake.sources.folders import BATCH_BYTES, Folder
 
 SCHEMAS = {
     "loan_history": schema.STATEMENT,
@@ -40,10 +40,10 @@ def read_lookups(spark: SparkSession, data_dir: str) -> Lookups:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 64 << 30
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Read one of the standard tables as a stream, about ``batch_bytes`` of files at a time."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = Folder(spark, data_dir).stream_reader(batch_bytes).schema(SCHEMAS[name])
     # A stream refuses the path of a single file but takes a pattern, which fits a folder as well.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -56,7 +56,9 @@ class KafkaTopic:
 
     def subscribe(self) -> DataFrame:
         """The messages as a stream, from the earliest unless a checkpoint says otherwise."""
-        options = self._options(subscribe=self.name, startingOffsets="earliest")
+        options = self._options(
+            subscribe=self.name, startingOffsets="earliest", maxOffsetsPerTrigger="500000000"
+        )
         return from_kafka_records(self.spark.readStream.load(format="kafka", **options))
 
 
@@ -77,9 +79,8 @@ class FolderTopic:
 
     def subscribe(self) -> DataFrame:
         """The messages as a stream, from the earliest unless a checkpoint says otherwise."""
-        reader = self.folder.spark.readStream.options(**self.folder.settings)
-        files = reader.schema("sent_at timestamp, value binary").parquet(self.folder.path)
-        return files.select(
+        reader = self.folder.stream_reader().schema("sent_at timestamp, value binary")
+        return reader.parquet(self.folder.path).select(
             F.lit(self.folder.name).alias("topic"),
             F.shiftrightunsigned(F.xxhash64("_metadata.file_name"), 1).alias("partition_no"),
             F.col("_metadata.row_index").alias("msg_offset"),

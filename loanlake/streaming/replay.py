@@ -14,12 +14,9 @@ from loanlake.streaming.batches import append_to_files, run_stream
 from loanlake.streaming.consumers import decode
 
 
-def publish_staged(
-    staged: Folder, topic: Topic, checkpoint: Folder, batch_bytes: int = 256 << 30
-) -> None:
+def publish_staged(staged: Folder, topic: Topic, checkpoint: Folder) -> None:
     """Send each row of the staged CSV files as a message. A rerun skips the files already sent."""
-    options = {**staged.settings, **READ_OPTIONS, "maxBytesPerTrigger": batch_bytes}
-    rows = staged.spark.readStream.options(**options).csv(staged.path, CLEANED, header=True)
+    rows = staged.stream_reader().options(**READ_OPTIONS).csv(staged.path, CLEANED, header=True)
     run_stream(topic.writer(rows.select(encoded_statement().alias("value"))), checkpoint)
 
 

@@ -1,4 +1,4 @@
-"""The Spark session of the tests, and a way to make its jobs stop at a chosen step."""
+"""The Spark session of the tests, a look at its plans, and a way to stop its jobs midway."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -6,7 +6,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from loanlake.session import start_session
 from loanlake.sources.folders import Folder
@@ -28,6 +28,11 @@ def local_session(folder: Path) -> SparkSession:
     return spark
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text. After an action it shows what adaptive execution made of it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def stopping_at(part_of_path: str) -> Iterator[None]:
     """Expect the enclosed job to stop when it is about to write below the named folder."""

@@ -14,7 +14,7 @@ from loanlake.sources.folders import Folder
 from loanlake.sources.warehouse import Connector, read_warehouse, write_warehouse
 from tests.awkward_data import HARD_TEXT
 from tests.comparing import assert_same_rows
-from tests.local_spark import stopping_at
+from tests.local_spark import plan_of, stopping_at
 from tests.rows import APR, FEB, JAN, MAR, frame, raw, values
 
 
@@ -84,7 +84,7 @@ def test_a_target_without_any_period_does_not_take_its_rows_again(spark, databas
 
 def test_the_database_does_the_filtering(spark, database):
     rows = database.read(stored(database, loans(spark, a=JAN, b=FEB)), after=JAN)
-    assert "Filter " not in rows._jdf.queryExecution().executedPlan().toString()
+    assert "Filter " not in plan_of(rows)
     assert values(rows, "loan_number") == ["b"]
 
 

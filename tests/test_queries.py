@@ -8,6 +8,7 @@ import pytest
 
 from loanlake.plans.index import all_queries
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
+from tests.local_spark import plan_of
 
 QUERIES = all_queries()
 
@@ -34,7 +35,7 @@ def expected_sql(name: str) -> str | None:
 
 def check(spark, name: str, data_dir: str) -> None:
     result = QUERIES[name](spark, data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(result)
     assert not [operator for operator in UNSCALABLE if operator in plan]
     if name in WITHOUT_SQL:
         result.collect()

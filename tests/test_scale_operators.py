@@ -18,13 +18,10 @@ from loanlake.plans import exposure, reports
 from loanlake.plans.reports_sql import CLEAN_STATEMENTS
 from loanlake.sources.tables import read_history
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.local_spark import plan_of
 from tests.rows import raw, values
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def largest_task_share(rows) -> float:
     sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)

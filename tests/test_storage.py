@@ -12,8 +12,10 @@ from pyarrow import orc
 from pyspark.sql.types import StructType
 
 from loanlake.analytics.deliveries import holdings
+from loanlake.analytics.lifecycle import monthly_flows
 from loanlake.jobs import formats
 from loanlake.plans import publishing
+from loanlake.plans.lifecycle_sql import MONTHLY_LOAN_FLOWS
 from loanlake.plans.reports_sql import CLEAN_STATEMENTS
 from loanlake.schema import CLEANED, LEGACY_NAMES, PERIOD, STATEMENT
 from loanlake.sources.catalog import checked_name, declare_table, scan_statements
@@ -22,9 +24,10 @@ from loanlake.sources.exports import current_export, publish_export, read_export
 from loanlake.sources.folders import Folder
 from loanlake.sources.scratch import scratch_folder
 from loanlake.sources.stored_tables import KeyedTable, StoredTable
+from loanlake.sources.tables import read_history
 from tests.awkward_data import HARD_TEXT
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
-from tests.local_spark import stopping_at
+from tests.local_spark import plan_of, stopping_at
 from tests.rows import FEB, JAN, frame, raw, values
 
 
@@ -131,7 +134,7 @@ def test_an_unfinished_load_is_invisible_and_can_be_redone(spark, table):
 
 def test_a_filter_on_the_period_prunes_folders(spark, table):
     table.append(loans(spark, JAN, "a").union(loans(spark, FEB, "b")))
-    plan = table.read().where(f"{PERIOD} = '{JAN}'")._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(table.read().where(f"{PERIOD} = '{JAN}'"))
     assert f"PartitionFilters: [isnotnull({PERIOD}" in plan
 
 
@@ -224,10 +227,17 @@ def test_totals_from_a_bucketed_table_are_not_limited_to_a_task_per_bucket(spark
     described = spark.sql("DESCRIBE EXTENDED by_country")
     assert ("Num Buckets", "4") in values(described, "col_name", "data_type")
     totals = holdings(rows, "country")
-    assert "Bucketed: false" in totals._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: false" in plan_of(totals)
     assert totals.collect() == [("Arca", 3, 1, 0)]
 
 
+def test_analyses_on_statements_bucketed_by_loan_need_no_shuffle(spark, folder, awkward_data):
+    table = formats.bucket_by_loan(read_history(spark, awkward_data), "by_loan", folder / "t", 4)
+    flows = monthly_flows(table)
+    assert "Exchange" not in plan_of(flows)
+    assert_matches_sql(flows, MONTHLY_LOAN_FLOWS, awkward_data)
+
+
 def test_older_column_spellings_are_accepted(spark, folder):
     old = loans(spark, JAN, "a").withColumnsRenamed({new: old for old, new in LEGACY_NAMES.items()})
     old.write.parquet((folder / "old").path)
