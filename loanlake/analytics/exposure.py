@@ -274,7 +274,7 @@ def guarantor_exposure(rows: DataFrame, countries: DataFrame) -> DataFrame:
     guarantor = F.coalesce(filled("guarantor_countrycode"), "listed_code", F.lit(BLANK_LABEL))
     at_home = F.col(CODE).eqNullSafe(F.col("guarantor_code"))
     return (
-        join_lookup(loans, codes_by_name(countries), ["guarantor_country"], [LOAN])
+        join_lookup(loans, codes_by_name(countries), ["guarantor_country"])
         .withColumn("guarantor_code", guarantor)
         .groupBy("guarantor_code")
         .agg(

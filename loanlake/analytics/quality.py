@@ -10,7 +10,7 @@ from loanlake.functions.months import month_end, month_number
 from loanlake.functions.parsing import iso_date, number_or_infinity
 from loanlake.operators.cleaning import drop_reason, repaired, with_listed_guarantors
 from loanlake.operators.lines import csv_records
-from loanlake.operators.skew import with_group_summary
+from loanlake.operators.skew import join_lookup, with_group_summary
 from loanlake.operators.statements import greatest_rows, has_key, in_periods, periods_of
 from loanlake.schema import CLEANED, LOAN, PERIOD, SHIFTED_COUNTRIES, STATEMENT_KEY
 from loanlake.sources.scratch import materialized
@@ -91,7 +91,7 @@ def conflicting_statements(rows: DataFrame) -> DataFrame:
         for name in values
     )
     return (
-        keyed.join(repeated, STATEMENT_KEY, "left_semi")
+        join_lookup(keyed, repeated, STATEMENT_KEY, "left_semi")
         .groupBy(rows.columns)
         .count()
         .groupBy(STATEMENT_KEY)
@@ -195,7 +195,7 @@ def guarantor_repairs(rows: DataFrame, countries: DataFrame) -> DataFrame:
     """Each guarantor as written, with what filling and overwriting from the list would give."""
     code, name = "guarantor_countrycode", "guarantor_country"
     pairs = rows.groupBy(code, name).agg(F.count("*").alias("row_count"))
-    return with_listed_guarantors(pairs, countries, spread_by=[code, name]).select(
+    return with_listed_guarantors(pairs, countries).select(
         code,
         name,
         repaired(code, "listed_code").alias("filled_code"),

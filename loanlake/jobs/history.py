@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanlake.operators.merging import without_keys
+from loanlake.operators.skew import join_lookup
 from loanlake.operators.statements import greatest_rows, has_key, in_periods, periods_of
 from loanlake.schema import LOAN, PERIOD, STATEMENT_KEY
 from loanlake.sources.folders import Folder
@@ -84,7 +85,7 @@ def upsert(history: StoredTable, snapshot: DataFrame, quarantine: Folder) -> Dat
     after = history.read()
     actions = changes.select(*STATEMENT_KEY, "merge_action")
     may_have_changed = (touched & has_key()).eqNullSafe(True)
-    marked = after.where(may_have_changed).join(actions, STATEMENT_KEY, "left")
+    marked = join_lookup(after.where(may_have_changed), actions, STATEMENT_KEY)
     merged = after.where(~may_have_changed).unionByName(marked, allowMissingColumns=True)
     return merged.fillna("kept", ["merge_action"])
 

@@ -36,7 +36,7 @@ def append_new_files(rows: DataFrame, folder: Folder) -> StoredTable:
     table = StoredTable.create(folder, rows.schema)
     if table.loads():
         loaded = materialized(table.read().select("file_name").distinct())
-        rows = join_lookup(rows, loaded, ["file_name"], ["line_no"], "left_anti")
+        rows = join_lookup(rows, loaded, ["file_name"], "left_anti")
     table.append(rows)
     return table
 

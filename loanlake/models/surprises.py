@@ -16,7 +16,7 @@ from loanlake.functions.money import known
 from loanlake.operators.skew import join_lookup, with_group_summary
 from loanlake.operators.statements import has_key, loan_timeline, statements
 from loanlake.schema import LOAN, PERIOD, STATEMENT_KEY
-from loanlake.sources.scratch import materialized
+from loanlake.sources.scratch import checkpointed
 
 PRINCIPAL = "orig_prin_amount"
 BALANCES = [PRINCIPAL, "cancelled_amount", "disbursed_amount", "repaid_to_ibrd", "due_to_ibrd"]
@@ -37,8 +37,8 @@ def _movement(column: str, unit: Column, bands: dict[str, float]) -> Column:
     )
 
 
-def _patterns() -> list[Column]:
-    """One struct of ``signal``, ``outcome`` and ``context`` for each thing that is watched."""
+def _patterns() -> Column:
+    """An array with the ``signal``, ``outcome`` and ``context`` of each thing that is watched."""
     principal = F.greatest(F.col("previous")[PRINCIPAL], F.lit(1.0))
     shares = {"under 1%": 0.01, "under 10%": 0.1, "under 50%": 0.5, "up to 100%": 1.001}
     code_before = F.col("previous.country_code")
@@ -49,10 +49,11 @@ def _patterns() -> list[Column]:
         "interest_rate": _movement("interest_rate", F.lit(1.0), {"under 0.5": 0.5, "under 2": 2}),
     } | {balance: _movement(balance, principal, shares) for balance in BALANCES}
     context = F.coalesce("previous.loan_status", F.lit("no status")).alias("context")
-    return [
+    patterns = [
         F.struct(F.lit(signal).alias("signal"), outcome.alias("outcome"), context)
         for signal, outcome in outcomes.items()
     ]
+    return F.array(*patterns)
 
 
 def learn_patterns(history: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def learn_patterns(history: DataFrame) -> DataFrame:
     counts = (
         statements(history, *WATCHED)
         .withColumn("previous", previous)
-        .select(F.inline(F.array(*_patterns())))
+        .select(F.inline(_patterns()))
         .groupBy("signal", "outcome", "context")
         .count()
     )
@@ -92,7 +93,7 @@ def _with_previous(snapshot: DataFrame, history: DataFrame) -> DataFrame:
         .where(F.col("statement").isNull())
         .drop("statement")
     )
-    return snapshot.join(found, STATEMENT_KEY, "left")
+    return join_lookup(snapshot, found, STATEMENT_KEY)
 
 
 def score_snapshot(history: DataFrame, snapshot: DataFrame, review_bits: float = 12.0) -> DataFrame:
@@ -102,25 +103,27 @@ def score_snapshot(history: DataFrame, snapshot: DataFrame, review_bits: float =
     ``needs_review`` if one of its patterns is new or at least ``review_bits`` surprising, or if
     all of them together are twice that.
     """
-    model = materialized(learn_patterns(history))
+    model = learn_patterns(history)
     unseen = model.agg(F.log2(2 * (F.coalesce(F.max("cases"), F.lit(0)) + 1))).first()[0]
-    patterns = _patterns()
-    rows = _with_previous(snapshot.select(*STATEMENT_KEY, *WATCHED), history)
-    for at, pattern in enumerate(patterns):
-        rows = rows.withColumn("pattern", pattern)
-        rows = join_lookup(rows, model.drop("cases"), ["pattern"], STATEMENT_KEY)
-        finding = F.struct(F.coalesce("bits", F.lit(unseen)).alias("bits"), "pattern.*")
-        rows = rows.withColumn(f"finding_{at}", finding).drop("pattern", "bits")
-    findings = [F.col(f"finding_{at}") for at in range(len(patterns))]
-    worst, score = F.greatest(*findings), sum(finding.bits for finding in findings)
-    stands_out = (worst.bits >= min(review_bits, unseen)) | (score >= 2 * review_bits)
+    rows = checkpointed(
+        _with_previous(snapshot.select(*STATEMENT_KEY, *WATCHED), history).select(
+            *STATEMENT_KEY,
+            "loan_status",
+            "due_to_ibrd",
+            F.col("previous")[PERIOD].alias("previous_period"),
+            _patterns().alias("patterns"),
+        )
+    )
+    score, worst = F.sum("bits"), F.max(F.struct("bits", "pattern"))["pattern"]
     reason = F.format_string("%s: %s, after %s", worst.signal, worst.outcome, worst.context)
-    return rows.select(
-        *STATEMENT_KEY,
-        "loan_status",
-        "due_to_ibrd",
-        F.col("previous")[PERIOD].alias("previous_period"),
-        score.alias("score"),
-        reason.alias("reason"),
-        stands_out.alias("needs_review"),
+    stands_out = (F.max("bits") >= min(review_bits, unseen)) | (score >= 2 * review_bits)
+    verdicts = (
+        rows.select("patterns")
+        .distinct()
+        .withColumn("pattern", F.explode("patterns"))
+        .join(model, "pattern", "left")
+        .fillna(unseen, ["bits"])
+        .groupBy("patterns")
+        .agg(score.alias("score"), reason.alias("reason"), stands_out.alias("needs_review"))
     )
+    return join_lookup(rows, verdicts, ["patterns"]).drop("patterns")

@@ -19,7 +19,6 @@ from loanlake.schema import (
     DURATIONS,
     PERIOD,
     SHIFTED_COUNTRIES,
-    STATEMENT_KEY,
     UNKNOWN_DATE,
     UNNAMED_BORROWER,
 )
@@ -61,12 +60,10 @@ def drop_unusable(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def with_listed_guarantors(
-    rows: DataFrame, countries: DataFrame, spread_by: Sequence[str] = STATEMENT_KEY
-) -> DataFrame:
+def with_listed_guarantors(rows: DataFrame, countries: DataFrame) -> DataFrame:
     """Add ``listed_name`` and ``listed_code``: the list's view of the guarantor's code and name."""
-    named = join_lookup(rows, names_by_code(countries), ["guarantor_countrycode"], spread_by)
-    return join_lookup(named, codes_by_name(countries), ["guarantor_country"], spread_by)
+    named = join_lookup(rows, names_by_code(countries), ["guarantor_countrycode"])
+    return join_lookup(named, codes_by_name(countries), ["guarantor_country"])
 
 
 def repaired(column: str, listed: str, overwrite: bool = False) -> Column:
@@ -93,11 +90,9 @@ def label_blanks(
     return labelled.fillna(BLANK_LABEL, list(columns)) if fill_nulls else labelled
 
 
-def translate_borrowers(
-    rows: DataFrame, translations: DataFrame, spread_by: Sequence[str] = STATEMENT_KEY
-) -> DataFrame:
+def translate_borrowers(rows: DataFrame, translations: DataFrame) -> DataFrame:
     """Replace each borrower that the dictionary knows by its English name."""
-    found = join_lookup(rows, current_translations(translations), ["borrower"], spread_by)
+    found = join_lookup(rows, current_translations(translations), ["borrower"])
     english = F.coalesce("translated_name", "borrower")
     return found.withColumn("borrower", english).drop("translated_name")
 

@@ -1,9 +1,11 @@
 """Iterative graph algorithms, as joins and aggregations with checkpoints in between."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.operators.skew import with_group_summary
+from loanlake.operators.skew import hot_keys, salted_join, with_group_summary
 from loanlake.sources.scratch import checkpointed, materialized
 
 STEPS_PER_CHECKPOINT = 8
@@ -14,9 +16,9 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.where("node != neighbour").selectExpr(ends).distinct()
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, leaders: DataFrame, hot: Sequence[int]) -> DataFrame:
     """Replace the nodes in a column by their leaders. A node without one stays."""
-    found = rows.join(leaders.toDF(column, "_next"), column, "left")
+    found = salted_join(rows, leaders.toDF(column, "_next"), [column], hot)
     return found.withColumn(column, F.coalesce("_next", column)).select(rows.columns)
 
 
@@ -27,8 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020): each node joins whichever of itself and its neighbours hashes lowest, and the
-    graph of the merged nodes is contracted again. It shrinks by a constant share each time, so a
-    chain of any length takes a logarithmic number of passes. No neighbourhood is ever gathered.
+    graph of the merged nodes is contracted again. Each new hash shrinks it by a constant share, so
+    a chain of any length takes a logarithmic number of passes. No neighbourhood is ever gathered.
     """
 
     def priority(column: str, seed: int) -> Column:
@@ -37,17 +39,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # A checkpoint would keep the optimizer's size estimate, which each pass's joins multiply with
     # itself until computing it takes longer than the pass. Written edges have their true size.
     edges = materialized(_both_ways(edges.toDF("node", "neighbour")))
-    passes: list[DataFrame] = []
+    passes: list[tuple[DataFrame, list[int]]] = []
     while not edges.isEmpty():
-        seed = len(passes)
+        # Under the same hash, a hub that has joined its lowest neighbour next draws in the rest.
+        seed = len(passes) // 2
         lowest = F.least(F.min(priority("neighbour", seed)), priority("node", seed))
         leaders = checkpointed(edges.groupBy("node").agg(lowest["id"].alias("leader")))
-        passes.append(leaders)
-        merged = _follow(_follow(edges, "node", leaders), "neighbour", leaders)
+        hubs = hot_keys(edges, ["node"])
+        passes.append((leaders, hubs))
+        merged = _follow(_follow(edges, "node", leaders, hubs), "neighbour", leaders, hubs)
         edges = materialized(_both_ways(merged))
-    labels = passes.pop() if passes else edges
-    for leaders in reversed(passes):
-        labels = _follow(leaders, "leader", labels)
+    labels = passes.pop()[0] if passes else edges
+    for leaders, hubs in reversed(passes):
+        labels = _follow(leaders, "leader", labels, hubs)
     return labels.toDF("node", "component")
 
 
@@ -68,13 +72,15 @@ def walk(start: DataFrame, links: DataFrame, steps: int) -> DataFrame:
     """
     loops = start.selectExpr("node", "node AS target", "0D AS share")
     moves = materialized(loops.union(links.select("source", "target", "share")))
+    hubs = hot_keys(moves, ["node"])
     extended = F.expr(
         "array_append(any_value(if(node = target, trail, NULL)) IGNORE NULLS, "
         "sum(element_at(trail, -1) * share)) AS trail"
     )
     nodes = start.selectExpr("node", "array(double(mass)) AS trail")
     for step in range(1, steps + 1):
-        nodes = nodes.join(moves, "node").groupBy(F.expr("target AS node")).agg(extended)
+        moving = salted_join(moves, nodes, ["node"], hubs, "inner")
+        nodes = moving.groupBy(F.expr("target AS node")).agg(extended)
         if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
             nodes = checkpointed(nodes)
     return nodes

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlake.operators.skew import join_lookup
 from loanlake.schema import PERIOD
 
 
@@ -15,8 +16,8 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     key, the calendar bounds their number and they are broadcast: shuffling on the period would
     send a whole delivery to one task.
     """
-    taken = others.select(*(F.col(key).alias(f"_taken_{key}") for key in keys)).distinct()
+    key = F.struct(*keys).alias("_key")
+    keyed, taken = rows.select("*", key), others.select(*keys).distinct().select(key)
     if list(keys) == [PERIOD]:
-        taken = F.broadcast(taken)
-    same_key = [F.col(key).eqNullSafe(F.col(f"_taken_{key}")) for key in keys]
-    return rows.join(taken, same_key, "left_anti")
+        return keyed.join(F.broadcast(taken), "_key", "left_anti").drop("_key")
+    return join_lookup(keyed, taken, ["_key"], "left_anti").drop("_key")

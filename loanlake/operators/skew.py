@@ -9,31 +9,62 @@ from loanlake.operators.sizing import fits_broadcast
 from loanlake.sources.scratch import checkpointed
 
 _SALT = "_salt"
-LOOKUP_COPIES = 32
-GROUP_SLICES = 1024
+# The number of pieces into which a hot key or a group is cut.
+SLICES = 1024
+
+_SAMPLE_FRACTION = 0.01
+_LEAST_SAMPLE_HITS = 10
+_MOST_HOT_KEYS = 1000
+
+
+def _key_hash(on: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{name}`' for name in on)})"
+
+
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """The hashes of the most frequent keys, found from a sample of the key columns.
+
+    Any other key has under a thousandth of the rows, or hardly any. The list only steers how a
+    join spreads its work, so an error in it can't change a result. A stream can't be sampled.
+    """
+    if rows.isStreaming:
+        return []
+    sample = rows.selectExpr(f"{_key_hash(on)} AS key").sample(_SAMPLE_FRACTION, seed=0)
+    frequent = sample.groupBy("key").count().where(F.col("count") >= _LEAST_SAMPLE_HITS)
+    return [row.key for row in frequent.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: Sequence[int], how: str = "left"
+) -> DataFrame:
+    """Join rows to a table with one row per key, spreading each ``hot`` key over many tasks.
+
+    The lookup's rows for those keys are copied to every slice. A row goes to the slice of the
+    partition it comes from. That parts even identical rows, and unlike a random salt it stays the
+    same when a task is run again.
+    """
+    # Equal keys of different types hash differently, so the sides would disagree on which are hot.
+    if not hot or rows.select(*on).dtypes != lookup.select(*on).dtypes:
+        return rows.join(lookup, list(on), how)
+    is_hot = F.expr(f"{_key_hash(on)} IN ({', '.join(f'{key}L' for key in hot)})")
+    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % SLICES).otherwise(0))
+    last_slice = F.when(is_hot, SLICES - 1).otherwise(0)
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_slice)))
+    return salted.join(copies, [*on, _SALT], how).drop(_SALT)
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "left",
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows to a much smaller table that has one row per key.
+    """Join rows to a table with one row per key, keeping the order of their columns.
 
-    A lookup that fits is broadcast. A larger one is copied ``LOOKUP_COPIES`` times, and the rows
-    of each key are dealt over the copies by their ``spread_by`` columns. The salt comes from the
-    data rather than from chance, so a task that is run again sends every row to the same place.
-    Both sides reach the join straight from a shuffle, which lets adaptive execution split whatever
-    is still uneven, such as a mass of identical rows.
+    A lookup that fits is broadcast. Any other gets a :func:`salted_join`, for which the rows' keys
+    are sampled now.
     """
     if fits_broadcast(lookup):
         joined = rows.join(F.broadcast(lookup), list(on), how)
     else:
-        dealt = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), LOOKUP_COPIES))
-        copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_COPIES - 1))))
-        joined = dealt.join(copies, [*on, _SALT], how).drop(_SALT)
+        joined = salted_join(rows, lookup, on, hot_keys(rows, on), how)
     ordered = dict.fromkeys([*rows.columns, *joined.columns])
     return joined.selectExpr(*(f"`{name}`" for name in ordered))
 
@@ -48,10 +79,10 @@ def with_group_summary(
 
     Each summary is a pair of an aggregate that can be applied to its own results (``sum``, ``min``
     or ``max``) and its input. Groups are cut into slices by ``spread_by``; only the summaries of
-    the at most ``GROUP_SLICES`` slices of a group meet in one task. Null keys form a group.
+    the at most ``SLICES`` slices of a group meet in one task. Null keys form a group.
     The rows are needed twice, so they are computed now and kept.
     """
-    salt = F.pmod(F.hash(*spread_by), GROUP_SLICES)
+    salt = F.pmod(F.hash(*spread_by), SLICES)
     sliced = checkpointed(rows).withColumns({"_group": F.struct(*keys), _SALT: salt})
     per_slice = sliced.groupBy("_group", _SALT).agg(
         *(combine(value).alias(name) for name, (combine, value) in summaries.items())

@@ -18,6 +18,7 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column costs several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -39,13 +39,21 @@ def skewed(spark):
     return spark.range(20_000).selectExpr("id", "nullif(if(id % 2 = 0, 0, id % 500), 7) AS key")
 
 
-def test_a_large_lookup_spreads_a_hot_key(spark, skewed, without_broadcast):
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("hot_key", ["0", "499", "NULL"])
+def test_a_large_lookup_spreads_identical_rows(spark, without_broadcast, how, hot_key):
+    rows = spark.range(0, 20_000, 1, 32).selectExpr(f"if(id % 2 = 0, {hot_key}, id % 500) AS key")
     lookup = spark.range(400).selectExpr("id AS key", "id * 2 AS found")
-    joined = join_lookup(skewed, lookup, ["key"], ["id"])
+    joined = join_lookup(rows, lookup, ["key"], how)
     assert "Broadcast" not in plan_of(joined)
-    assert largest_task_share(joined) < 0.25
-    wanted = skewed.join(lookup, "key", "left").select("id", "key", "found")
-    assert_same_rows(joined.collect(), wanted.collect())
+    assert largest_task_share(joined) * joined.count() < 0.25 * 20_000
+    assert_same_rows(joined.collect(), rows.join(lookup, "key", how).collect())
+
+
+def test_a_lookup_with_a_narrower_key_type_still_matches(spark, skewed, without_broadcast):
+    lookup = spark.range(400).selectExpr("int(id) AS key")
+    found = join_lookup(skewed, lookup, ["key"], "left_semi")
+    assert found.count() == skewed.where("key < 400").count()
 
 
 def test_a_group_summary_equals_a_window_but_spreads_a_hot_key(skewed, without_broadcast):
@@ -124,7 +132,7 @@ def test_the_running_total_carries_across_ranges(spark, without_broadcast):
 
 def test_components_follow_long_chains_stars_and_random_edges(spark):
     rng = random.Random(2)
-    edges = [(n, n + 1) for n in range(600)] + [(1000, n) for n in range(1001, 1400)]
+    edges = [(n, n + 1) for n in range(600)] + [(1000, n) for n in range(10_000, 13_000)]
     edges += [(rng.randrange(2000, 2300), rng.randrange(2000, 2300)) for _ in range(200)]
     groups: dict[int, set] = {}
     for one, other in edges:
