@@ -5,20 +5,19 @@ from pyspark.sql import DataFrame
 _MOST_TASKS = 1 << 20
 
 
-def _plan(rows: DataFrame):
-    return rows._jdf.queryExecution().optimizedPlan()
-
-
 def scanned_bytes(rows: DataFrame) -> int:
     """The size of all input that the rows come from. A source of unknown size counts as huge."""
-    sources = _plan(rows).collectLeaves()
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     return sum(int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """True if the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    """True if the rows' whole input is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    That bounds rows which filter or aggregate their input, with no guess at how much they keep.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(_plan(rows).stats().sizeInBytes()) <= limit
+    return scanned_bytes(rows) <= limit
 
 
 def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:

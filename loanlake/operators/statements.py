@@ -105,5 +105,6 @@ def periods_of(rows: DataFrame) -> list[date | None]:
 
 def in_periods(periods: Sequence[date | None]) -> Column:
     """A filter on these periods, the missing one included, that prunes a table stored by period."""
-    listed = F.col(PERIOD).isin([period for period in periods if period is not None])
+    days = ", ".join(f"DATE '{period.isoformat()}'" for period in periods if period is not None)
+    listed = F.expr(f"{PERIOD} IN ({days})") if days else F.lit(False)
     return listed | F.col(PERIOD).isNull() if None in periods else listed

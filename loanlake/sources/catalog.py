@@ -3,6 +3,7 @@
 import re
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -29,8 +30,13 @@ def declare_table(
     catalog = location.spark.catalog
     if catalog.tableExists(name):
         catalog.refreshTable(name)
-    else:
+        return
+    try:
         catalog.createTable(name, location.absolute_path, source, schema, **(options or {}))
+    except AnalysisException as error:
+        # Another job may have declared it since the check.
+        if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
+            raise
 
 
 def declare_dump(name: str, location: Folder, schema: StructType = STATEMENT) -> None:

@@ -16,7 +16,9 @@ from loanlake.streaming.consumers import decode
 
 def publish_staged(staged: Folder, topic: Topic, checkpoint: Folder) -> None:
     """Send each row of the staged CSV files as a message. A rerun skips the files already sent."""
-    rows = staged.stream_reader().options(**READ_OPTIONS).csv(staged.path, CLEANED, header=True)
+    # A message holds text, so numbers and dates are passed on as written and not parsed.
+    texts = ", ".join(f"{name} string" for name in CLEANED.names)
+    rows = staged.stream_reader().options(**READ_OPTIONS).csv(staged.path, texts, header=True)
     run_stream(topic.writer(rows.select(encoded_statement().alias("value"))), checkpoint)
 
 

@@ -46,7 +46,8 @@ def assert_same_rows(found: Iterable[Sequence], wanted: Iterable[Sequence]) -> N
     """The same rows equally often, in any order, with floats equal but for rounding errors."""
     found, wanted = sorted(found, key=_order), sorted(wanted, key=_order)
     for one, other in zip(found, wanted):
-        assert len(one) == len(other) and all(map(_same, one, other)), f"{one} != {other}"
+        differing = [pair for pair in zip(one, other, strict=True) if not _same(*pair)]
+        assert not differing, f"{differing} in {one}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 

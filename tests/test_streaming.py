@@ -1,5 +1,7 @@
 """The streams, fed in several batches, stopped halfway through one, and restarted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -33,7 +35,8 @@ class Inbox:
 
     def deliver(self, rows: list[dict]) -> None:
         number = len(list(self.path.iterdir()))
-        pq.write_table(arrow_table(SCHEMAS[self.name], rows), self.path / f"{number}.parquet")
+        pq.write_table(arrow_table(SCHEMAS[self.name], rows), self.path / "_arriving")
+        (self.path / "_arriving").rename(self.path / f"{number}.parquet")
 
     def stream(self):
         return stream_table(self.folder.spark, self.folder.path, self.name, batch_bytes=1)
@@ -132,6 +135,31 @@ def test_a_late_message_revises_a_loans_past(folder):
     assert after((3, FEB, "Suspended"), (1, MAR, "Stale")) == ("a", MAR, "Drawing", MAR, 2, 3)
 
 
+def test_a_stream_with_an_interval_keeps_taking_new_input(spark, folder):
+    inbox, totals = Inbox(folder, "topic_messages"), folder / "job/totals"
+
+    def wait_for(messages: int) -> None:
+        deadline = time.monotonic() + 120
+        while not running.done() and time.monotonic() < deadline:
+            if StoredTable.exists(totals):
+                if values(StoredTable.open(totals).read(), "messages") == [messages]:
+                    return
+            time.sleep(0.2)
+        pytest.fail(f"the totals never reached {messages} messages")
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(consumers.hourly_traffic, inbox.stream(), folder / "job", "1 second")
+        try:
+            for offset in range(2):
+                inbox.deliver([message(offset)])
+                wait_for(offset + 1)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    running.result()
+
+
 def test_a_restarted_log_repeats_no_line(folder):
     inbox = Inbox(folder, "topic_messages")
     for offsets in ([0, 0], [0, 1]):

@@ -65,7 +65,7 @@ def test_hand_kept_lookup_files_are_read(folder):
 
 def test_written_csv_reads_back_exactly(spark, folder):
     rng = random.Random(6)
-    marks = ["a", " ", '"', ",", "\t", "\n", "\r", "\\", "#", "\ufeff", "𝔅"]
+    marks = ["a", " ", '"', ",", "\t", "\n", "\r", "\\", "#", "\x00", "\ufeff", "𝔅"]
     data = [
         tuple(rng.choice([None, "".join(rng.choices(marks, k=rng.randint(0, 4)))]) for _ in "abc")
         for _ in range(3000)
