@@ -1,15 +1,14 @@
 """Consumers that turn the statement topic into a table, a log and running totals."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
+from math import inf
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlake.functions.labels import filled
 from loanlake.functions.messages import is_statement, log_line, statement_fields
 from loanlake.functions.money import total
-from loanlake.functions.parsing import EXPORT, finite_number, iso_date
-from loanlake.functions.records import export_field
+from loanlake.functions.parsing import EXPORT
 from loanlake.schema import BLANK_LABEL, CLEANED, MESSAGE_KEY, MESSAGES, PERIOD, UNKNOWN_DATE
 from loanlake.sources.folders import Folder
 from loanlake.sources.stored_tables import StoredTable
@@ -17,13 +16,10 @@ from loanlake.streaming.batches import append_to_files
 from loanlake.streaming.redeliveries import for_each_message_batch
 
 
-def _records(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("fields", statement_fields())
-
-
 def decode(messages: DataFrame, keep: Sequence[str] = MESSAGE_KEY) -> DataFrame:
     """The statements in valid messages as typed columns, after the message columns in ``keep``."""
-    return _records(messages).selectExpr(*keep, *EXPORT.columns(CLEANED))
+    records = messages.withColumn("fields", statement_fields())
+    return records.selectExpr(*keep, *EXPORT.columns(CLEANED))
 
 
 def topic_to_table(messages: DataFrame, folder: Folder, every: str | None = None) -> StoredTable:
@@ -47,21 +43,29 @@ def message_log(messages: DataFrame, folder: Folder, every: str | None = None) -
 
 
 def _keep_totals(
-    messages: DataFrame,
-    summarize: Callable[[DataFrame], DataFrame],
+    facts: DataFrame,
     keys: Sequence[str],
+    sums: Mapping[str, Column],
     folder: Folder,
     every: str | None,
 ) -> StoredTable:
-    """Add each batch's summary to the stored one. All its columns but the keys must be sums."""
-    like_batch = messages.withColumns({"deliveries": F.lit(1), "is_new": F.lit(True)})
+    """Add each batch's ``sums`` per key to the stored ones.
+
+    ``facts`` has the place of each delivery and the few columns needed, so that no message value is
+    shuffled in the search for redeliveries.
+    """
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*keys).agg(*(figure.alias(name) for name, figure in sums.items()))
+
+    like_batch = facts.withColumns({"deliveries": F.lit(1), "is_new": F.lit(True)})
     totals = StoredTable.create(folder / "totals", summarize(like_batch).schema)
-    sums = [F.sum(name).alias(name) for name in totals.schema.names if name not in keys]
 
     def add(batch: DataFrame, label: str) -> None:
-        totals.replace(summarize(batch).union(totals.read()).groupBy(*keys).agg(*sums), label)
+        both = summarize(batch).union(totals.read())
+        totals.replace(both.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums)), label)
 
-    for_each_message_batch(messages, add, folder, every)
+    for_each_message_batch(facts, add, folder, every)
     return totals
 
 
@@ -69,33 +73,33 @@ def region_year_totals(
     messages: DataFrame, folder: Folder, every: str | None = None
 ) -> StoredTable:
     """Keep the number of messages and their principal per region and statement year."""
-
-    def summarize(batch: DataFrame) -> DataFrame:
-        statements = _records(batch.where("is_new")).selectExpr(
-            f"{export_field('region')} AS region",
-            f"{iso_date(export_field(PERIOD))} AS {PERIOD}",
-            f"{finite_number(export_field('orig_prin_amount'))} AS principal",
-        )
-        return statements.groupBy(
-            F.coalesce(filled("region"), F.lit(BLANK_LABEL.upper())).alias("region"),
-            F.coalesce(F.year(PERIOD), F.lit(UNKNOWN_DATE.year)).alias("period_year"),
-        ).agg(F.count("*").alias("messages"), total("principal").alias("principal"))
-
-    return _keep_totals(messages, summarize, ["region", "period_year"], folder, every)
+    principal, new = F.col("orig_prin_amount"), F.col("is_new")
+    facts = decode(messages).select(
+        *MESSAGE_KEY,
+        F.coalesce("region", F.lit(BLANK_LABEL.upper())).alias("region"),
+        F.coalesce(F.year(PERIOD), F.lit(UNKNOWN_DATE.year)).alias("period_year"),
+        principal,
+    )
+    sums = {
+        "messages": F.count_if(new),
+        "principal": total(F.when(new & (F.abs(principal) < inf), principal)),
+    }
+    return _keep_totals(facts, ["region", "period_year"], sums, folder, every)
 
 
 def hourly_traffic(messages: DataFrame, folder: Folder, every: str | None = None) -> StoredTable:
     """Keep the deliveries, messages, invalid messages and bytes per topic and UTC hour sent."""
-
-    def summarize(batch: DataFrame) -> DataFrame:
-        new = F.col("is_new")
-        size = F.coalesce(F.when(new, F.octet_length("msg_value")), F.lit(0))
-        hours = batch.withColumn("hour_start", F.window("sent_at", "1 hour")["start"])
-        return hours.groupBy("topic", "hour_start").agg(
-            F.sum("deliveries").alias("deliveries"),
-            F.count_if(new).alias("messages"),
-            F.count_if(new & ~is_statement()).alias("invalid_messages"),
-            F.sum(size).alias("value_bytes"),
-        )
-
-    return _keep_totals(messages, summarize, ["topic", "hour_start"], folder, every)
+    new = F.col("is_new")
+    facts = messages.select(
+        *MESSAGE_KEY,
+        F.timestamp_seconds(F.floor(F.unix_seconds("sent_at") / 3600) * 3600).alias("hour_start"),
+        is_statement().alias("is_valid"),
+        F.coalesce(F.octet_length("msg_value"), F.lit(0)).alias("size"),
+    )
+    sums = {
+        "deliveries": F.sum("deliveries"),
+        "messages": F.count_if(new),
+        "invalid_messages": F.count_if(new & ~F.col("is_valid")),
+        "value_bytes": F.sum(F.when(new, F.col("size")).otherwise(0)),
+    }
+    return _keep_totals(facts, ["topic", "hour_start"], sums, folder, every)

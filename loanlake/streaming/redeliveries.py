@@ -46,6 +46,7 @@ def for_each_message_batch(
 ) -> None:
     """As :func:`for_each_batch`, with one row per message of the batch.
 
+    The stream has the place of each delivery, and any columns that are equal for all its copies.
     ``deliveries`` counts its rows in the batch, and ``is_new`` says that no earlier batch had it.
     Offsets are recorded last, so a batch that stops halfway sees the same new messages again.
     """

@@ -19,6 +19,7 @@ from loanlake.plans.lifecycle_sql import MONTHLY_LOAN_FLOWS
 from loanlake.plans.reports_sql import CLEAN_STATEMENTS
 from loanlake.schema import CLEANED, LEGACY_NAMES, PERIOD, STATEMENT
 from loanlake.sources.catalog import checked_name, declare_table, scan_statements
+from loanlake.sources.csv_files import stage_csv
 from loanlake.sources.datasets import CODECS, read_dataset, write_dataset
 from loanlake.sources.exports import current_export, publish_export, read_export
 from loanlake.sources.folders import Folder
@@ -138,6 +139,28 @@ def test_a_filter_on_the_period_prunes_folders(spark, table):
     assert f"PartitionFilters: [isnotnull({PERIOD}" in plan
 
 
+def test_a_dominant_period_or_region_is_written_by_many_tasks(spark, folder, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    rows = spark.range(0, 60_000, 1, 12).selectExpr(
+        f"if(id % 100 = 0, DATE '{JAN}', DATE '{FEB}') AS {PERIOD}",
+        "if(id % 100 = 0, 'small', 'large') AS region",
+        "md5(string(id)) AS loan_number",
+    )
+    StoredTable.create(folder / "table", rows.schema, PERIOD).append(rows)
+    periods = [file.parent.name.partition("=")[2] for file in data_files(folder / "table")]
+    assert periods.count(str(JAN)) == 1 and periods.count(str(FEB)) > 4
+
+    # With 8 shuffle partitions the two regions share one; with 200 they don't.
+    for partitions, shared in [("8", True), ("200", False)]:
+        configure("spark.sql.shuffle.partitions", partitions)
+        stage_csv(rows, folder / partitions)
+        files = [file.read_text().splitlines()[1:] for file in data_files(folder / partitions)]
+        regions = [[line.split(",")[1] for line in content] for content in files]
+        assert all(found == sorted(found) for found in regions)
+        assert sum("large" in found for found in regions) > 4
+        assert shared or sum("small" in found for found in regions) == 1
+
+
 def test_the_row_put_last_counts_also_after_a_rewrite(spark, folder, monkeypatch):
     monkeypatch.setattr("loanlake.sources.stored_tables.MAX_LOADS", 3)
     schema = StructType().add("key", "string").add("value", "long")
