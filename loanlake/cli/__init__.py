@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from loanlake.cli import commands
@@ -45,4 +46,6 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("loanlake").setLevel(logging.INFO)
     options.pop("command")(Inputs(options.pop("storage_options")), **options)

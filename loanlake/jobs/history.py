@@ -3,6 +3,7 @@
 The history is stored by period, so each job reads and rewrites only the periods it touches.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -18,6 +19,8 @@ from loanlake.sources.folders import Folder
 from loanlake.sources.scratch import materialized
 from loanlake.sources.stored_tables import StoredTable
 
+log = logging.getLogger(__name__)
+
 FINISHED_PERIODS = StructType().add(PERIOD, "date").add("source_rows", "long")
 
 
@@ -56,6 +59,7 @@ def insert_missing(
     a second key, loans that were reported late are added to their periods.
     """
     if label is not None and history.has(label):
+        log.info("%s has already been merged", label)
         return
     stored = history.read()
     if PERIOD in keys:
@@ -122,6 +126,7 @@ def backfill(
     if finished:
         _check_counts({period: expected[period] for period in finished}, table.read())
     waiting = sorted(set(expected) - finished, key=lambda period: period or date.min)
+    log.info("%d periods are finished and %d still to load", len(finished), len(waiting))
     for first in range(0, len(waiting), periods_per_step):
         step = waiting[first : first + periods_per_step]
         table.replace_partitions(source.where(in_periods(step)))

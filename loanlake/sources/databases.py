@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
@@ -17,6 +18,8 @@ from loanlake.sources.catalog import checked_name
 from loanlake.sources.folders import Folder
 from loanlake.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 # Tables created here carry this column. Its values are spread evenly whatever the data holds, so
 # it cuts the table into equal shares for parallel reading.
 SLICE = "slice_no"
@@ -122,6 +125,7 @@ class Database:
                 if self._count(draft) == expected:
                     self._rename(draft, table)
                     return
+                log.warning("%s doesn't hold the %d rows sent, and is dropped", draft, expected)
             finally:
                 if self.has_table(draft):
                     self._execute(f"DROP TABLE {draft}")

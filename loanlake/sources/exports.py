@@ -5,12 +5,16 @@ below the destination. The current export is the highest-numbered folder with a
 a run that stops leaves the previous export in force.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from loanlake.schema import CLEANED
 from loanlake.sources.csv_files import read_csv, write_csv
 from loanlake.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 _KIND = "export"
 
 
@@ -26,9 +30,11 @@ def publish_export(cleaned: DataFrame, destination: Folder, label: str | None =
     """
     current = current_export(destination)
     if current is not None and current.label == label:
+        log.info("%s is up to date", current.path)
         return current
     target = destination.next_child(_KIND, label or "full")
     write_csv(cleaned.selectExpr(*CLEANED.names), target)
+    log.info("published %s", target.path)
     return target
 
 

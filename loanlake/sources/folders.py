@@ -7,6 +7,7 @@ finished. Clearing out superseded output is left to the retention rules of the s
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -16,6 +17,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+log = logging.getLogger(__name__)
+
 BATCH_BYTES = 256 << 30
 
 _FINISHED = "_SUCCESS"
@@ -111,8 +114,9 @@ class Folder:
         return self.name.partition("-")[2]
 
     def data_bytes(self) -> int:
-        """The size of the data files directly inside."""
-        return sum(status.getLen() for status in self._glob(_VISIBLE) if status.isFile())
+        """The size of the files that a Spark write has left here, without its marker."""
+        marker = sum(status.getLen() for status in self._glob(_FINISHED))
+        return self._file_system.getContentSummary(self._path).getLength() - marker
 
     def fill(self, write: Callable[[Folder], None], supersede: bool = False) -> bool:
         """Have ``write`` produce this path under a hidden name, then rename it into place.
@@ -132,6 +136,7 @@ class Folder:
                 raise FileExistsError(f"another run wrote {self.path} in the meantime")
             self._rename(parent / f".superseded-{self.name}-{attempt}")
         draft._rename(self)
+        log.info("wrote %s", self.path)
         return True
 
     def _rename(self, target: Folder) -> None:

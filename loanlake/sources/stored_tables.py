@@ -15,6 +15,7 @@ A table must have one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from loanlake.sources.folders import Folder, checked_label
 
+log = logging.getLogger(__name__)
+
 LOAD = "load"
 # A table that is read back in every micro-batch is rewritten once it has this many loads.
 MAX_LOADS = 16
@@ -131,6 +134,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, mode: str, label: str | None) -> None:
         if label is not None and self.has(label):
+            log.info("%s already has the change %s", self.folder.path, label)
             return
         target = self.folder.next_child(LOAD, f"{mode}-{label}" if label else mode)
         rows = rows.selectExpr(
@@ -140,6 +144,7 @@ class StoredTable:
             # Rebalancing joins small partitions into few files and splits large ones over tasks.
             rows = rows.hint("rebalance", self.partition_by)
         target.writer(rows).parquet(target.path, partitionBy=self.partition_by)
+        log.info("wrote %s", target.path)
 
     def _live_paths(self, loads: Sequence[Load]) -> list[str]:
         if self.partition_by is None:

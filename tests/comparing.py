@@ -17,7 +17,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            # Parquet statistics leave NaN out, and DuckDB would take that to mean there is none.
+            scan = f"read_parquet('{files}', can_have_nan = true)"
+            connection.execute(f"CREATE VIEW {name} AS FROM {scan}")
         return pa.table(connection.sql(sql))
 
 

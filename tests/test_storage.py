@@ -196,7 +196,9 @@ def test_every_supported_format_and_codec_reads_back_exactly(spark, folder):
     wanted = hard_rows(spark).collect()
     for copy in formats.write_formats(hard_rows(spark).coalesce(1), folder, pairs):
         assert_same_rows(read_dataset(copy, CLEANED).collect(), wanted)
-    assert gzip.decompress(data_files(folder / "df_csv_gzip")[0].read_bytes())
+    (zipped,) = data_files(folder / "df_csv_gzip")
+    assert gzip.decompress(zipped.read_bytes())
+    assert (folder / "df_csv_gzip").data_bytes() == zipped.stat().st_size
     assert orc.ORCFile(data_files(folder / "df_orc_zlib")[0]).compression == "ZLIB"
     footer = pq.read_metadata(data_files(folder / "df_parquet_gzip")[0])
     assert footer.row_group(0).column(0).compression == "GZIP"
