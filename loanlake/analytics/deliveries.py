@@ -71,9 +71,7 @@ def offset_audit(messages: DataFrame) -> DataFrame:
     A message is out of order if one with a smaller offset was sent later.
     """
     partition = ["topic", "partition_no"]
-    distinct = messages.groupBy(MESSAGE_KEY).agg(
-        F.max("sent_at").alias("sent_at"), F.count("*").alias("deliveries")
-    )
+    distinct = messages.groupBy(*MESSAGE_KEY, "sent_at").agg(F.count("*").alias("deliveries"))
     first, last, count = F.min("msg_offset"), F.max("msg_offset"), F.count("*")
     return (
         with_preceding_max(distinct, "latest_before", F.col("sent_at"), partition, "msg_offset")

@@ -42,17 +42,22 @@ LEGACY_NAMES = {
 }
 
 AMOUNTS = [
+    # The principal, and the three amounts to date that add up to it.
     "orig_prin_amount",
     "cancelled_amount",
     "undisbursed_amount",
     "disbursed_amount",
+    # Repaid to the lender to date, and the rest of what was disbursed: the lender's exposure.
     "repaid_to_ibrd",
     "due_to_ibrd",
+    # The currency gain or loss, and the debt including it.
     "exchange_adjustment",
     "borrowers_obligation",
+    # Sold to others, repaid to them, and still due to them.
     "sold_3rd_party",
     "repaid_3rd_party",
     "due_3rd_party",
+    # Due to the lender and to others together.
     "loans_held",
 ]
 DURATIONS = ["days_to_sign_the_loan", "time_taken_for_repayment"]

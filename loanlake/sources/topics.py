@@ -14,6 +14,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from loanlake.sources.folders import Folder
 
+_KAFKA_READING = {
+    "startingOffsets": "earliest",
+    "maxOffsetsPerTrigger": "500000000",
+    # Without this, one task would read all that a busy Kafka partition has in a batch.
+    "maxRecordsPerPartition": "250000",
+}
+
 
 class Topic(Protocol):
     """Somewhere to send messages and to receive them from."""
@@ -56,9 +63,7 @@ class KafkaTopic:
 
     def subscribe(self) -> DataFrame:
         """The messages as a stream, from the earliest unless a checkpoint says otherwise."""
-        options = self._options(
-            subscribe=self.name, startingOffsets="earliest", maxOffsetsPerTrigger="500000000"
-        )
+        options = self._options(subscribe=self.name, **_KAFKA_READING)
         return from_kafka_records(self.spark.readStream.load(format="kafka", **options))
 
 

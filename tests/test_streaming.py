@@ -4,6 +4,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,7 @@ from loanlake.plans import streams_sql
 from loanlake.schema import MESSAGES, PERIOD
 from loanlake.sources.stored_tables import StoredTable
 from loanlake.sources.tables import SCHEMAS, read_history, read_lookups, stream_table
-from loanlake.sources.topics import FolderTopic, from_kafka_records
+from loanlake.sources.topics import FolderTopic, KafkaTopic
 from loanlake.streaming import arrivals, consumers
 from loanlake.streaming.replay import replay
 from loanlake.streaming.status_tracker import track_statuses
@@ -191,10 +192,21 @@ def test_export_files_are_picked_up_as_they_arrive(folder, tmp_path):
     ]
 
 
-def test_kafka_records_get_the_message_columns(spark):
+def test_a_kafka_topic_is_read_from_its_start_into_the_message_columns(spark):
     place = "topic string, partition int, offset long"
     layout = f"key binary, value binary, {place}, timestamp timestamp"
-    records = spark.createDataFrame([(None, b"v", "t", 3, 9, datetime(2020, 1, 1))], layout)
-    messages = from_kafka_records(records)
+    session = MagicMock()
+    load = session.readStream.load
+    load.return_value = spark.createDataFrame([(None, b"v", "t", 3, 9, datetime.now())], layout)
+
+    messages = KafkaTopic(session, "broker:9092", "t", {"maxOffsetsPerTrigger": "5"}).subscribe()
+    assert load.call_args.kwargs == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "t",
+        "startingOffsets": "earliest",
+        "maxRecordsPerPartition": "250000",
+        "maxOffsetsPerTrigger": "5",
+    }
     assert messages.schema == MESSAGES
     assert values(messages, "partition_no", "msg_offset", "msg_value") == [(3, 9, b"v")]
