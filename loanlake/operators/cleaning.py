@@ -100,7 +100,7 @@ def translate_borrowers(rows: DataFrame, translations: DataFrame) -> DataFrame:
 def standard_name(name: str) -> Column:
     """A borrower name in upper case, without accented letters, digits and most punctuation."""
     kept = F.regexp_replace(F.upper(name), _NOT_IN_STANDARD_NAME, "")
-    return F.regexp_replace(kept, r"\A\z", UNNAMED_BORROWER)
+    return F.coalesce(F.nullif(kept, F.lit("")), F.when(F.col(name).isNotNull(), UNNAMED_BORROWER))
 
 
 def standardize_text(rows: DataFrame) -> DataFrame:

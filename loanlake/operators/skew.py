@@ -1,4 +1,4 @@
-"""Joins and group operations that keep tasks even when one key holds much of the data."""
+"""Joins and group operations that keep tasks balanced when one key holds much of the data."""
 
 from collections.abc import Callable, Sequence
 
@@ -25,9 +25,10 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """The hashes of the most frequent keys, found from a sample of the key columns.
 
     Any other key has under a thousandth of the rows, or hardly any. The list only steers how a
-    join spreads its work, so an error in it can't change a result. A stream can't be sampled.
+    join spreads its work, so an error in it can't change a result. It is empty for a small input,
+    which needs no spreading, and for a stream, which can't be sampled.
     """
-    if rows.isStreaming:
+    if rows.isStreaming or fits_broadcast(rows):
         return []
     sample = rows.selectExpr(f"{_key_hash(on)} AS key").sample(_SAMPLE_FRACTION, seed=0)
     frequent = sample.groupBy("key").count().where(F.col("count") >= _LEAST_SAMPLE_HITS)

@@ -53,8 +53,14 @@ class Database:
         properties.putIfAbsent("derby.stream.error.file", f"{path}/derby.log")
         return cls(folder.spark, f"jdbc:derby:{path}/database;create=true")
 
+    @property
+    def _product(self) -> str:
+        return self.url.split(":")[1]
+
     def _load(self, **options: object) -> DataFrame:
-        chosen = {"fetchsize": 10_000, **self.options, **options}
+        # MySQL ignores the fetch size, and sends a whole result at once, unless it uses a cursor.
+        cursor = {"useCursorFetch": "true"} if self._product == "mysql" else {}
+        chosen = {"fetchsize": 10_000, **cursor, **self.options, **options}
         return self.spark.read.load(format="jdbc", url=self.url, **chosen)
 
     def _quoted(self, column: str) -> str:
@@ -139,10 +145,10 @@ class Database:
         return int(self._load(query=f"SELECT COUNT(*) AS row_count FROM {table}").first()[0])
 
     def _rename(self, old: str, new: str) -> None:
-        product = self.url.split(":")[1]
-        # MySQL moves a table to the default schema unless the new name is qualified too.
-        name = new if product in ("mysql", "mariadb", "snowflake") else new.rpartition(".")[2]
-        if product in ("derby", "db2"):
+        # These move a table to the default schema unless the new name is qualified too.
+        qualified = self._product in ("mysql", "mariadb", "snowflake")
+        name = new if qualified else new.rpartition(".")[2]
+        if self._product in ("derby", "db2"):
             self._execute(f"RENAME TABLE {old} TO {name}")
         else:
             self._execute(f"ALTER TABLE {old} RENAME TO {name}")

@@ -3,6 +3,7 @@
 from datetime import date
 from math import inf
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import pytest
@@ -65,11 +66,14 @@ def test_an_older_table_is_split_by_a_date_and_keeps_rows_without_one(spark, dat
         database.read(name, "row_id")
 
 
-def test_an_increment_takes_only_later_periods_and_survives_a_stop(spark, database, target):
+def test_an_increment_takes_only_later_periods_and_survives_stops(spark, database, target):
     import_increment(database, stored(database, loans(spark, a=JAN, b=FEB, n=None)), target)
     source = stored(database, loans(spark, a=JAN, b=FEB, n=None, late=FEB, c=MAR, d=APR))
     with stopping_at("draft"):
         import_increment(database, source, target)
+    with patch.object(Folder, "_rename", side_effect=OSError), pytest.raises(OSError):
+        import_increment(database, source, target)
+    assert values(target.read(), "loan_number") == ["a", "b", "n"]
     assert values(import_increment(database, source, target), "loan_number") == ["c", "d"]
     for _ in range(2):
         assert import_increment(database, source, target).isEmpty()
@@ -82,6 +86,12 @@ def test_a_target_without_any_period_does_not_take_its_rows_again(spark, databas
     assert values(target.read(), "loan_number") == ["a", "n"]
 
 
+def test_files_that_were_put_in_the_target_by_hand_count(target):
+    for name, period in [("a.tsv", FEB), ("b.tsv", JAN)]:
+        Path(target.folder.path, name).write_text(f"{period}\tL1" + "\t" * 31 + "\n")
+    assert target.last_period() == FEB
+
+
 def test_the_database_does_the_filtering(spark, database):
     rows = database.read(stored(database, loans(spark, a=JAN, b=FEB)), after=JAN)
     assert "Filter " not in plan_of(rows)
