@@ -186,8 +186,8 @@ def repayment_arrears(rows: DataFrame) -> DataFrame:
     """Per country, the loans whose repayments are now behind their schedule, and by how much.
 
     After a third of its instalments, a loan should have repaid a third of what was disbursed. It is
-    behind if it lacks more than half an instalment of that. This shows trouble years before the
-    schedule ends and :func:`overdue_ageing` does.
+    behind if it lacks more than half an instalment of that. This shows trouble years before
+    :func:`overdue_ageing`, which waits for the end of the schedule.
     """
     instalment = F.col("disbursed_amount") / F.col("scheduled")
     shortfall = instalment * F.col("past") - F.col("repaid_to_ibrd")
