@@ -143,14 +143,18 @@ class Folder:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
-    def write_text(self, text: str) -> None:
-        """Create a small text file at the path."""
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file at the path."""
         stream = self._file_system.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        """Create a small text file at the path."""
+        self.write_bytes(text.encode())
+
     def read_text(self) -> str:
         """Read the small text file at the path."""
         stream = self._file_system.open(self._path)
