@@ -1,76 +1,105 @@
-"""Segments of countries that borrow a similar mix of loan types."""
+"""Segments of countries that borrow a similar mix of loan types.
 
-import json
+A country's *profile* is the share that each loan type has of its loans. Shifted records put junk
+among the types, so there can be any number of them. Profiles are therefore sparse: one row per
+country and type that it has.
+"""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanlake.functions.labels import is_filled
+from loanlake.operators.running import with_running_total
+from loanlake.operators.skew import join_lookup, with_group_summary
 from loanlake.operators.statements import latest_statements
-from loanlake.sources.scratch import checkpointed
+from loanlake.sources.scratch import checkpointed, materialized
 
-CODE = "country_code"
+CODE, TYPE = "country_code", "loan_type"
+QUICK_ITERATIONS = 100
 
-# Loan types are the dimensions of the model. Far more than this means the column holds junk.
-MAX_LOAN_TYPES = 20_000
-SEEDS = range(20)
+# Squared distances that differ by less than this differ only by rounding.
+_ROUNDING = 1e-14
 
 
-def _profiles(rows: DataFrame) -> DataFrame:
-    """Per country code, its ``loans`` and their ``profile``: the share that each loan type has."""
-    counts = checkpointed(
-        latest_statements(rows, CODE, "loan_type")
-        .where(is_filled(CODE) & is_filled("loan_type"))
-        .groupBy(CODE, "loan_type")
+def _shares(rows: DataFrame) -> DataFrame:
+    counts = (
+        latest_statements(rows, CODE, TYPE)
+        .where(is_filled(CODE) & is_filled(TYPE))
+        .groupBy(CODE, TYPE)
         .count()
     )
-    types = sorted(row[0] for row in counts.select("loan_type").distinct().take(MAX_LOAN_TYPES + 1))
-    if len(types) > MAX_LOAN_TYPES:
-        raise ValueError(f"there are over {MAX_LOAN_TYPES} loan types; clean that column first")
-    dimensions = F.from_json(F.lit(json.dumps(types)), "array<string>")
-    shares = F.transform(
-        dimensions, lambda kind: F.coalesce(F.col("mix")[kind], F.lit(0)) / F.col("loans")
+    totalled = with_group_summary(counts, [CODE], [TYPE], loans=(F.sum, F.col("count")))
+    return materialized(totalled.selectExpr(CODE, TYPE, "loans", "count / loans AS share"))
+
+
+def _first_clusters(shares: DataFrame, segments: int) -> DataFrame:
+    """Each code's ``cluster`` by Spark's k-means, which can stop early or leave a cluster empty."""
+    types = shares.select(TYPE, F.lit(1).alias("one")).distinct()
+    numbered, size = with_running_total(types, "number", "one", TYPE)
+    entries = F.sort_array(F.collect_list(F.struct((F.col("number") - 1).alias("at"), "share")))
+    # The stored form of a sparse vector. Going through JSON makes one without leaving the JVM.
+    sparse = f"struct(0 AS type, {size} AS size, entries.at AS indices, entries.share AS values)"
+    vector = F.from_json(
+        F.expr(f"to_json(struct({sparse} AS features))"), StructType().add("features", VectorUDT())
     )
-    mixes = counts.groupBy(CODE).agg(
-        F.sum("count").alias("loans"),
-        F.map_from_entries(F.collect_list(F.struct("loan_type", "count"))).alias("mix"),
+    profiles = join_lookup(shares, numbered, [TYPE]).groupBy(CODE).agg(entries.alias("entries"))
+    points = checkpointed(profiles.select(CODE, vector["features"].alias("features")))
+    model = KMeans(k=segments, seed=0, tol=1e-10, maxIter=QUICK_ITERATIONS).fit(points)
+    return model.transform(points).select(CODE, F.col("prediction").alias("cluster"))
+
+
+def _with_distances(shares: DataFrame, members: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Each code's squared distance from its ``own`` centre, and from the ``nearest`` one."""
+    placed = join_lookup(shares, members.select(CODE, "cluster"), [CODE])
+    centres = placed.groupBy(TYPE).agg(
+        *(F.expr(f"sum(if(cluster = {c}, share, 0)) / {n} AS centre_{c}") for c, n in sizes.items())
     )
-    return checkpointed(mixes.select(CODE, "loans", shares.alias("profile")))
+    lengths = centres.agg(*(F.sum(F.col(f"centre_{cluster}") ** 2) for cluster in sizes)).first()
+    squares = {
+        cluster: F.expr(f"sum(share * (share - 2 * centre_{cluster}))") + length
+        for cluster, length in zip(sizes, lengths)
+    }
+    options = (F.struct(s.alias("square"), F.lit(c).alias("cluster")) for c, s in squares.items())
+    own = F.coalesce(*(F.when(F.col("cluster") == c, square) for c, square in squares.items()))
+    codes = join_lookup(placed, centres, [TYPE]).groupBy(CODE, "loans", "cluster")
+    nearest = F.array_min(F.array(*options))
+    return materialized(codes.agg(own.alias("own"), nearest.alias("nearest")))
 
 
-def _cluster(points: DataFrame, segments: int) -> tuple[KMeansModel, list[int]]:
-    """Run k-means to its fixed point. Return it with its clusters, by their smallest code.
+def settle(shares: DataFrame, members: DataFrame, segments: int) -> DataFrame:
+    """Move codes until each is in the cluster with the nearest centre, and none could be filled.
 
-    A run can end with an empty cluster, in which case another start is tried.
+    An empty cluster starts anew from the profile farthest from its centre. Every move lowers the
+    sum of the squared distances, so this ends.
     """
-    expected = points.select("profile").distinct().limit(segments).count()
-    for seed in SEEDS:
-        model = KMeans(k=segments, seed=seed, tol=1e-10, maxIter=1000).fit(points)
-        found = model.transform(points).groupBy("prediction").agg(F.min(CODE)).collect()
-        if len(found) == expected:
-            return model, [cluster for cluster, _ in sorted(found, key=lambda row: row[1])]
-    raise RuntimeError(f"k-means found no {expected} non-empty segments in {len(SEEDS)} starts")
+    while True:
+        sizes = dict(members.groupBy("cluster").count().collect())
+        members = _with_distances(shares, members, sizes)
+        misplaced = F.col("own") > F.col("nearest.square") + _ROUNDING
+        movers, farthest = members.agg(F.count_if(misplaced), F.max(F.struct("own", CODE))).first()
+        if movers:
+            cluster = F.when(misplaced, F.col("nearest.cluster"))
+        elif len(sizes) < segments and farthest.own > _ROUNDING:
+            cluster = F.when(F.col(CODE) == farthest[CODE], min(set(range(segments)) - set(sizes)))
+        else:
+            return members
+        members = members.withColumn("cluster", cluster.otherwise(F.col("cluster")))
 
 
 def country_segments(rows: DataFrame, segments: int = 4) -> DataFrame:
     """Divide the country codes into segments by the share of their loans in each loan type.
 
-    ``distance`` is how far a country lies from the mean of its segment. Segments are numbered in
-    the order of their smallest code.
+    ``distance`` is how far a country lies from the mean of its segment, and no other segment's
+    mean is nearer. Segments are numbered in the order of their smallest code.
     """
-    profiles = _profiles(rows)
-    if profiles.isEmpty():
-        return profiles.selectExpr(CODE, "loans", "1 AS segment", "0D AS distance")
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    model, order = _cluster(points, segments)
-    centres = json.dumps([centre.tolist() for centre in model.clusterCenters()])
-    centre = F.from_json(F.lit(centres), "array<array<double>>")[F.col("prediction")]
-    squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) ** 2)
-    return model.transform(points).select(
-        CODE,
-        "loans",
-        F.array_position(F.lit(order), F.col("prediction")).cast("int").alias("segment"),
-        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)).alias("distance"),
-    )
+    shares = _shares(rows)
+    if shares.isEmpty():
+        return shares.selectExpr(CODE, "loans", "1 AS segment", "0D AS distance")
+    members = settle(shares, _first_clusters(shares, segments), segments)
+    firsts = members.groupBy("cluster").agg(F.min(CODE).alias(CODE)).orderBy(CODE).collect()
+    segment = F.array_position(F.lit([row.cluster for row in firsts]), F.col("cluster"))
+    distance = F.sqrt(F.greatest("own", F.lit(0.0))).alias("distance")
+    return members.select(CODE, "loans", segment.cast("int").alias("segment"), distance)
