@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from loanlake.functions.money import known
 from loanlake.operators.skew import join_lookup, with_group_summary
-from loanlake.operators.statements import has_key, loan_timeline, statements
+from loanlake.operators.statements import has_key, statements
 from loanlake.schema import LOAN, PERIOD, STATEMENT_KEY
-from loanlake.sources.scratch import checkpointed
+from loanlake.sources.scratch import checkpointed, materialized
 
 PRINCIPAL = "orig_prin_amount"
 BALANCES = [PRINCIPAL, "cancelled_amount", "disbursed_amount", "repaid_to_ibrd", "due_to_ibrd"]
@@ -56,44 +56,40 @@ def _patterns() -> Column:
     return F.array(*patterns)
 
 
-def learn_patterns(history: DataFrame) -> DataFrame:
-    """Every ``pattern`` in the history, with the ``cases`` it is measured against and its ``bits``.
+def study_history(history: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Go through the history once, for the two things that scoring needs from it.
 
-    The cases of a pattern are all statements that follow the same status.
+    The result has the ``count`` of every ``pattern``. In further rows, ``found`` gives each wanted
+    loan and period the loan's ``previous`` statement.
     """
-    previous = F.lag(F.struct(PERIOD, *WATCHED)).over(loan_timeline())
-    counts = (
-        statements(history, *WATCHED)
-        .withColumn("previous", previous)
-        .select(F.inline(_patterns()))
-        .groupBy("signal", "outcome", "context")
+    stored = statements(history, *WATCHED).withColumn("statement", F.struct(PERIOD, *WATCHED))
+    is_stored = F.col("statement").isNotNull()
+    # A wanted period sorts ahead of a stored one of the same day, and so sees only earlier ones.
+    timeline = Window.partitionBy(LOAN).orderBy(PERIOD, is_stored)
+    before = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        stored.unionByName(wanted, allowMissingColumns=True)
+        .withColumn("previous", F.last("statement", ignorenulls=True).over(before))
+        .select(
+            F.when(~is_stored, F.struct(*STATEMENT_KEY, "previous")).alias("found"),
+            F.explode_outer(F.when(is_stored, _patterns())).alias("pattern"),
+        )
+        .groupBy("pattern", "found")
         .count()
     )
-    totals = with_group_summary(
-        counts, ["signal", "context"], ["outcome"], cases=(F.sum, F.col("count"))
-    )
-    return totals.select(
-        F.struct("signal", "outcome", "context").alias("pattern"),
-        "cases",
-        F.log2((F.col("cases") + 1) / F.col("count")).alias("bits"),
-    )
 
 
-def _with_previous(snapshot: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the loan's last statement in the history from before each row's period."""
-    stored = statements(history, *WATCHED).select(
-        *STATEMENT_KEY, F.struct(PERIOD, *WATCHED).alias("statement")
-    )
-    wanted = snapshot.where(has_key()).select(STATEMENT_KEY).distinct()
-    # A wanted period sorts ahead of a stored one of the same day, and so sees only earlier ones.
-    so_far = Window.partitionBy(LOAN).orderBy(PERIOD, F.col("statement").isNotNull())
-    found = (
-        stored.unionByName(wanted, allowMissingColumns=True)
-        .withColumn("previous", F.last("statement", ignorenulls=True).over(so_far))
-        .where(F.col("statement").isNull())
-        .drop("statement")
+def _surprises(counts: DataFrame) -> DataFrame:
+    """Every ``pattern``, with the ``cases`` that it is measured against and its ``bits``.
+
+    The cases of a pattern are all statements that follow the same status.
+    """
+    parts = counts.select("pattern", "pattern.*", "count")
+    totals = with_group_summary(
+        parts, ["signal", "context"], ["outcome"], cases=(F.sum, F.col("count"))
     )
-    return join_lookup(snapshot, found, STATEMENT_KEY)
+    bits = F.log2((F.col("cases") + 1) / F.col("count"))
+    return totals.select("pattern", "cases", bits.alias("bits"))
 
 
 def score_snapshot(history: DataFrame, snapshot: DataFrame, review_bits: float = 12.0) -> DataFrame:
@@ -103,27 +99,31 @@ def score_snapshot(history: DataFrame, snapshot: DataFrame, review_bits: float =
     ``needs_review`` if one of its patterns is new or at least ``review_bits`` surprising, or if
     all of them together are twice that.
     """
-    model = learn_patterns(history)
+    wanted = snapshot.where(has_key()).select(STATEMENT_KEY).distinct()
+    studied = materialized(study_history(history, wanted))
+    model = _surprises(studied.where("pattern IS NOT NULL"))
+    found = studied.where("found IS NOT NULL").select("found.*")
     unseen = model.agg(F.log2(2 * (F.coalesce(F.max("cases"), F.lit(0)) + 1))).first()[0]
     rows = checkpointed(
-        _with_previous(snapshot.select(*STATEMENT_KEY, *WATCHED), history).select(
+        join_lookup(snapshot.select(*STATEMENT_KEY, *WATCHED), found, STATEMENT_KEY).select(
             *STATEMENT_KEY,
             "loan_status",
             "due_to_ibrd",
             F.col("previous")[PERIOD].alias("previous_period"),
             _patterns().alias("patterns"),
+            F.unhex(F.md5(F.to_json("patterns"))).alias("case"),
         )
     )
     score, worst = F.sum("bits"), F.max(F.struct("bits", "pattern"))["pattern"]
     reason = F.format_string("%s: %s, after %s", worst.signal, worst.outcome, worst.context)
     stands_out = (F.max("bits") >= min(review_bits, unseen)) | (score >= 2 * review_bits)
     verdicts = (
-        rows.select("patterns")
+        rows.select("case", "patterns")
         .distinct()
-        .withColumn("pattern", F.explode("patterns"))
+        .select("case", F.explode("patterns").alias("pattern"))
         .join(model, "pattern", "left")
         .fillna(unseen, ["bits"])
-        .groupBy("patterns")
+        .groupBy("case")
         .agg(score.alias("score"), reason.alias("reason"), stands_out.alias("needs_review"))
     )
-    return join_lookup(rows, verdicts, ["patterns"]).drop("patterns")
+    return join_lookup(rows.drop("patterns"), verdicts, ["case"]).drop("case")
