@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 from loanlake.schema import PERIOD
 from loanlake.sources.catalog import checked_name
 from loanlake.sources.folders import Folder
-from loanlake.sources.scratch import scratch_folder
+from loanlake.sources.scratch import materialized, scratch_folder
 
 log = logging.getLogger(__name__)
 
-# Tables created here carry this column. Its values are spread evenly whatever the data holds, so
-# it cuts the table into equal shares for parallel reading.
+# Tables created here carry this indexed column. Its values are spread evenly whatever the data
+# holds, so it cuts the table into equal shares for parallel reading. Runs of rows share a value,
+# so that a reader needs only its own share of the pages.
 SLICE = "slice_no"
 _SLICES = 1024
+_RUN_BITS = 8
+_WITHOUT_INDEXES = ("bigquery", "redshift", "snowflake")
+_TRIAL = "spark.loanlake.trial."
 _WRITE_ATTEMPTS = 3
 
 
@@ -122,13 +126,16 @@ class Database:
         """
         if self.has_table(table):
             raise TableExistsError(f"the table {table} already exists")
-        sliced = rows.withColumn(SLICE, (F.monotonically_increasing_id() % _SLICES).cast("int"))
-        expected = rows.count()
+        run = F.shiftright(F.monotonically_increasing_id(), _RUN_BITS)
+        # A JDBC write reports no observed metrics. Kept rows are computed once, and cheap to count.
+        sliced = materialized(rows.withColumn(SLICE, F.pmod(F.hash(run), _SLICES)))
+        expected = sliced.count()
         for _ in range(_WRITE_ATTEMPTS):
             draft = f"{table}_draft_{uuid4().hex[:12]}"
             try:
                 self._write(sliced, draft)
                 if self._count(draft) == expected:
+                    self._index(draft)
                     self._rename(draft, table)
                     return
                 log.warning("%s doesn't hold the %d rows sent, and is dropped", draft, expected)
@@ -144,6 +151,11 @@ class Database:
     def _count(self, table: str) -> int:
         return int(self._load(query=f"SELECT COUNT(*) AS row_count FROM {table}").first()[0])
 
+    def _index(self, table: str) -> None:
+        if self._product not in _WITHOUT_INDEXES:
+            name = f"slices_{uuid4().hex[:12]}"
+            self._execute(f"CREATE INDEX {name} ON {table} ({self._quoted(SLICE)})")
+
     def _rename(self, old: str, new: str) -> None:
         # These move a table to the default schema unless the new name is qualified too.
         qualified = self._product in ("mysql", "mariadb", "snowflake")
@@ -159,6 +171,16 @@ class Database:
 
 
 def trial_database(spark: SparkSession) -> Database:
-    """The database that ``spark.loanlake.trial.url`` names, or else a new embedded one."""
-    url = spark.conf.get("spark.loanlake.trial.url", None)
-    return Database(spark, url) if url else Database.embedded(scratch_folder(spark, "database"))
+    """The database that the session's settings below ``spark.loanlake.trial.`` describe.
+
+    They are ``url``, ``connections``, and ``option.NAME`` for any JDBC option such as ``user``.
+    Without a URL, it is a new embedded database.
+    """
+    given = {
+        key.removeprefix(_TRIAL): spark.conf.get(key)
+        for key in spark.conf.getAll
+        if key.startswith(_TRIAL)
+    }
+    options = {k.removeprefix("option."): v for k, v in given.items() if k.startswith("option.")}
+    url = given.get("url") or Database.embedded(scratch_folder(spark, "database")).url
+    return Database(spark, url, options, int(given.get("connections", Database.connections)))
