@@ -3,18 +3,37 @@
 They count rows, not loans: a loan appears once for every period in which it was reported. Filter
 the input to one period for a picture of the portfolio on one day. Each report is one aggregation
 that is combined before its shuffle, so a dominant country or region costs nothing extra.
+
+A report that counts takes a ``weight``: SQL for how many statements a row stands for. With that,
+all but the durations can also be made from a :func:`digest`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
+from functools import reduce
 from math import inf
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.functions.money import known, total
-from loanlake.operators.cleaning import repayment_days, signing_days
+from loanlake.operators.cleaning import clean, repayment_days, signing_days
+from loanlake.operators.statements import latest_statements
 from loanlake.schema import CANCELLED_STATUSES, FULLY_REPAID, PERIOD
 
+# How each portfolio report fills the label, sub-label and figure of the stacked overview.
+_OVERVIEW = {
+    "top_countries_by_principal": ("country", "''", "total_amount"),
+    "countries_with_cancellations": ("country", "''", "total_requests"),
+    "average_repayment_by_country": ("country", "''", "average_repayment_days"),
+    "loan_type_counts": ("loan_type", "''", "occurrences"),
+    "country_project_counts": ("project_name", "country", "occurrences"),
+    "region_principal_share": ("region", "''", "percentage_of_loan"),
+    "region_year_principal": ("region", "string(period_year)", "principal"),
+    "cancelled_by_region_type": ("region", "loan_type", "cancelled_amount"),
+    "loan_durations": ("''", "''", "count(*)"),
+}
+
 
 def loan_durations(raw: DataFrame) -> DataFrame:
     """Add to each raw statement the days taken to sign the loan and, if fully repaid, to repay."""
@@ -32,30 +51,31 @@ def top_countries(rows: DataFrame, n: int = 3) -> DataFrame:
 
 
 def countries_with_cancellations(
-    rows: DataFrame, statuses: Sequence[str] = CANCELLED_STATUSES
+    rows: DataFrame, statuses: Sequence[str] = CANCELLED_STATUSES, weight: str = "1"
 ) -> DataFrame:
     """Count all rows, whatever their status, of each country that has had a cancelled loan."""
     cancelled = F.bool_or(F.col("loan_status").isin(list(statuses)))
     return (
         rows.where(F.col("country").isNotNull())
         .groupBy("country")
-        .agg(F.count("*").alias("total_requests"), cancelled.alias("cancelled"))
+        .agg(F.sum(F.expr(weight)).alias("total_requests"), cancelled.alias("cancelled"))
         .where("cancelled")
         .drop("cancelled")
         .orderBy(F.desc("total_requests"), "country")
     )
 
 
-def average_repayment(cleaned: DataFrame) -> DataFrame:
+def average_repayment(cleaned: DataFrame, weight: str = "1") -> DataFrame:
     """Each country's mean scheduled repayment period, in whole days.
 
     One unknown duration makes ``average_repayment_days`` infinite; ``finite_average_days`` leaves
     such rows out.
     """
-    days = F.col("time_taken_for_repayment")
+    days, count = F.col("time_taken_for_repayment"), F.expr(weight)
+    finite_days, finite_count = (F.sum(F.when(days < inf, part)) for part in (days, count))
     means = cleaned.groupBy("country").agg(
-        F.round(F.avg(days)).alias("average_repayment_days"),
-        F.round(F.avg(F.when(days < inf, days))).alias("finite_average_days"),
+        F.round(F.sum(days) / F.sum(count)).alias("average_repayment_days"),
+        F.round(finite_days / finite_count).alias("finite_average_days"),
     )
     return means.orderBy("average_repayment_days", "country")
 
@@ -66,33 +86,48 @@ def average_repayment_of_repaid(raw: DataFrame) -> DataFrame:
     return loan_durations(raw).groupBy("country").agg(mean).orderBy("country")
 
 
-def loan_type_counts(cleaned: DataFrame, n: int | None = None) -> DataFrame:
+def loan_type_counts(cleaned: DataFrame, n: int | None = None, weight: str = "1") -> DataFrame:
     """Rank the loan types by their number of rows: all of them, or the first ``n``."""
-    counts = cleaned.groupBy("loan_type").agg(F.count("*").alias("occurrences"))
+    counts = cleaned.groupBy("loan_type").agg(F.sum(F.expr(weight)).alias("occurrences"))
     ranked = counts.orderBy(F.desc("occurrences"), "loan_type")
     return ranked if n is None else ranked.limit(n)
 
 
-def project_counts(cleaned: DataFrame, country: str = "India") -> DataFrame:
+def project_counts(cleaned: DataFrame, country: str = "India", weight: str = "1") -> DataFrame:
     """Rank one country's project names by their number of rows."""
     return (
         cleaned.where(F.col("country") == country)
         .groupBy("project_name", "country")
-        .agg(F.count("*").alias("occurrences"))
+        .agg(F.sum(F.expr(weight)).alias("occurrences"))
         .orderBy(F.desc("occurrences"), F.asc_nulls_last("project_name"))
     )
 
 
+def _in_year(year: int) -> Column:
+    return F.col(PERIOD).between(date(year, 1, 1), date(year, 12, 31))
+
+
 def region_share(cleaned: DataFrame, year: int | None = None) -> DataFrame:
     """Each region's principal and its whole percentage of the total, in one year or in all."""
     if year is not None:
-        cleaned = cleaned.where(F.year(PERIOD) == year)
+        cleaned = cleaned.where(_in_year(year))
     regions = cleaned.groupBy("region").agg(total("orig_prin_amount").alias("principal"))
     percentage = F.try_divide(F.col("principal") * 100, regions.agg(total("principal")).scalar())
     shares = regions.withColumn("percentage_of_loan", F.round(percentage))
     return shares.orderBy(F.desc("percentage_of_loan"), F.asc_nulls_last("region"))
 
 
+def region_share_of_year(raw: DataFrame, year: int | None = None) -> DataFrame:
+    """As :func:`region_share` for one year, by default the latest, counting each loan once.
+
+    A loan counts by its last usable statement of that year. The year is picked out ahead of
+    cleaning, as a range of dates, so the scan skips all others.
+    """
+    year = year or raw.agg(F.year(F.max(PERIOD))).first()[0] or date.min.year
+    cleaned = clean(raw.where(_in_year(year)))
+    return region_share(latest_statements(cleaned, "region", "orig_prin_amount"))
+
+
 def region_year_principal(cleaned: DataFrame) -> DataFrame:
     """Original principal per region and statement year."""
     groups = cleaned.groupBy("region", F.year(PERIOD).alias("period_year"))
@@ -103,3 +138,41 @@ def cancelled_by_region_type(cleaned: DataFrame) -> DataFrame:
     """Cancelled amount per region and loan type."""
     groups = cleaned.groupBy("region", "loan_type")
     return groups.agg(total("cancelled_amount").alias("cancelled_amount"))
+
+
+def digest(cleaned: DataFrame, country: str = "India") -> DataFrame:
+    """Sum up the statements that no summary tells apart, with their number as ``statements``."""
+    days = F.col("time_taken_for_repayment")
+    project = F.when(F.col("country") == country, F.col("project_name")).alias("project_name")
+    labels = [PERIOD, "region", "country", "loan_type", "loan_status", project]
+    return cleaned.groupBy(*labels, (days == inf).alias("endless")).agg(
+        F.count("*").alias("statements"),
+        F.sum(days).alias("time_taken_for_repayment"),
+        *(total(amount).alias(amount) for amount in ("orig_prin_amount", "cancelled_amount")),
+    )
+
+
+def summaries(
+    cleaned: DataFrame, country: str = "India", weight: str = "1"
+) -> dict[str, DataFrame]:
+    """The eight portfolio reports that aggregate, by their names."""
+    return {
+        "top_countries_by_principal": top_countries(cleaned),
+        "countries_with_cancellations": countries_with_cancellations(cleaned, weight=weight),
+        "average_repayment_by_country": average_repayment(cleaned, weight),
+        "loan_type_counts": loan_type_counts(cleaned, weight=weight),
+        "country_project_counts": project_counts(cleaned, country, weight),
+        "region_principal_share": region_share(cleaned),
+        "region_year_principal": region_year_principal(cleaned),
+        "cancelled_by_region_type": cancelled_by_region_type(cleaned),
+    }
+
+
+def overview(named: Mapping[str, DataFrame]) -> DataFrame:
+    """Stack portfolio reports as lines of ``report``, ``label``, ``sub_label`` and ``figure``."""
+    parts = (
+        named[name].selectExpr(f"'{name}'", label, sub_label, f"double({figure})")
+        for name, (label, sub_label, figure) in _OVERVIEW.items()
+        if name in named
+    )
+    return reduce(DataFrame.union, parts).toDF("report", "label", "sub_label", "figure")

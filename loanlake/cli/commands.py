@@ -3,21 +3,27 @@
 import inspect
 from collections.abc import Callable, Sequence
 from functools import partial
-from importlib import import_module
 
-from loanlake.cli.inputs import Inputs, read_options
+from loanlake.cli.inputs import Inputs, key_value_service, read_options
+from loanlake.functions.parsing import DELIVERY, ISO_DELIVERY
 from loanlake.jobs import formats as format_jobs
 from loanlake.jobs import history as history_jobs
 from loanlake.jobs import imports, ingest, lookups, reporting, snapshots
+from loanlake.jobs.catalog_history import HistoryInputs, maintain_history
 from loanlake.jobs.items import load_export_lines
+from loanlake.jobs.refresh import refresh_reports
+from loanlake.jobs.release import release_complete_periods
+from loanlake.jobs.star_schema import StarSchema
 from loanlake.plans.index import all_queries
 from loanlake.schema import CLEANED, PERIOD, STATEMENT, STATEMENT_KEY
 from loanlake.sources import catalog, key_value
+from loanlake.sources.datasets import read_foreign_dataset
 from loanlake.sources.exports import publish_export
 from loanlake.sources.stored_tables import StoredTable
 from loanlake.sources.text_files import read_csv_lines, read_lines
 from loanlake.sources.warehouse import Connector, write_warehouse
 from loanlake.streaming import arrivals, consumers, replay, status_tracker
+from loanlake.streaming.item_changes import send_file_changes
 
 COMMANDS: list[Callable[..., None]] = []
 
@@ -51,10 +57,34 @@ def run_query(
 
 
 @command
-def load_statements(inputs: Inputs, files: str, output: str) -> None:
+def load_statements(
+    inputs: Inputs,
+    files: str,
+    output: str,
+    history_name: str = "statement_history",
+    latest_name: str = "latest_statements",
+) -> None:
     """Load the lender's CSV files, from the folders history and latest, into typed tables."""
     lines = read_csv_lines(inputs.folder(files), len(STATEMENT))
-    ingest.load_statement_files(lines, inputs.folder(output))
+    names = {"history": history_name, "latest": latest_name}
+    ingest.load_statement_files(lines, inputs.folder(output), names)
+
+
+@command
+def keep_history(
+    inputs: Inputs,
+    files: str,
+    table: str,
+    snapshot: str,
+    output: str,
+    history_name: str = "statement_history",
+    latest_name: str = "latest_statements",
+    rows: int = 10,
+) -> None:
+    """Load files, add a table's statements, apply a snapshot, compact and report, all by name."""
+    lines = read_csv_lines(inputs.folder(files), len(STATEMENT))
+    given = HistoryInputs(lines, inputs.rows(table), inputs.rows(snapshot))
+    maintain_history(given, inputs.folder(output), history_name, latest_name).show(rows)
 
 
 @command
@@ -139,17 +169,81 @@ def merge_snapshot(
     countries: str | None = None,
     dictionary: str | None = None,
     with_items: bool = False,
+    no_header: bool = False,
+    iso_dates: bool = False,
+    file_format: str = "parquet",
 ) -> None:
     """Clean a delivered snapshot, add its new periods to the history, and export the result."""
     run = snapshots.snapshot_to_items if with_items else snapshots.merge_snapshot
+    lines = read_csv_lines(inputs.folder(files), len(STATEMENT))
     run(
         inputs.table(table),
         inputs.lookups(countries, dictionary),
-        snapshots.Delivery(delivery, read_csv_lines(inputs.folder(files), len(STATEMENT))),
-        snapshots.MergeFolders(*map(inputs.folder, (datasets, output, export_to))),
+        snapshots.Delivery(delivery, lines, not no_header, ISO_DELIVERY if iso_dates else DELIVERY),
+        snapshots.MergeFolders(*map(inputs.folder, (datasets, output, export_to)), file_format),
     )
 
 
+@command
+def merge_headerless(
+    inputs: Inputs,
+    table: str,
+    files: str,
+    history: str,
+    export_to: str,
+    file_format: str = "parquet",
+    countries: str | None = None,
+    dictionary: str | None = None,
+) -> None:
+    """Merge headerless CSV files into a cleaned history of any format, and replace its export."""
+    snapshots.merge_headerless(
+        inputs.table(table),
+        inputs.lookups(countries, dictionary),
+        inputs.folder(files),
+        inputs.folder(history),
+        file_format,
+        inputs.folder(export_to),
+    )
+
+
+@command
+def release(
+    inputs: Inputs,
+    table: str,
+    snapshot: str,
+    output: str,
+    missing_percent: int = 10,
+    rows: int = 10,
+) -> None:
+    """Release a snapshot's complete new periods for merging, and hold back the rest."""
+    given = inputs.rows(table), inputs.rows(snapshot)
+    release_complete_periods(*given, inputs.folder(output), missing_percent).show(rows)
+
+
+@command
+def refresh(
+    inputs: Inputs, history: str, snapshot: str, output: str, country: str = "India", rows: int = 10
+) -> None:
+    """Apply corrections to a stored history, update its reports, and show what changed in them."""
+    table = StoredTable.open(inputs.folder(history))
+    lines = refresh_reports(table, inputs.folder(output), inputs.rows(snapshot), country)
+    lines.where("NOT old_figure <=> new_figure").show(rows)
+
+
+@command
+def load_star(
+    inputs: Inputs,
+    table: str,
+    output: str,
+    load_no: int,
+    countries: str | None = None,
+    dictionary: str | None = None,
+) -> None:
+    """Add the cleaned statements of new periods to fact and dimension tables."""
+    cleaned = inputs.cleaned(table, countries, dictionary)
+    StarSchema.at(inputs.folder(output)).load_new_periods(cleaned, load_no)
+
+
 @command
 def backfill(inputs: Inputs, table: str, output: str) -> None:
     """Load the statements into a history stored by period, resuming where a run stopped."""
@@ -178,6 +272,12 @@ def compact(inputs: Inputs, table: str, output: str) -> None:
     history_jobs.compact(inputs.rows(table), folder / "statements", folder / ingest.QUARANTINE)
 
 
+@command
+def compact_in_place(inputs: Inputs, history: str, output: str) -> None:
+    """Leave one row per loan and period in a stored history. Keyless rows go to the output."""
+    history_jobs.compact_in_place(StoredTable.open(inputs.folder(history)), inputs.folder(output))
+
+
 @command
 def loan_book(inputs: Inputs, table: str, snapshot: str, output: str) -> None:
     """Store the newest known statement of every loan."""
@@ -192,9 +292,8 @@ def publish(
     countries: str | None = None,
     dictionary: str | None = None,
 ) -> None:
-    """Publish the cleaned statements as CSV, and print the folder of the export."""
-    cleaned = inputs.cleaned(table, countries, dictionary)
-    print(publish_export(cleaned, inputs.folder(export_to)).path)
+    """Publish the cleaned statements as CSV, in place of the earlier export."""
+    publish_export(inputs.cleaned(table, countries, dictionary), inputs.folder(export_to))
 
 
 @command
@@ -235,9 +334,10 @@ def write_formats(
 
 
 @command
-def convert(inputs: Inputs, datasets: str, output: str) -> None:
+def convert(inputs: Inputs, datasets: str, output: str, with_json: bool = False) -> None:
     """Convert every dataset in a folder into a stored table."""
-    format_jobs.convert_datasets(inputs.folder(datasets), inputs.folder(output))
+    read = partial(read_foreign_dataset, with_json=with_json)
+    format_jobs.convert_datasets(inputs.folder(datasets), inputs.folder(output), read)
 
 
 @command
@@ -270,8 +370,22 @@ def load_items(inputs: Inputs, files: str, output: str) -> None:
 @command
 def send_items(inputs: Inputs, items: str, name: str, connection: str | None = None) -> None:
     """Copy a stored key-value table to DynamoDB. The executors need boto3."""
-    connect = partial(import_module("boto3").client, "dynamodb", **read_options(connection))
-    key_value.send_items(key_value.ItemTable.at(inputs.folder(items)).read(), name, connect)
+    stored = key_value.ItemTable.at(inputs.folder(items))
+    key_value.send_items(stored.read(), name, key_value_service(connection))
+
+
+@command
+def send_changes(
+    inputs: Inputs,
+    files: str,
+    name: str,
+    output: str,
+    connection: str | None = None,
+    every: str | None = None,
+) -> None:
+    """Send DynamoDB the items that arriving export files change. The executors need boto3."""
+    connect = key_value_service(connection)
+    send_file_changes(inputs.folder(files), inputs.folder(output), name, connect, every)
 
 
 @command

@@ -1,8 +1,10 @@
 """Turning the text of options into folders, tables, lookups, databases and topics."""
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from importlib import import_module
 from pathlib import Path
 from uuid import uuid4
 
@@ -28,6 +30,11 @@ def read_options(file: str | None) -> dict[str, str]:
     return {key: str(value) for key, value in options.items()}
 
 
+def key_value_service(connection: str | None) -> Callable[[], object]:
+    """A function that makes a DynamoDB client with the options in a JSON file."""
+    return partial(import_module("boto3").client, "dynamodb", **read_options(connection))
+
+
 @dataclass
 class Inputs:
     """The session of one command, and the means to open what its options name."""

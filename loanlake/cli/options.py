@@ -15,6 +15,14 @@ OPTIONS = {
     "country": {"help": "the country whose projects are ranked (default: %(default)s)"},
     "delivery": {"metavar": "NAME", "help": "a name for this delivery alone, such as 2020-08"},
     "with_items": {"action": "store_true", "help": "also update the key-value table"},
+    "no_header": {"action": "store_true", "help": "the files start with a record, not with titles"},
+    "iso_dates": {"action": "store_true", "help": "dates are yyyy-MM-dd, not month/day/year"},
+    "with_json": {"action": "store_true", "help": "read datasets named df_json_... as JSON"},
+    "file_format": {"metavar": "FORMAT", "help": "that of the history (default: %(default)s)"},
+    "history_name": {"metavar": "NAME", "help": "for the catalog (default: %(default)s)"},
+    "latest_name": {"metavar": "NAME", "help": "for the catalog (default: %(default)s)"},
+    "missing_percent": {"type": int, "help": "of loans a period may lack (default: %(default)s)"},
+    "load_no": {"type": int, "help": "a number for this load alone; a repeated one is skipped"},
     "by_loan": {"action": "store_true", "help": "also add late loans to known periods"},
     "by": {"choices": ["row-id", "country", "loan"], "help": "what to bucket on"},
     "buckets": {"type": int, "help": "how many (default: 50 by row id, 4 by country, 256 by loan)"},

@@ -70,8 +70,9 @@ class Notation:
         ]
 
 
-# The lender's CSV deliveries.
+# The lender's CSV deliveries, with dates as month/day/year or as yyyy-MM-dd.
 DELIVERY = Notation(text=lambda text: text, number=number, date=month_day_year)
+ISO_DELIVERY = Notation(text=lambda text: text, number=number, date=iso_date)
 # Tab-delimited database dumps.
 DUMP = Notation(text=lambda text: rf"nullif({text}, r'\N')", number=number, date=iso_date)
 # Exports of cleaned statements, and the messages and items made from them.

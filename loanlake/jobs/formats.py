@@ -1,18 +1,21 @@
 """Storing the statements in other layouts: formats and codecs, mergeable tables, and buckets."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from loanlake.operators.sizing import tasks_for
 from loanlake.operators.statements import statements
 from loanlake.schema import LOAN, PERIOD, STATEMENT_KEY
 from loanlake.session import run_together
 from loanlake.sources.catalog import save_bucketed
-from loanlake.sources.datasets import dataset_name, read_dataset, write_dataset
+from loanlake.sources.datasets import (
+    dataset_name,
+    read_dataset,
+    read_foreign_dataset,
+    write_dataset,
+)
 from loanlake.sources.folders import Folder
 from loanlake.sources.stored_tables import StoredTable
 
@@ -25,7 +28,6 @@ DEFAULT_FORMATS = [
     ("json", "gzip"),
 ]
 _CONVERTED = "converted"
-_BUCKET_FILE_BYTES = 64 << 20
 
 
 def write_formats(
@@ -44,50 +46,40 @@ def write_formats(
     return [first, *run_together(root.spark, copies)]
 
 
-def _convert(dataset: Folder, folder: Folder, text_schema: StructType | None) -> StoredTable:
-    if StoredTable.exists(folder) and (table := StoredTable.open(folder)).has(_CONVERTED):
-        return table
-    rows = read_dataset(dataset, text_schema)
-    by_period = (PERIOD, "date") in rows.dtypes
-    table = StoredTable.create(folder, rows.schema, PERIOD if by_period else None)
-    table.append(rows, _CONVERTED)
-    return table
-
-
 def convert_datasets(
-    datasets: Folder, tables: Folder, text_schema: StructType | None = None
+    datasets: Folder, tables: Folder, read: Callable[[Folder], DataFrame] = read_foreign_dataset
 ) -> dict[str, StoredTable]:
-    """Turn each dataset in a folder into a stored table of the same name, unless that is done.
+    """Turn each dataset in a folder into a stored table of the same name, unless that is done."""
+
+    def convert(dataset: Folder) -> StoredTable:
+        folder = tables / dataset.name
+        if StoredTable.exists(folder) and (table := StoredTable.open(folder)).has(_CONVERTED):
+            return table
+        rows = read(dataset)
+        by_period = (PERIOD, "date") in rows.dtypes
+        table = StoredTable.create(folder, rows.schema, PERIOD if by_period else None)
+        table.append(rows, _CONVERTED)
+        return table
 
-    Text datasets get ``text_schema``, or else inferred types.
-    """
     found = datasets.children()
-    conversions = (partial(_convert, one, tables / one.name, text_schema) for one in found)
-    return dict(zip((one.name for one in found), run_together(tables.spark, conversions)))
-
-
-def _in_shares(rows: DataFrame, buckets: int) -> DataFrame:
-    """Prepare rows for a table of few buckets.
-
-    A shuffle would give each bucket, however large, to a single task. Each task writes to all
-    buckets instead, and takes enough input for these files not to be small.
-    """
-    return rows.coalesce(tasks_for(rows, buckets * _BUCKET_FILE_BYTES))
+    converted = run_together(tables.spark, (partial(convert, dataset) for dataset in found))
+    return dict(zip((dataset.name for dataset in found), converted))
 
 
 def bucket_by_row_id(rows: DataFrame, table: str, folder: Folder, buckets: int = 50) -> DataFrame:
     """Save the rows with a unique ``row_id`` in evenly filled buckets, each sorted by country.
 
-    No shuffle lies between numbering and writing, so a task that is run again can't repeat an id.
+    A shuffle would give each bucket, however large, to a single task. Instead every task sorts
+    just its own split of the input, and adds a file to each bucket. With no shuffle between
+    numbering and writing, a task that is run again can't repeat an id either.
     """
-    row_id = F.monotonically_increasing_id().alias("row_id")
-    numbered = _in_shares(rows, buckets).select(row_id, "*")
+    numbered = rows.select(F.monotonically_increasing_id().alias("row_id"), "*")
     return save_bucketed(numbered, table, folder, buckets, by="row_id", sort_by="country")
 
 
 def bucket_by_country(rows: DataFrame, table: str, folder: Folder, buckets: int = 4) -> DataFrame:
     """Save the rows bucketed by country, so that a filter on one country reads one bucket."""
-    return save_bucketed(_in_shares(rows, buckets), table, folder, buckets, by="country")
+    return save_bucketed(rows, table, folder, buckets, by="country")
 
 
 def bucket_by_loan(rows: DataFrame, table: str, folder: Folder, buckets: int = 256) -> DataFrame:

@@ -21,6 +21,10 @@ from loanlake.sources.stored_tables import StoredTable
 
 log = logging.getLogger(__name__)
 
+# Columns that a history can have beside those of its statements, and that a merge need not bring.
+COPIES = "copies"
+BOOKKEEPING = {"file_name", "line_no", "file_digest", COPIES}
+
 FINISHED_PERIODS = StructType().add(PERIOD, "date").add("source_rows", "long")
 
 
@@ -28,10 +32,10 @@ class ReconciliationError(RuntimeError):
     """A loaded period doesn't hold as many rows as its source."""
 
 
-def open_history(folder: Folder, start: DataFrame) -> StoredTable:
+def open_history(folder: Folder, start: DataFrame, file_format: str = "parquet") -> StoredTable:
     """Open the history in the folder. One that has never been loaded gets the rows of ``start``."""
-    history = StoredTable.create(folder, start.schema, PERIOD)
-    if not history.loads():
+    history = StoredTable.create(folder, start.schema, PERIOD, file_format)
+    if history.is_new():
         history.append(start, "start")
     return history
 
@@ -43,8 +47,24 @@ def store(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> S
     return table
 
 
-def _keyless(rows: DataFrame) -> DataFrame:
-    return rows.where(~has_key()).withColumn("reason", F.lit("no_key"))
+def _content_label(rows: DataFrame) -> str:
+    """A label that is the same for the same rows, in whatever order."""
+    hashes = F.xxhash64(F.struct("*").cast("string")).cast("decimal(20)")
+    count, checksum = rows.agg(F.count("*"), F.sum(hashes)).first()
+    return f"{count}-rows-{int(checksum or 0) % 2**64:016x}"
+
+
+def _quarantine_keyless(rows: DataFrame, quarantine: Folder) -> None:
+    """Add those of the rows that have no key to the quarantine, once for the same rows."""
+    keyless = rows.where(~has_key()).withColumn("reason", F.lit("no_key"))
+    StoredTable.create(quarantine, keyless.schema).append(keyless, _content_label(rows))
+
+
+def _with_bookkeeping(rows: DataFrame, history: StoredTable) -> DataFrame:
+    """The rows with the history's columns. A row without a count of copies is one copy."""
+    lacking = [column for column in history.schema if column.name in BOOKKEEPING - {*rows.columns}]
+    values = {c.name: F.lit(1 if c.name == COPIES else None).cast(c.dataType) for c in lacking}
+    return rows.withColumns(values).select(history.schema.names)
 
 
 def insert_missing(
@@ -58,25 +78,27 @@ def insert_missing(
     By default the period alone decides, so a known period gains no rows. With the loan number as
     a second key, loans that were reported late are added to their periods.
     """
+    history.finish_change()
     if label is not None and history.has(label):
         log.info("%s has already been merged", label)
         return
     stored = history.read()
     if PERIOD in keys:
         stored = stored.where(in_periods(periods_of(updates)))
-    history.append(without_keys(updates, stored, keys), label)
+    history.append(without_keys(_with_bookkeeping(updates, history), stored, keys), label)
 
 
-def upsert(history: StoredTable, snapshot: DataFrame, quarantine: Folder) -> DataFrame:
+def apply_corrections(history: StoredTable, snapshot: DataFrame, quarantine: Folder) -> DataFrame:
     """Let one snapshot row per loan and period replace the stored rows of that key, or be added.
 
-    Snapshot rows without a key go to the quarantine. The result is the updated history, with a
-    ``merge_action`` that says whether each row was 'replaced', 'inserted' or 'kept'.
+    Snapshot rows without a key join those of earlier snapshots in the quarantine. Returns the keys
+    with a ``merge_action`` that says whether they were 'replaced' or 'inserted'.
     """
-    store(_keyless(snapshot), quarantine)
-    offered = snapshot.select(history.schema.names).where(has_key())
-    touched = in_periods(periods_of(offered))
-    before = history.read().where(touched)
+    history.finish_change()
+    rows = _with_bookkeeping(snapshot, history)
+    _quarantine_keyless(rows, quarantine)
+    offered = rows.where(has_key())
+    before = history.read().where(in_periods(periods_of(offered)))
     stored_keys = before.groupBy(STATEMENT_KEY).agg(F.lit("replaced").alias("merge_action"))
     changes = materialized(
         greatest_rows(offered, STATEMENT_KEY)
@@ -85,10 +107,14 @@ def upsert(history: StoredTable, snapshot: DataFrame, quarantine: Folder) -> Dat
     )
     kept = without_keys(before, changes, STATEMENT_KEY)
     history.replace_partitions(kept.unionByName(changes.drop("merge_action")))
+    return changes.select(*STATEMENT_KEY, "merge_action")
+
 
+def upsert(history: StoredTable, snapshot: DataFrame, quarantine: Folder) -> DataFrame:
+    """As :func:`apply_corrections`, but return the whole history, with other rows as 'kept'."""
+    actions = apply_corrections(history, snapshot, quarantine)
     after = history.read()
-    actions = changes.select(*STATEMENT_KEY, "merge_action")
-    may_have_changed = (touched & has_key()).eqNullSafe(True)
+    may_have_changed = (in_periods(periods_of(actions)) & has_key()).eqNullSafe(True)
     marked = join_lookup(after.where(may_have_changed), actions, STATEMENT_KEY)
     merged = after.where(~may_have_changed).unionByName(marked, allowMissingColumns=True)
     return merged.fillna("kept", ["merge_action"])
@@ -130,7 +156,7 @@ def backfill(
     for first in range(0, len(waiting), periods_per_step):
         step = waiting[first : first + periods_per_step]
         table.replace_partitions(source.where(in_periods(step)))
-        _check_counts({period: expected[period] for period in step}, table.read(table.loads()[-1:]))
+        _check_counts({period: expected[period] for period in step}, table.read())
         record.append(counts.where(in_periods(step)))
     return table, record
 
@@ -140,11 +166,19 @@ def compact(rows: DataFrame, folder: Folder, quarantine: Folder) -> StoredTable:
 
     Rows without a key go to the quarantine.
     """
-    store(_keyless(rows), quarantine)
-    single = greatest_rows(rows.where(has_key()), STATEMENT_KEY, count_as="copies")
+    _quarantine_keyless(rows.where(~has_key()), quarantine)
+    single = greatest_rows(rows.where(has_key()), STATEMENT_KEY, count_as=COPIES)
     return store(single, folder, PERIOD)
 
 
+def compact_in_place(history: StoredTable, quarantine: Folder) -> None:
+    """Leave one whole row per loan and period in a history, and move keyless rows to quarantine."""
+    history.finish_change()
+    rows = history.read()
+    _quarantine_keyless(rows.where(~has_key()), quarantine)
+    history.replace(greatest_rows(rows.where(has_key()), STATEMENT_KEY))
+
+
 def refresh_loan_book(history: DataFrame, snapshot: DataFrame, folder: Folder) -> StoredTable:
     """Store each loan's newest row that has a status, with its ``origin``.
 

@@ -1,5 +1,6 @@
 """Loading delivered text files, with everything that can't be loaded kept in a quarantine."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from loanlake.operators.lines import (
     unrecovered_lines,
 )
 from loanlake.operators.skew import join_lookup
+from loanlake.schema import PERIOD
 from loanlake.session import run_together
 from loanlake.sources.folders import Folder
 from loanlake.sources.scratch import checkpointed, materialized
@@ -24,6 +26,7 @@ from loanlake.sources.stored_tables import StoredTable
 TARGETS = ["history", "latest"]
 OTHER_TARGETS = "other"
 QUARANTINE = "quarantine"
+FILE_KEY = ["file_name", "file_digest"]
 
 
 def target() -> Column:
@@ -31,29 +34,53 @@ def target() -> Column:
     return F.substring_index("file_name", "/", 1)
 
 
-def append_new_files(rows: DataFrame, folder: Folder) -> StoredTable:
-    """Append the rows of those files from which the table in the folder holds no row yet."""
-    table = StoredTable.create(folder, rows.schema)
-    if table.loads():
-        loaded = materialized(table.read().select("file_name").distinct())
-        rows = join_lookup(rows, loaded, ["file_name"], "left_anti")
+def file_digests(lines: DataFrame) -> DataFrame:
+    """Each ``file_name`` with a ``file_digest`` of its content. Together they identify a file."""
+    digest = F.bit_xor(F.xxhash64("line_no", "line_text")).alias("file_digest")
+    return lines.groupBy("file_name").agg(digest)
+
+
+def append_new_files(rows: DataFrame, folder: Folder, name: str | None = None) -> StoredTable:
+    """Append the rows of those files from which the table in the folder holds no row yet.
+
+    Statements are stored by period. With a ``name``, the table is declared in the catalog.
+    """
+    by_period = PERIOD if PERIOD in rows.columns else None
+    table = StoredTable.create(folder, rows.schema, by_period, name=name)
+    if not table.is_new():
+        loaded = materialized(table.read().select(FILE_KEY).distinct())
+        rows = join_lookup(rows, loaded, FILE_KEY, "left_anti")
     table.append(rows)
     return table
 
 
-def load_statement_files(lines: DataFrame, folder: Folder) -> dict[str, StoredTable]:
+def load_statement_files(
+    lines: DataFrame, folder: Folder, names: Mapping[str, str] | None = None
+) -> dict[str, StoredTable]:
     """Load the lender's CSV files into one typed table per delivery folder, plus a quarantine.
 
-    Every row keeps its file name and line number. A file enters a table in one step and only
-    once, so the job can be run over a growing folder, or again after a stop.
+    ``names`` gives any of these tables a name in the catalog. Every row keeps its file and line.
+
+    A file is known by its name and content, so a new month under an old name is loaded. It enters
+    a table in one step and only once, even after corrections have replaced all its rows. The job
+    can thus be run over a growing folder, or again after a stop.
     """
+    files = file_digests(lines)
+    finished = StoredTable.create(folder / "loaded_files", files.schema)
+    new_files = materialized(files.join(finished.read(), FILE_KEY, "left_anti"))
+    lines = join_lookup(lines, new_files, ["file_name"], "inner")
     # The prefix test adds nothing but a form of the filter that the scan can use.
     in_target = {name: F.col("file_name").startswith(name) & (target() == name) for name in TARGETS}
     contents = {name: delivered_statements(lines.where(test)) for name, test in in_target.items()}
     contents[OTHER_TARGETS] = delivered_statements(lines.where(~target().isin(TARGETS)))
     contents[QUARANTINE] = rejected_deliveries(lines)
-    loads = (partial(append_new_files, rows, folder / name) for name, rows in contents.items())
-    return dict(zip(contents, run_together(folder.spark, loads)))
+    loads = (
+        partial(append_new_files, rows, folder / part, (names or {}).get(part))
+        for part, rows in contents.items()
+    )
+    tables = dict(zip(contents, run_together(folder.spark, loads)))
+    finished.append(new_files)
+    return tables
 
 
 def recover_broken_records(lines: DataFrame, folder: Folder) -> StoredTable:

@@ -1,29 +1,33 @@
 """Loading exports into the key-value table of each loan's newest statement."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.functions.items import item_from_fields
 from loanlake.functions.records import export_fields, export_key
-from loanlake.jobs.ingest import QUARANTINE, append_new_files
+from loanlake.jobs.ingest import QUARANTINE, append_new_files, file_digests
 from loanlake.operators.lines import export_records, rejected_exports
+from loanlake.operators.skew import join_lookup
 from loanlake.operators.statements import greatest_rows
 from loanlake.schema import LOAN, PERIOD
-from loanlake.sources.exports import current_export, read_export
+from loanlake.sources.exports import current_edition, read_export
 from loanlake.sources.folders import Folder
 from loanlake.sources.key_value import VERSION, ItemTable
 
 
-def newest_items(lines: DataFrame) -> DataFrame:
+def newest_items(lines: DataFrame, per: Sequence[str] = (LOAN,)) -> DataFrame:
     """One item per loan in the lines of export files: of its latest period, and delivered last."""
     records = export_records(lines).selectExpr(*export_key(), "*")
-    newest = greatest_rows(records, [LOAN], rank_by=VERSION)
+    newest = greatest_rows(records, per, rank_by=VERSION)
     return newest.select(LOAN, *VERSION, item_from_fields().alias("item"))
 
 
 def load_export_lines(lines: DataFrame, folder: Folder) -> ItemTable:
     """Put the records of export files into the folder's item table, and quarantine the rest."""
-    append_new_files(rejected_exports(lines), folder / QUARANTINE)
+    rejected = join_lookup(rejected_exports(lines), file_digests(lines), ["file_name"])
+    append_new_files(rejected, folder / QUARANTINE)
     table = ItemTable.at(folder / "items")
     table.put_newer(newest_items(lines))
     return table
@@ -36,11 +40,11 @@ def load_published_export(destination: Folder, table: ItemTable) -> None:
     greatest is taken.
     """
     rows = read_export(destination).replace("", None).where(F.col(LOAN).isNotNull())
-    export = current_export(destination)
+    export = f"export-{current_edition(destination).published_at}"
     items = (
         greatest_rows(rows, [LOAN], rank_by=[PERIOD])
-        .withColumns({"file_name": F.lit(export.name), "line_no": F.lit(0).cast("long")})
+        .withColumns({"file_name": F.lit(export), "line_no": F.lit(0).cast("long")})
         .withColumn("fields", export_fields())
         .select(LOAN, *VERSION, item_from_fields().alias("item"))
     )
-    table.put_newer(items, label=f"export-{export.number}-{export.label}")
+    table.put_newer(items, label=export)

@@ -20,16 +20,27 @@ from loanlake.sources.exports import publish_export
 from loanlake.sources.folders import Folder
 
 
-def _write(rows: DataFrame, folder: Folder) -> DataFrame:
-    folder.fill(lambda draft: draft.writer(rows).parquet(draft.path), supersede=True)
-    return folder.reader().schema(rows.schema).parquet(folder.path)
+def write_reports(
+    named: Mapping[str, DataFrame], output: Folder, supersede: bool = True
+) -> dict[str, DataFrame]:
+    """Write each report under its name, or only the missing ones, and return them as stored."""
 
+    def write(rows: DataFrame, folder: Folder) -> DataFrame:
+        folder.fill(lambda draft: draft.writer(rows).parquet(draft.path), supersede)
+        return folder.reader().schema(rows.schema).parquet(folder.path)
 
-def _write_all(named: Mapping[str, DataFrame], output: Folder) -> dict[str, DataFrame]:
-    writes = (partial(_write, rows, output / name) for name, rows in named.items())
+    writes = (partial(write, rows, output / name) for name, rows in named.items())
     return dict(zip(named, run_together(output.spark, writes)))
 
 
+def write_portfolio_reports(
+    raw: DataFrame, output: Folder, country: str = "India"
+) -> dict[str, DataFrame]:
+    """Write the nine reports straight from raw statements in a columnar table."""
+    summaries = reports.summaries(clean(raw), country)
+    return write_reports({"loan_durations": reports.loan_durations(raw), **summaries}, output)
+
+
 def run_portfolio_reports(
     table: str, lookups: Lookups, output: Folder, export_to: Folder, country: str = "India"
 ) -> dict[str, DataFrame]:
@@ -39,23 +50,14 @@ def run_portfolio_reports(
     report reads only its few columns, whatever the format of the table. Returns the stored reports.
     """
     raw = fill_cores(scan_statements(output.spark, table))
-    first = _write_all(
+    first = write_reports(
         {"cleaned": clean(raw, lookups), "loan_durations": reports.loan_durations(raw)}, output
     )
     cleaned = first.pop("cleaned")
-    summaries = {
-        "top_countries_by_principal": reports.top_countries(cleaned),
-        "countries_with_cancellations": reports.countries_with_cancellations(cleaned),
-        "average_repayment_by_country": reports.average_repayment(cleaned),
-        "loan_type_counts": reports.loan_type_counts(cleaned),
-        "country_project_counts": reports.project_counts(cleaned, country),
-        "region_principal_share": reports.region_share(cleaned),
-        "region_year_principal": reports.region_year_principal(cleaned),
-        "cancelled_by_region_type": reports.cancelled_by_region_type(cleaned),
-    }
+    summaries = reports.summaries(cleaned, country)
     _, written = run_together(
         output.spark,
-        [partial(publish_export, cleaned, export_to), partial(_write_all, summaries, output)],
+        [partial(publish_export, cleaned, export_to), partial(write_reports, summaries, output)],
     )
     return first | written
 
@@ -69,4 +71,4 @@ def run_raw_reports(table: str, output: Folder) -> dict[str, DataFrame]:
         "fully_cancelled": reports.countries_with_cancellations(raw, [FULLY_CANCELLED]),
         "average_repayment": reports.average_repayment_of_repaid(raw),
     }
-    return _write_all(named, output)
+    return write_reports(named, output)

@@ -5,9 +5,11 @@ unfinished stage, and changes nothing once all are done.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from loanlake.functions.parsing import DELIVERY, Notation
 from loanlake.jobs.formats import convert_datasets
 from loanlake.jobs.history import insert_missing, open_history
 from loanlake.jobs.items import load_published_export
@@ -17,19 +19,26 @@ from loanlake.operators.lookups import Lookups
 from loanlake.schema import CLEANED
 from loanlake.session import run_together
 from loanlake.sources.catalog import scan_statements
-from loanlake.sources.csv_files import stage_csv
+from loanlake.sources.csv_files import read_like_table, stage_csv
+from loanlake.sources.datasets import read_dataset
 from loanlake.sources.exports import publish_export
 from loanlake.sources.folders import Folder, checked_label
 from loanlake.sources.key_value import ItemTable
+from loanlake.sources.scratch import materialized
 from loanlake.sources.stored_tables import StoredTable
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The lines of a snapshot's CSV files, and a name for it that no other has, like '2020-08'."""
+    """The lines of a snapshot's CSV files, and a name for it that no other has, like '2020-08'.
+
+    Unless said otherwise, the files start with a header and write dates as month/day/year.
+    """
 
     name: str
     lines: DataFrame
+    header: bool = True
+    notation: Notation = DELIVERY
 
     def __post_init__(self) -> None:
         checked_label(self.name)
@@ -37,11 +46,12 @@ class Delivery:
 
 @dataclass(frozen=True)
 class MergeFolders:
-    """Where the chain keeps its staged datasets, its tables and its exports."""
+    """Where the chain keeps its staged datasets, its tables and its export."""
 
     datasets: Folder
     tables: Folder
     exports: Folder
+    history_format: str = "parquet"
 
     @classmethod
     def under(cls, root: Folder) -> "MergeFolders":
@@ -49,6 +59,11 @@ class MergeFolders:
         return cls(root / "datasets", root / "tables", root / "exports")
 
 
+def publish_history(history: StoredTable, destination: Folder) -> None:
+    """Publish a cleaned history, unless it hasn't changed since it was published there."""
+    publish_export(history.read(), destination, f"{history.folder.path} change {history.changes()}")
+
+
 def merge_snapshot(
     table: str, lookups: Lookups, delivery: Delivery, folders: MergeFolders
 ) -> StoredTable:
@@ -62,24 +77,43 @@ def merge_snapshot(
 
     def stage() -> StoredTable:
         dataset = folders.datasets / f"df_csv_{delivery.name}"
-        stage_csv(clean(delivered_statements(delivery.lines, raw.schema), lookups), dataset)
-        return convert_datasets(folders.datasets, folders.tables, CLEANED)[dataset.name]
+        rows = delivered_statements(delivery.lines, raw.schema, delivery.header, delivery.notation)
+        stage_csv(clean(rows, lookups), dataset)
+        read_staged = partial(read_dataset, text_schema=CLEANED)
+        return convert_datasets(folders.datasets, folders.tables, read_staged)[dataset.name]
 
     def start_history() -> StoredTable:
-        return open_history(folders.tables / "history", clean(raw, lookups))
+        return open_history(folders.tables / "history", clean(raw, lookups), folders.history_format)
 
     def quarantine() -> None:
-        rejected = rejected_deliveries(delivery.lines, raw.schema)
+        rejected = rejected_deliveries(delivery.lines, raw.schema, delivery.header)
         kept = StoredTable.create(folders.tables / "quarantine", rejected.schema)
         kept.append(rejected, delivery.name)
 
     updates, history, _ = run_together(spark, [stage, start_history, quarantine])
     insert_missing(history, updates.read(), label=f"delivery-{delivery.name}")
-    last_change = history.loads()[-1].folder.number
-    publish_export(history.read(), folders.exports, label=f"history-{last_change}")
+    publish_history(history, folders.exports)
     return history
 
 
+def merge_headerless(
+    table: str,
+    lookups: Lookups,
+    files: Folder,
+    history: Folder,
+    file_format: str,
+    export_to: Folder,
+) -> None:
+    """Merge the new periods of headerless CSV files into a cleaned history, and publish that.
+
+    The files have the columns of the catalog table ``table`` and dates as yyyy-MM-dd. The history
+    is kept in the given format, and on the first run starts as that table's cleaned rows.
+    """
+    stored = open_history(history, clean(scan_statements(files.spark, table), lookups), file_format)
+    insert_missing(stored, materialized(clean(read_like_table(files, table), lookups)))
+    publish_history(stored, export_to)
+
+
 def snapshot_to_items(
     table: str, lookups: Lookups, delivery: Delivery, folders: MergeFolders
 ) -> ItemTable:

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-_MOST_TASKS = 1 << 20
-
 
 def scanned_bytes(rows: DataFrame) -> int:
     """The size of all input that the rows come from. A source of unknown size counts as huge."""
@@ -20,12 +18,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return scanned_bytes(rows) <= limit
 
 
-def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
-    """The number of tasks that gives each about this much input, and at least one per core."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return min(max(cores, scanned_bytes(rows) // bytes_per_task), _MOST_TASKS)
-
-
 def fill_cores(rows: DataFrame) -> DataFrame:
     """Spread a small scan over the idle cores ahead of costly work per row, such as writing text.
 

@@ -1,10 +1,16 @@
 """Queries that maintain a stored history, and return it afterwards."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.jobs import history
+from loanlake.jobs.catalog_history import HistoryInputs, maintain_history
+from loanlake.jobs.release import release_complete_periods
 from loanlake.jobs.snapshots import Delivery, MergeFolders, merge_snapshot, snapshot_to_items
+from loanlake.jobs.star_schema import StarSchema
+from loanlake.operators.cleaning import clean
 from loanlake.operators.lookups import Lookups
 from loanlake.schema import STATEMENT_KEY
 from loanlake.sources.scratch import scratch_folder
@@ -60,3 +66,26 @@ def current_loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = read_table(spark, data_dir, "loan_snapshot")
     folder = scratch_folder(spark, "loan-book")
     return history.refresh_loan_book(read_history(spark, data_dir), snapshot, folder).read()
+
+
+def catalog_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, merge, correct and compact one catalog table, with its figures after each stage."""
+    names = ("statement_lines", "loan_history", "loan_snapshot")
+    inputs = HistoryInputs(*(read_table(spark, data_dir, name) for name in names))
+    folder, suffix = scratch_folder(spark, "catalog-history"), uuid4().hex[:12]
+    return maintain_history(inputs, folder, f"history_{suffix}", f"latest_{suffix}")
+
+
+def release_complete_periods_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the snapshot's complete new periods for merging, and give each period's verdict."""
+    snapshot = read_table(spark, data_dir, "loan_snapshot")
+    folder = scratch_folder(spark, "release")
+    return release_complete_periods(read_history(spark, data_dir), snapshot, folder)
+
+
+def dimensional_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the history, then the snapshot's new periods, into fact and dimension tables."""
+    model, lookups = StarSchema.at(scratch_folder(spark, "star")), read_lookups(spark, data_dir)
+    model.load(clean(read_history(spark, data_dir), lookups), 1)
+    model.load_new_periods(clean(read_table(spark, data_dir, "loan_snapshot"), lookups), 2)
+    return model.statements()

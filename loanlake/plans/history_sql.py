@@ -9,6 +9,7 @@ from loanlake.plans.shared_sql import (
     HAS_KEY,
     cleaned,
     each,
+    zeroed_sum,
 )
 from loanlake.schema import CLEANED
 
@@ -60,3 +61,55 @@ WHERE {HAS_KEY} AND loan_status IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY loan_number
     ORDER BY end_of_period DESC, origin = 'history', {GREATEST_ROW_FIRST}) = 1"""
+
+_ONE_PER_KEY = f"""WHERE {HAS_KEY} QUALIFY row_number() OVER (
+    PARTITION BY loan_number, end_of_period ORDER BY {GREATEST_ROW_FIRST}) = 1"""
+
+CATALOG_HISTORY_JOB = f"""
+WITH delivered AS (
+    SELECT * EXCLUDE (file_name), split_part(file_name, '/', 1) AS target FROM {DELIVERED}),
+loaded AS (SELECT * EXCLUDE (target) FROM delivered WHERE target = 'history'),
+latest AS (SELECT * EXCLUDE (target) FROM delivered WHERE target = 'latest'),
+inserted AS (
+    FROM loaded UNION ALL
+    FROM loan_history s WHERE NOT EXISTS (
+        FROM loaded h WHERE h.loan_number IS NOT DISTINCT FROM s.loan_number
+                        AND h.end_of_period IS NOT DISTINCT FROM s.end_of_period)),
+corrected AS (
+    FROM inserted ANTI JOIN loan_snapshot USING (loan_number, end_of_period)
+    UNION ALL FROM loan_snapshot {_ONE_PER_KEY}),
+updated AS (
+    FROM corrected ANTI JOIN latest USING (loan_number, end_of_period)
+    UNION ALL FROM latest {_ONE_PER_KEY})
+SELECT stage, end_of_period, count(*) AS row_count, count(DISTINCT loan_number) AS loans,
+       {zeroed_sum("orig_prin_amount")} AS principal, {zeroed_sum("due_to_ibrd")} AS exposure
+FROM (SELECT *, 'load' AS stage FROM loaded
+      UNION ALL SELECT *, 'insert' FROM inserted
+      UNION ALL SELECT *, 'upsert' FROM corrected
+      UNION ALL SELECT *, 'latest' FROM updated
+      UNION ALL SELECT *, 'compact' FROM updated {_ONE_PER_KEY})
+GROUP BY 1, 2"""
+
+RELEASE_COMPLETE_PERIODS_JOB = """
+WITH stored AS (
+    SELECT DISTINCT end_of_period AS day, loan_number FROM loan_history
+    WHERE loan_number <> '' AND day IS NOT NULL),
+periods AS (
+    SELECT end_of_period, count(*) AS row_count, count(DISTINCT nullif(loan_number, '')) AS loans
+    FROM loan_snapshot GROUP BY 1),
+based AS (
+    SELECT *, (SELECT day FROM stored WHERE end_of_period IS NOT NULL
+               ORDER BY abs(day - end_of_period), day LIMIT 1) AS baseline_period
+    FROM periods),
+counted AS (
+    SELECT *, (SELECT count(*) FROM stored WHERE day = baseline_period) AS expected_loans,
+           (SELECT count(*) FROM stored h WHERE day = baseline_period AND NOT EXISTS (
+                FROM loan_snapshot s
+                WHERE s.end_of_period = based.end_of_period AND s.loan_number = h.loan_number))
+               AS missing_loans
+    FROM based)
+SELECT *, CASE WHEN end_of_period IS NULL THEN 'undated'
+               WHEN end_of_period IN (SELECT end_of_period FROM loan_history) THEN 'known'
+               WHEN missing_loans * 10 > expected_loans THEN 'incomplete'
+               ELSE 'released' END AS verdict
+FROM counted"""

@@ -1,4 +1,4 @@
-"""Cleaning, the standard reports, and the two jobs that write them."""
+"""Cleaning, the standard reports, and the jobs that write them."""
 
 from functools import reduce
 
@@ -6,25 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.analytics import reports
+from loanlake.jobs.history import open_history
+from loanlake.jobs.refresh import refresh_reports
 from loanlake.jobs.reporting import run_portfolio_reports, run_raw_reports
 from loanlake.operators.cleaning import clean
-from loanlake.schema import PERIOD
 from loanlake.sources.catalog import scan_statements
 from loanlake.sources.scratch import scratch_folder
-from loanlake.sources.tables import catalog_history, read_history, read_lookups
-
-# How each portfolio report fills the label, sub-label and figure of the stacked overview.
-_OVERVIEW = {
-    "top_countries_by_principal": ("country", "''", "total_amount"),
-    "countries_with_cancellations": ("country", "''", "total_requests"),
-    "average_repayment_by_country": ("country", "''", "average_repayment_days"),
-    "loan_type_counts": ("loan_type", "''", "occurrences"),
-    "country_project_counts": ("project_name", "country", "occurrences"),
-    "region_principal_share": ("region", "''", "percentage_of_loan"),
-    "region_year_principal": ("region", "string(period_year)", "principal"),
-    "cancelled_by_region_type": ("region", "loan_type", "cancelled_amount"),
-    "loan_durations": ("''", "''", "count(*)"),
-}
+from loanlake.sources.tables import catalog_history, read_history, read_lookups, read_table
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +64,8 @@ def region_principal_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_year_region_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's principal and percentage of the total in the latest statement year."""
-    cleaned = _cleaned(spark, data_dir)
-    return reports.region_share(cleaned, cleaned.agg(F.year(F.max(PERIOD))).first()[0])
+    """Each region's principal and percentage in the latest year, counting each loan once."""
+    return reports.region_share_of_year(read_history(spark, data_dir))
 
 
 def region_year_principal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,11 +83,15 @@ def portfolio_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "portfolio-reports")
     table, lookups = catalog_history(spark, data_dir), read_lookups(spark, data_dir)
     written = run_portfolio_reports(table, lookups, folder / "reports", folder / "exports")
-    parts = (
-        written[name].selectExpr(f"'{name}'", label, sub_label, f"double({figure})")
-        for name, (label, sub_label, figure) in _OVERVIEW.items()
-    )
-    return reduce(DataFrame.union, parts).toDF("report", "label", "sub_label", "figure")
+    return reports.overview(written)
+
+
+def refresh_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the snapshot's corrections, refresh the reports, and show them before and after."""
+    folder = scratch_folder(spark, "report-refresh")
+    history = open_history(folder / "history", read_history(spark, data_dir))
+    snapshot = read_table(spark, data_dir, "loan_snapshot")
+    return refresh_reports(history, folder / "reports", snapshot)
 
 
 def raw_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

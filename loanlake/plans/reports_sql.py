@@ -1,6 +1,7 @@
 """Expected results of :mod:`loanlake.plans.reports`."""
 
-from loanlake.plans.shared_sql import CLEANED_HISTORY
+from loanlake.plans.history_sql import UPSERT_RESTATED_STATEMENTS
+from loanlake.plans.shared_sql import CLEANED_HISTORY, cleaned
 
 CLEAN_STATEMENTS = f"FROM {CLEANED_HISTORY}"
 
@@ -40,9 +41,13 @@ FROM {} GROUP BY 1 ORDER BY 3 DESC, 1"""
 
 REGION_PRINCIPAL_SHARE = _REGION_SHARE.format(CLEANED_HISTORY)
 
-LATEST_YEAR_REGION_SHARE = _REGION_SHARE.format(
-    f"(FROM {CLEANED_HISTORY} QUALIFY year(end_of_period) = max(year(end_of_period)) OVER ())"
-)
+_LATEST_YEAR = "(FROM loan_history QUALIFY year(end_of_period) = max(year(end_of_period)) OVER ())"
+
+LATEST_YEAR_REGION_SHARE = _REGION_SHARE.format(f"""(
+    SELECT max(region) AS region, max(orig_prin_amount) AS orig_prin_amount
+    FROM {cleaned(_LATEST_YEAR)} WHERE loan_number IS NOT NULL
+    GROUP BY loan_number, end_of_period
+    QUALIFY end_of_period = max(end_of_period) OVER (PARTITION BY loan_number))""")
 
 REGION_YEAR_PRINCIPAL = f"""
 SELECT region, year(end_of_period)::int AS period_year, fsum(orig_prin_amount) AS principal
@@ -71,6 +76,15 @@ UNION ALL SELECT 'cancelled_by_region_type', region, loan_type, cancelled_amount
 FROM ({CANCELLED_BY_REGION_TYPE})
 UNION ALL SELECT 'loan_durations', '', '', count(*) FROM loan_history"""
 
+REFRESH_REPORTS_JOB = f"""
+WITH corrected AS MATERIALIZED ({UPSERT_RESTATED_STATEMENTS})
+SELECT report, label, sub_label, max(figure) FILTER (side = 'old') AS old_figure,
+       max(figure) FILTER (side = 'new') AS new_figure
+FROM (SELECT *, 'old' AS side FROM ({PORTFOLIO_REPORT_JOB})
+      UNION ALL
+      SELECT *, 'new' FROM ({PORTFOLIO_REPORT_JOB.replace("loan_history", "corrected")}))
+WHERE report <> 'loan_durations' GROUP BY ALL"""
+
 RAW_REPORT_JOB = f"""
 (SELECT 'top_countries' AS report, country,
         fsum(orig_prin_amount) FILTER (NOT isnan(orig_prin_amount)) AS figure

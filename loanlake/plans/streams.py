@@ -1,5 +1,9 @@
 """Queries that run a stream until it has caught up, and return what it has stored."""
 
+import sys
+from functools import partial
+from types import SimpleNamespace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +15,7 @@ from loanlake.sources.scratch import scratch_folder
 from loanlake.sources.tables import catalog_history, read_history, read_lookups, stream_table
 from loanlake.sources.topics import FolderTopic
 from loanlake.streaming import arrivals, consumers
+from loanlake.streaming.item_changes import send_line_changes
 from loanlake.streaming.replay import replay
 from loanlake.streaming.status_tracker import track_statuses
 
@@ -63,6 +68,15 @@ def stream_exports_to_key_value(spark: SparkSession, data_dir: str) -> DataFrame
     return items.select(LOAN, *VERSION, status, F.size("item").alias("attributes"))
 
 
+def send_item_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send each export file's new and changed items to a stand-in service, and list the puts."""
+    # The table's parts don't keep a file's lines together, so all of them form one batch.
+    lines = stream_table(spark, data_dir, "export_lines", batch_bytes=sys.maxsize)
+    folder = scratch_folder(spark, "item-changes")
+    accepting = partial(SimpleNamespace, batch_write_item=lambda RequestItems: {})
+    return send_line_changes(lines, folder, "loans", accepting).read()
+
+
 def stream_clean_and_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the snapshot's rows as they arrive, and return those added to the history."""
     folder, lookups = scratch_folder(spark, "merge-stream"), read_lookups(spark, data_dir)

@@ -4,11 +4,15 @@ from loanlake.plans.shared_sql import (
     CLEANED_HISTORY,
     CLEANED_TEXTS,
     DELIVERIES,
+    EXPORT_NUMBERS,
+    EXPORT_RECORDS,
     NEWEST_EXPORT_ATTRIBUTES,
     VALID_MESSAGES,
     cleaned,
     each,
+    field,
     iso_date,
+    number,
     number_or_infinity,
     typed,
 )
@@ -66,6 +70,30 @@ SELECT loan_number, end_of_period, file_name, line_no,
        count(*)::int AS attributes
 FROM {NEWEST_EXPORT_ATTRIBUTES} GROUP BY ALL"""
 
+SEND_ITEM_CHANGES_JOB = f"""
+WITH records AS (
+    SELECT f[1] AS loan_number, file_name, line_no,
+           {iso_date(field("end_of_period"))} AS end_of_period,
+           [if(f[i] <> '' AND (({CLEANED.names})[i] NOT IN {tuple(EXPORT_NUMBERS)}
+                               OR isfinite({number("f[i]")})), f[i], '')
+            FOR i IN generate_series(1, {len(CLEANED)})] AS item
+    FROM {EXPORT_RECORDS}),
+best AS (
+    SELECT r.*, arrival
+    FROM (SELECT DISTINCT loan_number, file_name AS arrival FROM records)
+    JOIN records r USING (loan_number) WHERE file_name <= arrival
+    QUALIFY row_number() OVER (
+        PARTITION BY loan_number, arrival
+        ORDER BY end_of_period DESC NULLS LAST, file_name DESC, line_no DESC) = 1),
+paired AS (SELECT *, lag(item) OVER (PARTITION BY loan_number ORDER BY arrival) AS held FROM best),
+compared AS (
+    SELECT *, len([i FOR i IN generate_series(1, {len(CLEANED)})
+                   IF item[i] <> coalesce(held[i], '')])::int AS changed_attributes
+    FROM paired)
+SELECT loan_number, (row_number() OVER (PARTITION BY loan_number ORDER BY arrival))::int AS put_no,
+       file_name, line_no, end_of_period, changed_attributes
+FROM compared WHERE changed_attributes > 0"""
+
 STREAM_CLEAN_AND_MERGE = f"""
 FROM {cleaned("loan_snapshot")}
 WHERE end_of_period NOT IN (SELECT end_of_period FROM {CLEANED_HISTORY})"""

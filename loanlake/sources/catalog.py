@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanlake.functions.parsing import DUMP
-from loanlake.schema import LEGACY_NAMES, STATEMENT
+from loanlake.schema import LEGACY_NAMES, PERIOD, STATEMENT
 from loanlake.sources.folders import Folder
 
 
@@ -39,6 +39,20 @@ def declare_table(
             raise
 
 
+def declare_partitioned(
+    name: str, location: Folder, schema: StructType, source: str, partition_by: str | None
+) -> None:
+    """As :func:`declare_table`, for files in a folder per value of a column, if one is given."""
+    if partition_by is not None:
+        location.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {checked_name(name)} ({schema.toNullable().toDDL()}) "
+            f"USING {checked_name(source)} PARTITIONED BY (`{partition_by}`) "
+            f"LOCATION {location.absolute_path!r}"
+        )
+        location.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+    declare_table(name, location, schema, source)
+
+
 def declare_dump(name: str, location: Folder, schema: StructType = STATEMENT) -> None:
     """Make the unquoted, tab-delimited files of a database dump readable as a typed table.
 
@@ -56,8 +70,14 @@ def declare_dump(name: str, location: Folder, schema: StructType = STATEMENT) ->
 
 
 def scan_statements(spark: SparkSession, name: str) -> DataFrame:
-    """Read a statement table from the catalog, accepting the column spellings of older tables."""
-    return spark.table(name).withColumnsRenamed(LEGACY_NAMES)
+    """Read a statement table from the catalog, accepting the column spellings of older tables.
+
+    A table stored by period has that column last, and can have columns for bookkeeping. It is
+    read as just the statement columns, in statement order.
+    """
+    rows = spark.table(name).withColumnsRenamed(LEGACY_NAMES)
+    is_by_period = rows.columns[-1] == PERIOD and set(STATEMENT.names) <= set(rows.columns)
+    return rows.select(STATEMENT.names) if is_by_period else rows
 
 
 def save_bucketed(

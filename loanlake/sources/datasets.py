@@ -1,9 +1,10 @@
 """Datasets: folders of files in one format, named ``df_<format>_<codec>``."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from loanlake.sources.csv_files import read_csv, write_csv
+from loanlake.schema import AMOUNTS, DURATIONS
+from loanlake.sources.csv_files import read_csv, read_written_csv, write_csv
 from loanlake.sources.folders import Folder
 
 # The compressions that Spark can both write and read for each format without native libraries.
@@ -44,9 +45,25 @@ def write_dataset(rows: DataFrame, root: Folder, file_format: str, codec: str) -
 
 
 def read_dataset(dataset: Folder, text_schema: StructType | None = None) -> DataFrame:
-    """Read a dataset. CSV and JSON files get ``text_schema``, or else inferred types."""
+    """Read a dataset written here. CSV and JSON get ``text_schema``, or else inferred types."""
     file_format = format_of(dataset)
     if file_format == "csv":
-        return read_csv(dataset, text_schema)
+        return read_written_csv(dataset, text_schema)
     schema = text_schema if file_format == "json" else None
     return dataset.reader().load(dataset.path, format=file_format, schema=schema)
+
+
+def read_foreign_dataset(dataset: Folder, with_json: bool = False) -> DataFrame:
+    """Read anyone's dataset: Parquet or ORC if its name says so, and otherwise CSV with a header.
+
+    JSON is recognized only ``with_json``. Types inferred from text are widened, so that later rows
+    fit them: amounts, rates and durations that happen to be whole get fractions.
+    """
+    file_format = format_of(dataset)
+    if file_format in ("parquet", "orc"):
+        return read_dataset(dataset)
+    rows = read_dataset(dataset) if with_json and file_format == "json" else read_csv(dataset)
+    fractional = {"interest_rate", *AMOUNTS, *DURATIONS}
+    whole = (column.name for column in rows.schema if isinstance(column.dataType, IntegralType))
+    wider = {name: "double" if name.lower() in fractional else "bigint" for name in whole}
+    return rows.withColumns({name: rows[f"`{name}`"].cast(kind) for name, kind in wider.items()})

@@ -1,46 +1,61 @@
-"""CSV exports of cleaned statements, published where other systems fetch them.
+"""CSV exports of cleaned statements, published at the one place where other systems fetch them.
 
-An object store can't rename a folder in one step, so each export goes to a new numbered folder
-below the destination. The current export is the highest-numbered folder with a ``_SUCCESS`` file;
-a run that stops leaves the previous export in force.
+An export is written beside that place under a hidden name, and then takes the place of the earlier
+one by renaming. Any CSV reader thus finds one whole export there, never part of one and never two.
 """
 
+import json
 import logging
+from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from loanlake.schema import CLEANED
-from loanlake.sources.csv_files import read_csv, write_csv
+from loanlake.sources.csv_files import read_written_csv, write_csv
 from loanlake.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
-_KIND = "export"
+_EDITION = "_edition.json"
 
 
-def current_export(destination: Folder) -> Folder | None:
-    """The folder with the export in force, if one has been published."""
-    return next(filter(Folder.is_finished, destination.numbered_children(_KIND)), None)
+class Edition(NamedTuple):
+    """What an export was labelled, and when it was published, as text that sorts by time."""
 
+    label: str | None
+    published_at: str
 
-def publish_export(cleaned: DataFrame, destination: Folder, label: str | None = None) -> Folder:
+
+def current_edition(destination: Folder) -> Edition | None:
+    """The edition of the export at the destination, if one has been published there."""
+    note = destination / _EDITION
+    return Edition(*json.loads(note.read_text())) if note.exists() else None
+
+
+def publish_export(cleaned: DataFrame, destination: Folder, label: str | None = None) -> None:
     """Publish cleaned statements as CSV with a header, in place of any earlier export.
 
-    Nothing is written if the export in force already carries the label.
+    Nothing is written if the export there already carries the label. A destination that holds
+    anything but an export is an error, and is left alone.
     """
-    current = current_export(destination)
-    if current is not None and current.label == label:
-        log.info("%s is up to date", current.path)
-        return current
-    target = destination.next_child(_KIND, label or "full")
-    write_csv(cleaned.selectExpr(*CLEANED.names), target)
-    log.info("published %s", target.path)
-    return target
+    current = current_edition(destination)
+    if current is None and destination.children():
+        raise FileExistsError(f"{destination.path} holds files that are not an export")
+    if current is not None and label is not None and current.label == label:
+        log.info("%s is up to date", destination.path)
+        return
+
+    def write(draft: Folder) -> None:
+        write_csv(cleaned.selectExpr(*CLEANED.names), draft)
+        edition = Edition(label, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}")
+        (draft / _EDITION).write_text(json.dumps(edition))
+
+    destination.fill(write, supersede=True)
 
 
 def read_export(destination: Folder) -> DataFrame:
-    """Read the export in force."""
-    current = current_export(destination)
-    if current is None:
+    """Read the export at the destination, with its types."""
+    if current_edition(destination) is None:
         raise FileNotFoundError(f"no export has been published to {destination.path}")
-    return read_csv(current, CLEANED)
+    return read_written_csv(destination, CLEANED)

@@ -1,8 +1,7 @@
 """Folders on any file system that Spark can reach.
 
-Nothing here deletes or overwrites what an earlier run wrote. Output is either renamed into place
-once it is complete, or written to a new numbered folder that counts once Spark has marked it as
-finished. Clearing out superseded output is left to the retention rules of the storage.
+Nothing here deletes or overwrites what an earlier run wrote. Output is renamed into place once it
+is complete. Clearing out what it supersedes is left to the retention rules of the storage.
 """
 
 from __future__ import annotations
@@ -22,13 +21,12 @@ log = logging.getLogger(__name__)
 BATCH_BYTES = 256 << 30
 
 _FINISHED = "_SUCCESS"
-_ALWAYS_MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _VISIBLE = "[^_.]*"
 
 
 def checked_label(label: str) -> str:
     """Return a label after making sure that it is safe as part of a folder's name."""
-    if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
+    if not re.fullmatch(r"(?!\.)[A-Za-z0-9_.-]+", label):
         raise ValueError(f"{label!r} may hold only letters, digits, '_', '.' and '-'")
     return label
 
@@ -42,7 +40,10 @@ class Folder:
     settings: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __truediv__(self, name: str) -> Folder:
-        return replace(self, path=f"{self.path.rstrip('/')}/{name}")
+        child = replace(self, path=f"{self.path.rstrip('/')}/{name}")
+        # Looking up a file system copies all Hadoop settings, which is slow for many children.
+        vars(child)["_file_system"] = self._file_system
+        return child
 
     @property
     def name(self) -> str:
@@ -74,8 +75,8 @@ class Folder:
         return self.spark.readStream.options(**self.settings, maxBytesPerTrigger=batch_bytes)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A Spark writer that carries this folder's settings and marks its output as finished."""
-        return rows.write.options(**self.settings, **_ALWAYS_MARK_FINISHED)
+        """A Spark writer that carries this folder's settings."""
+        return rows.write.options(**self.settings)
 
     def exists(self) -> bool:
         """True if there is a file or folder at the path."""
@@ -88,12 +89,8 @@ class Folder:
         """The files and folders directly inside, by name. By default all that Spark would read."""
         return [self / status.getPath().getName() for status in self._glob(pattern)]
 
-    def is_finished(self) -> bool:
-        """True if a Spark write to this folder has completed."""
-        return self._file_system.exists((self / _FINISHED)._path)
-
     def numbered_children(self, kind: str) -> Iterator[Folder]:
-        """The children named by :meth:`next_child`, finished or not, newest first."""
+        """The children named by :meth:`next_child`, newest first."""
         for status in reversed(self._glob(f"{kind}=[0-9]*")):
             yield self / status.getPath().getName()
 
@@ -108,11 +105,6 @@ class Folder:
         """The number in the name of a numbered folder."""
         return int(self.name.partition("=")[2].partition("-")[0])
 
-    @property
-    def label(self) -> str:
-        """The label in the name of a numbered folder."""
-        return self.name.partition("-")[2]
-
     def data_bytes(self) -> int:
         """The size of the files that a Spark write has left here, without its marker."""
         marker = sum(status.getLen() for status in self._glob(_FINISHED))
@@ -129,7 +121,7 @@ class Folder:
             return False
         parent = replace(self, path=self.absolute_path.rpartition("/")[0])
         attempt = uuid4().hex
-        draft = parent / f"_draft-{attempt}"
+        draft = parent / f"_draft-{self.name.replace('=', '-')}-{attempt}"
         write(draft)
         if self.exists():
             if not supersede:
@@ -139,6 +131,15 @@ class Folder:
         log.info("wrote %s", self.path)
         return True
 
+    def move_to(self, target: Folder) -> None:
+        """Rename this file or folder. If the target is a folder already, move the files into it."""
+        if target.exists():
+            for child in self.children():
+                child._rename(target / child.name)
+        else:
+            self._file_system.mkdirs(target._path.getParent())
+            self._rename(target)
+
     def _rename(self, target: Folder) -> None:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not rename {self.path} to {target.path}")

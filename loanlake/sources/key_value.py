@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import groupby, islice
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from loanlake.functions.items import ITEM_TYPE, fields_from_item
 from loanlake.functions.parsing import EXPORT
 from loanlake.schema import CLEANED, LINE_KEY, LINES, LOAN, PERIOD
 from loanlake.sources.folders import Folder
-from loanlake.sources.stored_tables import KeyedTable, StoredTable
+from loanlake.sources.scratch import materialized
+from loanlake.sources.stored_tables import KeyedTable
 
 # What makes one item newer than another: its period, then the place where it was delivered.
 VERSION = [PERIOD, *LINE_KEY]
@@ -40,7 +41,7 @@ class ItemTable:
     @classmethod
     def at(cls, folder: Folder) -> ItemTable:
         """Open the table in the folder, creating it if need be."""
-        return cls(KeyedTable(StoredTable.create(folder, ITEMS), LOAN))
+        return cls(KeyedTable.at(folder, ITEMS, [LOAN]))
 
     def read(self) -> DataFrame:
         """One row per loan."""
@@ -56,7 +57,13 @@ class ItemTable:
 
         Items can thus be offered in any order, and any number of times.
         """
-        stored = self.items.table.read().select(
+        if label is not None and self.items.table.has(label):
+            return
+        if self.items.table.is_new():
+            self.items.put(offered, label)
+            return
+        offered = materialized(offered)
+        stored = self.items.read(keys=offered).select(
             F.col(LOAN).alias("stored_loan"), F.struct(*VERSION).alias("stored_version")
         )
         same_loan = F.col(LOAN) == F.col("stored_loan")
@@ -71,24 +78,36 @@ def send_items(
     batch_size: int = 25,
     attempts: int = 8,
     first_pause: float = 0.05,
+    in_order_of: str | None = None,
 ) -> None:
     """Copy the rows of an :class:`ItemTable` to a service with DynamoDB's batch interface.
 
     ``connect`` runs once per task and returns a client, as ``lambda: boto3.client("dynamodb")``
-    does. There is one item per key, so a task that is run again does no harm. Items that the
+    does. A task that is run again sends the same items again, which does no harm. Items that the
     service puts off are sent again after a growing pause, and fail the job in the end.
+
+    There is one item per loan, unless ``in_order_of`` names a column that numbers a loan's items.
+    Each of those is then sent only after the service has taken the one before it.
     """
 
+    def send_batch(client, items: list[dict]) -> None:
+        pending = {table: [{"PutRequest": {"Item": item}} for item in items]}
+        for attempt in range(attempts):
+            pending = client.batch_write_item(RequestItems=pending).get("UnprocessedItems")
+            if not pending:
+                return
+            time.sleep(first_pause * 2**attempt)
+        raise RuntimeError(f"{table} still refused items after {attempts} attempts")
+
     def send_partition(rows: Iterator[Row]) -> None:
         client = connect()
-        while requests := [{"PutRequest": {"Item": row.item}} for row in islice(rows, batch_size)]:
-            pending = {table: requests}
-            for attempt in range(attempts):
-                pending = client.batch_write_item(RequestItems=pending).get("UnprocessedItems")
-                if not pending:
-                    break
-                time.sleep(first_pause * 2**attempt)
-            else:
-                raise RuntimeError(f"{table} still refused items after {attempts} attempts")
-
-    items.select("item").foreachPartition(send_partition)
+        for _, turn in groupby(rows, key=lambda row: row.turn):
+            while batch := [row.item for row in islice(turn, batch_size)]:
+                send_batch(client, batch)
+
+    if in_order_of is None:
+        turns = items.withColumn("turn", F.lit(1))
+    else:
+        ordered = items.repartition(LOAN).sortWithinPartitions(in_order_of)
+        turns = ordered.withColumn("turn", F.col(in_order_of))
+    turns.select("turn", "item").foreachPartition(send_partition)

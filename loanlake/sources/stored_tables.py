@@ -1,74 +1,82 @@
-"""Parquet tables that can be changed safely without a transactional table format.
+"""Tables that jobs change in place, and that stay ordinary folders of Parquet or ORC files::
 
-Each change is an ordinary Spark write into a new numbered folder, a *load*::
+    history/end_of_period=2020-06-30/part-....parquet
+    history/end_of_period=2020-07-31/part-....parquet
 
-    history/_layout.json
-    history/load=00000001-append-start/end_of_period=2020-06-30/part-....parquet
-    history/load=00000002-append-2020-07/end_of_period=2020-07-31/part-....parquet
+Any reader gets the live rows from the path, or from the table's name in the catalog. A change is
+first written whole under a hidden name. Its partitions are then renamed into place, and those they
+replace are kept out of sight. If a job stops between two renames, the next one completes them.
 
-A load counts once Spark has marked it as finished. A change is therefore all or nothing, also on
-an object store, and a reader keeps seeing the table as it was when the read began. A change that
-carries a label is made only once, which is what lets jobs and streams be run again after a stop.
-A table must have one writer at a time.
+A change that carries a label is made only once, which is what lets jobs and streams be run again.
+A table takes one writer at a time, and storage that renames a folder in one step.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from loanlake.sources.catalog import declare_partitioned
 from loanlake.sources.folders import Folder, checked_label
+from loanlake.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 
-LOAD = "load"
-# A table that is read back in every micro-batch is rewritten once it has this many loads.
-MAX_LOADS = 16
+KEY_BUCKETS = 16
+KEY_BUCKETS_SETTING = "spark.loanlake.keyBuckets"
 
-_LAYOUT = "_layout.json"
-_APPEND, _REPLACE, _REPLACE_PARTITIONS = "append", "replace", "partitions"
+_LAYOUT, _STAGED, _APPLIED = "_layout.json", "_staged", "_applied"
 
 
-@dataclass(frozen=True)
-class Load:
-    """One finished change to a table."""
-
-    folder: Folder
-    mode: str
-    label: str
-
-    @classmethod
-    def at(cls, folder: Folder) -> Load:
-        """The load that a folder's name describes."""
-        mode, _, label = folder.label.partition("-")
-        return cls(folder, mode, label)
+def _converted(name: str, given: str | None, wanted: str) -> str:
+    """SQL for a column in the table's type: null if it is not given, an error if it loses value."""
+    if given in (None, "void"):
+        return f"cast(NULL AS {wanted}) AS `{name}`"
+    if given == wanted:
+        return f"`{name}`"
+    stored = f"try_cast(`{name}` AS {wanted})"
+    ways_back = (f"try_cast({x} AS {given}) <=> `{name}`" for x in (stored, f"string({stored})"))
+    refusal = f"raise_error(concat(string(`{name}`), ' would change if stored as {wanted}'))"
+    return f"if({' OR '.join(ways_back)}, {stored}, {refusal}) AS `{name}`"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at a path, optionally stored by one column."""
+    """A table at a path. It can be stored by one column, and have a ``name`` in the catalog."""
 
     folder: Folder
     schema: StructType
     partition_by: str | None = None
+    file_format: str = "parquet"
+    name: str | None = None
 
     @classmethod
     def create(
-        cls, folder: Folder, schema: StructType, partition_by: str | None = None
+        cls,
+        folder: Folder,
+        schema: StructType,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
+        name: str | None = None,
     ) -> StoredTable:
-        """Create an empty table, or open the one that is there if it has these columns."""
-        layout = json.dumps({"schema": schema.jsonValue(), "partition_by": partition_by})
-        if (folder / _LAYOUT).fill(lambda draft: draft.write_text(layout)):
-            return cls(folder, schema, partition_by)
+        """Create an empty table, or take over the one that is there if it is of this kind."""
+        layout = {"partition_by": partition_by, "file_format": file_format, "name": name}
+        text = json.dumps({"schema": schema.jsonValue(), **layout})
+        (folder / _LAYOUT).fill(lambda draft: draft.write_text(text))
         table = cls.open(folder)
         if table.schema.simpleString() != schema.simpleString():
             raise ValueError(f"{folder.path} has other columns: {table.schema.simpleString()}")
+        if table.file_format != file_format or name not in (None, table.name):
+            raise ValueError(f"{folder.path} is a {table.file_format} table named {table.name}")
+        table.finish_change()
+        table._update_catalog()
         return table
 
     @classmethod
@@ -77,110 +85,131 @@ class StoredTable:
         if not cls.exists(folder):
             raise FileNotFoundError(f"there is no stored table at {folder.path}")
         layout = json.loads((folder / _LAYOUT).read_text())
-        return cls(folder, StructType.fromJson(layout["schema"]), layout["partition_by"])
+        return cls(folder, StructType.fromJson(layout.pop("schema")), **layout)
 
     @staticmethod
     def exists(folder: Folder) -> bool:
         """True if the folder holds a stored table."""
         return (folder / _LAYOUT).exists()
 
-    def loads(self) -> list[Load]:
-        """The finished loads since the table was last replaced whole, oldest first."""
-        found: list[Load] = []
-        for child in filter(Folder.is_finished, self.folder.numbered_children(LOAD)):
-            found.append(Load.at(child))
-            if found[-1].mode == _REPLACE:
-                break
-        return found[::-1]
+    def read(self) -> DataFrame:
+        """The rows as they are now. Compute what is needed from them before replacing them."""
+        rows = self.folder.reader().load(self.folder.path, self.file_format, self.schema)
+        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
 
     def has(self, label: str) -> bool:
         """True if the change with this label has been made."""
-        named = self.folder.children(f"{LOAD}=*-{checked_label(label)}")
-        return any(Load.at(child).label == label and child.is_finished() for child in named)
+        return (self.folder / _APPLIED / checked_label(label)).exists()
 
-    def is_fragmented(self) -> bool:
-        """True if the table is spread over so many loads that it is worth rewriting."""
-        return len(self.loads()) >= MAX_LOADS
+    def is_new(self) -> bool:
+        """True if the table has never been written to."""
+        return not (self.folder / _APPLIED).exists()
+
+    def changes(self) -> int:
+        """How many changes have been made."""
+        return len((self.folder / _APPLIED).children("*"))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add the rows."""
-        self._write(rows, _APPEND, label)
+        """Add the rows. Columns that they lack are null."""
+        self._change(rows, label, lambda new: [])
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make the rows the table's whole content. They may be derived from the table itself."""
-        self._write(rows, _REPLACE, label)
+        self._change(rows, label, lambda new: self.folder.children())
 
     def replace_partitions(self, rows: DataFrame, label: str | None = None) -> None:
         """Replace the partitions that the rows fall in, and leave the others as they are."""
         if self.partition_by is None:
             raise ValueError(f"{self.folder.path} is not partitioned")
-        self._write(rows, _REPLACE_PARTITIONS, label)
-
-    def read(self, loads: Sequence[Load] | None = None, with_load: bool = False) -> DataFrame:
-        """The table's rows, or those that the given loads alone leave.
-
-        ``with_load`` adds the column ``load``, which is greater for rows written later.
-        """
-        paths = self._live_paths(self.loads() if loads is None else loads)
-        schema = StructType([*self.schema, StructField(LOAD, StringType())])
-        if paths:
-            reader = self.folder.reader().schema(schema).option("basePath", self.folder.path)
-            rows = reader.parquet(*paths)
-        else:
-            nulls = (f"cast(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
-            rows = self.folder.spark.range(0).selectExpr(*nulls).limit(0)
-        names = schema.names if with_load else self.schema.names
-        return rows.selectExpr(*(f"`{name}`" for name in names))
+        self._change(rows, label, lambda new: [self.folder / part.name for part in new.children()])
 
-    def _write(self, rows: DataFrame, mode: str, label: str | None) -> None:
+    def _change(
+        self, rows: DataFrame, label: str | None, replaced: Callable[[Folder], list[Folder]]
+    ) -> None:
+        self.finish_change()
         if label is not None and self.has(label):
             log.info("%s already has the change %s", self.folder.path, label)
             return
-        target = self.folder.next_child(LOAD, f"{mode}-{label}" if label else mode)
+        given = dict(rows.dtypes)
         rows = rows.selectExpr(
-            *(f"cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
+            *(_converted(f.name, given.get(f.name), f.dataType.simpleString()) for f in self.schema)
         )
         if self.partition_by is not None:
             # Rebalancing joins small partitions into few files and splits large ones over tasks.
             rows = rows.hint("rebalance", self.partition_by)
-        target.writer(rows).parquet(target.path, partitionBy=self.partition_by)
-        log.info("wrote %s", target.path)
 
-    def _live_paths(self, loads: Sequence[Load]) -> list[str]:
-        if self.partition_by is None:
-            return [load.folder.path for load in loads]
-        live: dict[str, list[str]] = {}
-        for load in loads:
-            for partition in load.folder.children():
-                earlier = live.get(partition.name, []) if load.mode == _APPEND else []
-                live[partition.name] = [*earlier, partition.path]
-        return [path for paths in live.values() for path in paths]
+        def stage(draft: Folder) -> None:
+            new = draft / "new"
+            new.writer(rows).save(new.path, self.file_format, partitionBy=self.partition_by)
+            names = [live.name for live in replaced(new) if live.exists()]
+            (draft / "change.json").write_text(json.dumps([label or uuid4().hex, names]))
+
+        (self.folder / _STAGED).fill(stage)
+        self.finish_change()
+
+    def finish_change(self) -> None:
+        """Move a staged change into place, if there is one. Every step can be repeated."""
+        staged = self.folder / _STAGED
+        if not staged.exists():
+            return
+        label, replaced = json.loads((staged / "change.json").read_text())
+        new = {part.name: part for part in (staged / "new").children()}
+        for name in dict.fromkeys([*replaced, *new]):
+            if name in replaced and not (staged / "old" / name).exists():
+                (self.folder / name).move_to(staged / "old" / name)
+            if name in new:
+                new[name].move_to(self.folder / name)
+        self._update_catalog()
+        staged.move_to(self.folder / _APPLIED / label)
+
+    def _update_catalog(self) -> None:
+        if self.name is not None:
+            layout = self.schema, self.file_format, self.partition_by
+            declare_partitioned(self.name, self.folder, *layout)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per key, in which the row put last counts.
+    """A stored table with one row per key, in partitions by the hash of the key.
 
-    Putting writes only the changed rows. Now and then the table is rewritten without the rows that
-    these have replaced, so that reading doesn't get slower and slower.
+    Reading or putting some keys touches only their partitions. The number of these is fixed when
+    the table is created, by ``spark.loanlake.keyBuckets``; allow about one per 100 MB.
     """
 
     table: StoredTable
-    key: str
+    key: list[str]
 
-    def put(self, rows: DataFrame, label: str | None = None) -> None:
-        """Insert or replace rows, of which there must be one per key."""
-        self.table.append(rows, label)
-        if self.table.is_fragmented():
-            self.table.replace(self.read())
+    @classmethod
+    def at(cls, folder: Folder, schema: StructType, key: Sequence[str]) -> KeyedTable:
+        """Open the table in the folder, creating it if need be. No key may hold a null."""
+        if StoredTable.exists(folder):
+            bucket = StoredTable.open(folder).partition_by
+        else:
+            bucket = f"bucket_of_{folder.spark.conf.get(KEY_BUCKETS_SETTING, str(KEY_BUCKETS))}"
+        stored = StructType([*schema, StructField(bucket, IntegerType())])
+        return cls(StoredTable.create(folder, stored, bucket), list(key))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.key), int(self.table.partition_by.rpartition("_")[2]))
+
+    def _buckets_of(self, keys: DataFrame) -> DataFrame:
+        stored = self.table.read()
+        if not self.table.is_new():
+            touched = [row[0] for row in keys.select(self._bucket()).distinct().collect()]
+            stored = stored.where(F.col(self.table.partition_by).isin(touched))
+        return stored.drop(self.table.partition_by)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``keys``."""
-        loads = self.table.loads()
-        rows = self.table.read(loads, with_load=True)
-        if keys is not None:
-            rows = rows.join(keys.select(self.key), self.key, "left_semi")
-        if len(loads) <= 1:
-            return rows.select(self.table.schema.names)
-        newest = F.max_by(F.struct(*self.table.schema.names), LOAD)
-        return rows.groupBy(self.key).agg(newest.alias("row")).select("row.*")
+        """All rows, or only those whose key occurs in ``keys``."""
+        if keys is None:
+            return self.table.read().drop(self.table.partition_by)
+        stored = self._buckets_of(keys)
+        return stored.join(keys.select(self.key), self.key, "left_semi").select(stored.columns)
+
+    def put(self, rows: DataFrame, label: str | None = None) -> None:
+        """Insert or replace rows, of which there must be one per key."""
+        if not self.table.is_new():
+            rows = materialized(rows)
+            rows = rows.unionByName(self._buckets_of(rows).join(rows, self.key, "left_anti"))
+        bucketed = rows.withColumn(self.table.partition_by, self._bucket())
+        self.table.replace_partitions(bucketed, label)

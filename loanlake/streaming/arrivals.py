@@ -1,6 +1,7 @@
 """Streams over arriving files: exports into the item table, and statements into the history."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,14 +11,14 @@ from loanlake.jobs.ingest import QUARANTINE
 from loanlake.jobs.items import newest_items
 from loanlake.operators.cleaning import clean
 from loanlake.operators.lines import REJECTED_LINES, rejected_exports
-from loanlake.operators.lookups import Lookups
+from loanlake.operators.lookups import Lookups, current_translations
 from loanlake.operators.merging import without_keys
 from loanlake.schema import CLEANED, PERIOD
 from loanlake.sources.folders import Folder
 from loanlake.sources.key_value import ItemTable
 from loanlake.sources.stored_tables import StoredTable
 from loanlake.sources.text_files import as_csv_lines, stream_text
-from loanlake.streaming.batches import BATCH_PREFIX, for_each_batch
+from loanlake.streaming.batches import for_each_batch
 
 
 def _keep_items(
@@ -62,13 +63,18 @@ def clean_and_merge(
 
     A period is new if the history lacked it when the stream first started. That is noted once, so
     a period that comes in over many batches or across a restart is inserted whole. Returns the
-    rows that streams have added to the history.
+    history's rows of the new periods.
     """
+    history.finish_change()
     known = StoredTable.create(folder / "known_periods", StructType([CLEANED[PERIOD]]))
     known.append(history.read().select(PERIOD).distinct(), "start")
 
     def merge(batch: DataFrame, label: str) -> None:
         history.append(without_keys(clean(batch, lookups), known.read(), [PERIOD]), label)
 
-    for_each_batch(statements, merge, folder / "checkpoint", every)
-    return history.read([load for load in history.loads() if load.label.startswith(BATCH_PREFIX)])
+    # Every batch's plan holds the same reduction of the dictionary, and so finds it in the cache.
+    with ExitStack() as stack:
+        if lookups.translations is not None:
+            stack.callback(current_translations(lookups.translations).persist().unpersist)
+        for_each_batch(statements, merge, folder / "checkpoint", every)
+    return without_keys(history.read(), known.read(), [PERIOD])

@@ -7,8 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from loanlake.sources.folders import Folder
 
-BATCH_PREFIX = "batch-"
-
 BatchHandler = Callable[[DataFrame, str], None]
 
 
@@ -33,7 +31,7 @@ def for_each_batch(
 
     def labelled(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{BATCH_PREFIX}{stream_id}-{number}")
+        handle(batch, f"batch-{stream_id}-{number}")
 
     run_stream(stream.writeStream.foreachBatch(labelled), checkpoint, every)
 

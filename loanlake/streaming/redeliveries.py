@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from loanlake.schema import MESSAGES
 from loanlake.sources.folders import Folder
-from loanlake.sources.stored_tables import StoredTable
+from loanlake.sources.stored_tables import KeyedTable
 from loanlake.streaming.batches import BatchHandler, for_each_batch
 
 _BLOCK_BITS = 15
@@ -31,10 +31,10 @@ def _merged(bitmaps: DataFrame) -> DataFrame:
     return bitmaps.groupBy(_BLOCK).agg(F.bitmap_or_agg("offsets").alias("offsets"))
 
 
-def _mark_new(messages: DataFrame, seen: StoredTable) -> DataFrame:
-    if not seen.loads():
+def _mark_new(messages: DataFrame, seen: KeyedTable) -> DataFrame:
+    if seen.table.is_new():
         return messages.withColumn("is_new", F.lit(True))
-    bitmaps = _merged(seen.read().join(messages.select(_BLOCK).distinct(), _BLOCK, "left_semi"))
+    bitmaps = seen.read(keys=messages.select(_BLOCK).distinct())
     bit = _bit().cast("int")
     byte = F.conv(F.hex(F.substring("offsets", F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
     was_seen = F.getbit(byte, bit % 8).eqNullSafe(1)
@@ -50,20 +50,20 @@ def for_each_message_batch(
     ``deliveries`` counts its rows in the batch, and ``is_new`` says that no earlier batch had it.
     Offsets are recorded last, so a batch that stops halfway sees the same new messages again.
     """
-    seen = StoredTable.create(folder / "seen_offsets", _SEEN)
+    seen = KeyedTable.at(folder / "seen_offsets", _SEEN, _BLOCK)
 
     def mark_and_handle(batch: DataFrame, label: str) -> None:
-        if seen.has(label):
+        if seen.table.has(label):
             return
         placed = batch.withColumn("block", F.shiftright("msg_offset", _BLOCK_BITS))
         distinct = placed.groupBy(placed.columns).agg(F.count("*").alias("deliveries")).persist()
         try:
             handle(_mark_new(distinct, seen), label)
             bitmaps = distinct.groupBy(_BLOCK).agg(F.bitmap_construct_agg(_bit()).alias("offsets"))
-            seen.append(bitmaps, label)
+            if not seen.table.is_new():
+                bitmaps = _merged(bitmaps.union(seen.read(keys=bitmaps)))
+            seen.put(bitmaps, label)
         finally:
             distinct.unpersist()
-        if seen.is_fragmented():
-            seen.replace(_merged(seen.read()))
 
     for_each_batch(messages, mark_and_handle, folder / "checkpoint", every)

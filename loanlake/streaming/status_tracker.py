@@ -2,7 +2,8 @@
 
 A late message can land in the middle of a loan's past and change how often its status moved. So a
 loan's row carries its ``timeline``: the deciding message of each period, which is one small entry
-per month. A batch is reduced to such entries first, and rewrites only the loans it mentions.
+per month. A batch is reduced to such entries first, and reads and rewrites only the partitions of
+the loans that it mentions.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from loanlake.operators.statements import greatest_rows
 from loanlake.schema import LOAN, MESSAGE_KEY, PERIOD, STATEMENT_KEY, UNKNOWN_DATE
 from loanlake.sources.folders import Folder
-from loanlake.sources.stored_tables import KeyedTable, StoredTable
+from loanlake.sources.stored_tables import KeyedTable
 from loanlake.streaming.batches import for_each_batch
 from loanlake.streaming.consumers import decode
 
@@ -52,7 +53,7 @@ def track_statuses(messages: DataFrame, folder: Folder, every: str | None = None
     Of several messages for one period, the one sent last decides.
     """
     schema = _loans(_entries(messages)).schema
-    loans = KeyedTable(StoredTable.create(folder / "loans", schema), LOAN)
+    loans = KeyedTable.at(folder / "loans", schema, [LOAN])
 
     def update(batch: DataFrame, label: str) -> None:
         arrived = greatest_rows(_entries(batch), STATEMENT_KEY, rank_by=_PRECEDENCE).persist()

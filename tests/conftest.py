@@ -39,14 +39,20 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(key, value)
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,12 +1,14 @@
 """The Spark session of the tests, a look at its plans, and a way to stop its jobs midway."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from loanlake.session import start_session
 from loanlake.sources.folders import Folder
@@ -34,15 +36,36 @@ def plan_of(rows: DataFrame) -> str:
 
 
 @contextmanager
-def stopping_at(part_of_path: str) -> Iterator[None]:
-    """Expect the enclosed job to stop when it is about to write below the named folder."""
-    writer = Folder.writer
+def stopping_at(part_of_path: str, after: int = 0, step: str = "writer") -> Iterator[None]:
+    """Expect the enclosed job to stop when it is about to write below the named folder.
 
-    def stop_or_write(folder: Folder, rows):
-        if part_of_path in folder.path:
+    It may first do so ``after`` times. ``step`` names another method of folders to stop in.
+    """
+    original, reached = getattr(Folder, step), count()
+
+    def stop_or_go_on(folder: Folder, argument):
+        if part_of_path in folder.path and next(reached) >= after:
             raise OSError("stopped on purpose")
-        return writer(folder, rows)
+        return original(folder, argument)
 
-    with patch.object(Folder, "writer", stop_or_write):
+    with patch.object(Folder, step, stop_or_go_on):
         with pytest.raises(Exception, match="stopped on purpose"):
             yield
+
+
+@contextmanager
+def watching_plans(look: Callable[[str], None]) -> Iterator[None]:
+    """Show ``look`` the plan of all rows that the enclosed jobs write or checkpoint."""
+    writer, checkpoint = Folder.writer, ClassicDataFrame.checkpoint
+
+    def look_and_write(folder: Folder, rows: DataFrame):
+        look(plan_of(rows))
+        return writer(folder, rows)
+
+    def look_and_checkpoint(rows: DataFrame) -> DataFrame:
+        look(plan_of(rows))
+        return checkpoint(rows)
+
+    with patch.object(Folder, "writer", look_and_write):
+        with patch.object(ClassicDataFrame, "checkpoint", look_and_checkpoint):
+            yield

@@ -11,7 +11,7 @@ from loanlake.cli.commands import COMMANDS
 from loanlake.cli.options import OPTIONS
 from loanlake.schema import PERIOD
 from loanlake.sources.databases import Database
-from loanlake.sources.exports import current_export, read_export
+from loanlake.sources.exports import read_export
 from loanlake.sources.folders import Folder
 from loanlake.sources.key_value import ItemTable
 from loanlake.sources.stored_tables import StoredTable
@@ -99,7 +99,7 @@ def test_the_monthly_chain_and_its_streams(spark, folder, site, cleaning):
     )
     assert values(ItemTable.at(folder / "tables/items").read(), PERIOD) == [FEB]
     for command in ("load-items", "watch-exports"):
-        run(command, files=current_export(folder / "exports"), output=folder / command)
+        run(command, files=folder / "exports", output=folder / command)
         assert values(ItemTable.at(folder / command / "items").read(), PERIOD) == [FEB]
 
     raw(spark, {PERIOD: FEB}, {PERIOD: MAR}).write.parquet((folder / "arriving").path)
@@ -120,7 +120,33 @@ def test_history_maintenance(folder, site):
     assert values(StoredTable.open(folder / "book").read(), PERIOD) == [FEB]
 
 
-def test_other_layouts(spark, folder, site, capsys):
+def test_a_delivery_is_released_applied_and_modelled(spark, folder, site, capsys):
+    names = {"history_name": "kept_history", "latest_name": "kept_latest"}
+    inputs = {"table": "statement_history", "snapshot": "latest_statements"}
+    run("keep-history", files=site / "inbox", output=folder / "kept", **inputs, **names)
+    raw(spark, {PERIOD: MAR}).write.parquet((folder / "march").path)
+    run("release", table="kept_history", snapshot=folder / "march", output=folder / "gate")
+    history, released = folder / "kept/history", folder / "gate/released"
+    run("refresh", history=history, snapshot=released, output=folder / "reports")
+    assert "Arca" in capsys.readouterr().out
+    run("compact-in-place", history=history, output=folder / "keyless")
+    run("load-star", table="kept_history", output=folder / "star", load_no="1")
+    assert values(spark.read.parquet(f"{folder.path}/star/facts"), PERIOD) == [JAN, FEB, MAR]
+
+
+def test_headerless_snapshots(spark, folder, site):
+    labels = {"country": "Arca", "loan_type": "FIXED", "loan_status": "Signed"}
+    (folder / "a.csv").write_text(delivery_line("2020-03-31", "L2", **labels))
+    shared = {"table": "statement_history", "files": folder / "a.csv", "file_format": "orc"}
+    run("merge-headerless", history=folder / "history", export_to=folder / "one", **shared)
+    chain = {"delivery": "march", "datasets": folder / "datasets", "output": folder / "tables"}
+    chain |= {"no_header": True, "iso_dates": True}
+    run("merge-snapshot", export_to=folder / "other", **chain, **shared)
+    for export in ("one", "other"):
+        assert values(read_export(folder / export), PERIOD) == [JAN, MAR]
+
+
+def test_other_layouts(spark, folder, site):
     table = site / "raw/history"
     run("write-formats", table=table, datasets=folder / "datasets", formats="orc:zstd")
     run("convert", datasets=folder / "datasets", output=folder / "tables")
@@ -129,7 +155,7 @@ def test_other_layouts(spark, folder, site, capsys):
     run("bucket", table=table, by="country", name="bucketed", output=folder / "bucketed")
     assert spark.table("numbered").columns[0] == "row_id"
     run("publish", table="bucketed", export_to=folder / "exports")
-    assert capsys.readouterr().out.strip() == current_export(folder / "exports").path
+    assert spark.read.csv(f"{folder.path}/exports", header=True).count() == 1
 
 
 def test_dumps(spark, folder, tmp_path):

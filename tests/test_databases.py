@@ -7,10 +7,11 @@ from unittest.mock import patch
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from loanlake.jobs.imports import ImportTarget, import_all, import_increment
 from loanlake.schema import CLEANED, LEGACY_NAMES, PERIOD, STATEMENT
-from loanlake.sources.databases import Database, TableExistsError
+from loanlake.sources.databases import Database, TableExistsError, trial_database
 from loanlake.sources.folders import Folder
 from loanlake.sources.warehouse import Connector, read_warehouse, write_warehouse
 from tests.awkward_data import HARD_TEXT
@@ -92,6 +93,35 @@ def test_files_that_were_put_in_the_target_by_hand_count(target):
     assert target.last_period() == FEB
 
 
+def test_files_put_by_hand_count_also_beside_an_earlier_import(spark, target):
+    target.add(loans(spark, a=JAN), "full")
+    (target.folder / "by hand/a.tsv").write_text(f"{MAR}\tL1" + "\t" * 31 + "\n")
+    assert target.last_period() == MAR
+    target.add(loans(spark, a=APR), "increment")
+    assert target.last_period() == APR
+
+
+def spying(owner: type, method: str):
+    return patch.object(owner, method, autospec=True, side_effect=getattr(owner, method))
+
+
+def test_the_callers_settings_reach_the_reader_and_the_writer(spark, database, configure):
+    configure("spark.loanlake.trial.url", database.url)
+    configure("spark.loanlake.trial.connections", "3")
+    configure("spark.loanlake.trial.option.queryTimeout", "77")
+    trial = trial_database(spark)
+    with spying(DataFrameWriter, "save") as save:
+        name = stored(trial, spark.range(5000))
+    with spying(DataFrameReader, "load") as load:
+        rows = trial.read(name)
+    wanted = {"url": database.url, "numPartitions": 3, "queryTimeout": "77"}
+    assert all(wanted.items() <= spy.call_args.kwargs.items() for spy in (save, load))
+    assert (rows.rdd.getNumPartitions(), rows.count()) == (3, 5000)
+    indexes = f"""SELECT COUNT(*) AS n FROM sys.sysconglomerates NATURAL JOIN sys.systables
+                  WHERE isindex AND tablename = '{name.upper()}'"""
+    assert trial._load(query=indexes).first()[0] == 1
+
+
 def test_the_database_does_the_filtering(spark, database):
     rows = database.read(stored(database, loans(spark, a=JAN, b=FEB)), after=JAN)
     assert "Filter " not in plan_of(rows)

@@ -8,7 +8,7 @@ import pytest
 
 from loanlake.plans.index import all_queries
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
-from tests.local_spark import plan_of
+from tests.local_spark import plan_of, watching_plans
 
 QUERIES = all_queries()
 
@@ -19,6 +19,7 @@ WITHOUT_SQL = {
     "bucket_by_row_id",
     "cancellation_risk_model",
     "country_segments",
+    "dimensional_model_job",
     "signing_delay_model",
     "unusual_statement_scores",
     "write_format_codec_matrix",
@@ -33,10 +34,13 @@ def expected_sql(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
+def assert_scalable(plan: str) -> None:
+    assert not [operator for operator in UNSCALABLE if operator in plan]
+
+
 def check(spark, name: str, data_dir: str) -> None:
     result = QUERIES[name](spark, data_dir)
-    plan = plan_of(result)
-    assert not [operator for operator in UNSCALABLE if operator in plan]
+    assert_scalable(plan_of(result))
     if name in WITHOUT_SQL:
         result.collect()
     else:
@@ -53,8 +57,9 @@ def checks(request, spark):
         if item.function is test_query_gives_the_expected_rows
     }
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(check, spark, name, data_dir) for name in sorted(selected)}
-    pool.shutdown(cancel_futures=True)
+    with watching_plans(assert_scalable):
+        yield {name: pool.submit(check, spark, name, data_dir) for name in sorted(selected)}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))

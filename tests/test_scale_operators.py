@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import date
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -10,16 +11,18 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loanlake.analytics.borrowers import similar_names
+from loanlake.analytics.reports import region_share_of_year
+from loanlake.jobs.formats import bucket_by_row_id
 from loanlake.operators import running
 from loanlake.operators.graphs import connected_components, page_rank, walk
-from loanlake.operators.sizing import fill_cores, tasks_for
+from loanlake.operators.sizing import fill_cores
 from loanlake.operators.skew import join_lookup, with_group_summary
 from loanlake.plans import exposure, reports
 from loanlake.plans.reports_sql import CLEAN_STATEMENTS
 from loanlake.sources.tables import read_history
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.local_spark import plan_of
-from tests.rows import raw, values
+from tests.rows import FEB, JAN, raw, values
 
 
 def largest_task_share(rows) -> float:
@@ -96,10 +99,21 @@ def test_only_middling_input_is_spread_over_the_cores(spark, large_data):
         assert largest_task_share(fill_cores(read_history(spark, large_data))) < 0.6
 
 
-def test_the_number_of_tasks_follows_the_input_and_not_its_joins(spark):
-    small, large = spark.range(10**6), spark.range(10**12)
-    assert tasks_for(small.join(small, "id"), 10**9) == spark.sparkContext.defaultParallelism
-    assert tasks_for(large.join(small, "id"), 10**9) == 8000
+def test_a_years_share_pushes_down_its_dates_and_counts_each_loan_once(spark, folder):
+    monthly = [{"end_of_period": day, "region": "a", "orig_prin_amount": 1.0} for day in (JAN, FEB)]
+    other = {"loan_number": "L2", "region": "b", "orig_prin_amount": 3.0}
+    earlier = other | {"loan_number": "L3", "end_of_period": date(2019, 12, 31)}
+    raw(spark, *monthly, other, other, earlier).write.parquet((folder / "rows").path)
+    shares = region_share_of_year(spark.read.parquet((folder / "rows").path))
+    assert shares.collect() == [("B", 3, 75), ("A", 1, 25)]
+    described = spark._jvm.PythonSQLUtils.explainString(shares._jdf.queryExecution(), "formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(end_of_period,2020-01-01", described)
+
+
+def test_a_task_buckets_only_its_own_split(spark, folder):
+    rows = spark.range(0, 4000, 1, 40).selectExpr("string(id) AS country")
+    table = bucket_by_row_id(rows, "by_split", folder / "table", buckets=2)
+    assert len(table.inputFiles()) == 2 * 40
 
 
 def test_the_preceding_maximum_carries_across_blocks(spark, monkeypatch):

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from loanlake.analytics.deliveries import holdings
 from loanlake.analytics.lifecycle import monthly_flows
 from loanlake.jobs import formats
+from loanlake.jobs.history import insert_missing
 from loanlake.plans import publishing
 from loanlake.plans.lifecycle_sql import MONTHLY_LOAN_FLOWS
 from loanlake.plans.reports_sql import CLEAN_STATEMENTS
@@ -21,10 +22,10 @@ from loanlake.schema import CLEANED, LEGACY_NAMES, PERIOD, STATEMENT
 from loanlake.sources.catalog import checked_name, declare_table, scan_statements
 from loanlake.sources.csv_files import stage_csv
 from loanlake.sources.datasets import CODECS, read_dataset, write_dataset
-from loanlake.sources.exports import current_export, publish_export, read_export
+from loanlake.sources.exports import current_edition, publish_export, read_export
 from loanlake.sources.folders import Folder
 from loanlake.sources.scratch import scratch_folder
-from loanlake.sources.stored_tables import KeyedTable, StoredTable
+from loanlake.sources.stored_tables import KEY_BUCKETS_SETTING, KeyedTable, StoredTable
 from loanlake.sources.tables import read_history
 from tests.awkward_data import HARD_TEXT
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
@@ -76,9 +77,10 @@ def test_a_failed_fill_changes_nothing_visible(spark, folder):
 
 def test_settings_reach_the_file_system(spark, tmp_path):
     settings = {"fs.viewfs.mounttable.store.link./out": tmp_path.as_uri()}
-    mounted = Folder(spark, "viewfs://store/out", settings)
+    mounted = Folder(spark, "viewfs://store/out/export", settings)
     publish_export(hard_rows(spark), mounted)
-    assert read_export(mounted).count() == read_export(Folder(spark, str(tmp_path))).count() > 0
+    local = Folder(spark, str(tmp_path / "export"))
+    assert read_export(mounted).count() == read_export(local).count() > 0
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
@@ -106,13 +108,13 @@ def test_a_new_table_is_empty_and_opens_by_its_path(table, folder):
 def test_appending_and_replacing(spark, table):
     table.append(loans(spark, JAN, "a").union(loans(spark, FEB, "b")))
     table.append(loans(spark, None, "c").union(loans(spark, FEB, "d")))
-    before = table.read()
+    assert values(spark.read.parquet(table.folder.path), "loan_number") == ["a", "b", "c", "d"]
     table.replace_partitions(loans(spark, FEB, "e").union(loans(spark, None, "f")))
     table.append(loans(spark, FEB, "g"))
     assert values(table.read(), "loan_number") == ["a", "e", "f", "g"]
     table.replace(table.read().where("loan_number = 'f'"))
     assert values(table.read(), "loan_number", PERIOD) == [("f", None)]
-    assert values(before, "loan_number") == ["a", "b", "c", "d"]
+    assert values(spark.read.parquet(table.folder.path), "loan_number") == ["f"]
 
 
 def test_a_labelled_change_is_made_once(spark, table):
@@ -123,16 +125,33 @@ def test_a_labelled_change_is_made_once(spark, table):
         table.append(loans(spark, JAN, "c"), "../elsewhere")
 
 
-def test_an_unfinished_load_is_invisible_and_can_be_redone(spark, table):
+def test_an_unfinished_change_is_invisible_and_can_be_redone(spark, table):
     table.append(loans(spark, JAN, "a"))
-    half = table.folder.next_child("load", "append-late")
-    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    loans(spark, FEB, "half").write.options(**unmarked).partitionBy(PERIOD).parquet(half.path)
-    assert values(table.read(), "loan_number") == ["a"]
+    with stopping_at("change.json", step="write_text"):
+        table.append(loans(spark, FEB, "half"), "late")
+    assert values(spark.read.parquet(table.folder.path), "loan_number") == ["a"]
     table.append(loans(spark, FEB, "b"), "late")
     assert values(table.read(), "loan_number") == ["a", "b"]
 
 
+@pytest.mark.parametrize("moves", range(5))
+def test_a_change_that_stopped_between_two_moves_is_completed(spark, table, moves):
+    table.append(loans(spark, JAN, "a").union(loans(spark, None, "b")))
+    new = loans(spark, JAN, "c").union(loans(spark, FEB, "d"))
+    with stopping_at("/table/", after=moves, step="move_to"):
+        table.replace(new, "new")
+    StoredTable.create(table.folder, STATEMENT, PERIOD).append(new, "new")
+    assert values(table.read(), "loan_number") == ["c", "d"]
+
+
+def test_a_value_that_its_column_would_change_is_refused(spark, folder):
+    table = StoredTable.create(folder, StructType().add("amount", "integer").add("rate", "float"))
+    table.append(spark.sql("SELECT 100D AS amount, 6.97D AS rate"))
+    with pytest.raises(Exception, match="100.75 would change"):
+        table.append(spark.sql("SELECT 100.75D AS amount"))
+    assert values(table.read(), "amount") == [100]
+
+
 def test_a_filter_on_the_period_prunes_folders(spark, table):
     table.append(loans(spark, JAN, "a").union(loans(spark, FEB, "b")))
     plan = plan_of(table.read().where(f"{PERIOD} = '{JAN}'"))
@@ -161,34 +180,44 @@ def test_a_dominant_period_or_region_is_written_by_many_tasks(spark, folder, con
         assert shared or sum("small" in found for found in regions) == 1
 
 
-def test_the_row_put_last_counts_also_after_a_rewrite(spark, folder, monkeypatch):
-    monkeypatch.setattr("loanlake.sources.stored_tables.MAX_LOADS", 3)
+def test_the_row_put_last_counts_also_for_a_plain_reader(spark, folder, configure):
+    configure(KEY_BUCKETS_SETTING, "2")
     schema = StructType().add("key", "string").add("value", "long")
-    keyed = KeyedTable(StoredTable.create(folder, schema), "key")
+    keyed = KeyedTable.at(folder, schema, ["key"])
     keyed.put(frame(spark, schema, [{"key": "a", "value": 9}, {"key": "b", "value": 2}]))
     keyed.put(frame(spark, schema, [{"key": "a", "value": 1}]))
     assert values(keyed.read(), "key", "value") == [("a", 1), ("b", 2)]
     assert values(keyed.read(frame(spark, schema, [{"key": "b"}])), "value") == [2]
-    keyed.put(frame(spark, schema, [{"key": "c", "value": 3}]))
-    assert values(keyed.table.read(), "key", "value") == [("a", 1), ("b", 2), ("c", 3)]
-    assert len(keyed.table.loads()) == 1
+    configure(KEY_BUCKETS_SETTING, "7")
+    KeyedTable.at(folder, schema, ["key"]).put(frame(spark, schema, [{"key": "c", "value": 3}]))
+    assert values(spark.read.parquet(folder.path), "key", "value") == [("a", 1), ("b", 2), ("c", 3)]
 
 
 def test_an_export_reads_back_exactly_and_replaces_the_last(spark, folder):
-    publish_export(frame(spark, CLEANED, [{"loan_number": "old"}]), folder)
-    published = publish_export(hard_rows(spark), folder, "new")
-    assert_same_rows(read_export(folder).collect(), hard_rows(spark).collect())
-    assert data_files(published)[0].read_text().startswith(",".join(CLEANED.names) + "\n")
-    assert publish_export(hard_rows(spark), folder, "new") == published
+    export = folder / "export"
+    publish_export(frame(spark, CLEANED, [{"loan_number": "old"}]), export)
+    publish_export(hard_rows(spark), export, "new")
+    assert_same_rows(read_export(export).collect(), hard_rows(spark).collect())
+    assert data_files(export)[0].read_text().startswith(",".join(CLEANED.names) + "\n")
+    edition = current_edition(export)
+    publish_export(hard_rows(spark), export, "new")
+    assert current_edition(export) == edition
 
 
 def test_a_stopped_export_leaves_the_last_in_force(spark, folder):
+    export = folder / "export"
     with pytest.raises(FileNotFoundError):
-        read_export(folder)
-    published = publish_export(hard_rows(spark), folder)
+        read_export(export)
+    publish_export(frame(spark, CLEANED, [{"loan_number": "old"}]), export)
     with pytest.raises(Exception, match="is not true"):
-        publish_export(failing(hard_rows(spark)), folder)
-    assert current_export(folder) == published
+        publish_export(failing(hard_rows(spark)), export)
+    assert values(spark.read.csv(export.path, header=True), "loan_number") == ["old"]
+
+
+def test_an_export_does_not_take_the_place_of_other_files(spark, folder):
+    (folder / "shared/notes.txt").write_text("not an export")
+    with pytest.raises(FileExistsError):
+        publish_export(hard_rows(spark), folder / "shared")
 
 
 def test_every_supported_format_and_codec_reads_back_exactly(spark, folder):
@@ -235,6 +264,13 @@ def test_conversion_redoes_only_unfinished_tables(spark, folder):
     assert data_files(tables / "df_orc_none") == finished
 
 
+def test_a_converted_table_keeps_later_cents_and_no_line_endings(spark, folder):
+    (folder / "in/df_json_like/a.csv").write_text(f"{PERIOD},due_to_ibrd,region\r\n{JAN},100,X\r\n")
+    table = formats.convert_datasets(folder / "in", folder / "tables")["df_json_like"]
+    insert_missing(table, raw(spark, {PERIOD: FEB, "due_to_ibrd": 100.75}))
+    assert values(table.read(), "due_to_ibrd", "region") == [(100, "X"), (100.75, None)]
+
+
 def test_row_ids_are_unique_and_buckets_sorted(spark, awkward_data):
     rows = publishing.bucket_by_row_id(spark, awkward_data)
     assert_matches_sql(rows.drop("row_id"), CLEAN_STATEMENTS, awkward_data)

@@ -1,5 +1,6 @@
 """The streams, fed in several batches, stopped halfway through one, and restarted."""
 
+import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -14,10 +15,11 @@ from loanlake.operators.cleaning import clean
 from loanlake.operators.lookups import Lookups
 from loanlake.plans import streams_sql
 from loanlake.schema import MESSAGES, PERIOD
-from loanlake.sources.stored_tables import StoredTable
+from loanlake.sources.stored_tables import KEY_BUCKETS_SETTING, StoredTable
 from loanlake.sources.tables import SCHEMAS, read_history, read_lookups, stream_table
 from loanlake.sources.topics import FolderTopic, KafkaTopic
 from loanlake.streaming import arrivals, consumers
+from loanlake.streaming.item_changes import send_file_changes
 from loanlake.streaming.replay import replay
 from loanlake.streaming.status_tracker import track_statuses
 from tests.awkward_data import awkward_tables
@@ -88,19 +90,19 @@ def test_items_do_not_depend_on_batches_or_stops(folder, awkward_data):
 def test_a_new_period_is_inserted_whole_over_batches_and_stops(spark, folder, awkward_data):
     lookups = read_lookups(spark, awkward_data)
     history = open_history(folder / "history", clean(read_history(spark, awkward_data), lookups))
-    before = history.read()
+    before = history.read().count()
 
     def run(stream):
         return arrivals.clean_and_merge(stream, lookups, history, folder / "job")
 
     inserted = feed_with_a_stop(folder, "loan_snapshot", run, "/history/")
     assert_matches_sql(inserted, streams_sql.STREAM_CLEAN_AND_MERGE, awkward_data)
-    assert history.read().count() == before.count() + inserted.count()
+    assert history.read().count() == before + inserted.count()
 
 
-@pytest.mark.parametrize("max_loads", [2, 16])
-def test_redeliveries_are_recognized_at_the_edges_of_bitmaps(folder, monkeypatch, max_loads):
-    monkeypatch.setattr("loanlake.sources.stored_tables.MAX_LOADS", max_loads)
+@pytest.mark.parametrize("buckets", ["1", "16"])
+def test_redeliveries_are_recognized_at_the_edges_of_bitmaps(folder, configure, buckets):
+    configure(KEY_BUCKETS_SETTING, buckets)
     inbox = Inbox(folder, "topic_messages")
     first = [-1, 0, 7, 8, 32_767, 32_768, 2**40]
     second = [-2, 1, 6, 9, 32_766, 32_769, 65_536, 2**40 + 1]
@@ -142,9 +144,9 @@ def test_a_stream_with_an_interval_keeps_taking_new_input(spark, folder):
     def wait_for(messages: int) -> None:
         deadline = time.monotonic() + 120
         while not running.done() and time.monotonic() < deadline:
-            if StoredTable.exists(totals):
-                if values(StoredTable.open(totals).read(), "messages") == [messages]:
-                    return
+            if StoredTable.exists(totals) and StoredTable.open(totals).changes() == messages:
+                assert values(StoredTable.open(totals).read(), "messages") == [messages]
+                return
             time.sleep(0.2)
         pytest.fail(f"the totals never reached {messages} messages")
 
@@ -192,6 +194,86 @@ def test_export_files_are_picked_up_as_they_arrive(folder, tmp_path):
     ]
 
 
+def loan_message(number: int, period) -> dict:
+    fields = {"loan_number": f"L{number}", PERIOD: str(period), "loan_status": "Drawing"}
+    return message(number + 1000 * period.month, **fields)
+
+
+def loan_line(number: int, period) -> dict:
+    text = export_line(period, f"L{number}")
+    return {"file_name": f"{period}.csv", "line_no": number + 2, "line_text": text}
+
+
+@pytest.mark.parametrize(
+    ("source", "row", "job", "table"),
+    [
+        ("topic_messages", loan_message, track_statuses, "loans"),
+        ("export_lines", loan_line, arrivals.export_lines_to_items, "items"),
+    ],
+)
+def test_a_batch_of_one_loan_reads_and_writes_one_partition(spark, folder, source, row, job, table):
+    inbox = Inbox(folder, source)
+    inbox.deliver([row(number, JAN) for number in range(400)])
+    job(inbox.stream(), folder / "job")
+    stored = spark.read.parquet(f"{folder.path}/job/{table}")
+    (own,) = values(stored.where("loan_number = 'L7'"), "_metadata.file_path")
+    files = Path(folder.path, "job", table).glob("bucket*/part-*")
+    others = {file: file.read_bytes() for file in files if not own.endswith(str(file))}
+    assert len(others) == 15
+
+    # The other partitions are damaged on purpose, so reading any of them would fail the job.
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
+    inbox.deliver([row(7, FEB)])
+    result = job(inbox.stream(), folder / "job")
+    for file, content in others.items():
+        assert file.exists()
+        file.write_bytes(content)
+    assert sorted(found[1] for found in result.read().collect()) == [JAN] * 399 + [FEB]
+
+
+def logging_service(log: Path):
+    """A stand-in for a key-value service, which notes each item that it takes in a file."""
+
+    class Client:
+        def batch_write_item(self, RequestItems):
+            items = [request["PutRequest"]["Item"] for request in RequestItems["loans"]]
+            assert len({item["loan_number"]["S"] for item in items}) == len(items)
+            with log.open("a") as file:
+                file.write("".join(json.dumps(item) + "\n" for item in items))
+            return {}
+
+    return Client
+
+
+def test_only_changed_items_are_sent_and_none_is_lost(folder, tmp_path):
+    def arrive(name: str, *records: str) -> None:
+        (folder / "inbox" / name).write_text("\n".join(["header", *records]))
+
+    def send(log: Path = tmp_path / "log"):
+        return send_file_changes(folder / "inbox", folder / "job", "loans", logging_service(log))
+
+    arrive("1.csv", export_line(JAN, "a", due_to_ibrd="1"), export_line(FEB, "b"), "cut")
+    arrive("2.csv", export_line(JAN, "a", due_to_ibrd="2"), export_line(FEB, "b"))
+    send()
+    arrive("3.csv", export_line(FEB, "a", region="x"), export_line(JAN, "b", region="stale"))
+    with pytest.raises(Exception, match="No such file"):
+        send(tmp_path / "unreachable/log")
+    with stopping_at("/held_items/"):
+        send()
+
+    assert values(send().read(), "loan_number", "put_no", "file_name", "changed_attributes") == [
+        ("a", 1, "1.csv", 3),
+        ("a", 2, "2.csv", 1),
+        ("a", 3, "3.csv", 3),
+        ("b", 1, "1.csv", 2),
+    ]
+    sent = [json.loads(line) for line in (tmp_path / "log").read_text().splitlines()]
+    dues = [item.get("due_to_ibrd") for item in sent if item["loan_number"] == {"S": "a"}]
+    assert len(sent) == 4 and dues == [{"N": "1"}, {"N": "2"}, None]
+    assert StoredTable.open(folder / "job/quarantine").read().count() == 1
+
+
 def test_a_kafka_topic_is_read_from_its_start_into_the_message_columns(spark):
     place = "topic string, partition int, offset long"
     layout = f"key binary, value binary, {place}, timestamp timestamp"

@@ -4,16 +4,24 @@ import gzip
 import random
 from pathlib import Path
 
+import pytest
+
 from loanlake.jobs import ingest
 from loanlake.operators import running
 from loanlake.schema import PERIOD, STATEMENT
 from loanlake.sources.catalog import declare_dump
-from loanlake.sources.csv_files import read_country_list, read_csv, read_like_table, write_csv
+from loanlake.sources.csv_files import (
+    read_country_list,
+    read_csv,
+    read_like_table,
+    read_written_csv,
+    write_csv,
+)
 from loanlake.sources.stored_tables import StoredTable
-from loanlake.sources.text_files import read_csv_lines, read_dictionary, read_lines
+from loanlake.sources.text_files import _scan_text, read_csv_lines, read_dictionary, read_lines
 from tests.awkward_data import HARD_TEXT
 from tests.comparing import assert_same_rows
-from tests.local_spark import stopping_at
+from tests.local_spark import stopping_at, watching_plans
 from tests.rows import JAN, csv_line, delivery_line, lines, raw, texts, values
 
 
@@ -73,7 +81,24 @@ def test_written_csv_reads_back_exactly(spark, folder):
     rows = spark.createDataFrame(data, "a string, b string, c string")
     for name, separator in [("commas", ","), ("tabs", "\t")]:
         write_csv(rows, folder / name, sep=separator)
-        assert_same_rows(read_csv(folder / name, rows.schema, sep=separator).collect(), data)
+        back = read_written_csv(folder / name, rows.schema, sep=separator)
+        assert_same_rows(back.collect(), data)
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_one_large_file_is_read_by_many_tasks_with_either_line_ending(folder, configure, ending):
+    configure("spark.sql.files.maxPartitionBytes", "2000")
+    data = [(at, HARD_TEXT[at % len(HARD_TEXT)], "two\nlines", "X") for at in range(300)]
+    records = [csv_line([str(at), *rest], quote_all=at % 2 or not rest[0]) for at, *rest in data]
+    put(folder, "a.csv", ending.join(["number,name,note,region", *records, ""]))
+    rows = read_csv(folder)
+    assert rows.schema.simpleString() == "struct<number:int,name:string,note:string,region:string>"
+    assert_same_rows(rows.collect(), data)
+    plans = []
+    with watching_plans(plans.append):
+        read_csv(folder, rows.schema)
+    assert "FileScan text" in plans[0] and "FileScan csv" not in "".join(plans)
+    assert _scan_text(folder).rdd.getNumPartitions() > 4
 
 
 def test_headerless_files_take_the_schema_of_a_table(spark, folder):
