@@ -51,7 +51,7 @@ class LeakRules:
     well, the ``answered`` limits apply instead. An item with fewer words must be there whole.
     """
 
-    cosine_share: float = 0.55
+    cosine_share: float = 0.45
     lcs_share: float = 0.6
     least_words: int = 11
     answered_lcs_share: float = 0.45
@@ -141,8 +141,8 @@ class QueryBlock:
 
         vectors = space.embed(np.array(term_rows, np.int32).reshape(-1, PASSAGE_WORDS))
         norms = _lengths(vectors)
-        # A copy of a short passage shares the document's passage with other words.
-        others = np.array([PASSAGE_WORDS - passage.length for passage in passages])
+        # A copy shares the document's passage with other words if it is short or lies astride two.
+        others = np.array([max(PASSAGE_WORDS - one.length, _STRIDE // 2) for one in passages])
         of_copy = norms / np.sqrt(norms**2 + others * space.word_energy)
         least_cosines = (rules.cosine_share * of_copy).astype(np.float32)
         return cls(passages, vectors / norms[:, None], least_cosines)
