@@ -2,9 +2,9 @@
 
 A sequence has three capacities: tokens, documents, and attention cost, which is the sum of the
 squared lengths of its pieces. Pieces are placed longest first. Among the sequences with room under
-all three, a piece takes the one that it leaves with the smallest weighted norm of residual capacity,
-or the one whose residual has the largest weighted dot product with its demand (Panigrahy, Talwar,
-Uyeda and Wieder, "Heuristics for vector bin packing", 2011).
+all three, a piece takes the one that it leaves with the smallest weighted norm of residual
+capacity, or the one whose residual has the largest weighted dot product with its demand (Panigrahy,
+Talwar, Uyeda and Wieder, "Heuristics for vector bin packing", 2011).
 """
 
 from collections.abc import Callable, Iterator, Sequence

@@ -27,7 +27,7 @@ _LINE_FIELDS = {"line_no": "bigint", "n_bytes": "bigint", "p_good": "double"}
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A field over line features, which are first shifted by ``means`` and scaled by ``spreads``."""
+    """A field over line features, after shifting them by ``means`` and scaling by ``spreads``."""
 
     field: ChainField
     means: np.ndarray

@@ -69,7 +69,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page as a WARC record, and describe the records that are read back."""
     archive = Archive(scratch_folder(spark, "archive"))
     archive.add_pages(read_corpus_table(spark, data_dir, "pages"), "pages")
-    return warc.describe_records(archive.records())
+    return warc.describe_records(archive.records()).drop("record_id", "url")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
