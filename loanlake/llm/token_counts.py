@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from loanlake.llm.corpus import text_bytes, valid_text
 from loanlake.llm.transducer import Transducer, compiled
@@ -25,7 +26,9 @@ CHUNK_CHARACTERS = 1 << 15
 _LOOKBACK = 128
 _PHASES = 32
 _CHUNK = ["row", "doc_id", "n_bytes", "chunks", "chunk"]
-_CHUNK_TYPES = ", ".join(f"{name} bigint" for name in _CHUNK)
+_CHUNKS = pa.schema(
+    {**dict.fromkeys(_CHUNK, pa.int64()), "entries": pa.list_(pa.string()), "text": pa.binary()}
+)
 
 
 def _shared_definition(docs: DataFrame, tokenizer: str | None) -> Broadcast:
@@ -40,10 +43,6 @@ def _sized(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), size, valid_text().alias("text"))
 
 
-def _encoded(prepared: str) -> bytes:
-    return prepared.encode(errors="surrogatepass")
-
-
 def _likely_states(transducer: Transducer, before: str) -> list[str]:
     """The states that text may end in, judging by its last characters.
 
@@ -56,29 +55,31 @@ def _likely_states(transducer: Transducer, before: str) -> list[str]:
 
 
 def _chunks(texts: DataFrame, definition: Broadcast, size: int) -> DataFrame:
-    """One row per chunk and likely ``entry`` state, with the chunk's prepared ``text``."""
+    """One row per chunk, with its prepared ``text`` and the likely states as its ``entries``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = compiled(definition.value)
-        for batch in batches:
-            for at, value in enumerate(batch["text"]):
-                text = transducer.rules.prepare(value.as_py()) + " "
-                starts = range(0, len(text), size)
-                rows = [
-                    (len(starts), number, entry, _encoded(text[start : start + size]))
-                    for number, start in enumerate(starts)
-                    for entry in _likely_states(transducer, text[max(start - _LOOKBACK, 0) : start])
-                ]
-                document = batch.select(_CHUNK[:3]).take([at] * len(rows))
-                columns = [*document.columns, *map(pa.array, zip(*rows))]
-                yield pa.record_batch(columns, names=[*_CHUNK, "entry", "text"])
+        for document in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+            text = transducer.rules.prepare(document["text"]) + " "
+            starts = range(0, len(text), size)
+            chunks = [
+                {
+                    **document,
+                    "chunks": len(starts),
+                    "chunk": number,
+                    "entries": _likely_states(transducer, text[max(start - _LOOKBACK, 0) : start]),
+                    "text": text[start : start + size].encode(errors="surrogatepass"),
+                }
+                for number, start in enumerate(starts)
+            ]
+            yield pa.RecordBatch.from_pylist(chunks, _CHUNKS)
 
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    return materialized(map_batches(numbered, cut, f"{_CHUNK_TYPES}, entry string, text binary"))
+    return materialized(map_batches(numbered, cut, from_arrow_schema(_CHUNKS)))
 
 
 def _moves(chunks: DataFrame, definition: Broadcast) -> DataFrame:
-    """Replace each chunk's text by its ``move`` from the entry: a ``state`` and ``tokens``."""
+    """Each chunk's ``move`` from each ``entry``: the ``state`` it leads to, and ``tokens``."""
     move_type = pa.struct({"state": pa.string(), "tokens": pa.int64()})
 
     def run(entries: pa.Array, texts: pa.Array) -> pa.Array:
@@ -89,7 +90,7 @@ def _moves(chunks: DataFrame, definition: Broadcast) -> DataFrame:
         return pa.array(moves, move_type)
 
     move = column_function(chunks.sparkSession, run, "struct<state: string, tokens: bigint>")
-    spread = chunks.repartition("row", "chunk")
+    spread = chunks.repartition("row", "chunk").withColumn("entry", F.explode("entries"))
     return materialized(spread.select(*_CHUNK, "entry", move("entry", "text").alias("move")))
 
 
@@ -100,11 +101,12 @@ def _state_maps(chunks: DataFrame, definition: Broadcast) -> DataFrame:
         reached = moves.where("chunk + 1 < chunks").selectExpr(
             "row", "chunk + 1 AS chunk", "move.state AS entry"
         )
-        unforeseen = reached.join(moves, reached.columns, "left_anti").distinct()
+        unforeseen = reached.join(moves, reached.columns, "left_anti")
         if unforeseen.isEmpty():
             entries = F.collect_list(F.struct("entry", "move"))
             return moves.groupBy(_CHUNK).agg(F.map_from_entries(entries).alias("map"))
-        again = chunks.drop("entry").join(unforeseen, ["row", "chunk"]).distinct()
+        wanted = unforeseen.groupBy("row", "chunk").agg(F.collect_set("entry").alias("entries"))
+        again = chunks.drop("entries").join(wanted, ["row", "chunk"])
         moves = materialized(moves.union(_moves(again, definition)))
 
 

@@ -63,7 +63,7 @@ def test_entry_states_that_were_not_foreseen_are_mapped_afterwards(spark, monkey
     chunks, rows = token_counts._chunks, [(1, TRICKY[-1])]
 
     def wrongly_guessed(*arguments):
-        return chunks(*arguments).withColumn("entry", F.lit(START)).distinct()
+        return chunks(*arguments).withColumn("entries", F.lit([START]))
 
     monkeypatch.setattr(token_counts, "_chunks", wrongly_guessed)
     assert count_tokens(documents(spark, rows), chunk_characters=200).collect() == counted(rows)
