@@ -32,7 +32,7 @@ _MONTHS = (
     *("January", "February", "March", "April", "May", "June"),
     *("July", "August", "September", "October", "November", "December"),
 )
-_LETTERS_AND_DIGITS = (string.ascii_lowercase, string.digits)
+_LETTERS_AND_DIGITS = (string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ", string.digits)
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
 
@@ -193,9 +193,15 @@ def _whole_number(pattern: str) -> str:
     return rf"(?<!\d[.-])(?:{pattern})(?![.-]\d)"
 
 
+# Digits and Latin letters, with or without accents.
+_NAME = "0-9A-Za-zÀ-ÖØ-öø-ɏ"
+
 # Each kind's form, and the function that gives a value's pseudonym, or None if it is not valid.
 FORMATS: dict[str, tuple[str, Callable[[str, Cipher], str | None]]] = {
-    "email": (r"[A-Za-z\d][\w.%+-]{0,63}@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    "email": (
+        rf"[{_NAME}][{_NAME}_.%+-]{{0,63}}@(?:[{_NAME}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}",
+        _email,
+    ),
     "credential": (rf"AKIA[A-Z\d]{{16}}|{_CREDENTIAL_NAME}[\w+/-]{{8,256}}", _credential),
     "iban": (r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4})(?: ?\d{4}){1,6}(?: ?\d{1,3})?", _iban),
     "card": (
