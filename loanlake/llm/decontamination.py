@@ -48,7 +48,8 @@ class LeakRules:
     It is a candidate if its cosine is at least ``cosine_share`` of that which a verbatim copy would
     have. It is a leak if ``lcs_share`` of the item passage's words, and ``least_words`` at least,
     come in the same order within a stretch half as long again. Where the item's answer is there as
-    well, the ``answered`` limits apply instead. An item with fewer words must be there whole.
+    well, the ``answered`` limits apply instead. An item with fewer words must be there whole, and
+    one of fewer than ``shortest_item`` is so likely to be there by chance that it never counts.
     """
 
     cosine_share: float = 0.45
@@ -56,6 +57,7 @@ class LeakRules:
     least_words: int = 11
     answered_lcs_share: float = 0.45
     answered_least_words: int = 9
+    shortest_item: int = 4
 
     def words_needed(self, length: int, answered: bool) -> int:
         """How many of the words of an item passage of this length must be found in order."""
@@ -128,6 +130,8 @@ class QueryBlock:
         passages, term_rows = [], []
         for item, item_id in enumerate(items["item_id"].to_pylist()):
             count = len(words[item])
+            if count < rules.shortest_item:
+                continue
             closing = words[item][count - min(_CLOSING_WORDS, count // 4) :]
             answer = (answers[item] if len(answers[item]) else closing).tobytes()
             last = max(count - PASSAGE_WORDS, 0)
@@ -208,8 +212,8 @@ def find_leaks(
     and punctuation don't matter.
 
     ``answer_column`` names the items' answers. An item without one is taken as a completion task,
-    whose answer is its last four words at most. An item without any word matches nothing. Items
-    that share an id, null included, count as one.
+    whose answer is its last four words at most. A null or empty item matches nothing. Items that
+    share an id, null included, count as one.
 
     The corpus is read twice to fit the space, and once per ``block_bytes`` of benchmark text to
     search it. It is never shuffled.
