@@ -1,4 +1,4 @@
-"""The corpus tables, and picking documents out of them."""
+"""The corpus tables, and the column expressions that the operators share."""
 
 from uuid import uuid4
 
@@ -18,6 +18,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session allows for a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def text_bytes(column: str = "text") -> Column:
     """A text as its UTF-8 bytes, with null as none."""
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")

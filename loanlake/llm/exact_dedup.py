@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlake.llm.corpus import chosen_documents, text_bytes, text_hash
+from loanlake.llm.corpus import chosen_documents, shuffle_partitions, text_bytes, text_hash
 from loanlake.sources.folders import Folder
 from loanlake.sources.scratch import materialized, scratch_folder
 
@@ -101,7 +101,7 @@ def build_hash_index(
     A bucket is overfull beyond ``bucket_keys`` distinct keys. By default that gives a few buckets
     to each shuffle partition. Neither this nor ``key_bits`` has any effect on the groups found.
     """
-    owners = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    owners = shuffle_partitions(docs.sparkSession)
     hashed = docs.select("doc_id", text_bytes().alias("text"), text_hash().alias("text_hash"))
     keyed = hashed.withColumn("key", F.shiftrightunsigned("text_hash", 64 - key_bits))
     size = F.octet_length("text").cast("bigint") + _ENTRY_BYTES

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from loanlake.llm.corpus import spare_name, valid_text
+from loanlake.llm.corpus import shuffle_partitions, spare_name, valid_text
 from loanlake.llm.transducer import compiled
 from loanlake.llm.word_bpe import is_word_bpe, share_tokenizer
 from loanlake.llm.workers import column_function, map_batches, ship_library, text_slices
@@ -149,7 +149,7 @@ def pack(
 
     places = [StructField(name, LongType()) for name in ("sequence_id", "offset")]
     # Adaptive execution would merge these light rows into few tasks, however much work they are.
-    spread = dealt.repartition(pools, pool)
+    spread = dealt.repartition(min(pools, shuffle_partitions(pieces.sparkSession)), pool)
     return spread.groupBy(pool).applyInArrow(pack_pool, StructType([*kept.schema, *places]))
 
 

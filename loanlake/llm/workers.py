@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +19,24 @@ from loanlake.sources.scratch import scratch_folder
 SLICE_BYTES = 1 << 20
 
 _ARCHIVE = "loanlake-for-workers.zip"
+_SHIPPING = Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, where it need not be installed."""
-    if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
-    package = Path(__file__).parents[1]
-    content = io.BytesIO()
+def _zipped_library() -> bytes:
+    package, content = Path(__file__).parents[1], io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = scratch_folder(spark, "code") / _ARCHIVE
-    target.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(target.absolute_path)
+    return content.getvalue()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this library importable on the executors, where it need not be installed."""
+    with _SHIPPING:
+        if not any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            target = scratch_folder(spark, "code") / _ARCHIVE
+            target.write_bytes(_zipped_library())
+            spark.sparkContext.addPyFile(target.absolute_path)
 
 
 def column_function(
