@@ -9,7 +9,6 @@ all but the durations can also be made from a :func:`digest`.
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import date
 from functools import reduce
 from math import inf
 
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from loanlake.functions.money import known, total
 from loanlake.operators.cleaning import clean, repayment_days, signing_days
 from loanlake.operators.statements import latest_statements
-from loanlake.schema import CANCELLED_STATUSES, FULLY_REPAID, PERIOD
+from loanlake.schema import CANCELLED_STATUSES, FULLY_REPAID, PERIOD, UNKNOWN_DATE
 
 # How each portfolio report fills the label, sub-label and figure of the stacked overview.
 _OVERVIEW = {
@@ -104,7 +103,7 @@ def project_counts(cleaned: DataFrame, country: str = "India", weight: str = "1"
 
 
 def _in_year(year: int) -> Column:
-    return F.col(PERIOD).between(date(year, 1, 1), date(year, 12, 31))
+    return F.expr(f"{PERIOD} BETWEEN make_date({year:d}, 1, 1) AND make_date({year:d}, 12, 31)")
 
 
 def region_share(cleaned: DataFrame, year: int | None = None) -> DataFrame:
@@ -123,7 +122,7 @@ def region_share_of_year(raw: DataFrame, year: int | None = None) -> DataFrame:
     A loan counts by its last usable statement of that year. The year is picked out ahead of
     cleaning, as a range of dates, so the scan skips all others.
     """
-    year = year or raw.agg(F.year(F.max(PERIOD))).first()[0] or date.min.year
+    year = year or raw.agg(F.year(F.max(PERIOD))).first()[0] or UNKNOWN_DATE.year
     cleaned = clean(raw.where(_in_year(year)))
     return region_share(latest_statements(cleaned, "region", "orig_prin_amount"))
 

@@ -1,6 +1,7 @@
 """Queries that load and audit delivered files and messages."""
 
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,11 @@ from loanlake.sources.tables import read_table
 
 
 def load_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the lender's CSV files, and return the statement tables' rows with their folder."""
+    """Load the lender's CSV files, and return the catalog tables' rows with their folder."""
     lines = read_table(spark, data_dir, "statement_lines")
-    tables = ingest.load_statement_files(lines, scratch_folder(spark, "statements"))
-    loaded = (table.read() for name, table in tables.items() if name != ingest.QUARANTINE)
+    names = {part: f"{part}_{uuid4().hex[:12]}" for part in [*ingest.TARGETS, ingest.OTHER_TARGETS]}
+    ingest.load_statement_files(lines, scratch_folder(spark, "statements"), names)
+    loaded = map(spark.table, names.values())
     return reduce(DataFrame.union, loaded).select(ingest.target().alias("target"), *STATEMENT.names)
 
 

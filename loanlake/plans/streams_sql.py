@@ -77,7 +77,7 @@ WITH records AS (
            [if(f[i] <> '' AND (({CLEANED.names})[i] NOT IN {tuple(EXPORT_NUMBERS)}
                                OR isfinite({number("f[i]")})), f[i], '')
             FOR i IN generate_series(1, {len(CLEANED)})] AS item
-    FROM {EXPORT_RECORDS}),
+    FROM {EXPORT_RECORDS} WHERE f[1] <> ''),
 best AS (
     SELECT r.*, arrival
     FROM (SELECT DISTINCT loan_number, file_name AS arrival FROM records)

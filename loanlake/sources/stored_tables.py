@@ -94,6 +94,8 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Compute what is needed from them before replacing them."""
+        if (self.folder / _STAGED).exists():
+            raise RuntimeError(f"{self.folder.path} is in the middle of a change; finish it first")
         rows = self.folder.reader().load(self.folder.path, self.file_format, self.schema)
         return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
 

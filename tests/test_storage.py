@@ -140,6 +140,8 @@ def test_a_change_that_stopped_between_two_moves_is_completed(spark, table, move
     new = loans(spark, JAN, "c").union(loans(spark, FEB, "d"))
     with stopping_at("/table/", after=moves, step="move_to"):
         table.replace(new, "new")
+    with pytest.raises(RuntimeError, match="middle of a change"):
+        table.read()
     StoredTable.create(table.folder, STATEMENT, PERIOD).append(new, "new")
     assert values(table.read(), "loan_number") == ["c", "d"]
 
