@@ -5,6 +5,7 @@ from itertools import pairwise
 import pytest
 
 import corpus_pipeline
+from loanlake.llm.__main__ import main
 from tests.llm.texts import ODD, documents, prose, table
 from tests.rows import values
 
@@ -61,3 +62,8 @@ def test_each_stage_copes_with_odd_rows_and_with_none(spark, data_dir, name, kep
         assert result.dtypes == docs.dtypes
     assert values(result, "doc_id") == kept
     assert stage(spark, documents(spark), data_dir).isEmpty()
+
+
+def test_a_single_operator_runs_from_the_command_line(spark, data_dir):
+    main(["shuffled_shards", "--data", data_dir, "--output", f"{data_dir}/shards"])
+    assert spark.read.parquet(f"{data_dir}/shards").count() == len(CLEAN + PLANTED)
