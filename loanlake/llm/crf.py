@@ -17,35 +17,42 @@ class Chains:
     """How items form chains: chain ``i`` is the items from ``offsets[i]`` to ``offsets[i + 1]``."""
 
     def __init__(self, offsets: np.ndarray) -> None:
-        lengths = np.diff(offsets)
-        longest_first = np.argsort(-lengths)
-        starts, steps = offsets[longest_first], np.arange(1, lengths.max(initial=0))
-        still_going = np.searchsorted(-lengths[longest_first], -steps)
-        # The second items of all chains, then the third items, and so on.
-        self.ranks = [starts[:count] + step for step, count in zip(steps, still_going)]
-        self.followers = np.concatenate([starts[:0], *self.ranks])
+        boundaries = np.zeros(offsets[-1] + 1, bool)
+        boundaries[offsets] = True
+        self.is_first, self.is_last = boundaries[:-1], boundaries[1:]
+        self.followers = np.flatnonzero(~self.is_first)
+        self.longest = int(np.diff(offsets).max(initial=1))
 
 
-def _pass_on(odds: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The log-odds that an item's own log-odds lend to the next item."""
-    (stay_0, rise), (fall, stay_1) = transitions.tolist()
-    return np.logaddexp(rise, odds + stay_1) - np.logaddexp(stay_0, odds + fall)
+def _probability(odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(odds / 2)
+
+
+def _odds_so_far(
+    evidence: np.ndarray, transitions: np.ndarray, is_first: np.ndarray, longest: int
+) -> np.ndarray:
+    """Each item's log-odds of the label 1, given its chain up to it.
+
+    The step to an item is a 2 by 2 matrix, and that to a chain's first item forgets all before it.
+    Running products of these are built by doubling, so even a huge chain takes few array steps.
+    """
+    before = _probability(np.roll(evidence, 1))
+    products = np.stack([1 - before, before])[:, None] * np.exp(transitions)[:, :, None]
+    products[..., is_first] = 1
+    for reach in (1 << doubling for doubling in range((longest - 1).bit_length())):
+        joined = np.einsum("abn,bcn->acn", products[..., :-reach], products[..., reach:])
+        products[..., reach:] = joined / joined.sum(axis=(0, 1))
+    to_0, to_1 = products.sum(axis=0)
+    return evidence + np.log(to_1 / to_0)
 
 
 def _forward_backward(
     evidence: np.ndarray, transitions: np.ndarray, chains: Chains
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each item's log-odds given its chain up to it, and given its chain from it on."""
-    forward, backward = evidence.copy(), evidence.copy()
-    for items in chains.ranks:
-        forward[items] += _pass_on(forward[items - 1], transitions)
-    for items in reversed(chains.ranks):
-        backward[items - 1] += _pass_on(backward[items], transitions.T)
-    return forward, backward
-
-
-def _probability(odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(odds / 2)
+    forward = _odds_so_far(evidence, transitions, chains.is_first, chains.longest)
+    backward = _odds_so_far(evidence[::-1], transitions.T, chains.is_last[::-1], chains.longest)
+    return forward, backward[::-1]
 
 
 @dataclass(frozen=True)
@@ -96,7 +103,7 @@ def _minimize(
         step = step * (moved @ turned) / (turned @ turned + 1e-300)
         for (moved, turned), share in zip(history, shares):
             step = step + (share - turned @ step / (moved @ turned)) * moved
-        while (tried := objective(point + step))[0] > value + 1e-4 * (gradient @ step):
+        while not (tried := objective(point + step))[0] <= value + 1e-4 * (gradient @ step):
             step = step / 2
         if value - tried[0] <= 1e-5 * abs(value):
             return point + step
