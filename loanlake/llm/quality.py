@@ -17,6 +17,7 @@ from loanlake.llm.corpus import text_bytes
 from loanlake.llm.crf import ChainField, Chains, fit_field
 from loanlake.llm.line_features import FEATURES, Lines
 from loanlake.llm.workers import column_function, text_slices
+from loanlake.sources.scratch import materialized
 
 _PENALTY = 1.0
 # Lines learn their document's label, so no training chain ever changes label. This penalty, per
@@ -54,12 +55,10 @@ def learn_quality(
     any, the field gives every line one half.
     """
     known = labels.where(F.col("quality").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "semi")
-    chosen = (
-        known.groupBy("doc_id")
-        .agg(F.min("quality").cast("bigint").alias("quality"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(sample_documents)
-    )
+    distinct = materialized(known.groupBy("doc_id").agg(F.expr("bigint(min(quality)) AS quality")))
+    # Thinning the labels out first keeps every task from sending its own sample to the last one.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(distinct.count(), 1)))
+    chosen = distinct.where(draw < sample_documents).orderBy(draw, "doc_id").limit(sample_documents)
 
     def runs_of_lines(texts: pa.Array, draws: pa.Array) -> pa.Array:
         runs = []
