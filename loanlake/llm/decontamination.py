@@ -182,9 +182,10 @@ def _search(texts: DataFrame, space: Broadcast, block: Broadcast, rules: LeakRul
         best: dict[tuple[int, int | None], tuple] = {}
         for text, start, query, cosine in candidates(words, space.value, block.value):
             passage = block.value.passages[query]
-            if found := passage.verify(words[text], start, rules):
-                pair = text, passage.item_id
-                best[pair] = max(best.get(pair, ()), (*found, cosine))
+            so_far = best.get((text, passage.item_id), ())
+            is_whole_and_answered = so_far[:2] == (1, True)
+            if not is_whole_and_answered and (found := passage.verify(words[text], start, rules)):
+                best[text, passage.item_id] = max(so_far, (*found, cosine))
         for (text, item_id), (share, answered, first_word, cosine) in best.items():
             yield batch["doc_id"][text].as_py(), item_id, first_word, cosine, share, answered
 
