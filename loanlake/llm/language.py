@@ -11,11 +11,13 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake.llm.corpus import valid_text
 from loanlake.llm.workers import column_function
+from loanlake.operators.skew import join_lookup
+from loanlake.sources.scratch import materialized
 
 UNDETERMINED = "und"
 LEAST_MARGIN = 0.02
@@ -48,27 +50,26 @@ def learn_languages(
     """Build a dictionary for every non-null ``lang`` that has a text with a letter in it.
 
     It is made of excerpts from at most ``sample_documents`` documents of that language, chosen by
-    their hash, so it doesn't depend on the order of the rows. Copies among them enter it once.
+    their hash where they are read. So it doesn't depend on the order of the rows, and nothing but
+    the sample is shuffled, however common a language is. Copies in the sample enter it once.
     """
     labelled = docs.select("doc_id", F.col("lang").cast("string"), valid_text().alias("text"))
-    labelled = labelled.where(F.col("lang").isNotNull())
-    frequencies = labelled.groupBy("lang").count()
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    frequencies = materialized(labelled.groupBy("lang").count())
     size = min(dictionary_bytes, MODEL_BYTES // max(frequencies.count(), 1))
 
-    draw = F.xxhash64("text")
-    start = 1 + F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(1)))
+    content, draw = F.xxhash64("text"), F.pmod(F.xxhash64("doc_id", "text"), F.col("count"))
+    start = 1 + F.pmod(content, F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(1)))
     excerpt = F.substring("text", start.cast("int"), _EXCERPT_CHARACTERS)
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "draw")))
-    excerpts = F.sort_array(F.collect_set(F.struct("draw", "excerpt")))["excerpt"]
-    samples = (
-        labelled.where(F.col("text").rlike(r"\p{L}"))
-        .select("doc_id", "lang", draw.alias("draw"), excerpt.alias("excerpt"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= sample_documents)
-        .groupBy("lang")
+    excerpts = F.slice(F.sort_array(F.collect_set("excerpt")), 1, sample_documents)["text"]
+    rows = (
+        join_lookup(labelled, frequencies, ["lang"], "inner")
+        .where(draw < sample_documents)
+        .withColumn("excerpt", F.struct(content.alias("order"), excerpt.alias("text")))
+        .groupBy("lang", "count")
         .agg(F.left(F.array_join(excerpts, " "), F.lit(2 * size)).alias("sample"))
+        .collect()
     )
-    rows = samples.join(frequencies, "lang").collect()
     rows.sort(key=lambda row: (-row["count"], row.lang))
     return LanguageModel({row.lang: _normalized(row.sample)[:size] for row in rows})
 
