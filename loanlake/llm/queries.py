@@ -19,7 +19,7 @@ from loanlake.llm import (
 )
 from loanlake.llm.archive import Archive
 from loanlake.llm.corpus import is_held_out, read_corpus_table, text_bytes
-from loanlake.sources.scratch import scratch_folder
+from loanlake.sources.scratch import materialized, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,8 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.octet_length(text_bytes()).cast("bigint") + RECORD_OVERHEAD_BYTES).alias("size"),
         F.crc32(text_bytes()).alias("text_crc32"),
     )
-    return sharding.assign_shards(digests, SHARDS).select(
+    # Sorting samples its input first, which would read every text a second time.
+    return sharding.assign_shards(materialized(digests), SHARDS).select(
         *digests.columns,
         F.lit("rows").alias("law"),
         "shard",
