@@ -89,6 +89,10 @@ class Folder:
         """The files and folders directly inside, by name. By default all that Spark would read."""
         return [self / status.getPath().getName() for status in self._glob(pattern)]
 
+    def first_child(self) -> Folder | None:
+        """The first of the :meth:`children`, if there are any."""
+        return next((self / status.getPath().getName() for status in self._glob(_VISIBLE)), None)
+
     def numbered_children(self, kind: str) -> Iterator[Folder]:
         """The children named by :meth:`next_child`, newest first."""
         for status in reversed(self._glob(f"{kind}=[0-9]*")):

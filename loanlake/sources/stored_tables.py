@@ -19,7 +19,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -29,9 +29,10 @@ from loanlake.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 
-KEY_BUCKETS = 16
-KEY_BUCKETS_SETTING = "spark.loanlake.keyBuckets"
+FIRST_BUCKETS = 16
+BUCKET_BYTES = 128 << 20
 
+_BUCKET = "bucket"
 _LAYOUT, _STAGED, _APPLIED = "_layout.json", "_staged", "_applied"
 
 
@@ -174,8 +175,9 @@ class StoredTable:
 class KeyedTable:
     """A stored table with one row per key, in partitions by the hash of the key.
 
-    Reading or putting some keys touches only their partitions. The number of these is fixed when
-    the table is created, by ``spark.loanlake.keyBuckets``; allow about one per 100 MB.
+    Reading or putting some keys touches only their partitions. When these outgrow ``BUCKET_BYTES``
+    the table is dealt into more of them, so the work for one key stays bounded as the table grows.
+    The n partitions are numbered from n, a power of two, so that any of their names tells n.
     """
 
     table: StoredTable
@@ -184,34 +186,40 @@ class KeyedTable:
     @classmethod
     def at(cls, folder: Folder, schema: StructType, key: Sequence[str]) -> KeyedTable:
         """Open the table in the folder, creating it if need be. No key may hold a null."""
-        if StoredTable.exists(folder):
-            bucket = StoredTable.open(folder).partition_by
-        else:
-            bucket = f"bucket_of_{folder.spark.conf.get(KEY_BUCKETS_SETTING, str(KEY_BUCKETS))}"
-        stored = StructType([*schema, StructField(bucket, IntegerType())])
-        return cls(StoredTable.create(folder, stored, bucket), list(key))
+        stored = StructType([*schema, StructField(_BUCKET, IntegerType())])
+        return cls(StoredTable.create(folder, stored, _BUCKET), list(key))
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash(*self.key), int(self.table.partition_by.rpartition("_")[2]))
+    def _buckets(self) -> int:
+        some = self.table.folder.first_child()
+        number = FIRST_BUCKETS if some is None else int(some.name.partition("=")[2])
+        return 1 << (number.bit_length() - 1)
 
-    def _buckets_of(self, keys: DataFrame) -> DataFrame:
+    def _dealt(self, rows: DataFrame, buckets: int) -> DataFrame:
+        return rows.withColumn(_BUCKET, buckets + F.pmod(F.hash(*self.key), buckets))
+
+    def _around(self, keys: DataFrame) -> DataFrame:
+        """The rows of the partitions that the keys belong in."""
         stored = self.table.read()
         if not self.table.is_new():
-            touched = [row[0] for row in keys.select(self._bucket()).distinct().collect()]
-            stored = stored.where(F.col(self.table.partition_by).isin(touched))
-        return stored.drop(self.table.partition_by)
+            touched = self._dealt(keys, self._buckets()).select(_BUCKET).distinct().collect()
+            listed = ", ".join(["0", *(str(row[0]) for row in touched)])
+            stored = stored.where(f"{_BUCKET} IN ({listed})")
+        return stored.drop(_BUCKET)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """All rows, or only those whose key occurs in ``keys``."""
         if keys is None:
-            return self.table.read().drop(self.table.partition_by)
-        stored = self._buckets_of(keys)
+            return self.table.read().drop(_BUCKET)
+        stored = self._around(keys)
         return stored.join(keys.select(self.key), self.key, "left_semi").select(stored.columns)
 
     def put(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or replace rows, of which there must be one per key."""
         if not self.table.is_new():
             rows = materialized(rows)
-            rows = rows.unionByName(self._buckets_of(rows).join(rows, self.key, "left_anti"))
-        bucketed = rows.withColumn(self.table.partition_by, self._bucket())
-        self.table.replace_partitions(bucketed, label)
+            rows = rows.unionByName(self._around(rows).join(rows, self.key, "left_anti"))
+        buckets = self._buckets()
+        self.table.replace_partitions(self._dealt(rows, buckets), label)
+        some = self.table.folder.first_child()
+        if some is not None and (overfull := some.data_bytes() // BUCKET_BYTES):
+            self.table.replace(self._dealt(self.read(), 2 * buckets << overfull.bit_length()))

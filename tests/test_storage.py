@@ -25,7 +25,7 @@ from loanlake.sources.datasets import CODECS, read_dataset, write_dataset
 from loanlake.sources.exports import current_edition, publish_export, read_export
 from loanlake.sources.folders import Folder
 from loanlake.sources.scratch import scratch_folder
-from loanlake.sources.stored_tables import KEY_BUCKETS_SETTING, KeyedTable, StoredTable
+from loanlake.sources.stored_tables import KeyedTable, StoredTable
 from loanlake.sources.tables import read_history
 from tests.awkward_data import HARD_TEXT
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
@@ -182,19 +182,29 @@ def test_a_dominant_period_or_region_is_written_by_many_tasks(spark, folder, con
         assert shared or sum("small" in found for found in regions) == 1
 
 
-def test_the_row_put_last_counts_also_for_a_plain_reader(spark, folder, configure):
-    configure(KEY_BUCKETS_SETTING, "2")
+def test_the_row_put_last_counts_also_for_a_plain_reader(spark, folder):
     schema = StructType().add("key", "string").add("value", "long")
     keyed = KeyedTable.at(folder, schema, ["key"])
     keyed.put(frame(spark, schema, [{"key": "a", "value": 9}, {"key": "b", "value": 2}]))
     keyed.put(frame(spark, schema, [{"key": "a", "value": 1}]))
     assert values(keyed.read(), "key", "value") == [("a", 1), ("b", 2)]
     assert values(keyed.read(frame(spark, schema, [{"key": "b"}])), "value") == [2]
-    configure(KEY_BUCKETS_SETTING, "7")
     KeyedTable.at(folder, schema, ["key"]).put(frame(spark, schema, [{"key": "c", "value": 3}]))
     assert values(spark.read.parquet(folder.path), "key", "value") == [("a", 1), ("b", 2), ("c", 3)]
 
 
+def test_a_keyed_table_that_grows_is_dealt_into_more_partitions(spark, folder, monkeypatch):
+    monkeypatch.setattr("loanlake.sources.stored_tables.FIRST_BUCKETS", 1)
+    monkeypatch.setattr("loanlake.sources.stored_tables.BUCKET_BYTES", 20_000)
+    rows = spark.range(2000).selectExpr("id", "md5(string(id)) AS value")
+    keyed = KeyedTable.at(folder, rows.schema, ["id"])
+    keyed.put(rows)
+    assert max(part.data_bytes() for part in folder.children()) < 20_000
+    keyed.put(spark.sql("SELECT 7L AS id, 'new' AS value"))
+    assert values(keyed.read(spark.range(7, 8)), "value") == ["new"]
+    assert values(spark.read.parquet(folder.path), "id") == list(range(2000))
+
+
 def test_an_export_reads_back_exactly_and_replaces_the_last(spark, folder):
     export = folder / "export"
     publish_export(frame(spark, CLEANED, [{"loan_number": "old"}]), export)

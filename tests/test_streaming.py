@@ -15,7 +15,7 @@ from loanlake.operators.cleaning import clean
 from loanlake.operators.lookups import Lookups
 from loanlake.plans import streams_sql
 from loanlake.schema import MESSAGES, PERIOD
-from loanlake.sources.stored_tables import KEY_BUCKETS_SETTING, StoredTable
+from loanlake.sources.stored_tables import StoredTable
 from loanlake.sources.tables import SCHEMAS, read_history, read_lookups, stream_table
 from loanlake.sources.topics import FolderTopic, KafkaTopic
 from loanlake.streaming import arrivals, consumers
@@ -100,9 +100,9 @@ def test_a_new_period_is_inserted_whole_over_batches_and_stops(spark, folder, aw
     assert history.read().count() == before + inserted.count()
 
 
-@pytest.mark.parametrize("buckets", ["1", "16"])
-def test_redeliveries_are_recognized_at_the_edges_of_bitmaps(folder, configure, buckets):
-    configure(KEY_BUCKETS_SETTING, buckets)
+@pytest.mark.parametrize("buckets", [1, 16])
+def test_redeliveries_are_recognized_at_the_edges_of_bitmaps(folder, monkeypatch, buckets):
+    monkeypatch.setattr("loanlake.sources.stored_tables.FIRST_BUCKETS", buckets)
     inbox = Inbox(folder, "topic_messages")
     first = [-1, 0, 7, 8, 32_767, 32_768, 2**40]
     second = [-2, 1, 6, 9, 32_766, 32_769, 65_536, 2**40 + 1]
