@@ -4,7 +4,7 @@ A labelling scores the ``evidence`` of every item that it labels 1, plus ``trans
 every label ``a`` that is followed by ``b`` (Lafferty, McCallum and Pereira, 2001).
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,9 +62,9 @@ class ChainField:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def marginals(self, features: np.ndarray, chains: Chains) -> np.ndarray:
+    def marginals(self, feature_blocks: Iterable[np.ndarray], chains: Chains) -> np.ndarray:
         """Each item's probability of the label 1, given its whole chain."""
-        evidence = features @ self.weights
+        evidence = np.concatenate([features @ self.weights for features in feature_blocks])
         forward, backward = _forward_backward(evidence, self.transitions, chains)
         return _probability(forward + backward - evidence)
 

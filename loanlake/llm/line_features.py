@@ -83,4 +83,4 @@ class Lines:
         ]
         offsets = np.searchsorted(starts, text_starts)
         first_lines = np.repeat(np.searchsorted(breaks, text_starts[:-1]), np.diff(offsets))
-        return cls(offsets, filled - first_lines, lengths, np.column_stack(columns))
+        return cls(offsets, filled - first_lines, lengths, np.array(columns, np.float32).T)

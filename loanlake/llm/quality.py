@@ -23,6 +23,7 @@ _PENALTY = 1.0
 # Lines learn their document's label, so no training chain ever changes label. This penalty, per
 # line, keeps the field from concluding that none can.
 _STIFFNESS_PER_LINE = 1e-3
+_LINES_AT_ONCE = 1 << 14
 _LINE_FIELDS = {"line_no": "bigint", "n_bytes": "bigint", "p_good": "double"}
 
 
@@ -35,12 +36,13 @@ class QualityModel:
     spreads: np.ndarray
 
 
-def _in_context(standardized: np.ndarray, chains: Chains) -> np.ndarray:
-    """Each line's features and a 1, then the same of both its neighbours, or zeros for none."""
-    own = np.column_stack([standardized, np.ones(len(standardized))])
-    before, after = np.zeros_like(own), np.zeros_like(own)
-    before[chains.followers] = own[chains.followers - 1]
-    after[chains.followers - 1] = own[chains.followers]
+def _in_context(standardized: np.ndarray, chains: Chains, lines: np.ndarray) -> np.ndarray:
+    """Some lines' features and a 1, then the same of both their neighbours, or zeros for none."""
+    own, before, after = (
+        np.column_stack([standardized.take(at, axis=0, mode="clip"), np.ones(len(at))])
+        for at in (lines, lines - 1, lines + 1)
+    )
+    before[chains.is_first[lines]] = after[chains.is_last[lines]] = 0
     return np.hstack([own, before, after])
 
 
@@ -67,9 +69,9 @@ def learn_quality(
             for (first, end), draw in zip(pairwise(lines.offsets), draws[part].to_pylist()):
                 first += draw % max(end - first - sample_lines + 1, 1)
                 runs.append(lines.features[first:end][:sample_lines].ravel())
-        return pa.array(runs, pa.list_(pa.float64()))
+        return pa.array(runs, pa.list_(pa.float32()))
 
-    measure = column_function(docs.sparkSession, runs_of_lines, "array<double>")
+    measure = column_function(docs.sparkSession, runs_of_lines, "array<float>")
     sample = (
         docs.select("doc_id", text_bytes().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
@@ -85,7 +87,7 @@ def learn_quality(
     chains = Chains(np.append(0, np.cumsum(counts)))
     means = features.sum(axis=0) / max(len(features), 1)
     spreads = np.sqrt(((features - means) ** 2).sum(axis=0) / max(len(features), 1)) + 0.05
-    inputs = _in_context((features - means) / spreads, chains)
+    inputs = _in_context((features - means) / spreads, chains, np.arange(len(features)))
     line_labels = np.repeat(sample["quality"].to_numpy(), counts)
     stiffness = _PENALTY + _STIFFNESS_PER_LINE * len(features)
     return QualityModel(fit_field(inputs, chains, line_labels, _PENALTY, stiffness), means, spreads)
@@ -96,8 +98,10 @@ def line_marginals(spark: SparkSession, model: QualityModel) -> Column:
 
     def of_slice(texts: pa.Array) -> pa.Array:
         lines = Lines.of(texts)
-        chains = Chains(lines.offsets)
-        inputs = _in_context((lines.features - model.means) / model.spreads, chains)
+        chains, count = Chains(lines.offsets), len(lines.numbers)
+        standardized = (lines.features - model.means) / model.spreads
+        blocks = np.array_split(np.arange(count), 1 + count // _LINES_AT_ONCE)
+        inputs = (_in_context(standardized, chains, block) for block in blocks)
         columns = [lines.numbers, lines.lengths, model.field.marginals(inputs, chains)]
         fields = pa.StructArray.from_arrays(columns, list(_LINE_FIELDS))
         return pa.ListArray.from_arrays(lines.offsets.astype(np.int32), fields)

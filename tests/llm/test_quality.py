@@ -57,7 +57,7 @@ def test_marginals_and_likelihood_equal_sums_over_all_labellings():
         total = sum(weights.values())
         marginals.extend(np.average([*weights], axis=0, weights=[*weights.values()]))
         surprise -= np.log(weights[tuple(LABELS[first:end])] / total)
-    assert field.marginals(INPUTS, Chains(OFFSETS)) == pytest.approx(marginals)
+    assert field.marginals(np.split(INPUTS, 2), Chains(OFFSETS)) == pytest.approx(marginals)
     assert field.loss(INPUTS, Chains(OFFSETS), LABELS)[0] == pytest.approx(surprise)
 
 
