@@ -53,6 +53,7 @@ class Archive:
         The payload is the html in UTF-8, with null as empty. Which records are revisits is decided
         within this addition, by :func:`warc.page_heads`. Rows that tie for the largest id are all
         responses, a null id counts as the smallest, and a missing URL becomes ``about:blank``.
+        A long page is stored whole, and no pages make an addition without records.
         """
         heads = warc.page_heads(pages, fetched_at, least_revisit_bytes)
         return self._add(heads, pages.select(text_bytes("html").alias("payload")), label)

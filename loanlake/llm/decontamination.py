@@ -216,6 +216,10 @@ def find_leaks(
     whose answer is its last four words at most. A null or empty item matches nothing. Items that
     share an id, null included, count as one.
 
+    A null or empty document holds nothing, and a long one is searched to its end. Each row is
+    searched by itself, also if it repeats or has no id. If either table is empty, so is the result.
+    Other columns are ignored.
+
     The corpus is read twice to fit the space, and once per ``block_bytes`` of benchmark text to
     search it. It is never shuffled.
     """

@@ -136,8 +136,11 @@ def find_copies(docs: DataFrame) -> DataFrame:
     """Group the documents whose texts are the same bytes. The largest ``doc_id`` of each stays.
 
     One row per document: ``doc_id``, the ``keep_id`` and ``group_size`` of its group, whether it
-    is ``kept``, and its ``text_sha256`` and ``text_hash``. A null id is smaller than any other.
-    Repeated rows all count for the group's size, and are all marked alike.
+    is ``kept``, and its ``text_sha256`` and ``text_hash``.
+
+    A null text equals an empty one, and long texts are compared whole. A null id is smaller than
+    any other. Repeated rows all count for the group's size, and are all marked alike; no rows give
+    none. Other columns are ignored.
     """
     return build_hash_index(docs, scratch_folder(docs.sparkSession, "hash-index")).groups()
 

@@ -127,7 +127,12 @@ def language_of(
 def identify_languages(
     docs: DataFrame, model: LanguageModel, least_margin: float = LEAST_MARGIN
 ) -> DataFrame:
-    """Each document's ``doc_id`` with the fields of :func:`language_of`. Nothing is shuffled."""
+    """Each document's ``doc_id`` with the fields of :func:`language_of`.
+
+    A null or empty text is ``und``, and a long one is compressed whole. Each row is judged by
+    itself, also if it repeats or has no id; no rows give none. Other columns are ignored, and
+    nothing is shuffled.
+    """
     verdict = language_of(docs.sparkSession, model, least_margin)
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
@@ -135,5 +140,5 @@ def identify_languages(
 def drop_unidentified(
     docs: DataFrame, model: LanguageModel, least_margin: float = LEAST_MARGIN
 ) -> DataFrame:
-    """The documents that :func:`language_of` doesn't reject."""
+    """The documents that :func:`language_of` doesn't reject, with all their columns."""
     return docs.where(~language_of(docs.sparkSession, model, least_margin)["rejected"])

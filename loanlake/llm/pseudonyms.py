@@ -267,6 +267,10 @@ def pseudonymize(
     A span has the ``kind``, and the ``start`` and ``end`` in characters from 0. All else in a text
     stays as it is, and a null text stays null. With ``reverse`` the same key restores the original
     values, though a date's day or month can come back with a leading zero.
+
+    A long text is searched to its end. Where two forms overlap, the one that starts first counts.
+    Each row is rewritten by itself, also if it repeats or has no id; no rows give none. Other
+    columns are ignored.
     """
     replace = Pseudonymizer(key, kinds, reverse)
 

@@ -122,7 +122,9 @@ def label_lines(docs: DataFrame, model: QualityModel) -> DataFrame:
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Each document's ``doc_id``, ``score`` from 0 to 1, ``n_lines`` and ``n_bad_lines``.
 
-    Blank lines don't count, and a text without any other scores 0. Nothing is shuffled.
+    Blank lines don't count, so a null or empty text scores 0. A long text is one chain. Each row
+    is scored by itself, also if it repeats or has no id; no rows give none. Other columns are
+    ignored, and nothing is shuffled.
     """
     lines = docs.select("doc_id", line_marginals(docs.sparkSession, model).alias("lines"))
     good_bytes = F.aggregate("lines", F.lit(0.0), lambda so_far, x: so_far + x.n_bytes * x.p_good)

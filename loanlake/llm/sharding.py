@@ -82,8 +82,9 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add each row's ``row_number``, ``shard`` and ``slot``, in place of any columns so named.
 
     Rows are numbered by ``doc_id``, null first, and within one id by a hash of their content. The
-    result thus depends on the rows and the seed, not on how they are partitioned. Repeated rows
-    each get a slot of their own. All columns are carried along, so pass only those needed.
+    result thus depends on the rows and the seed, not on how they are partitioned. Every row gets a
+    slot of its own, also if it repeats and whatever its text; no rows give none. All columns are
+    carried along, so pass only those needed.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

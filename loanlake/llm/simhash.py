@@ -148,8 +148,12 @@ def find_near_copies(
     """Group documents whose fingerprints differ in ``radius`` bits at most, also through others.
 
     One row per document: ``doc_id``, ``fingerprint`` (a signed 64-bit number), ``component_id``
-    (the group's smallest id that isn't null) and ``text_hash``. Empty texts have the fingerprint
-    0 and link like any other. Only distinct fingerprints are compared, so copies cost nothing.
+    (the group's smallest id that isn't null) and ``text_hash``. Only distinct fingerprints are
+    compared, so copies cost nothing.
+
+    Null and empty texts have the fingerprint 0 and link like any other; a long text counts whole.
+    A bit on which the shingles tie is 0. A repeated row is repeated, and no rows give none. Other
+    columns are ignored.
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:

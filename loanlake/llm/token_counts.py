@@ -147,6 +147,9 @@ def count_tokens(
     ``tokenizer`` is the path of a word-level BPE tokenizer's JSON file. The count is the one that
     the ``tokenizers`` library gives without adding special tokens; the string of one in the text
     counts as that token. A text of one chunk needs no scan, and is counted where it is read.
+
+    A null or empty text has 0 bytes and 0 tokens. Each row is counted by itself, also if it repeats
+    or has no id; no rows give none. Other columns are ignored.
     """
     definition = _shared_definition(docs, tokenizer)
 
