@@ -54,8 +54,10 @@ def chosen_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     Among rows with the same id and text, the one whose other columns read lowest stays.
     """
     key, rank = spare_name("key"), spare_name("rank")
-    keyed = docs.withColumn(key, F.struct("doc_id", text_hash().alias("text_hash")))
-    found = keyed.join(chosen.select(F.struct("doc_id", "text_hash").alias(key)), key, "left_semi")
+    # One plain column that is never null lets the window below keep the join's partitions.
+    keyed = docs.withColumn(key, F.concat_ws(" ", "doc_id", text_hash()))
+    listed = chosen.select(F.concat_ws(" ", "doc_id", "text_hash").alias(key))
+    found = keyed.join(listed, key, "left_semi")
     others = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text"]
     repeats = Window.partitionBy(key).orderBy(F.struct(*others).cast("string"))
     first = found.withColumn(rank, F.row_number().over(repeats)).where(F.col(rank) == 1)
