@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from loanlake.llm.corpus import shuffle_partitions, spare_name, valid_text
 from loanlake.llm.transducer import compiled
 from loanlake.llm.word_bpe import is_word_bpe, share_tokenizer
-from loanlake.llm.workers import column_function, map_batches, ship_library, text_slices
+from loanlake.llm.workers import column_function, map_batches, prepare_workers, text_slices
 from loanlake.operators.skew import hot_keys
 from loanlake.sources.scratch import materialized
 
@@ -130,7 +130,7 @@ def pack(
     of id, and repeated rows each get a place. Other columns are carried along, except any named
     like the two new ones.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     pool = spare_name("pool")
     kept = materialized(pieces.drop("sequence_id", "offset"))
     pools = 1 + kept.count() // pool_pieces

@@ -68,7 +68,9 @@ class WordBpe:
 
     def __init__(self, definition: str) -> None:
         settings = json.loads(definition)
-        model, library = settings["model"], Tokenizer.from_str(definition)
+        model = settings["model"]
+        without_tokens = settings | {"model": model | {"vocab": {}, "merges": []}}
+        library = Tokenizer.from_str(json.dumps(without_tokens | {"added_tokens": []}))
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
         self._word_end = model["end_of_word_suffix"]
         merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])

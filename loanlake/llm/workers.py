@@ -18,6 +18,7 @@ from loanlake.sources.scratch import scratch_folder
 # Array code takes some tens of bytes per byte of text, so it gets about this much text at a time.
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "loanlake-for-workers.zip"
 _SHIPPING = Lock()
 
@@ -30,8 +31,13 @@ def _zipped_library() -> bytes:
     return content.getvalue()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, where it need not be installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on the executors, where it need not be installed.
+
+    Unless the session has its own limit, Arrow batches also get one that suits rows of text.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
     with _SHIPPING:
         if not any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
             target = scratch_folder(spark, "code") / _ARCHIVE
@@ -43,7 +49,7 @@ def column_function(
     spark: SparkSession, function: Callable[..., pa.Array], result_type: str
 ) -> Callable[..., Column]:
     """Turn a function of Arrow arrays into a function of Spark columns."""
-    ship_library(spark)
+    prepare_workers(spark)
     return F.arrow_udf(function, result_type)
 
 
@@ -53,7 +59,7 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """Transform each partition as a stream of Arrow batches."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
