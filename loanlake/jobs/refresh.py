@@ -28,8 +28,8 @@ def refresh_reports(
     """Apply a snapshot's corrections to a raw history, and bring the eight summary reports along.
 
     The first run reads the whole history, to make the digest and any reports that are missing.
-    From then on, every change to the history must come through here. A run that follows a stop
-    redoes the same periods, and so leaves history and reports in agreement.
+    From then on, every change to the history must come through here, with the same ``country``. A
+    run that follows a stop redoes the same periods, and so leaves history and reports in agreement.
 
     Returns each line of each report with its ``old_figure`` and ``new_figure``.
     """

@@ -1,7 +1,10 @@
 """Tables in Spark's catalog: declaring them over files, scanning them, and bucketing them."""
 
+import json
 import re
 from collections.abc import Mapping
+from dataclasses import replace
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -42,15 +45,20 @@ def declare_table(
 def declare_partitioned(
     name: str, location: Folder, schema: StructType, source: str, partition_by: str | None
 ) -> None:
-    """As :func:`declare_table`, for files in a folder per value of a column, if one is given."""
-    if partition_by is not None:
-        location.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {checked_name(name)} ({schema.toNullable().toDDL()}) "
-            f"USING {checked_name(source)} PARTITIONED BY (`{partition_by}`) "
-            f"LOCATION {location.absolute_path!r}"
-        )
-        location.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-    declare_table(name, location, schema, source)
+    """As :func:`declare_table`, for files in a folder per value of a column, if one is given.
+
+    A table of that name over another folder is an error.
+    """
+    sql, path = location.spark.sql, location.absolute_path
+    partitioning = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+    sql(
+        f"CREATE TABLE IF NOT EXISTS {checked_name(name)} ({schema.toNullable().toDDL()}) "
+        f"USING {checked_name(source)} {partitioning} LOCATION {path!r}"
+    )
+    declared = json.loads(sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0]).get("location", "/")
+    if unquote(replace(location, path=declared).absolute_path) != unquote(path):
+        raise ValueError(f"the catalog's {name} is not the table at {path}")
+    sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if partition_by else f"REFRESH TABLE {name}")
 
 
 def declare_dump(name: str, location: Folder, schema: StructType = STATEMENT) -> None:

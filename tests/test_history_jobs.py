@@ -69,6 +69,14 @@ def test_a_table_gives_its_live_rows_by_name_and_by_path_after_every_job(spark,
     assert spark.newSession().table(name).count() == 2
 
 
+def test_a_name_that_belongs_to_another_table_is_refused(spark, folder, name):
+    rows = statements(spark, ("a", JAN))
+    StoredTable.create(folder / "it's here", rows.schema, PERIOD, name=name).append(rows)
+    with pytest.raises(ValueError, match="is not the table"):
+        StoredTable.create(folder / "elsewhere", rows.schema, PERIOD, name=name)
+    assert spark.table(name).count() == 1
+
+
 def test_every_stage_of_the_upkeep_leaves_its_rejected_rows(spark, folder, name):
     files = lines(spark, {"history/a": ["titles", "cut"], "latest/a": ["", delivery_line("", "z")]})
     additions = statements(spark, ("x", None), ("a", JAN))
