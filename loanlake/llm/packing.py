@@ -93,9 +93,12 @@ def cut_pieces(
     """Tokenize each document, end it with ``end_id``, and cut it every ``max_tokens`` tokens.
 
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it),
-    ``length``, and ``ids`` as little-endian unsigned 32-bit numbers. An empty text is one piece
-    that holds only the end. ``tokenizer`` is the path of any JSON file of the ``tokenizers``
-    library. A word-level BPE tokenizer runs compiled, which gives the same ids much faster.
+    ``length``, and ``ids`` as little-endian unsigned 32-bit numbers. ``tokenizer`` is the path of
+    any JSON file of the ``tokenizers`` library. A word-level BPE tokenizer runs compiled, which
+    gives the same ids much faster.
+
+    A null or empty text is one piece that holds only the end. Each row is cut by itself, also if it
+    repeats or has no id; no rows give none. Other columns are ignored.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer)
     compiles = is_word_bpe(definition.value)
