@@ -55,16 +55,17 @@ def learn_languages(
     """
     labelled = docs.select("doc_id", F.col("lang").cast("string"), valid_text().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    frequencies = materialized(labelled.groupBy("lang").count())
+    content, identity = F.xxhash64("text"), F.xxhash64("doc_id", "text")
+    counts = F.count("*").alias("count"), F.approx_count_distinct(identity).alias("different")
+    frequencies = materialized(labelled.groupBy("lang").agg(*counts))
     size = min(dictionary_bytes, MODEL_BYTES // max(frequencies.count(), 1))
 
-    content, draw = F.xxhash64("text"), F.pmod(F.xxhash64("doc_id", "text"), F.col("count"))
     start = 1 + F.pmod(content, F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(1)))
     excerpt = F.substring("text", start.cast("int"), _EXCERPT_CHARACTERS)
     excerpts = F.slice(F.sort_array(F.collect_set("excerpt")), 1, sample_documents)["text"]
     rows = (
         join_lookup(labelled, frequencies, ["lang"], "inner")
-        .where(draw < sample_documents)
+        .where(F.pmod(identity, F.col("different")) < sample_documents)
         .withColumn("excerpt", F.struct(content.alias("order"), excerpt.alias("text")))
         .groupBy("lang", "count")
         .agg(F.left(F.array_join(excerpts, " "), F.lit(2 * size)).alias("sample"))
