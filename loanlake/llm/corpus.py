@@ -54,11 +54,12 @@ def chosen_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     Among rows with the same id and text, the one whose other columns read lowest stays.
     """
     key, rank = spare_name("key"), spare_name("rank")
-    # One plain column that is never null lets the window below keep the join's partitions.
+    # One plain column that is never null lets the join keep the window's partitions.
     keyed = docs.withColumn(key, F.concat_ws(" ", "doc_id", text_hash()))
     listed = chosen.select(F.concat_ws(" ", "doc_id", "text_hash").alias(key))
-    found = keyed.join(listed, key, "left_semi")
     others = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text"]
+    # Spark keeps each task's first row of a key ahead of the shuffle, so repeats can't pile up.
     repeats = Window.partitionBy(key).orderBy(F.struct(*others).cast("string"))
-    first = found.withColumn(rank, F.row_number().over(repeats)).where(F.col(rank) == 1)
-    return first.drop(key, rank)
+    first = keyed.withColumn(rank, F.row_number().over(repeats)).where(F.col(rank) == 1)
+    # A semi join would be moved below the window.
+    return first.join(listed.distinct(), key).drop(key, rank)

@@ -1,5 +1,6 @@
 """The extendible-hash index, against grouping by brute force."""
 
+import re
 from collections import Counter
 from hashlib import sha256
 
@@ -61,10 +62,13 @@ def test_a_group_with_half_of_all_rows_has_several_owners(spark, folder):
     }
 
 
-def test_one_row_stays_of_each_text_even_if_ids_repeat(spark):
+def test_one_row_stays_of_each_text_even_if_ids_repeat(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     docs = documents(spark, [(1, "a"), (1, "b"), (2, "a", "y"), (2, "a", "x"), (None, "c")] * 2)
     kept = drop_copies(docs)
     assert kept.columns == docs.columns
+    assert plan_of(kept).count("Exchange hashpartitioning(key_") == 2
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(kept))
     found = values(kept, "text", "doc_id", "lang")
     assert found == [("a", 2, "x"), ("b", 1, None), ("c", None, None)]
 
