@@ -57,7 +57,7 @@ class Folder:
 
     @cached_property
     def _path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -140,9 +140,11 @@ class Folder:
         if target.exists():
             for child in self.children():
                 child._rename(target / child.name)
-        else:
-            self._file_system.mkdirs(target._path.getParent())
-            self._rename(target)
+            return
+        parent = target._path.getParent()
+        if not self._file_system.exists(parent):
+            self._file_system.mkdirs(parent)
+        self._rename(target)
 
     def _rename(self, target: Folder) -> None:
         if not self._file_system.rename(self._path, target._path):
