@@ -94,10 +94,9 @@ class WordBpe:
 
     def step(self, state: str, character: str) -> tuple[str, list[int]]:
         """The state after a character of prepared text, and the ids of the tokens now settled."""
-        kind, word = state[0], state[1:]
         if character in self._special_ids:
-            return START, [*self._finish(word), self._special_ids[character]]
-        ids = []
+            return START, [*self.step(state, " ")[1], self._special_ids[character]]
+        kind, word, ids = state[0], state[1:], []
         for next_kind, spelling in self._lowered(character):
             if kind == _CONTRACTION:
                 if spelling and any(whole.startswith(word + spelling) for whole in CONTRACTIONS):

@@ -20,7 +20,7 @@ PIECES = [
     *("<|endoftext|>", "<|startoftext|>", "<|", "</w>", "the", "ing"),
 ]
 TRICKY = [
-    "They'll say we're 'really' o'clock's?!'s 'l 'v' <|endoftext|><|ENDOFTEXT|>",
+    "They'll say we're 'really' o'clock's?!'s 'l 'v' 'r<|endoftext|><|ENDOFTEXT|>",
     "x" + "a" * 700,
     "=" * 900 + " " + "😀" * 150,
     "é" * 100 + "ΟΔΟΣ İstanbul 1234567890",
