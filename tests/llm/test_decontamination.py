@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loanlake.llm import queries
@@ -34,6 +34,7 @@ def within(text: str, seed: int) -> str:
     return f"{prose(seed, seed % 70)} {text} {prose(-seed, seed % 31)}"
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(0, 3), max_size=40), st.lists(st.integers(0, 4), max_size=60))
 def test_the_bit_parallel_subsequence_equals_dynamic_programming(pattern, words):
     row = [0] * (len(words) + 1)

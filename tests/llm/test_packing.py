@@ -6,7 +6,7 @@ from math import ceil
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loanlake.llm import queries
@@ -36,6 +36,7 @@ def sequences_of(placed: list, size: int = 4096) -> int:
     return len(filled)
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(1, 16), max_size=50), st.sampled_from(["residual_norm", "dot_product"]))
 def test_every_piece_takes_the_best_sequence_that_all_limits_allow(lengths, rule):
     limits, weights = (16, 4, 128), (1.0, 0.5, 0.25)

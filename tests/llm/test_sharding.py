@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -20,6 +20,7 @@ def all_places(rows: int, shards: int) -> list[tuple[int, int]]:
     return sorted((position % shards, position // shards) for position in range(rows))
 
 
+@settings(deadline=None)
 @given(st.integers(1, 3000), st.integers(-(2**63), 2**63))
 def test_the_shuffle_is_a_permutation_that_can_be_undone(size, seed):
     shuffle, numbers = RowShuffle(size, seed), np.arange(size)

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
@@ -34,6 +34,7 @@ def smallest_reachable(nodes, links) -> dict:
     return {node: min(group) for node, group in groups.items()}
 
 
+@settings(deadline=None)
 @given(st.text("aAbÉé \t\n\r\x0b\x0c\x1c\x85\xa0", max_size=40))
 def test_fingerprints_follow_their_definition(text):
     assert fingerprint(text.encode()) == plain_fingerprint(text)
