@@ -5,6 +5,7 @@ compressor may copy from. A text is compressed with each, and is of the language
 smallest. If the runner-up does nearly as well, the text is rejected as unidentified.
 """
 
+import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -24,12 +25,16 @@ LEAST_MARGIN = 0.02
 # All dictionaries together are broadcast. With very many languages, each shrinks to fit in this.
 MODEL_BYTES = 32 << 20
 
-_LEVEL = 5
+_LEVEL = 7
 # A long text would soon learn more from itself than from the dictionary, so it goes in blocks.
 _BLOCK_BYTES = 4096
+# A block that hardly shrinks is stored as it is, and then has one size under all dictionaries. This
+# ending always shrinks, so that the few matches of a short text count too.
+_PADDING = bytes(64)
 _EXCERPT_CHARACTERS = 1024
 _TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _NOT_LANGUAGE = (string.digits + string.punctuation).encode()
+_WIDE_GAP = re.compile(b"  +")
 _VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
 
@@ -41,7 +46,8 @@ class LanguageModel:
 
 
 def _normalized(text: str) -> bytes:
-    return text.lower().encode().translate(_TO_SPACES, _NOT_LANGUAGE)
+    """The words in lower case, without digits and punctuation, each between single spaces."""
+    return _WIDE_GAP.sub(b" ", f" {text.lower()} ".encode().translate(_TO_SPACES, _NOT_LANGUAGE))
 
 
 def learn_languages(
@@ -89,8 +95,8 @@ def _compressor(sample: bytes) -> zstandard.ZstdCompressor:
 
 
 def _compressed_sizes(text: str, compressors: Sequence[zstandard.ZstdCompressor]) -> list[int]:
-    data = memoryview(_normalized(text))
-    blocks = [data[start : start + _BLOCK_BYTES] for start in range(0, len(data), _BLOCK_BYTES)]
+    data = _normalized(text)
+    blocks = [data[at : at + _BLOCK_BYTES] + _PADDING for at in range(0, len(data), _BLOCK_BYTES)]
     return [sum(len(compressor.compress(block)) for block in blocks) for compressor in compressors]
 
 
