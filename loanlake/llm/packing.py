@@ -23,13 +23,15 @@ from loanlake.llm.corpus import shuffle_partitions, spare_name, valid_text
 from loanlake.llm.transducer import compiled
 from loanlake.llm.word_bpe import is_word_bpe, share_tokenizer
 from loanlake.llm.workers import column_function, map_batches, prepare_workers, text_slices
-from loanlake.operators.skew import hot_keys
+from loanlake.operators.skew import join_lookup
 from loanlake.sources.scratch import materialized
 
 # About this many pieces are packed together. Each such pool can end on one part-filled sequence.
 POOL_PIECES = 8192
 
 _POOL_BIT = 32
+# Up to this many rows with one id and piece number stay together in a pool.
+_FEW_REPEATS = 16
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -123,6 +125,24 @@ def cut_pieces(
     return map_batches(texts, cut, from_arrow_schema(_PIECES))
 
 
+def _dealt(pieces: DataFrame, pool: str, pools: int) -> DataFrame:
+    """Give pieces that are kept in files a column ``pool``, by a hash of their id and number.
+
+    Where many rows share those, their place in the files tells them apart.
+    """
+    identity, repeats = spare_name("identity"), spare_name("repeats")
+    hashed = pieces.withColumn(identity, F.xxhash64("doc_id", "piece"))
+    counted = hashed.groupBy(identity).agg(F.count("*").alias(repeats))
+    crowded = materialized(counted.where(F.col(repeats) > _FEW_REPEATS))
+    numbered = hashed.withColumn(pool, F.monotonically_increasing_id())
+    place = F.when(F.col(repeats).isNotNull(), F.col(pool))
+    return (
+        join_lookup(numbered, crowded, [identity])
+        .withColumn(pool, F.pmod(F.xxhash64(identity, place), F.lit(pools)))
+        .drop(identity, repeats)
+    )
+
+
 def pack(
     pieces: DataFrame, capacity: Capacity = Capacity(), pool_pieces: int = POOL_PIECES
 ) -> DataFrame:
@@ -137,11 +157,7 @@ def pack(
     pool = spare_name("pool")
     kept = materialized(pieces.drop("sequence_id", "offset"))
     pools = 1 + kept.count() // pool_pieces
-    identity = F.xxhash64("doc_id", "piece")
-    # Masses of repeats of one piece are told apart by their place in the kept files.
-    is_hot = identity.isin(hot_keys(kept, ["doc_id", "piece"]))
-    repeat = F.when(is_hot, F.monotonically_increasing_id())
-    dealt = kept.withColumn(pool, F.pmod(F.xxhash64(identity, repeat), F.lit(pools)))
+    dealt = _dealt(kept, pool, pools)
 
     def pack_pool(key: tuple, rows: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]

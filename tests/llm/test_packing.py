@@ -99,3 +99,12 @@ def test_the_sample_documents_need_hardly_more_sequences_than_their_tokens(spark
     placed = queries.packed_documents(spark, sample_data).collect()
     assert_same_rows([row[:5] for row in placed], expected_pieces(rows))
     assert sequences_of(placed) <= ceil(sum(row.length for row in placed) / 4096) + 1
+
+
+@pytest.mark.parametrize("doc_id", ["NULL", "7", "id % 4"])
+def test_repeated_ids_do_not_overfill_a_pool_however_small_their_files(spark, doc_id):
+    columns = [f"bigint({doc_id}) AS doc_id", "0 AS piece", "9L AS length"]
+    placed = pack(spark.range(6000).selectExpr(*columns), pool_pieces=200)
+    pools = placed.selectExpr("shiftright(sequence_id, 32) AS pool").groupBy("pool").count()
+    sizes = [row["count"] for row in pools.collect()]
+    assert sum(sizes) == 6000 and max(sizes) < 400
