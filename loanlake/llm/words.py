@@ -5,9 +5,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh64_intdigest
 
-# Longer words are told apart by their length and by this many of their bytes.
-_HASHED_BYTES = 64
+# Words of up to this many bytes are hashed all at once, and the rare longer ones one by one.
+_SHORT_WORD_BYTES = 64
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _IS_WORD_BYTE = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 # A character beyond ASCII that either is a word by itself, or is no part of any.
@@ -37,16 +38,18 @@ def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def span_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of the data, taken eight bytes at a time."""
+    """A 64-bit hash of all the bytes of each span of the data."""
     eight_from = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
     first = eight_from[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
     hashes = scramble(first) + lengths.view(np.uint64)
     longer = np.flatnonzero(lengths > 8)
-    for done in range(8, _HASHED_BYTES, 8):
+    for done in range(8, _SHORT_WORD_BYTES, 8):
         left = lengths[longer] - done
         following = eight_from[starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
         hashes[longer] = scramble(hashes[longer] ^ following)
         longer = longer[left > 8]
+    for span in longer:
+        hashes[span] = xxh64_intdigest(data[starts[span] : starts[span] + lengths[span]])
     return hashes
 
 
