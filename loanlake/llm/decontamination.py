@@ -217,8 +217,8 @@ def find_leaks(
     share an id, null included, count as one.
 
     A null or empty document holds nothing, and a long one is searched to its end. Each row is
-    searched by itself, also if it repeats or has no id. If either table is empty, so is the result.
-    Other columns are ignored.
+    searched by itself, and rows that share an id, null included, report their best match together.
+    If either table is empty, so is the result. Other columns are ignored.
 
     The corpus is read twice to fit the space, and once per ``block_bytes`` of benchmark text to
     search it. It is never shuffled.
@@ -231,18 +231,21 @@ def find_leaks(
         F.concat_ws(" ", valid_text(), answer).alias("text"),
         answer.alias("answer"),
     )
+    items = materialized(items.distinct())
     space = fit_latent_space(texts, items, settings)
     shared_space = context.broadcast(space)
 
     blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
     found = []
     for number in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == number)
+        chosen = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == number)
         block = context.broadcast(QueryBlock.of(chosen.toArrow(), space, rules))
         found.append(materialized(_search(texts, shared_space, block, rules)))
         block.destroy()
     shared_space.destroy()
-    return reduce(DataFrame.union, found)
+    best = F.max(F.struct("lcs_share", "answer_found", "first_word", "cosine")).alias("best")
+    leaks = reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(best)
+    return leaks.select("doc_id", "item_id", "best.*").select(_LEAKS.names)
 
 
 def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from loanlake.llm import queries
 from loanlake.llm.decontamination import (
     LeakRules,
+    QueryBlock,
     common_subsequence_length,
     drop_contaminated,
     find_leaks,
@@ -53,6 +54,12 @@ def test_words_ignore_case_and_punctuation_in_any_script():
     assert words[0].tolist() == words[2].tolist()
 
 
+def test_long_words_are_told_apart_by_any_of_their_bytes():
+    texts = ["a" * at + "b" + "a" * (199 - at) for at in range(200)]
+    hashes = Words.of(pa.array(texts * 2)).hashes.tolist()
+    assert len(set(hashes)) == 200 and hashes[:200] == hashes[200:]
+
+
 def test_a_word_counts_once_per_passage_of_the_whole_corpus(spark):
     rows = documents(spark, enumerate(["a " * 65, "a b", ""])).select("text").repartition(3)
     counts, passages = passage_counts(rows)
@@ -109,6 +116,22 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
     assert kept.columns == docs.columns and values(kept, "doc_id") == [1, 2, 3]
 
 
+def test_items_that_share_an_id_or_repeat_do_not_overfill_a_block(spark, monkeypatch):
+    sizes, make_block = [], QueryBlock.of
+
+    def measured(items, space, rules):
+        sizes.append(len(items))
+        return make_block(items, space, rules)
+
+    monkeypatch.setattr(QueryBlock, "of", measured)
+    texts = [text for _, text in ITEMS[:60]]
+    benchmark = table(spark, "benchmark", [(7, text) for text in texts + texts[:1] * 500])
+    docs = documents(spark, [(1, " ".join(texts)), (2, prose("clean"))])
+    leaks = find_leaks(docs, benchmark, block_bytes=len("".join(texts)) // 2)
+    assert sum(sizes) == 60 and max(sizes) <= 30
+    assert values(leaks, "doc_id", "item_id", "lcs_share") == [(1, 7, 1)]
+
+
 @pytest.mark.parametrize(
     ("rows", "items"), [([], ITEMS[:2]), (ODD[:6], []), ([], []), (ODD[:2], [(1,)])]
 )
