@@ -143,13 +143,15 @@ def is_endless() -> Column:
 def clean(rows: DataFrame, lookups: Lookups = Lookups()) -> DataFrame:
     """Clean raw statements. Repeated rows stay, and the columns come out in export order."""
     rows = drop_unusable(rows)
-    if lookups.countries is not None:
-        rows = repair_guarantors(rows, lookups.countries)
-    rows = label_blanks(rows)
+    rows = label_blanks(rows, ["borrower"])
+    # The dictionary can outgrow a broadcast. Joined first, it still lets filters reach the scan.
     if lookups.translations is not None:
         rows = translate_borrowers(rows, lookups.translations)
+    if lookups.countries is not None:
+        rows = repair_guarantors(rows, lookups.countries)
     return (
-        rows.transform(standardize_text)
+        label_blanks(rows, [name for name in LABEL_COLUMNS if name != "borrower"])
+        .transform(standardize_text)
         .transform(fill_numbers)
         .transform(fill_dates)
         .transform(with_durations)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,20 +36,32 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     return [row.key for row in frequent.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
 
 
+def _origin(rows: DataFrame) -> Column:
+    """A number for the file split that a row was read from, or failing that for its partition.
+
+    Spark moves no filter past a partition's number, whereas a split is a column like any other.
+    """
+    try:
+        source = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.spark_partition_id()
+    return F.xxhash64(source["file_path"], source["file_block_start"])
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: Sequence[int], how: str = "left"
 ) -> DataFrame:
     """Join rows to a table with one row per key, spreading each ``hot`` key over many tasks.
 
     The lookup's rows for those keys are copied to every slice. A row goes to the slice of the
-    partition it comes from. That parts even identical rows, and unlike a random salt it stays the
-    same when a task is run again.
+    split or partition it comes from. That parts even identical rows, and unlike a random salt it
+    stays the same when a task is run again.
     """
     # Equal keys of different types hash differently, so the sides would disagree on which are hot.
     if not hot or rows.select(*on).dtypes != lookup.select(*on).dtypes:
         return rows.join(lookup, list(on), how)
     is_hot = F.expr(f"{_key_hash(on)} IN ({', '.join(f'{key}L' for key in hot)})")
-    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % SLICES).otherwise(0))
+    salted = rows.withColumn(_SALT, F.when(is_hot, F.pmod(_origin(rows), SLICES)).otherwise(0))
     last_slice = F.when(is_hot, SLICES - 1).otherwise(0)
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_slice)))
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)

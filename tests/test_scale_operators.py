@@ -14,12 +14,13 @@ from loanlake.analytics.borrowers import similar_names
 from loanlake.analytics.reports import region_share_of_year
 from loanlake.jobs.formats import bucket_by_row_id
 from loanlake.operators import running
+from loanlake.operators.cleaning import clean
 from loanlake.operators.graphs import connected_components, page_rank, walk
-from loanlake.operators.sizing import fill_cores
+from loanlake.operators.sizing import fill_cores, scanned_bytes
 from loanlake.operators.skew import join_lookup, with_group_summary
 from loanlake.plans import exposure, reports
 from loanlake.plans.reports_sql import CLEAN_STATEMENTS
-from loanlake.sources.tables import read_history
+from loanlake.sources.tables import read_history, read_lookups
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.local_spark import plan_of
 from tests.rows import FEB, JAN, raw, values
@@ -53,6 +54,15 @@ def test_a_large_lookup_spreads_identical_rows(spark, without_broadcast, how, ho
     assert_same_rows(joined.collect(), rows.join(lookup, "key", how).collect())
 
 
+def test_identical_rows_are_spread_by_their_files(spark, folder, without_broadcast):
+    made = spark.range(0, 20_000, 1, 64).selectExpr("0L AS key", "'mine' AS _metadata")
+    made.write.parquet((folder / "rows").path)
+    lookup = spark.range(400).selectExpr("id AS key", "id + 7 AS found")
+    joined = join_lookup(spark.read.parquet((folder / "rows").path), lookup, ["key"])
+    assert largest_task_share(joined) < 0.5
+    assert joined.collect() == [(0, "mine", 7)] * 20_000
+
+
 def test_a_lookup_with_a_narrower_key_type_still_matches(spark, skewed, without_broadcast):
     lookup = spark.range(400).selectExpr("int(id) AS key")
     found = join_lookup(skewed, lookup, ["key"], "left_semi")
@@ -74,6 +84,22 @@ def test_cleaning_is_the_same_with_salted_lookups(spark, awkward_data, without_b
     assert_matches_sql(cleaned, CLEAN_STATEMENTS, awkward_data)
 
 
+def test_a_filter_reaches_the_scan_past_a_salted_dictionary(spark, configure, large_data):
+    history, lookups = read_history(spark, large_data), read_lookups(spark, large_data)
+
+    def cancelled():
+        return clean(history, lookups).where("loan_status = 'Fully Cancelled'")
+
+    wanted = cancelled().collect()
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    configure("spark.sql.autoBroadcastJoinThreshold", scanned_bytes(lookups.countries))
+    plan = plan_of(cancelled())
+    assert "_salt" in plan
+    assert re.search(r"PushedFilters: .*EqualTo\(loan_status,Fully Cancelled\)", plan)
+    assert wanted
+    assert_same_rows(cancelled().collect(), wanted)
+
+
 def test_cleaning_broadcasts_small_lookups(spark, sample_data):
     plan = plan_of(reports.clean_statements(spark, sample_data))
     assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
