@@ -1,8 +1,9 @@
 """Finding benchmark items in training documents, also where they are reworded.
 
 Retrieval comes first: overlapping passages of every document are compared with the passages of
-every item, by their cosine in a latent semantic space. Each candidate is then verified on the
-words themselves, by their longest common subsequence and by whether the item's answer is there.
+every item, by their cosine in a latent semantic space. Such a space blurs rare words, so verbatim
+runs of an item's words are also looked up exactly. Each candidate is then verified on the words
+themselves, by their longest common subsequence and by whether the item's answer is there.
 """
 
 from collections.abc import Iterator
@@ -29,6 +30,8 @@ BLOCK_BYTES = 8 << 20
 _STRIDE = PASSAGE_WORDS // 2
 _CLOSING_WORDS = 4
 _COSINES_AT_ONCE = 1 << 18
+_RUN_FACTOR = 0x9E3779B97F4A7C15
+_OPENING_BITS = 23
 _LEAKS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -46,7 +49,9 @@ class LeakRules:
     """When a passage of a document counts as a passage of a benchmark item.
 
     It is a candidate if its cosine is at least ``cosine_share`` of that which a verbatim copy would
-    have. It is a leak if ``lcs_share`` of the item passage's words, and ``least_words`` at least,
+    have, or if it starts a verbatim run of as many words as a leak needs, whatever its cosine.
+
+    It is a leak if ``lcs_share`` of the item passage's words, and ``least_words`` at least,
     come in the same order within a stretch half as long again. Where the item's answer is there as
     well, the ``answered`` limits apply instead. An item with fewer words must be there whole, and
     one of fewer than ``shortest_item`` is so likely to be there by chance that it never counts.
@@ -65,6 +70,10 @@ class LeakRules:
         least = self.answered_least_words if answered else self.least_words
         return min(length, max(least, ceil(share * length)))
 
+    def shortest_run(self, length: int) -> int:
+        """The fewest words in a row that can be a leak of an item passage of this length."""
+        return min(self.words_needed(length, answered) for answered in (False, True))
+
 
 def common_subsequence_length(places: dict[int, int], length: int, words: list[int]) -> int:
     """The length of the longest common subsequence of a pattern and the words.
@@ -114,20 +123,80 @@ class ItemPassage:
         return common_subsequence_length(self.places, self.length, words)
 
 
+def _run_keys(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each start."""
+    keys = np.zeros(len(starts), np.uint64)
+    for place in range(length):
+        keys += hashes[place:][starts]
+        keys *= _RUN_FACTOR
+    return keys
+
+
+def _opening_slots(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    return (_run_keys(hashes, starts, length) >> (64 - _OPENING_BITS)).view(np.int64)
+
+
+@dataclass(frozen=True)
+class RunIndex:
+    """The sorted hashes of all the shortest runs of words that can be a leak, with their passages.
+
+    ``openings`` marks the hashes of their first words, which rules out most places at one look.
+    """
+
+    lengths: list[int]
+    openings: np.ndarray
+    keys: np.ndarray
+    passages: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words, spans: list[tuple[int, int]], rules: LeakRules) -> "RunIndex":
+        """Index passages, each given by its first place among all the words and by its length."""
+        firsts, sizes = np.array(spans, np.int64).reshape(-1, 2).T
+        needed = np.array([rules.shortest_run(size) for _, size in spans], np.int64)
+        passages, places = np.nonzero(np.arange(PASSAGE_WORDS) <= (sizes - needed)[:, None])
+        starts, lengths = firsts[passages] + places, np.unique(needed).tolist()
+        keys = np.empty(len(starts), np.uint64)
+        for length in lengths:
+            chosen = needed[passages] == length
+            keys[chosen] = _run_keys(words.hashes, starts[chosen], length)
+        openings = np.zeros(1 << _OPENING_BITS, bool)
+        openings[_opening_slots(words.hashes, starts, min(lengths, default=0))] = True
+        order = np.argsort(keys)
+        return cls(lengths, openings, keys[order], passages[order])
+
+    def find(self, words: Words) -> np.ndarray:
+        """A row per run in the texts, in order: its text, first word and range of ``passages``."""
+        shortest = min(self.lengths, default=1)
+        starts = np.arange(len(words.hashes) - shortest + 1)
+        starts = starts[self.openings[_opening_slots(words.hashes, starts, shortest)]]
+        texts = np.searchsorted(words.offsets, starts, "right") - 1
+        found = [np.empty((0, 4), np.int64)]
+        for length in self.lengths:
+            fits = starts + length <= words.offsets[texts + 1]
+            starts, texts = starts[fits], texts[fits]
+            keys = _run_keys(words.hashes, starts, length)
+            low, high = (np.searchsorted(self.keys, keys, side) for side in ("left", "right"))
+            runs = np.column_stack([texts, starts - words.offsets[texts], low, high])
+            found.append(runs[low < high])
+        runs = np.concatenate(found)
+        return runs[np.lexsort((runs[:, 1], runs[:, 0]))]
+
+
 @dataclass(frozen=True)
 class QueryBlock:
-    """Item passages with their unit vectors, and the cosine at which each has a candidate."""
+    """Item passages with their unit vectors, and the cosine and runs that give each a candidate."""
 
     passages: list[ItemPassage]
     directions: np.ndarray
     least_cosines: np.ndarray
+    runs: RunIndex
 
     @classmethod
     def of(cls, items: pa.Table, space: LatentSpace, rules: LeakRules) -> "QueryBlock":
         """Cut items into passages. Each has an ``item_id``, a whole ``text``, an ``answer``."""
         words, answers = (Words.of(items[name].combine_chunks()) for name in ("text", "answer"))
         terms = Words(space.vocabulary.terms(words), words.offsets)
-        passages, term_rows = [], []
+        passages, term_rows, spans = [], [], []
         for item, item_id in enumerate(items["item_id"].to_pylist()):
             count = len(words[item])
             if count < rules.shortest_item:
@@ -142,6 +211,7 @@ class QueryBlock:
                     places[word] = places.get(word, 0) | 1 << place
                 passages.append(ItemPassage(item_id, count - last, places, answer, last - start))
                 term_rows.append(np.pad(terms[item][span], (0, PASSAGE_WORDS - count + last)))
+                spans.append((words.offsets[item] + start, count - last))
 
         vectors = space.embed(np.array(term_rows, np.int32).reshape(-1, PASSAGE_WORDS))
         norms = _lengths(vectors)
@@ -149,7 +219,8 @@ class QueryBlock:
         others = np.array([max(PASSAGE_WORDS - one.length, _STRIDE // 2) for one in passages])
         of_copy = norms / np.sqrt(norms**2 + others * space.word_energy)
         least_cosines = (rules.cosine_share * of_copy).astype(np.float32)
-        return cls(passages, vectors / norms[:, None], least_cosines)
+        runs = RunIndex.of(words, spans, rules)
+        return cls(passages, vectors / norms[:, None], least_cosines, runs)
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:
@@ -159,17 +230,26 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
 def candidates(
     words: Words, space: LatentSpace, block: QueryBlock
 ) -> Iterator[tuple[int, int, int, float]]:
-    """Each close pair, as the text, the first word of its passage, the item passage and cosine."""
+    """Each pair that is close or shares a run of words.
+
+    It comes as the text, the first word of its passage, the item passage and their cosine.
+    """
     term_rows, row_offsets = words.in_rows(space.vocabulary.terms(words), _STRIDE)
     texts = np.repeat(np.arange(len(row_offsets) - 1), np.diff(row_offsets))
     halves = space.embed(term_rows)
     vectors = halves.copy()
     np.add(halves[:-1], halves[1:], out=vectors[:-1], where=(texts[:-1] == texts[1:])[:, None])
     vectors /= _lengths(vectors)[:, None]
+    runs = block.runs.find(words)
+    run_rows = row_offsets[runs[:, 0]] + runs[:, 1] // _STRIDE
     step = 1 + _COSINES_AT_ONCE // (1 + len(block.passages))
     for first in range(0, len(vectors), step):
         cosines = vectors[first : first + step] @ block.directions.T
-        close = np.flatnonzero(cosines >= block.least_cosines)
+        is_candidate = cosines >= block.least_cosines
+        here = slice(*np.searchsorted(run_rows, [first, first + step]))
+        for row, (low, high) in zip(run_rows[here].tolist(), runs[here, 2:].tolist()):
+            is_candidate[row - first, block.runs.passages[low:high]] = True
+        close = np.flatnonzero(is_candidate)
         rows, queries = np.unravel_index(close, cosines.shape)
         text = texts[first + rows]
         starts = (first + rows - row_offsets[text]) * _STRIDE

@@ -18,12 +18,22 @@ from loanlake.llm.decontamination import (
     find_leaks,
     flag_contaminated,
 )
-from loanlake.llm.latent_space import SpaceSettings, passage_counts, randomised_svd
+from loanlake.llm.latent_space import (
+    SpaceSettings,
+    fit_latent_space,
+    passage_counts,
+    randomised_svd,
+)
 from loanlake.llm.words import Words
 from tests.llm.texts import LONG, ODD, documents, prose, stored, table
 from tests.rows import values
 
 ITEMS = [(number, prose(f"item {number}", 14 + number % 60)) for number in range(150)]
+# Identifiers made up for the tests: 18,000 distinct ones in long items, and more in short items.
+CODES = [
+    (number, " ".join(f"code{number}x{at}" for at in range(length)))
+    for number, length in enumerate([*range(4, 34), *[30] * 600], start=1000)
+]
 
 
 def reworded(text: str, share: float) -> str:
@@ -90,6 +100,32 @@ def test_retrieval_finds_nearly_all_that_verifying_every_passage_would(spark):
     assert found <= wanted and len(found) >= 0.98 * len(wanted)
 
 
+def test_every_word_of_a_large_benchmark_has_a_weight(spark):
+    corpus = documents(spark, enumerate(map(prose, range(50))))
+    space = fit_latent_space(corpus, table(spark, "benchmark", CODES))
+    terms = space.vocabulary.terms(Words.of(pa.array([text for _, text in CODES])))
+    assert np.count_nonzero(space.term_vectors[terms].any(axis=1)) == len(terms)
+    assert len(set(terms.tolist())) > SpaceSettings().max_terms
+
+
+def test_items_of_rare_words_are_found_in_a_large_benchmark(spark):
+    planted = [(number, within(text, number)) for number, text in CODES[:40]]
+    docs = documents(spark, [*planted, (1, LONG)])
+    leaks = find_leaks(docs, table(spark, "benchmark", ITEMS + CODES))
+    found = values(leaks, "doc_id", "item_id", "lcs_share")
+    assert len(found) == len(planted)
+    assert found == [(number, number, 1) for number, _ in planted]
+
+
+def test_a_verbatim_copy_is_found_whatever_its_cosine(spark):
+    items = ITEMS[:60] + CODES[:10]
+    planted = [(number, within(text, number) if number % 2 else text) for number, text in items]
+    torn = CODES[0][1].split()
+    docs = documents(spark, [(-1, " ".join(torn[:2])), (-2, " ".join(torn[2:])), *planted])
+    leaks = find_leaks(docs, table(spark, "benchmark", items), rules=LeakRules(cosine_share=1e9))
+    assert values(leaks, "doc_id", "item_id", "lcs_share") == [(n, n, 1) for n, _ in items]
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question = prose("question", 24).split()
     loose = " ".join(word if at % 2 else f"other{at}" for at, word in enumerate(question))
