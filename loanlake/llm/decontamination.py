@@ -193,7 +193,12 @@ class QueryBlock:
 
     @classmethod
     def of(cls, items: pa.Table, space: LatentSpace, rules: LeakRules) -> "QueryBlock":
-        """Cut items into passages. Each has an ``item_id``, a whole ``text``, an ``answer``."""
+        """Cut items into passages. Each has an ``item_id``, a whole ``text``, an ``answer``.
+
+        The passages overlap so far that any quote long enough to be a leak has that many words
+        within one of them.
+        """
+        stride = PASSAGE_WORDS + 1 - rules.words_needed(PASSAGE_WORDS, answered=False)
         words, answers = (Words.of(items[name].combine_chunks()) for name in ("text", "answer"))
         terms = Words(space.vocabulary.terms(words), words.offsets)
         passages, term_rows, spans = [], [], []
@@ -204,7 +209,7 @@ class QueryBlock:
             closing = words[item][count - min(_CLOSING_WORDS, count // 4) :]
             answer = (answers[item] if len(answers[item]) else closing).tobytes()
             last = max(count - PASSAGE_WORDS, 0)
-            for start in np.linspace(0, last, ceil(count / PASSAGE_WORDS), dtype=int).tolist():
+            for start in np.linspace(0, last, 1 + ceil(last / stride), dtype=int).tolist():
                 span = slice(start, start + PASSAGE_WORDS)
                 places: dict[int, int] = {}
                 for place, word in enumerate(words[item][span].tolist()):

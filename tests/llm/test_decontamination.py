@@ -126,6 +126,19 @@ def test_a_verbatim_copy_is_found_whatever_its_cosine(spark):
     assert values(leaks, "doc_id", "item_id", "lcs_share") == [(n, n, 1) for n, _ in items]
 
 
+@pytest.mark.parametrize("length", [60, 64, 131])
+def test_twenty_words_in_a_row_count_wherever_they_lie_in_an_item(spark, length):
+    item = prose("quoted", length).split()
+    spans = [(at, size) for size in (20, 25) for at in range(length - size + 1)]
+    quotes = [within(" ".join(item[at : at + size]), at + size) for at, size in spans]
+    too_short = [" ".join(item[at : at + 19]) for at in range(length - 19)]
+    docs = documents(spark, enumerate([*quotes, *too_short, *map(prose, range(1000, 1100))]))
+    leaks = find_leaks(docs, table(spark, "benchmark", [*ITEMS, (-1, " ".join(item))]))
+    found = values(leaks, "doc_id", "item_id")
+    assert len(found) == len(quotes)
+    assert found == [(number, -1) for number in range(len(quotes))]
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question = prose("question", 24).split()
     loose = " ".join(word if at % 2 else f"other{at}" for at, word in enumerate(question))
