@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanlake.operators.key_filters import split_by_keys
 from loanlake.operators.merging import without_keys
 from loanlake.operators.skew import join_lookup
 from loanlake.operators.statements import greatest_rows, has_key, in_periods, periods_of
@@ -85,7 +86,8 @@ def insert_missing(
     stored = history.read()
     if PERIOD in keys:
         stored = stored.where(in_periods(periods_of(updates)))
-    history.append(without_keys(_with_bookkeeping(updates, history), stored, keys), label)
+    missing = without_keys(_with_bookkeeping(updates, history), stored, keys)
+    history.append(missing, label, regroup=False)
 
 
 def apply_corrections(history: StoredTable, snapshot: DataFrame, quarantine: Folder) -> DataFrame:
@@ -106,7 +108,7 @@ def apply_corrections(history: StoredTable, snapshot: DataFrame, quarantine: Fol
         .fillna("inserted", ["merge_action"])
     )
     kept = without_keys(before, changes, STATEMENT_KEY)
-    history.replace_partitions(kept.unionByName(changes.drop("merge_action")))
+    history.replace_partitions(kept.unionByName(changes.drop("merge_action")), regroup=False)
     return changes.select(*STATEMENT_KEY, "merge_action")
 
 
@@ -161,14 +163,23 @@ def backfill(
     return table, record
 
 
+def _one_row_per_key(rows: DataFrame, count_as: str | None = None) -> DataFrame:
+    """The greatest row of each loan and period. A row that is alone needs no shuffle for that."""
+    keyed = rows.where(has_key())
+    repeated = keyed.groupBy(STATEMENT_KEY).count().where(F.col("count") > 1)
+    rivals, alone = split_by_keys(keyed, materialized(repeated), STATEMENT_KEY)
+    if count_as is not None:
+        alone = alone.select("*", F.lit(1).cast("long").alias(count_as))
+    return alone.union(greatest_rows(rivals, STATEMENT_KEY, count_as=count_as))
+
+
 def compact(rows: DataFrame, folder: Folder, quarantine: Folder) -> StoredTable:
     """Store one whole row per loan and period, with the number of ``copies`` that it stands for.
 
     Rows without a key go to the quarantine.
     """
     _quarantine_keyless(rows.where(~has_key()), quarantine)
-    single = greatest_rows(rows.where(has_key()), STATEMENT_KEY, count_as=COPIES)
-    return store(single, folder, PERIOD)
+    return store(_one_row_per_key(rows, count_as=COPIES), folder, PERIOD)
 
 
 def compact_in_place(history: StoredTable, quarantine: Folder) -> None:
@@ -176,7 +187,7 @@ def compact_in_place(history: StoredTable, quarantine: Folder) -> None:
     history.finish_change()
     rows = history.read()
     _quarantine_keyless(rows.where(~has_key()), quarantine)
-    history.replace(greatest_rows(rows.where(has_key()), STATEMENT_KEY))
+    history.replace(_one_row_per_key(rows), regroup=False)
 
 
 def refresh_loan_book(history: DataFrame, snapshot: DataFrame, folder: Folder) -> StoredTable:

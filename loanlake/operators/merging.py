@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlake.operators.key_filters import split_by_keys
+from loanlake.operators.sizing import fits_broadcast
 from loanlake.operators.skew import join_lookup
 from loanlake.schema import PERIOD
 
@@ -14,10 +16,13 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
 
     ``others`` is reduced to its distinct keys before it is shuffled. If the period alone is the
     key, the calendar bounds their number and they are broadcast: shuffling on the period would
-    send a whole delivery to one task.
+    send a whole delivery to one task. If other keys are too many to broadcast, only the rows that
+    may have one of them are shuffled.
     """
     key = F.struct(*keys).alias("_key")
-    keyed, taken = rows.select("*", key), others.select(*keys).distinct().select(key)
-    if list(keys) == [PERIOD]:
-        return keyed.join(F.broadcast(taken), "_key", "left_anti").drop("_key")
-    return join_lookup(keyed, taken, ["_key"], "left_anti").drop("_key")
+    taken = others.select(*keys).distinct().select(key)
+    if list(keys) == [PERIOD] or fits_broadcast(taken):
+        return rows.select("*", key).join(F.broadcast(taken), "_key", "left_anti").drop("_key")
+    doubtful, free = split_by_keys(rows, others, keys)
+    cleared = join_lookup(doubtful.select("*", key), taken, ["_key"], "left_anti")
+    return free.union(cleared.drop("_key"))

@@ -7,6 +7,9 @@ Any reader gets the live rows from the path, or from the table's name in the cat
 first written whole under a hidden name. Its partitions are then renamed into place, and those they
 replace are kept out of sight. If a job stops between two renames, the next one completes them.
 
+Rows are regrouped by partition before they are written, which gives few files but shuffles them
+all. Bulk changes turn ``regroup`` off, and get a file from each task in each partition that it has.
+
 A change that carries a label is made only once, which is what lets jobs and streams be run again.
 A table takes one writer at a time, and storage that renames a folder in one step.
 """
@@ -32,6 +35,7 @@ log = logging.getLogger(__name__)
 FIRST_BUCKETS = 16
 BUCKET_BYTES = 128 << 20
 
+_WRITE_OPTIONS = {"parquet": {"compression": "zstd"}}
 _BUCKET = "bucket"
 _LAYOUT, _STAGED, _APPLIED = "_layout.json", "_staged", "_applied"
 
@@ -112,22 +116,30 @@ class StoredTable:
         """How many changes have been made."""
         return len((self.folder / _APPLIED).children("*"))
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
+    def append(self, rows: DataFrame, label: str | None = None, regroup: bool = True) -> None:
         """Add the rows. Columns that they lack are null."""
-        self._change(rows, label, lambda new: [])
+        self._change(rows, label, regroup, lambda new: [])
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+    def replace(self, rows: DataFrame, label: str | None = None, regroup: bool = True) -> None:
         """Make the rows the table's whole content. They may be derived from the table itself."""
-        self._change(rows, label, lambda new: self.folder.children())
+        self._change(rows, label, regroup, lambda new: self.folder.children())
 
-    def replace_partitions(self, rows: DataFrame, label: str | None = None) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, label: str | None = None, regroup: bool = True
+    ) -> None:
         """Replace the partitions that the rows fall in, and leave the others as they are."""
         if self.partition_by is None:
             raise ValueError(f"{self.folder.path} is not partitioned")
-        self._change(rows, label, lambda new: [self.folder / part.name for part in new.children()])
+        self._change(
+            rows, label, regroup, lambda new: [self.folder / part.name for part in new.children()]
+        )
 
     def _change(
-        self, rows: DataFrame, label: str | None, replaced: Callable[[Folder], list[Folder]]
+        self,
+        rows: DataFrame,
+        label: str | None,
+        regroup: bool,
+        replaced: Callable[[Folder], list[Folder]],
     ) -> None:
         self.finish_change()
         if label is not None and self.has(label):
@@ -137,13 +149,14 @@ class StoredTable:
         rows = rows.selectExpr(
             *(_converted(f.name, given.get(f.name), f.dataType.simpleString()) for f in self.schema)
         )
-        if self.partition_by is not None:
+        if regroup and self.partition_by is not None:
             # Rebalancing joins small partitions into few files and splits large ones over tasks.
             rows = rows.hint("rebalance", self.partition_by)
 
         def stage(draft: Folder) -> None:
             new = draft / "new"
-            new.writer(rows).save(new.path, self.file_format, partitionBy=self.partition_by)
+            writer = new.writer(rows).options(**_WRITE_OPTIONS.get(self.file_format, {}))
+            writer.save(new.path, self.file_format, partitionBy=self.partition_by)
             names = [live.name for live in replaced(new) if live.exists()]
             (draft / "change.json").write_text(json.dumps([label or uuid4().hex, names]))
 

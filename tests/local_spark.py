@@ -23,6 +23,8 @@ def local_session(folder: Path) -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            # Count every task's metrics as soon as it ends.
+            "spark.ui.liveUpdate.period": "0",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -35,6 +37,19 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and return how much its shuffles wrote."""
+
+    def so_far() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    job()
+    return so_far() - before
+
+
 @contextmanager
 def stopping_at(part_of_path: str, after: int = 0, step: str = "writer") -> Iterator[None]:
     """Expect the enclosed job to stop when it is about to write below the named folder.
