@@ -17,6 +17,7 @@ from loanlake.jobs.star_schema import StarSchema
 from loanlake.plans.index import all_queries
 from loanlake.schema import CLEANED, PERIOD, STATEMENT, STATEMENT_KEY
 from loanlake.sources import catalog, key_value
+from loanlake.sources.csv_files import BULK_CODEC
 from loanlake.sources.datasets import read_foreign_dataset
 from loanlake.sources.exports import publish_export
 from loanlake.sources.stored_tables import StoredTable
@@ -139,6 +140,7 @@ def report(
     countries: str | None = None,
     dictionary: str | None = None,
     country: str = "India",
+    compression: str = BULK_CODEC,
 ) -> None:
     """Clean the statements, write the nine reports, and publish the cleaned table."""
     reporting.run_portfolio_reports(
@@ -147,6 +149,7 @@ def report(
         inputs.folder(output),
         inputs.folder(export_to),
         country,
+        compression,
     )
 
 
@@ -172,15 +175,17 @@ def merge_snapshot(
     no_header: bool = False,
     iso_dates: bool = False,
     file_format: str = "parquet",
+    compression: str = BULK_CODEC,
 ) -> None:
     """Clean a delivered snapshot, add its new periods to the history, and export the result."""
     run = snapshots.snapshot_to_items if with_items else snapshots.merge_snapshot
     lines = read_csv_lines(inputs.folder(files), len(STATEMENT))
+    folders = map(inputs.folder, (datasets, output, export_to))
     run(
         inputs.table(table),
         inputs.lookups(countries, dictionary),
         snapshots.Delivery(delivery, lines, not no_header, ISO_DELIVERY if iso_dates else DELIVERY),
-        snapshots.MergeFolders(*map(inputs.folder, (datasets, output, export_to)), file_format),
+        snapshots.MergeFolders(*folders, file_format, compression),
     )
 
 
@@ -194,6 +199,7 @@ def merge_headerless(
     file_format: str = "parquet",
     countries: str | None = None,
     dictionary: str | None = None,
+    compression: str = BULK_CODEC,
 ) -> None:
     """Merge headerless CSV files into a cleaned history of any format, and replace its export."""
     snapshots.merge_headerless(
@@ -203,6 +209,7 @@ def merge_headerless(
         inputs.folder(history),
         file_format,
         inputs.folder(export_to),
+        compression,
     )
 
 
@@ -291,9 +298,11 @@ def publish(
     export_to: str,
     countries: str | None = None,
     dictionary: str | None = None,
+    compression: str = BULK_CODEC,
 ) -> None:
     """Publish the cleaned statements as CSV, in place of the earlier export."""
-    publish_export(inputs.cleaned(table, countries, dictionary), inputs.folder(export_to))
+    cleaned = inputs.cleaned(table, countries, dictionary)
+    publish_export(cleaned, inputs.folder(export_to), compression=compression)
 
 
 @command

@@ -10,6 +10,7 @@ OPTIONS = {
     "output": {"metavar": "PATH", "help": "the folder for the results and the job's progress"},
     "datasets": {"metavar": "PATH", "help": "the folder of datasets, named df_<format>_..."},
     "export_to": {"metavar": "URI", "help": "where to publish the CSV export"},
+    "compression": {"choices": ["gzip", "none"], "help": "of the export (default: %(default)s)"},
     "countries": {"metavar": "CSV", "help": "the list of country codes and names"},
     "dictionary": {"metavar": "CSV", "help": "the borrower names and their translations"},
     "country": {"help": "the country whose projects are ranked (default: %(default)s)"},

@@ -37,7 +37,7 @@ def open_history(folder: Folder, start: DataFrame, file_format: str = "parquet")
     """Open the history in the folder. One that has never been loaded gets the rows of ``start``."""
     history = StoredTable.create(folder, start.schema, PERIOD, file_format)
     if history.is_new():
-        history.append(start, "start")
+        history.append(start, "start", regroup=False)
     return history
 
 

@@ -16,6 +16,7 @@ from loanlake.operators.sizing import fill_cores
 from loanlake.schema import FULLY_CANCELLED
 from loanlake.session import run_together
 from loanlake.sources.catalog import scan_statements
+from loanlake.sources.csv_files import BULK_CODEC
 from loanlake.sources.exports import publish_export
 from loanlake.sources.folders import Folder
 
@@ -42,7 +43,12 @@ def write_portfolio_reports(
 
 
 def run_portfolio_reports(
-    table: str, lookups: Lookups, output: Folder, export_to: Folder, country: str = "India"
+    table: str,
+    lookups: Lookups,
+    output: Folder,
+    export_to: Folder,
+    country: str = "India",
+    compression: str = BULK_CODEC,
 ) -> dict[str, DataFrame]:
     """Clean a catalog table, write the nine reports, and publish the cleaned rows as CSV.
 
@@ -55,10 +61,8 @@ def run_portfolio_reports(
     )
     cleaned = first.pop("cleaned")
     summaries = reports.summaries(cleaned, country)
-    _, written = run_together(
-        output.spark,
-        [partial(publish_export, cleaned, export_to), partial(write_reports, summaries, output)],
-    )
+    publish = partial(publish_export, cleaned, export_to, compression=compression)
+    _, written = run_together(output.spark, [publish, partial(write_reports, summaries, output)])
     return first | written
 
 

@@ -19,7 +19,7 @@ from loanlake.operators.lookups import Lookups
 from loanlake.schema import CLEANED
 from loanlake.session import run_together
 from loanlake.sources.catalog import scan_statements
-from loanlake.sources.csv_files import read_like_table, stage_csv
+from loanlake.sources.csv_files import BULK_CODEC, read_like_table, stage_csv
 from loanlake.sources.datasets import read_dataset
 from loanlake.sources.exports import publish_export
 from loanlake.sources.folders import Folder, checked_label
@@ -52,6 +52,7 @@ class MergeFolders:
     tables: Folder
     exports: Folder
     history_format: str = "parquet"
+    export_compression: str = BULK_CODEC
 
     @classmethod
     def under(cls, root: Folder) -> "MergeFolders":
@@ -59,9 +60,12 @@ class MergeFolders:
         return cls(root / "datasets", root / "tables", root / "exports")
 
 
-def publish_history(history: StoredTable, destination: Folder) -> None:
-    """Publish a cleaned history, unless it hasn't changed since it was published there."""
-    publish_export(history.read(), destination, f"{history.folder.path} change {history.changes()}")
+def publish_history(
+    history: StoredTable, destination: Folder, compression: str = BULK_CODEC
+) -> None:
+    """Publish a cleaned history, unless it is unchanged since it was published there this way."""
+    label = f"{history.folder.path} change {history.changes()} compression {compression}"
+    publish_export(history.read(), destination, label, compression)
 
 
 def merge_snapshot(
@@ -92,7 +96,7 @@ def merge_snapshot(
 
     updates, history, _ = run_together(spark, [stage, start_history, quarantine])
     insert_missing(history, updates.read(), label=f"delivery-{delivery.name}")
-    publish_history(history, folders.exports)
+    publish_history(history, folders.exports, folders.export_compression)
     return history
 
 
@@ -103,6 +107,7 @@ def merge_headerless(
     history: Folder,
     file_format: str,
     export_to: Folder,
+    compression: str = BULK_CODEC,
 ) -> None:
     """Merge the new periods of headerless CSV files into a cleaned history, and publish that.
 
@@ -111,7 +116,7 @@ def merge_headerless(
     """
     stored = open_history(history, clean(scan_statements(files.spark, table), lookups), file_format)
     insert_missing(stored, materialized(clean(read_like_table(files, table), lookups)))
-    publish_history(stored, export_to)
+    publish_history(stored, export_to, compression)
 
 
 def snapshot_to_items(

@@ -33,7 +33,9 @@ def current_edition(destination: Folder) -> Edition | None:
     return Edition(*json.loads(note.read_text())) if note.exists() else None
 
 
-def publish_export(cleaned: DataFrame, destination: Folder, label: str | None = None) -> None:
+def publish_export(
+    cleaned: DataFrame, destination: Folder, label: str | None = None, compression: str = "none"
+) -> None:
     """Publish cleaned statements as CSV with a header, in place of any earlier export.
 
     Nothing is written if the export there already carries the label. A destination that holds
@@ -47,7 +49,7 @@ def publish_export(cleaned: DataFrame, destination: Folder, label: str | None =
         return
 
     def write(draft: Folder) -> None:
-        write_csv(cleaned.selectExpr(*CLEANED.names), draft)
+        write_csv(cleaned.selectExpr(*CLEANED.names), draft, compression=compression)
         edition = Edition(label, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%fZ}")
         (draft / _EDITION).write_text(json.dumps(edition))
 

@@ -1,15 +1,20 @@
 """How much the jobs on the whole history shuffle and write."""
 
+import gzip
+from pathlib import Path
+from uuid import uuid4
+
 import pytest
 from pyspark.sql import functions as F
 
-from loanlake.jobs import history
+from loanlake.jobs import history, snapshots
 from loanlake.operators import key_filters
+from loanlake.operators.lookups import Lookups
 from loanlake.operators.merging import without_keys
 from loanlake.schema import LOAN, PERIOD, STATEMENT, STATEMENT_KEY
 from loanlake.sources.scratch import materialized
 from tests.local_spark import shuffled_bytes
-from tests.rows import JAN, USABLE, raw, values
+from tests.rows import JAN, USABLE, delivery_line, raw, values
 
 LOANS, MONTHS = 1000, 12
 NAME_BYTES = LOANS * MONTHS * 512
@@ -28,6 +33,21 @@ def wide(spark):
     return materialized(spark.range(0, LOANS * MONTHS, 1, MONTHS).select(*columns))
 
 
+@pytest.fixture(scope="module")
+def wide_table(wide):
+    name = f"wide_{uuid4().hex}"
+    wide.createTempView(name)
+    return name
+
+
+def contents(folder) -> list[bytes]:
+    return [file.read_bytes() for file in Path(folder.path).rglob("part-*")]
+
+
+def late_record(period: str) -> str:
+    return delivery_line(period, "new", country="Arca", loan_type="FIXED", loan_status="Signed")
+
+
 def test_upkeep_shuffles_only_the_statements_that_it_must_compare(spark, folder, wide, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     table = history.open_history(folder / "history", raw(spark, {LOAN: "1"}, {LOAN: "1"}))
@@ -53,3 +73,14 @@ def test_keys_are_left_out_exactly_however_full_their_filter_is(
     rows = spark.range(2000).selectExpr("nullif(id % 1000, 0) AS key")
     others = spark.range(0, 1000, 2).selectExpr(f"{kind}(nullif(id, 0)) AS key")
     assert values(without_keys(rows, others, ["key"]), "key") == sorted([*range(1, 1000, 2)] * 2)
+
+
+def test_a_history_is_started_without_a_shuffle_and_published_compressed(spark, folder, wide_table):
+    files, export = folder / "a.csv", folder / "export"
+    files.write_text(late_record("2021-01-31"))
+    arguments = (wide_table, Lookups(), files, folder / "history", "orc", export)
+    assert shuffled_bytes(spark, lambda: snapshots.merge_headerless(*arguments)) < NAME_BYTES / 10
+    assert spark.read.csv(export.path, header=True).count() == LOANS * MONTHS + 1
+    unzipped = sorted(map(gzip.decompress, contents(export)))
+    snapshots.merge_headerless(*arguments, compression="none")
+    assert sorted(contents(export)) == unzipped
