@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from loanlake.functions.items import item_from_fields
 from loanlake.functions.records import export_fields, export_key
 from loanlake.jobs.ingest import QUARANTINE, append_new_files, file_digests
+from loanlake.operators.key_filters import split_by_keys
 from loanlake.operators.lines import export_records, rejected_exports
 from loanlake.operators.skew import join_lookup
 from loanlake.operators.statements import greatest_rows
-from loanlake.schema import LOAN, PERIOD
+from loanlake.schema import LOAN, PERIOD, STATEMENT_KEY
 from loanlake.sources.exports import current_edition, read_export
 from loanlake.sources.folders import Folder
 from loanlake.sources.key_value import VERSION, ItemTable
+from loanlake.sources.scratch import materialized
 
 
 def newest_items(lines: DataFrame, per: Sequence[str] = (LOAN,)) -> DataFrame:
@@ -37,12 +39,14 @@ def load_published_export(destination: Folder, table: ItemTable) -> None:
     """Put each loan's newest statement from the export in force, unless that export is loaded.
 
     The order of an export's rows means nothing, so of several rows for a loan's latest period the
-    greatest is taken.
+    greatest is taken. That period is found first, so that earlier rows need no sort or shuffle.
     """
     rows = read_export(destination).replace("", None).where(F.col(LOAN).isNotNull())
     export = f"export-{current_edition(destination).published_at}"
+    latest = materialized(rows.groupBy(LOAN).agg(F.max(PERIOD).alias(PERIOD)))
+    recent, _ = split_by_keys(rows, latest, STATEMENT_KEY)
     items = (
-        greatest_rows(rows, [LOAN], rank_by=[PERIOD])
+        greatest_rows(recent, [LOAN], rank_by=[PERIOD])
         .withColumns({"file_name": F.lit(export), "line_no": F.lit(0).cast("long")})
         .withColumn("fields", export_fields())
         .select(LOAN, *VERSION, item_from_fields().alias("item"))

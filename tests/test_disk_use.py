@@ -1,6 +1,7 @@
 """How much the jobs on the whole history shuffle and write."""
 
 import gzip
+from datetime import date
 from pathlib import Path
 from uuid import uuid4
 
@@ -8,10 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlake.jobs import history, snapshots
+from loanlake.jobs.items import load_published_export
 from loanlake.operators import key_filters
+from loanlake.operators.cleaning import clean
 from loanlake.operators.lookups import Lookups
 from loanlake.operators.merging import without_keys
 from loanlake.schema import LOAN, PERIOD, STATEMENT, STATEMENT_KEY
+from loanlake.sources.exports import publish_export
+from loanlake.sources.key_value import ItemTable
 from loanlake.sources.scratch import materialized
 from tests.local_spark import shuffled_bytes
 from tests.rows import JAN, USABLE, delivery_line, raw, values
@@ -84,3 +89,11 @@ def test_a_history_is_started_without_a_shuffle_and_published_compressed(spark,
     unzipped = sorted(map(gzip.decompress, contents(export)))
     snapshots.merge_headerless(*arguments, compression="none")
     assert sorted(contents(export)) == unzipped
+
+
+def test_loading_items_leaves_earlier_statements_out_of_the_shuffle(spark, folder, wide, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    export, items = folder / "export", ItemTable.at(folder / "items")
+    publish_export(clean(wide), export)
+    assert shuffled_bytes(spark, lambda: load_published_export(export, items)) < NAME_BYTES / 3
+    assert values(items.read(), PERIOD) == [date(2020, 12, 31)] * LOANS
