@@ -79,7 +79,7 @@ class FolderTopic:
     def writer(self, values: DataFrame) -> DataStreamWriter:
         """A sink that sends each value as a message without a key."""
         stamped = values.select(F.current_timestamp().alias("sent_at"), "value")
-        options = {**self.folder.settings, "path": self.folder.path}
+        options = {**self.folder.settings, "path": self.folder.path, "compression": "zstd"}
         return stamped.writeStream.format("parquet").options(**options)
 
     def subscribe(self) -> DataFrame:

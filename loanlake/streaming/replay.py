@@ -7,7 +7,7 @@ from loanlake.operators.cleaning import clean
 from loanlake.operators.lookups import Lookups
 from loanlake.schema import CLEANED
 from loanlake.sources.catalog import scan_statements
-from loanlake.sources.csv_files import READ_OPTIONS, stage_csv
+from loanlake.sources.csv_files import BULK_CODEC, READ_OPTIONS, stage_csv
 from loanlake.sources.folders import Folder
 from loanlake.sources.topics import Topic
 from loanlake.streaming.batches import append_to_files, run_stream
@@ -28,6 +28,6 @@ def replay(table: str, lookups: Lookups, topic: Topic, folder: Folder) -> DataFr
     The cleaned rows are staged first, so a producer that is restarted sees the same input.
     """
     staged = folder / "staged"
-    stage_csv(clean(scan_statements(folder.spark, table), lookups), staged)
+    stage_csv(clean(scan_statements(folder.spark, table), lookups), staged, compression=BULK_CODEC)
     publish_staged(staged, topic, folder / "producer_checkpoint")
     return append_to_files(decode(topic.subscribe(), keep=()), folder / "consumer")

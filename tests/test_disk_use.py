@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ from loanlake.schema import LOAN, PERIOD, STATEMENT, STATEMENT_KEY
 from loanlake.sources.exports import publish_export
 from loanlake.sources.key_value import ItemTable
 from loanlake.sources.scratch import materialized
+from loanlake.sources.topics import FolderTopic
+from loanlake.streaming.replay import replay
 from tests.local_spark import shuffled_bytes
 from tests.rows import JAN, USABLE, delivery_line, raw, values
 
@@ -49,6 +52,10 @@ def contents(folder) -> list[bytes]:
     return [file.read_bytes() for file in Path(folder.path).rglob("part-*")]
 
 
+def zipped_records(folder) -> int:
+    return sum(len(gzip.decompress(content).splitlines()[1:]) for content in contents(folder))
+
+
 def late_record(period: str) -> str:
     return delivery_line(period, "new", country="Arca", loan_type="FIXED", loan_status="Signed")
 
@@ -97,3 +104,10 @@ def test_loading_items_leaves_earlier_statements_out_of_the_shuffle(spark, folde
     publish_export(clean(wide), export)
     assert shuffled_bytes(spark, lambda: load_published_export(export, items)) < NAME_BYTES / 3
     assert values(items.read(), PERIOD) == [date(2020, 12, 31)] * LOANS
+
+
+def test_a_replay_compresses_its_staged_rows_and_its_messages(folder, wide_table):
+    consumed = replay(wide_table, Lookups(), FolderTopic(folder / "topic"), folder)
+    assert consumed.count() == zipped_records(folder / "staged") == LOANS * MONTHS
+    footers = map(pq.read_metadata, Path(folder.path, "topic").glob("part-*"))
+    assert {footer.row_group(0).column(1).compression for footer in footers} == {"ZSTD"}
