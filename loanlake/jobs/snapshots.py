@@ -82,7 +82,7 @@ def merge_snapshot(
     def stage() -> StoredTable:
         dataset = folders.datasets / f"df_csv_{delivery.name}"
         rows = delivered_statements(delivery.lines, raw.schema, delivery.header, delivery.notation)
-        stage_csv(clean(rows, lookups), dataset)
+        stage_csv(clean(rows, lookups), dataset, compression=BULK_CODEC)
         read_staged = partial(read_dataset, text_schema=CLEANED)
         return convert_datasets(folders.datasets, folders.tables, read_staged)[dataset.name]
 

@@ -22,7 +22,7 @@ from loanlake.sources.scratch import materialized
 from loanlake.sources.topics import FolderTopic
 from loanlake.streaming.replay import replay
 from tests.local_spark import shuffled_bytes
-from tests.rows import JAN, USABLE, delivery_line, raw, values
+from tests.rows import JAN, USABLE, delivery_line, lines, raw, values
 
 LOANS, MONTHS = 1000, 12
 NAME_BYTES = LOANS * MONTHS * 512
@@ -111,3 +111,12 @@ def test_a_replay_compresses_its_staged_rows_and_its_messages(folder, wide_table
     assert consumed.count() == zipped_records(folder / "staged") == LOANS * MONTHS
     footers = map(pq.read_metadata, Path(folder.path, "topic").glob("part-*"))
     assert {footer.row_group(0).column(1).compression for footer in footers} == {"ZSTD"}
+
+
+def test_the_monthly_chain_shuffles_no_history_and_writes_no_plain_text(spark, folder, wide_table):
+    files = lines(spark, {"a.csv": ["titles", late_record("1/31/2021")]})
+    folders = snapshots.MergeFolders.under(folder)
+    arguments = (wide_table, Lookups(), snapshots.Delivery("january", files), folders)
+    assert shuffled_bytes(spark, lambda: snapshots.merge_snapshot(*arguments)) < NAME_BYTES / 10
+    assert zipped_records(folders.datasets) == 1
+    assert zipped_records(folders.exports) == LOANS * MONTHS + 1
