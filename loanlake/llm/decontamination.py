@@ -9,6 +9,7 @@ themselves, by their longest common subsequence and by whether the item's answer
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import compress, islice
 from math import ceil
 
 import numpy as np
@@ -30,6 +31,8 @@ BLOCK_BYTES = 8 << 20
 _STRIDE = PASSAGE_WORDS // 2
 _CLOSING_WORDS = 4
 _COSINES_AT_ONCE = 1 << 18
+_PAIRS_AT_ONCE = 1 << 13
+_PLACE_SLOTS = 256
 _RUN_FACTOR = 0x9E3779B97F4A7C15
 _OPENING_BITS = 23
 _LEAKS = pa.schema(
@@ -43,6 +46,8 @@ _LEAKS = pa.schema(
     }
 )
 
+Candidate = tuple[int, int, int, float]
+
 
 @dataclass(frozen=True)
 class LeakRules:
@@ -182,6 +187,40 @@ class RunIndex:
         return runs[np.lexsort((runs[:, 1], runs[:, 0]))]
 
 
+@dataclass(frozen=True)
+class OrderScreen:
+    """Rules out many candidates at once, and only such as verifying them would reject.
+
+    It runs the recurrence of :func:`common_subsequence_length` on arrays. ``places`` has a row per
+    item passage, in which words with the same low bits count as equal. That can only lengthen a
+    common subsequence.
+    """
+
+    places: np.ndarray
+    least_words: np.ndarray
+
+    @classmethod
+    def of(cls, passages: list[ItemPassage], rules: LeakRules) -> "OrderScreen":
+        """Tabulate the places of the passages' words."""
+        places = np.zeros((len(passages), _PLACE_SLOTS), np.uint32)
+        for row, passage in zip(places, passages):
+            for word, found_at in passage.places.items():
+                row[word % _PLACE_SLOTS] |= found_at
+        return cls(places, np.array([rules.words_needed(one.length, True) for one in passages]))
+
+    def passing(self, words: Words, pairs: Iterator[Candidate]) -> Iterator[Candidate]:
+        """Those of the :func:`candidates` that may have enough words in order."""
+        while some := list(islice(pairs, _PAIRS_AT_ONCE)):
+            texts, starts, queries, _ = map(np.array, zip(*some))
+            nearby = np.arange(-_STRIDE, PASSAGE_WORDS + _STRIDE)[:, None]
+            hashes = words.hashes.take(words.offsets[texts] + starts + nearby, mode="clip")
+            unmatched = ~np.zeros(len(some), np.uint32)
+            for found_at in self.places[queries, hashes % _PLACE_SLOTS]:
+                matches = unmatched & found_at
+                unmatched = (unmatched + matches) | (unmatched - matches)
+            yield from compress(some, np.bitwise_count(~unmatched) >= self.least_words[queries])
+
+
 @dataclass(frozen=True)
 class QueryBlock:
     """Item passages with their unit vectors, and the cosine and runs that give each a candidate."""
@@ -190,6 +229,7 @@ class QueryBlock:
     directions: np.ndarray
     least_cosines: np.ndarray
     runs: RunIndex
+    screen: OrderScreen
 
     @classmethod
     def of(cls, items: pa.Table, space: LatentSpace, rules: LeakRules) -> "QueryBlock":
@@ -224,17 +264,15 @@ class QueryBlock:
         others = np.array([max(PASSAGE_WORDS - one.length, _STRIDE // 2) for one in passages])
         of_copy = norms / np.sqrt(norms**2 + others * space.word_energy)
         least_cosines = (rules.cosine_share * of_copy).astype(np.float32)
-        runs = RunIndex.of(words, spans, rules)
-        return cls(passages, vectors / norms[:, None], least_cosines, runs)
+        runs, screen = RunIndex.of(words, spans, rules), OrderScreen.of(passages, rules)
+        return cls(passages, vectors / norms[:, None], least_cosines, runs, screen)
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", vectors, vectors)) + np.float32(1e-12)
 
 
-def candidates(
-    words: Words, space: LatentSpace, block: QueryBlock
-) -> Iterator[tuple[int, int, int, float]]:
+def candidates(words: Words, space: LatentSpace, block: QueryBlock) -> Iterator[Candidate]:
     """Each pair that is close or shares a run of words.
 
     It comes as the text, the first word of its passage, the item passage and their cosine.
@@ -265,7 +303,8 @@ def _search(texts: DataFrame, space: Broadcast, block: Broadcast, rules: LeakRul
     def leaks_of(batch: pa.RecordBatch) -> Iterator[tuple]:
         words = Words.of(batch["text"])
         best: dict[tuple[int, int | None], tuple] = {}
-        for text, start, query, cosine in candidates(words, space.value, block.value):
+        pairs = candidates(words, space.value, block.value)
+        for text, start, query, cosine in block.value.screen.passing(words, pairs):
             passage = block.value.passages[query]
             so_far = best.get((text, passage.item_id), ())
             is_whole_and_answered = so_far[:2] == (1, True)
@@ -305,8 +344,8 @@ def find_leaks(
     searched by itself, and rows that share an id, null included, report their best match together.
     If either table is empty, so is the result. Other columns are ignored.
 
-    The corpus is read twice to fit the space, and once per ``block_bytes`` of benchmark text to
-    search it. It is never shuffled.
+    The whole corpus is read three times to fit the space, once more per power iteration, and once
+    per ``block_bytes`` of benchmark text to search it. It is never shuffled.
     """
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))

@@ -1,12 +1,14 @@
 """Latent semantic analysis: a randomised SVD of the TF-IDF matrix of passages.
 
-The matrix has a row per passage and a column per term, and stays on the executors. Only matrices
-of about ``rank`` numbers per term reach the application. The method is that of Halko, Martinsson
-and Tropp, "Finding structure with randomness", 2011.
+The matrix has a row for every passage and a column per term. It is never stored: tasks make its
+rows from the texts as they multiply. Only matrices of about ``rank`` numbers per term reach the
+application. The method is that of Halko, Martinsson and Tropp, "Finding structure with
+randomness", 2011.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,6 @@ from pyspark.sql import functions as F
 
 from loanlake.llm.words import Words
 from loanlake.llm.workers import map_batches, text_slices
-from loanlake.sources.scratch import materialized
 
 PASSAGE_WORDS = 32
 
@@ -26,16 +27,21 @@ _OVERSAMPLING = 8
 _STRIPES = 8
 _STRIPED = "stripe bigint, values binary"
 _TASKS_PER_SUM = 1024
-_PASSAGES_PER_TASK = 8192
+# Each task gives out a vector per term, which takes this much input to be worth it.
+_PASSAGES_PER_TASK = 1 << 18
 _ROWS_IN_CACHE = 256
+_CELLS_IN_CACHE = 1024
+
+# Rows of a sparse matrix, as two arrays of one shape: column numbers and values.
+SparseRows = tuple[np.ndarray, np.ndarray]
+RowReader = Callable[[pa.RecordBatch], Iterator[SparseRows]]
 
 
 @dataclass(frozen=True)
 class SpaceSettings:
     """How large a latent space is, and how it is fitted.
 
-    Term frequencies come from the whole corpus. The SVD sees every query passage, and about
-    ``sample_passages`` of the corpus, from documents chosen by their hash.
+    Term frequencies and the SVD both come from every passage of the corpus and of the queries.
 
     Every word of the queries is a term. ``max_terms`` limits only the further words of the corpus,
     which no query can match.
@@ -43,7 +49,6 @@ class SpaceSettings:
 
     rank: int = 128
     max_terms: int = 16_384
-    sample_passages: int = 32_768
     power_iterations: int = 0
     seed: int = 0
 
@@ -131,46 +136,76 @@ def passage_counts(texts: DataFrame) -> tuple[np.ndarray, int]:
     return np.concatenate([[0], counts[1:]]), int(counts[0])
 
 
-def _tf_idf_rows(texts: DataFrame, vocabulary: Broadcast, length: float) -> DataFrame:
-    """Each passage as a sparse row of the given length: a term and a value for each word."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                words = Words.of(batch["text"][part])
-                terms, _ = words.in_rows(vocabulary.value.terms(words), PASSAGE_WORDS)
-                idf = vocabulary.value.idf[terms]
-                repeats = (terms[:, :, None] == terms[:, None, :]).sum(axis=2)
-                norms = np.sqrt((repeats * idf**2).sum(axis=1, keepdims=True))
-                values = (idf * length / np.where(norms > 0, norms, 1)).astype(np.float32)
-                offsets = np.arange(len(terms) + 1, dtype=np.int32) * PASSAGE_WORDS
-                lists = [pa.ListArray.from_arrays(offsets, x.ravel()) for x in (terms, values)]
-                yield pa.record_batch(lists, names=["terms", "values"])
-
-    return map_batches(texts, rows, "terms array<int>, values array<float>")
-
-
-def _gram_times(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """AᵀA times the basis, for the distributed matrix A, in one pass over its rows."""
+def _tf_idf_rows(vocabulary: Broadcast, batch: pa.RecordBatch) -> Iterator[SparseRows]:
+    """Each passage of each ``text`` as a row of that text's ``length``, with a cell per word."""
+    places = np.arange(PASSAGE_WORDS, dtype=np.int8)
+    for part in text_slices(batch["text"]):
+        words = Words.of(batch["text"][part])
+        terms, row_offsets = words.in_rows(vocabulary.value.terms(words), PASSAGE_WORDS)
+        terms.sort()
+        idf = vocabulary.value.idf[terms]
+        # The occurrences of a term count 1, 3, 5, ..., which adds up to their number squared.
+        earlier = places - np.maximum.accumulate(places * (np.diff(terms, prepend=0) > 0), axis=1)
+        norms = np.sqrt(((2 * earlier + 1) * idf**2).sum(axis=1))
+        lengths = np.repeat(batch["length"][part].to_numpy(), np.diff(row_offsets))
+        yield terms, idf * (lengths / np.where(norms > 0, norms, 1)).astype(np.float32)[:, None]
+
+
+def _listed_rows(batch: pa.RecordBatch) -> Iterator[SparseRows]:
+    cells = (batch[name].flatten().to_numpy() for name in ("terms", "values"))
+    yield tuple(column.reshape(len(batch), -1) for column in cells)
+
+
+def _times(rows: SparseRows, dense: np.ndarray) -> np.ndarray:
+    """The sparse rows times a dense matrix."""
+    columns, values = rows
+    product = np.empty((len(columns), 1, dense.shape[1]), np.float32)
+    step = max(_CELLS_IN_CACHE // columns.shape[1], 1)
+    for first in range(0, len(columns), step):
+        some = slice(first, first + step)
+        np.matmul(values[some, None], dense.take(columns[some], axis=0), out=product[some])
+    return product[:, 0]
+
+
+def _transposed(rows: SparseRows) -> Iterator[tuple[np.ndarray, SparseRows]]:
+    """The columns in use, in groups of similar length: their numbers, and their cells as rows."""
+    width = rows[0].shape[1]
+    columns, values = (cells.ravel() for cells in rows)
+    filled = np.flatnonzero(values)
+    cells = np.sort(columns[filled].astype(np.int64) << 32 | filled) & 0xFFFFFFFF
+    counts = np.bincount(columns[filled])
+    numbers = np.flatnonzero(counts)
+    counts = counts[numbers]
+    starts, sizes = np.cumsum(counts) - counts, np.ceil(2 * np.log2(counts))
+    for size in np.unique(sizes):
+        group = np.flatnonzero(sizes == size)
+        places = np.arange(counts[group].max())
+        chosen = cells.take(starts[group, None] + places, mode="clip")
+        yield numbers[group], (chosen // width, values[chosen] * (places < counts[group, None]))
+
+
+def _gram_times(
+    matrix: DataFrame, read_rows: RowReader, basis: np.ndarray, both_sides: bool = False
+) -> np.ndarray:
+    """AᵀAB for the distributed matrix A and a basis B, in one pass. On ``both_sides``, BᵀAᵀAB."""
+    shape = (basis.shape[1] if both_sides else len(basis), basis.shape[1])
     shared = matrix.sparkSession.sparkContext.broadcast(basis)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros_like(shared.value)
-        for batch in batches:
-            terms, values = (
-                column.flatten().to_numpy().reshape(len(batch), -1) for column in batch.columns
-            )
-            flat_terms = terms.ravel().astype(np.intp)
-            images = sum(shared.value[t] * v[:, None] for t, v in zip(terms.T, values.T))
-            for column, image in enumerate(images.T):
-                weights = (values * image[:, None]).ravel()
-                product[:, column] += np.bincount(flat_terms, weights, len(product))
+        product = np.zeros(shape, np.float32)
+        for rows in (rows for batch in batches for rows in read_rows(batch)):
+            images = _times(rows, shared.value)
+            if both_sides:
+                product += images.T @ images
+            else:
+                for numbers, columns in _transposed(rows):
+                    product[numbers] += _times(columns, images)
         if product.any():
             yield _striped(product)
 
-    total = _sum_over_tasks(map_batches(matrix, multiply, _STRIPED), np.float32)
+    total = _sum_over_tasks(map_batches(matrix, multiply, _STRIPED), np.float32, not both_sides)
     shared.destroy()
-    return np.zeros_like(basis) if total is None else total.reshape(basis.shape)
+    return np.zeros(shape, np.float32) if total is None else total.reshape(shape)
 
 
 def _principal_axes(gram: np.ndarray, least_share: float) -> tuple[np.ndarray, np.ndarray]:
@@ -188,18 +223,20 @@ def _orthonormal(columns: np.ndarray) -> np.ndarray:
 
 
 def randomised_svd(
-    matrix: DataFrame, columns: int, settings: SpaceSettings
+    matrix: DataFrame, columns: int, settings: SpaceSettings, read_rows: RowReader = _listed_rows
 ) -> tuple[np.ndarray, np.ndarray]:
     """The largest singular values of a sparse matrix, and its right singular vectors as columns.
 
-    Each row of ``matrix`` has equally many ``terms`` (column numbers) and ``values``. Directions
-    in which the matrix has no extent are left out.
+    Each row of ``matrix`` has equally many ``terms`` (column numbers) and ``values``, unless
+    ``read_rows`` makes these from other columns. Directions in which the matrix has no extent are
+    left out.
     """
     width = min(settings.rank + _OVERSAMPLING, columns)
     basis = np.random.default_rng(settings.seed).standard_normal((columns, width), np.float32)
     for _ in range(1 + settings.power_iterations):
-        basis = _orthonormal(_gram_times(matrix, basis))
-    singular_values, axes = _principal_axes(basis.T @ _gram_times(matrix, basis), 1e-5)
+        basis = _orthonormal(_gram_times(matrix, read_rows, basis))
+    within_basis = _gram_times(matrix, read_rows, basis, both_sides=True)
+    singular_values, axes = _principal_axes(within_basis, 1e-5)
     return singular_values[: settings.rank], basis @ axes[:, : settings.rank]
 
 
@@ -239,16 +276,17 @@ def fit_latent_space(
     vocabulary, corpus_shares, corpus_passages, query_passages = _count_terms(
         corpus, queries, settings.max_terms
     )
-    sampled = min(corpus_passages, settings.sample_passages)
-    draw = F.pmod(F.xxhash64("text", F.lit(settings.seed)), F.lit(max(corpus_passages, 1)))
-    shared = corpus.sparkSession.sparkContext.broadcast(vocabulary)
-    sample = corpus.where(draw < sampled).distinct()
-    row_lengths = max(sampled, 1) ** -0.5, max(query_passages, 2 * settings.rank) ** -0.5
-    corpus_rows = _tf_idf_rows(sample, shared, row_lengths[0])
-    query_rows = _tf_idf_rows(queries, shared, row_lengths[1])
-    tasks = 1 + (sampled + query_passages) // _PASSAGES_PER_TASK
-    matrix = materialized(corpus_rows.union(query_rows).repartition(tasks)).coalesce(tasks)
-    singular_values, directions = randomised_svd(matrix, len(vocabulary.idf), settings)
+    row_lengths = max(corpus_passages, 1) ** -0.5, max(query_passages, 2 * settings.rank) ** -0.5
+    corpus_rows = corpus.withColumn("length", F.lit(row_lengths[0]))
+    query_rows = queries.withColumn("length", F.lit(row_lengths[1]))
+    context = corpus.sparkSession.sparkContext
+    full_tasks = (corpus_passages + query_passages) // _PASSAGES_PER_TASK
+    texts = corpus_rows.union(query_rows).coalesce(max(full_tasks, context.defaultParallelism))
+    shared = context.broadcast(vocabulary)
+    singular_values, directions = randomised_svd(
+        texts, len(vocabulary.idf), settings, partial(_tf_idf_rows, shared)
+    )
+    shared.destroy()
 
     # A dimension weaker than one row only tells near copies apart, so it must not be scaled up.
     strengths = np.maximum(singular_values, max(row_lengths))

@@ -87,6 +87,15 @@ def test_the_distributed_svd_equals_a_dense_one(spark):
     assert np.abs(wanted_directions[:4] @ directions) == pytest.approx(np.eye(4), abs=1e-3)
 
 
+def test_every_passage_of_a_large_corpus_shapes_the_space(spark):
+    # Texts made up for the test: each repeats a passage that shares no word with any other text.
+    passages = np.arange(3000, 1000, -50)
+    texts = [f"a{at} b{at} a{at} a{at} " * 8 * count for at, count in enumerate(passages.tolist())]
+    space = fit_latent_space(documents(spark, enumerate(texts)), table(spark, "benchmark", []))
+    assert space.singular_values == pytest.approx(np.sqrt(passages / passages.sum()), rel=1e-3)
+    assert space.term_vectors[1:].any(axis=1).all()
+
+
 def test_retrieval_finds_nearly_all_that_verifying_every_passage_would(spark):
     planted = [(number, within(reworded(text, 0.25), number)) for number, text in ITEMS]
     clean = [(number, prose(number, 100)) for number in range(1000, 1200)]
@@ -100,6 +109,23 @@ def test_retrieval_finds_nearly_all_that_verifying_every_passage_would(spark):
     assert found <= wanted and len(found) >= 0.98 * len(wanted)
 
 
+def test_the_screen_passes_every_leak_and_few_other_pairs(spark):
+    items, rules = ITEMS[:60:4] + CODES[:3], LeakRules()
+    texts = [within(reworded(text, 0.4), number) for number, text in items]
+    benchmark = table(spark, "benchmark", items).selectExpr("*", "'' AS answer")
+    block = QueryBlock.of(benchmark.toArrow(), fit_latent_space(benchmark, benchmark), rules)
+    words = Words.of(pa.array(texts))
+    pairs = [
+        (text, start, query, 0.0)
+        for text in range(len(texts))
+        for start in range(len(words[text]))
+        for query in range(len(block.passages))
+    ]
+    leaks = {p for p in pairs if block.passages[p[2]].verify(words[p[0]], p[1], rules)}
+    passed = set(block.screen.passing(words, iter(pairs)))
+    assert leaks and leaks <= passed and len(passed - leaks) < len(pairs) / 10
+
+
 def test_every_word_of_a_large_benchmark_has_a_weight(spark):
     corpus = documents(spark, enumerate(map(prose, range(50))))
     space = fit_latent_space(corpus, table(spark, "benchmark", CODES))
