@@ -5,6 +5,7 @@ from itertools import pairwise
 import pytest
 
 import corpus_pipeline
+from loanlake.llm import decontamination
 from loanlake.llm.__main__ import main
 from tests.llm.texts import ODD, documents, prose, table
 from tests.rows import values
@@ -64,6 +65,20 @@ def test_each_stage_copes_with_odd_rows_and_with_none(spark, data_dir, name, kep
     assert stage(spark, documents(spark), data_dir).isEmpty()
 
 
+def test_the_search_for_leaks_learns_from_every_document(spark, data_dir, monkeypatch):
+    spaces, fit = [], decontamination.fit_latent_space
+
+    def kept(*arguments):
+        spaces.append(fit(*arguments))
+        return spaces[-1]
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", kept)
+    # Texts made up for the test: each is 2,000 passages of a word that no other text has.
+    docs = documents(spark, [(at, f"w{at} " * 64_000) for at in range(40)])
+    assert corpus_pipeline.drop_benchmark_leaks(spark, docs, data_dir).count() == 40
+    assert spaces[0].singular_values[:40] == pytest.approx([40**-0.5] * 40, rel=1e-3)
+
+
 def test_a_single_operator_runs_from_the_command_line(spark, data_dir):
     main(["shuffled_shards", "--data", data_dir, "--output", f"{data_dir}/shards"])
     assert spark.read.parquet(f"{data_dir}/shards").count() == len(CLEAN + PLANTED)
