@@ -1,7 +1,7 @@
 """Language identification by compression.
 
-Each language has a Zstandard raw-content dictionary, which is simply sample text that the
-compressor may copy from. A text is compressed with each, and is of the language that makes it
+Each language has a Zstandard raw-content dictionary, which is simply its most common words for the
+compressor to copy from. A text is compressed with each, and is of the language that makes it
 smallest. If the runner-up does nearly as well, the text is rejected as unidentified.
 """
 
@@ -12,12 +12,11 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanlake.llm.corpus import valid_text
+from loanlake.llm.corpus import shuffle_partitions, valid_text
 from loanlake.llm.workers import column_function
-from loanlake.operators.skew import join_lookup
 from loanlake.sources.scratch import materialized
 
 UNDETERMINED = "und"
@@ -31,7 +30,6 @@ _BLOCK_BYTES = 4096
 # A block that hardly shrinks is stored as it is, and then has one size under all dictionaries. This
 # ending always shrinks, so that the few matches of a short text count too.
 _PADDING = bytes(64)
-_EXCERPT_CHARACTERS = 1024
 _TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _NOT_LANGUAGE = (string.digits + string.punctuation).encode()
 _WIDE_GAP = re.compile(b"  +")
@@ -50,38 +48,62 @@ def _normalized(text: str) -> bytes:
     return _WIDE_GAP.sub(b" ", f" {text.lower()} ".encode().translate(_TO_SPACES, _NOT_LANGUAGE))
 
 
+def _distinct_words(word_characters: int) -> Column:
+    """The words of ``text`` as :func:`_normalized` spells them, with longer ones in pieces."""
+    plain = F.regexp_replace(F.lower("text"), r"[\p{Digit}\p{Punct}]+", "")
+    return F.array_distinct(F.regexp_extract_all(plain, F.lit(rf"\S{{1,{word_characters}}}"), 0))
+
+
+def _filling(rows: DataFrame, size: int, *group: Column | str) -> DataFrame:
+    """The rows of the highest ``rank`` in each group, until their ``bytes`` reach the size."""
+    ranked = Window.partitionBy(*group).orderBy(F.desc("rank"))
+    before = F.sum("bytes").over(ranked.rowsBetween(Window.unboundedPreceding, 0)) - F.col("bytes")
+    return rows.withColumn("before", before).where(F.col("before") < size).drop("before")
+
+
+def _most_common(counts: DataFrame, size: int) -> DataFrame:
+    """Each language's words of the highest ``count`` that fill the size, with their ``rank``.
+
+    Words that can't be among them are ruled out first, so that no task gets a whole vocabulary: by
+    the bytes that each count takes, and then within shares, as very many words may tie.
+    """
+    words = counts.withColumn("bytes", F.octet_length("word") + 1)
+    levels = words.groupBy("lang", F.col("count").alias("rank")).agg(F.sum("bytes").alias("bytes"))
+    least = _filling(levels, size, "lang").groupBy("lang").agg(F.min("rank").alias("least"))
+    contenders = (
+        words.join(F.broadcast(least), "lang")
+        .where(F.col("count") >= F.col("least"))
+        .select("lang", "bytes", F.struct("count", F.xxhash64("word"), "word").alias("rank"))
+    )
+    share = F.pmod(F.xxhash64("rank.word"), F.lit(shuffle_partitions(counts.sparkSession)))
+    return _filling(_filling(contenders, size, "lang", share), size, "lang")
+
+
 def learn_languages(
-    docs: DataFrame, dictionary_bytes: int = 1 << 16, sample_documents: int = 256
+    docs: DataFrame, dictionary_bytes: int = 1 << 16, word_characters: int = 16
 ) -> LanguageModel:
     """Build a dictionary for every non-null ``lang`` that has a text with a letter in it.
 
-    It is made of excerpts from at most ``sample_documents`` documents of that language, chosen by
-    their hash where they are read. So it doesn't depend on the order of the rows, and nothing but
-    the sample is shuffled, however common a language is. Copies in the sample enter it once.
+    Every word of every such text is counted exactly, and the dictionary is filled with those that
+    the most documents of the language have. Their hash settles ties, so the order of the rows
+    doesn't matter. A run of more than ``word_characters``, as in scripts without spaces, counts as
+    several words. Only counts are shuffled, never the texts.
     """
-    labelled = docs.select("doc_id", F.col("lang").cast("string"), valid_text().alias("text"))
+    labelled = docs.select(F.col("lang").cast("string"), valid_text().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    content, identity = F.xxhash64("text"), F.xxhash64("doc_id", "text")
-    counts = F.count("*").alias("count"), F.approx_count_distinct(identity).alias("different")
-    frequencies = materialized(labelled.groupBy("lang").agg(*counts))
-    size = min(dictionary_bytes, MODEL_BYTES // max(frequencies.count(), 1))
-
-    start = 1 + F.pmod(content, F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(1)))
-    excerpt = F.substring("text", start.cast("int"), _EXCERPT_CHARACTERS)
-    excerpts = F.slice(F.sort_array(F.collect_set("excerpt")), 1, sample_documents)["text"]
-    rows = (
-        join_lookup(labelled, frequencies, ["lang"], "inner")
-        .where(F.pmod(identity, F.col("different")) < sample_documents)
-        .withColumn("excerpt", F.struct(content.alias("order"), excerpt.alias("text")))
-        .groupBy("lang", "count")
-        .agg(F.left(F.array_join(excerpts, " "), F.lit(2 * size)).alias("sample"))
-        .collect()
-    )
-    rows.sort(key=lambda row: (-row["count"], row.lang))
-    return LanguageModel({row.lang: _normalized(row.sample)[:size] for row in rows})
+    frequencies = dict(labelled.groupBy("lang").count().collect())
+    size = min(dictionary_bytes, MODEL_BYTES // max(len(frequencies), 1))
+
+    words = labelled.select("lang", F.explode(_distinct_words(word_characters)).alias("word"))
+    chosen = _most_common(materialized(words.groupBy("lang", "word").count()), size)
+    # The most common words come last, where they take the fewest bits to refer to.
+    content = F.array_join(F.sort_array(F.collect_list("rank"))["word"], " ")
+    rows = chosen.groupBy("lang").agg(content.alias("words")).collect()
+    rows.sort(key=lambda row: (-frequencies[row.lang], row.lang))
+    return LanguageModel({row.lang: _normalized(row.words)[-size:] for row in rows})
 
 
-def _compressor(sample: bytes) -> zstandard.ZstdCompressor:
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(
         _LEVEL,
         source_size=_BLOCK_BYTES,
@@ -89,7 +111,7 @@ def _compressor(sample: bytes) -> zstandard.ZstdCompressor:
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
     )
-    dictionary = zstandard.ZstdCompressionDict(sample, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
@@ -114,8 +136,8 @@ def language_of(
 
     def identify(texts: pa.Array) -> pa.Array:
         languages = list(shared.value)
-        samples = [*shared.value.values(), b""][: max(len(languages), 2)]
-        compressors = [_compressor(sample) for sample in samples]
+        contents = [*shared.value.values(), b""][: max(len(languages), 2)]
+        compressors = [_compressor(content) for content in contents]
 
         def verdict(text: str) -> tuple[str, float, bool]:
             if not languages or not any(map(str.isalpha, text)):

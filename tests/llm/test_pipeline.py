@@ -65,6 +65,13 @@ def test_each_stage_copes_with_odd_rows_and_with_none(spark, data_dir, name, kep
     assert stage(spark, documents(spark), data_dir).isEmpty()
 
 
+def test_the_languages_are_learned_from_every_document(spark, data_dir):
+    # Texts made up for the test: each is eight Chinese characters that no other text has.
+    texts = ["".join(chr(0x4E00 + at + 2000 * place) for place in range(8)) for at in range(2000)]
+    docs = documents(spark, [(at, text, ("aa", "bb")[at % 2]) for at, text in enumerate(texts)])
+    assert corpus_pipeline.keep_identified_languages(spark, docs, data_dir).count() == 2000
+
+
 def test_the_search_for_leaks_learns_from_every_document(spark, data_dir, monkeypatch):
     spaces, fit = [], decontamination.fit_latent_space
 
